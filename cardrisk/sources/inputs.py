@@ -1,0 +1,132 @@
+"""The inputs of an analysis, whether they are stored as Parquet tables or as exported files."""
+
+from abc import ABC, abstractmethod
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from cardrisk.operators import cleaning
+from cardrisk.sources import schemas
+from cardrisk.sources.category_json import read_category_codes
+from cardrisk.sources.csv_files import read_csv
+
+
+class Inputs(ABC):
+    """Transactions and their three lookups in one folder. Each is opened on first use.
+
+    Subclasses supply the tables as delivered; this class prepares them for the operators.
+    """
+
+    transactions: DataFrame
+    raw_cards: DataFrame
+    raw_holders: DataFrame
+    category_codes: DataFrame
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        """The transactions with a positive amount, with parsed amount and time."""
+        return cleaning.clean_transactions(self.transactions)
+
+    @cached_property
+    def cards(self) -> DataFrame:
+        """One row per ``card_ref_id``."""
+        return self._keyed(cleaning.clean_cards(self.raw_cards), "card_ref_id")
+
+    @cached_property
+    def holders(self) -> DataFrame:
+        """One row per ``user_id``."""
+        return self._keyed(cleaning.clean_holders(self.raw_holders), "user_id")
+
+    @cached_property
+    def categories(self) -> DataFrame:
+        """One row per ``mcc_code``."""
+        return self._keyed(cleaning.clean_categories(self.category_codes), "mcc_code")
+
+    @abstractmethod
+    def _keyed(self, lookup: DataFrame, key: str) -> DataFrame:
+        """The lookup, once it is certain that its key is unique."""
+
+
+class Tables(Inputs):
+    """Curated ``<table>.parquet`` files or folders, whose lookups are known to have unique keys."""
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return self._read("card_transactions", schemas.TRANSACTIONS)
+
+    @cached_property
+    def raw_cards(self) -> DataFrame:
+        return self._read("payment_cards", schemas.CARDS)
+
+    @cached_property
+    def raw_holders(self) -> DataFrame:
+        return self._read("cardholders", schemas.HOLDERS)
+
+    @cached_property
+    def category_codes(self) -> DataFrame:
+        return self._read("mcc_codes", schemas.CATEGORY_CODES)
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        """Fraud verdicts by ``transaction_id``; ``is_fraud`` is null while a case is open."""
+        return self._read("fraud_labels", schemas.FRAUD_LABELS)
+
+    @cached_property
+    def transaction_files(self) -> DataFrame:
+        """Whole CSV files of transactions that have not been loaded yet."""
+        return self._read("transaction_files", schemas.WHOLE_FILES)
+
+    def as_stored(self, table: str) -> DataFrame:
+        """A table with the columns and types that its files really have."""
+        return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
+
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+
+    def _keyed(self, lookup: DataFrame, key: str) -> DataFrame:
+        return lookup
+
+
+class ExportFiles(Inputs):
+    """A card system's raw export: three CSV datasets and one JSON object.
+
+    Nothing vouches for these files, so opening a lookup checks that its keys are unique.
+    ``multiline`` says whether quoted fields span lines; by default that is detected.
+    """
+
+    TRANSACTIONS = "transactions_data.csv"
+    CARDS = "cards_data.csv"
+    HOLDERS = "users_data.csv"
+    CATEGORIES = "mcc_codes.json"
+
+    def __init__(self, spark: SparkSession, folder: str, multiline: bool | None = None):
+        super().__init__(spark, folder)
+        self.multiline = multiline
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return self._read(self.TRANSACTIONS, schemas.TRANSACTIONS, required="amount")
+
+    @cached_property
+    def raw_cards(self) -> DataFrame:
+        return self._read(self.CARDS, schemas.CARDS, required="id")
+
+    @cached_property
+    def raw_holders(self) -> DataFrame:
+        return self._read(self.HOLDERS, schemas.HOLDERS, required="id")
+
+    @cached_property
+    def category_codes(self) -> DataFrame:
+        return read_category_codes(self.spark, f"{self.folder}/{self.CATEGORIES}")
+
+    def _read(self, name: str, schema: StructType, required: str) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        return read_csv(self.spark, path, schema, required=[required], multiline=self.multiline)
+
+    def _keyed(self, lookup: DataFrame, key: str) -> DataFrame:
+        return cleaning.require_unique(lookup, key)
