@@ -1,28 +1,24 @@
 """Many-to-one joins that stay balanced when a few keys hold much of the data.
 
 One company card, one online shop or the null key can hold a third of all rows, and a plain
-shuffle join would send all of them to one task.
+shuffle join would send all of them to one task. The two sides must not share column names.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.sources.workspace import materialize
-
 BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 
-# A key outside the 1,000 most frequent holds under a thousandth of the rows, and is joined whole.
-_MAX_HOT_KEYS = 1_000
-_PROBE_FRACTION = 0.01
-_MIN_PROBE_HITS = 10
-_STREAM_SALTS = 16
-
 _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
 
+_PROBE_FRACTION = 0.01
+_STREAM_SALTS = 16
+
 
 def lookup_join(
     rows: DataFrame,
@@ -31,73 +27,107 @@ def lookup_join(
     how: Literal["left", "inner"] = "left",
     *,
     match_nulls: bool = False,
-    broadcast: bool | None = None,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with unique keys. ``on`` maps row columns to lookup columns.
 
-    The lookup is measured in a Spark job and broadcast if it is small. Otherwise the rows of the
-    most frequent keys are spread over all tasks, each with a copy of their lookup row. The result
-    is that of an ordinary join either way. The two sides must not share column names.
-
-    To measure once for several joins, pass the answer of :func:`fits_broadcast` as ``broadcast``.
+    The lookup is broadcast if it is small enough. Its size is measured in a Spark job, unless the
+    caller knows an upper bound as ``lookup_bytes``. Beyond the limit, the rows of frequent keys are
+    spread over all tasks, each with a copy of their lookup row. The result is that of an ordinary
+    join either way.
     """
     equal = [
         F.col(left).eqNullSafe(F.col(right)) if match_nulls else F.col(left) == F.col(right)
         for left, right in on.items()
     ]
-    if fits_broadcast(lookup) if broadcast is None else broadcast:
-        return rows.join(F.broadcast(lookup), equal, how)
-
-    if rows.isStreaming:
-        # A stream's frequent keys are not known in advance, so every key is spread a little.
-        rows, lookup = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, lookup))
-    else:
-        hot_keys = _hot_keys(rows, list(on))
-        rows = _with_salt_count(rows, list(on), hot_keys)
-        lookup = _with_salt_count(lookup, list(on.values()), hot_keys)
-    # Unlike a hash, the partition number separates identical rows. Unlike a random number, it is
-    # the same when a lost task runs again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
-    copies = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    joined = salted.join(copies, [*equal, F.col("_salt") == F.col("_copy")], how)
-    return joined.drop("_salts", "_salt", "_copy")
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a flat table's uncompressed rows are small enough to send to every executor.
-
-    A negative ``spark.sql.autoBroadcastJoinThreshold`` turns these broadcasts off too.
+    if _broadcasts_allowed(rows.sparkSession):
+        size = measure_bytes(lookup) if lookup_bytes is None else lookup_bytes
+        if size <= BROADCAST_LIMIT_BYTES:
+            return rows.join(F.broadcast(lookup), equal, how)
+
+    salting = _Salting(rows, list(on))
+    return _join_salted(salting.spread(rows), salting.copy(lookup, list(on.values())), equal, how)
+
+
+@contextmanager
+def repeated_lookup_join(
+    rows: DataFrame, on: Mapping[str, str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that inner-joins the same rows to one lookup after another.
+
+    The rows are salted, shuffled and sorted once, and cached until the context ends, so each join
+    only moves the lookup. A lost cache block is rebuilt from ``rows``.
     """
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+    salting, layout = _Salting(rows, list(on)), [*on, "_salt"]
+    partitions = _shuffle_partitions(rows.sparkSession)
+    arranged = salting.spread(rows).repartition(partitions, *layout).sortWithinPartitions(layout)
+    equal = [F.col(left) == F.col(right) for left, right in on.items()]
 
+    def join(lookup: DataFrame) -> DataFrame:
+        copies = salting.copy(lookup, list(on.values()))
+        return _join_salted(arranged, copies.hint("merge"), equal, "inner")
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session divides a shuffle among."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        arranged.persist().count()
+        yield join
+    finally:
+        arranged.unpersist()
 
 
-def _row_bytes(table: DataFrame) -> Column:
+def measure_bytes(table: DataFrame) -> int:
+    """The uncompressed size of a flat table's rows; zero only if it has none."""
     texts = [name for name, data_type in table.dtypes if data_type == "string"]
-    fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)).cast("long")
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    rows, *text_bytes = table.agg(F.count("*"), *[F.sum(F.octet_length(t)) for t in texts]).first()
+    row_bytes = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)
+    return rows * row_bytes + sum(size or 0 for size in text_bytes)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The most frequent keys, estimated from a probe.
+class _Salting:
+    """A choice of how many tasks share each key. It affects balance only, never the result."""
 
-    The estimate only decides which task handles a row. It is written once, so that both sides of
-    the join see the same list.
-    """
-    named = [F.col(key).alias(f"_hot_{i}") for i, key in enumerate(keys)]
-    hits = rows.sample(_PROBE_FRACTION, seed=0).groupBy(*named).agg(F.count("*").alias("_hits"))
-    frequent = hits.where(F.col("_hits") >= _MIN_PROBE_HITS)
-    return materialize(frequent.orderBy(F.desc("_hits")).limit(_MAX_HOT_KEYS), "hot-keys")
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys = keys
+        self._types = [rows.schema[key].dataType for key in keys]
+        self._partitions = _shuffle_partitions(rows.sparkSession)
+        self._hot_hashes = None if rows.isStreaming else self._find_hot_hashes(rows)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        # Unlike a hash, the partition number separates identical rows. Unlike a random number, it
+        # is the same when a lost task runs again.
+        return rows.withColumn("_salt", F.spark_partition_id() % self._salt_count(self._keys))
+
+    def copy(self, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+        salts = F.sequence(F.lit(0), self._salt_count(keys) - 1)
+        return lookup.withColumn("_copy", F.explode(salts))
+
+    def _salt_count(self, keys: Sequence[str]) -> Column:
+        if self._hot_hashes is None:
+            # A stream's frequent keys are not known in advance, so every key is spread a little.
+            return F.lit(_STREAM_SALTS)
+        return F.when(self._hash(keys).isin(self._hot_hashes), self._partitions).otherwise(1)
+
+    def _find_hot_hashes(self, rows: DataFrame) -> list[int]:
+        """The keys that would fill half a task or more, judging by a probe of the rows."""
+        most_possible = 2 * self._partitions
+        probe = rows.sample(_PROBE_FRACTION, seed=0).select(self._hash(self._keys).alias("key"))
+        largest = probe.rollup("key").count().orderBy(F.desc("count")).take(most_possible + 1)
+        hits = dict(largest)
+        total = hits.pop(None, 0)
+        return [key for key, count in hits.items() if count * most_possible >= total]
 
+    def _hash(self, keys: Sequence[str]) -> Column:
+        return F.xxhash64(*[F.col(k).try_cast(t) for k, t in zip(keys, self._types, strict=True)])
 
-def _with_salt_count(table: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
-    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{i}")) for i, key in enumerate(keys)]
-    salts = F.when(F.col("_hits").isNull(), 1).otherwise(shuffle_partitions(table.sparkSession))
-    marked = table.join(F.broadcast(hot_keys), same_key, "left")
-    return marked.withColumn("_salts", salts).drop(*hot_keys.columns)
+
+def _join_salted(spread: DataFrame, copies: DataFrame, equal: list[Column], how: str) -> DataFrame:
+    same_salt = F.col("_salt") == F.col("_copy")
+    return spread.join(copies, [*equal, same_salt], how).drop("_salt", "_copy")
+
+
+def _broadcasts_allowed(spark: SparkSession) -> bool:
+    """A session that turns Spark's own broadcasts off turns these off too."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

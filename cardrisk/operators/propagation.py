@@ -1,44 +1,60 @@
 """Spreading risk from leaked cards through the network of cards and merchants."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.operators.cards import compromised_cards
 from cardrisk.operators.enrichment import with_card
-from cardrisk.operators.joins import fits_broadcast, lookup_join
+from cardrisk.operators.joins import repeated_lookup_join
 from cardrisk.sources.workspace import materialize
 
+# Writing the risks down every few iterations keeps plans short and a failure cheap.
 _ITERATIONS_PER_WRITE = 3
 
 
 def propagate_risk(
     purchases: DataFrame, cards: DataFrame, iterations: int = 10, prior_weight: float = 0.5
 ) -> DataFrame:
-    """x"""
+    """``(subject, subject_id, risk)`` for every card and merchant that a purchase links.
+
+    A card's prior is 1 if it is on the dark web, else 0, and its risk starts there. In each
+    iteration a merchant takes the mean risk of its cards; then a card takes ``prior_weight`` of its
+    prior and the rest from the mean risk of its merchants. A link counts once, however often used.
+    """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    pairs = purchases.select("card_id", "merchant_id").dropna().distinct()
-    links = with_card(pairs, compromised_cards(cards).select("card_ref_id")).select(
-        "card_id", "merchant_id", F.col("card_ref_id").isNotNull().cast("double").alias("prior")
-    )
-    links = materialize(links, "links")
-    small = fits_broadcast(links)
-
-    def to_merchants(card_risk):
-        joined = lookup_join(links, card_risk, {"card_id": "subject_id"}, "inner", broadcast=small)
-        return joined.groupBy("merchant_id").agg(F.avg("risk")).toDF("subject_id", "risk")
-
-    def to_cards(merchant_risk):
-        joined = lookup_join(links, merchant_risk, {"merchant_id": "subject_id"}, "inner", broadcast=small)
-        risk = prior_weight * F.max("prior") + (1 - prior_weight) * F.avg("risk")
-        return joined.groupBy("card_id").agg(risk).toDF("subject_id", "risk")
-
-    merchant_risk = links.groupBy("merchant_id").agg(F.avg("prior")).toDF("subject_id", "risk")
-    for done in range(1, iterations):
-        merchant_risk = to_merchants(to_cards(merchant_risk))
-        if done % _ITERATIONS_PER_WRITE == 0 or done == iterations - 1:
-            merchant_risk = materialize(merchant_risk, "merchant-risk")
-    card_risk = to_cards(merchant_risk)
+    links = _links(purchases, cards)
+    blend = prior_weight * F.max("prior") + (1 - prior_weight) * F.avg("risk")
+
+    with (
+        repeated_lookup_join(links, {"merchant_id": "subject_id"}) as with_merchant_risk,
+        repeated_lookup_join(links.drop("prior"), {"card_id": "subject_id"}) as with_card_risk,
+    ):
+
+        def to_cards(merchant_risk: DataFrame) -> DataFrame:
+            return _risk_of("card_id", with_merchant_risk(merchant_risk), blend)
+
+        def to_merchants(card_risk: DataFrame) -> DataFrame:
+            return _risk_of("merchant_id", with_card_risk(card_risk), F.avg("risk"))
+
+        merchant_risk = _risk_of("merchant_id", links, F.avg("prior"))
+        for remaining in reversed(range(iterations - 1)):
+            merchant_risk = to_merchants(to_cards(merchant_risk))
+            if remaining % _ITERATIONS_PER_WRITE == 0:
+                merchant_risk = materialize(merchant_risk, "merchant-risk")
+        card_risk = materialize(to_cards(merchant_risk), "card-risk")
+
     return card_risk.select(F.lit("card").alias("subject"), "*").unionByName(
         merchant_risk.select(F.lit("merchant").alias("subject"), "*")
     )
+
+
+def _links(purchases: DataFrame, cards: DataFrame) -> DataFrame:
+    pairs = materialize(purchases.select("card_id", "merchant_id").dropna().distinct(), "links")
+    marked = with_card(pairs, compromised_cards(cards).select("card_ref_id"))
+    prior = F.col("card_ref_id").isNotNull().cast("byte")
+    return marked.select(*pairs.columns, prior.alias("prior"))
+
+
+def _risk_of(subject: str, links: DataFrame, risk: Column) -> DataFrame:
+    return links.groupBy(F.col(subject).alias("subject_id")).agg(risk.alias("risk"))

@@ -1,15 +1,22 @@
 """Groups of cards that were probably attacked together."""
 
-from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import hour_start
-from cardrisk.operators.joins import fits_broadcast, lookup_join
+from cardrisk.operators.joins import lookup_join, measure_bytes
 from cardrisk.sources.workspace import materialize
 
 
+class _Step(NamedTuple):
+    """The node that each node merged into, with an upper bound on that table's size."""
+
+    leaders: DataFrame
+    max_bytes: int
+
+
 def card_testing_rings(attempts: DataFrame) -> DataFrame:
     """Cards joined by chains of attempts at the same merchant in the same clock hour.
 
@@ -32,21 +39,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of the nodes whatever the shape of the graph. A chain of n nodes takes about log2(n) steps,
     each on a smaller table. The component is the id of one of its nodes.
     """
-    edges = edges.toDF("node", "neighbour")
-    contractions = []
-    for step in count():
-        edges = materialize(edges, "edges")
-        if contractions and edges.isEmpty():
-            break
-        leaders = materialize(_leaders(edges, step), "leaders")
-        small = fits_broadcast(leaders)
-        contractions.append((leaders, small))
-        edges = _contract(edges, leaders, small)
-
-    components, small = contractions.pop()
-    for leaders, leaders_small in reversed(contractions):
-        components, small = _follow(leaders, "leader", components, small), leaders_small
-    return materialize(components.toDF("node", "component"), "components")
+    edges = materialize(edges.toDF("node", "neighbour"), "edges")
+    steps = []
+    while edge_bytes := measure_bytes(edges):
+        # An edge has two nodes, which bounds the size of the leaders without measuring them.
+        step = _Step(materialize(_leaders(edges, seed=len(steps)), "leaders"), 2 * edge_bytes)
+        steps.append(step)
+        edges = materialize(_contract(edges, step), "edges")
+    if not steps:
+        return edges.toDF("node", "component")
+
+    merged = steps.pop()
+    for step in reversed(steps):
+        merged = _Step(_follow(step.leaders, "leader", merged), step.max_bytes)
+    return materialize(merged.leaders.toDF("node", "component"), "components")
 
 
 def _links(attempts: DataFrame) -> DataFrame:
@@ -65,9 +71,9 @@ def _links(attempts: DataFrame) -> DataFrame:
     return lookup_join(visits, hubs, keys, "inner").where("card_id != hub").select("card_id", "hub")
 
 
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def rank(name: str) -> Column:
-        return F.xxhash64(F.lit(step), name)
+        return F.xxhash64(F.lit(seed), name)
 
     better = F.when(rank("node") < rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
     offers = edges.select(
@@ -76,9 +82,9 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame, broadcast: bool) -> DataFrame:
+def _contract(edges: DataFrame, step: _Step) -> DataFrame:
     for end in edges.columns:
-        edges = _follow(edges, end, leaders, broadcast)
+        edges = _follow(edges, end, step)
     return (
         edges.where(F.col("node") != F.col("neighbour"))
         .select(F.least(*edges.columns), F.greatest(*edges.columns))
@@ -87,8 +93,8 @@ def _contract(edges: DataFrame, leaders: DataFrame, broadcast: bool) -> DataFram
     )
 
 
-def _follow(table: DataFrame, column: str, leaders: DataFrame, broadcast: bool) -> DataFrame:
+def _follow(table: DataFrame, column: str, step: _Step) -> DataFrame:
     """Replace the nodes in a column by their leaders. Nodes without one stay."""
-    moves = leaders.toDF("moved_from", "moved_to")
-    joined = lookup_join(table, moves, {column: "moved_from"}, broadcast=broadcast)
+    moves = step.leaders.toDF("moved_from", "moved_to")
+    joined = lookup_join(table, moves, {column: "moved_from"}, lookup_bytes=step.max_bytes)
     return joined.withColumn(column, F.coalesce("moved_to", column)).select(*table.columns)
