@@ -1,26 +1,32 @@
 """Checking rules and scores against the fraud verdicts that came in later."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.functions.ratios import percentage
 from cardrisk.functions.risk import is_flagged, rule_conditions
 from cardrisk.operators.indicators import CARD_DAY, card_days, with_day
 from cardrisk.operators.reshaping import aggregate_into_rows
 from cardrisk.settings import DEFAULT_LIMITS, RuleLimits
 
 
-def judged_card_days(purchases: DataFrame, labels: DataFrame) -> DataFrame:
-    """The card-days with a verdict on some purchase, and ``is_fraud`` if any verdict says so.
-
-    The indicators cover all of the day's purchases, judged or not.
-    """
+def day_verdicts(purchases: DataFrame, labels: DataFrame) -> DataFrame:
+    """The card-days with a verdict on some purchase, and ``is_fraud`` if any verdict says so."""
     # Copies of a transaction collapse before the join, however many there are.
     per_id = with_day(purchases).groupBy("id").agg(*[F.min(key).alias(key) for key in CARD_DAY])
-    verdicts = (
-        per_id.join(labels.where(F.col("is_fraud").isNotNull()), per_id.id == labels.transaction_id)
-        .groupBy(F.col("card_id").alias("judged_card"), F.col("day").alias("judged_day"))
+    verdicts = labels.where(F.col("is_fraud").isNotNull())
+    return (
+        per_id.join(verdicts, F.col("id") == F.col("transaction_id"))
+        .groupBy(CARD_DAY)
         .agg(F.max("is_fraud").alias("is_fraud"))
     )
+
+
+def judged_card_days(purchases: DataFrame, labels: DataFrame) -> DataFrame:
+    """:func:`day_verdicts` with indicators that cover all of the day's purchases, judged or not."""
+    verdicts = day_verdicts(purchases, labels).toDF("judged_card", "judged_day", "is_fraud")
     same_card_day = F.expr("card_id <=> judged_card AND day <=> judged_day")
     return card_days(purchases).join(verdicts, same_card_day).drop("judged_card", "judged_day")
 
@@ -33,6 +39,23 @@ def rule_backtest(judged_days: DataFrame, limits: RuleLimits = DEFAULT_LIMITS) -
     )
 
 
+def score_backtest(
+    judged_scores: DataFrame, min_scores: Sequence[int] = (10, 20, 30, 40, 50, 75, 100)
+) -> DataFrame:
+    """The confusion matrix, precision and recall of alerting from each of several risk scores."""
+    matrices = aggregate_into_rows(
+        judged_scores,
+        [{"min_score": s, **_confusion_matrix(F.col("risk_score") >= s)} for s in min_scores],
+    )
+    hits = F.col("true_positives")
+    return matrices.withColumns(
+        {
+            "precision_pct": percentage(hits, hits + F.col("false_positives")),
+            "recall_pct": percentage(hits, hits + F.col("false_negatives")),
+        }
+    )
+
+
 def _confusion_matrix(fires: Column) -> dict[str, Column]:
     fraud = F.col("is_fraud")
     return {

@@ -1,6 +1,7 @@
 """Runs of attempts on one card in quick succession."""
 
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ def credential_attempts(purchases: DataFrame) -> DataFrame:
     return traceable(purchases.where(is_credential_error(F.col("errors"))))
 
 
+def micro_payments(purchases: DataFrame, below: int | Decimal = 5) -> DataFrame:
+    """The dated purchases on known cards that are small enough to be a test of a stolen number."""
+    return traceable(purchases.where(F.col("amount_value") < below))
+
+
 def bursts(attempts: DataFrame, gap: timedelta = DEFAULT_GAP, min_attempts: int = 3) -> DataFrame:
     """Maximal runs of a card's attempts, each at most ``gap`` after the one before.
 

@@ -1,10 +1,11 @@
-"""How much of a merchant's or category's business is failed or flagged."""
+"""How much of a merchant's or category's business fails, is flagged or is followed by fraud."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.ratios import percentage
 from cardrisk.operators.activity import activity_measures, avg_amount, error_pct
+from cardrisk.operators.cleaning import traceable
 from cardrisk.operators.enrichment import with_category
 from cardrisk.operators.indicators import with_day
 from cardrisk.operators.joins import lookup_join
@@ -47,5 +48,38 @@ def merchant_risk_history(purchases: DataFrame, suspicious_days: DataFrame) -> D
     )
 
 
+def common_points_of_purchase(
+    purchases: DataFrame, day_verdicts: DataFrame, lookback_days: int = 30, min_cards: int = 3
+) -> DataFrame:
+    """Merchants whose customers' cards were defrauded soon after, as places where details may leak.
+
+    A card counts for a merchant if it paid there in the ``lookback_days`` days before the day of
+    its first confirmed fraud. The share is of all cards that the merchant served.
+    """
+    first_frauds = (
+        day_verdicts.where("is_fraud")
+        .groupBy(F.col("card_id").alias("defrauded_card"))
+        .agg(F.min("day").alias("first_fraud"))
+    )
+    visits = lookup_join(
+        with_day(traceable(purchases)),
+        materialize(first_frauds, "first-frauds"),
+        {"card_id": "defrauded_card"},
+    )
+    came_before = F.datediff("first_fraud", "day").between(1, lookback_days)
+    defrauded = F.count_if("came_before")
+    return (
+        visits.groupBy("merchant_id", "card_id")
+        .agg(F.max(came_before).alias("came_before"))
+        .groupBy("merchant_id")
+        .agg(
+            F.count("*").alias("card_count"),
+            defrauded.alias("defrauded_card_count"),
+            percentage(defrauded, F.count("*")).alias("defrauded_pct"),
+        )
+        .where(F.col("defrauded_card_count") >= min_cards)
+    )
+
+
 def _flagged_pct() -> Column:
     return percentage(F.count_if("on_flagged_day"), F.count("*")).alias("flagged_pct")

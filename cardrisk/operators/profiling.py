@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from cardrisk.functions.clock import hour_start, month_start
-from cardrisk.functions.parsing import parse_money, parse_time
+from cardrisk.functions.parsing import MONEY_TOTAL, parse_money, parse_time
 from cardrisk.functions.predicates import has_error, is_invalid_amount, is_missing
 from cardrisk.functions.ratios import percentage, ratio
 from cardrisk.operators.reshaping import aggregate_into_rows, side_by_side, union_all
@@ -125,6 +125,18 @@ def monthly_distinct_counts(transactions: DataFrame) -> DataFrame:
     )
 
 
+def redelivered_transactions(transactions: DataFrame) -> DataFrame:
+    """Each id that was delivered more than once, and how much its extra copies add to spending."""
+    per_id = transactions.groupBy("id", "card_id", "amount").count()
+    spent = F.greatest(parse_money(F.col("amount")), F.lit(0))
+    return per_id.where(F.col("count") > 1).select(
+        "id",
+        "card_id",
+        F.col("count").alias("delivery_count"),
+        (spent * (F.col("count") - 1)).cast(MONEY_TOTAL).alias("surplus_amount"),
+    )
+
+
 def _quality_issues() -> dict[str, Column]:
     return {
         "invalid_amount": is_invalid_amount(parse_money(F.col("amount"))),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardrisk.operators import bursts, card_behaviour, client_history, velocity
+from cardrisk.operators import bursts, card_behaviour, client_history, travel, velocity
 from cardrisk.plans.terms import TERMS
 from cardrisk.sources.inputs import Tables
 
@@ -107,6 +107,34 @@ GROUP BY card_id, burst HAVING attempt_count >= 3
 CREDENTIAL_ERROR_BURSTS_SQL = _bursts_sql("regexp_matches(errors, 'Bad PIN|Bad CVV')")
 
 
+def micro_payment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three or more payments under 5 at most ten minutes apart, as when a stolen card is tested."""
+    return bursts.bursts(bursts.micro_payments(Tables(spark, data_dir).purchases))
+
+
+MICRO_PAYMENT_BURSTS_SQL = _bursts_sql("amount_value < 5")
+
+
+def rapid_city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uses of a card in person at most 30 minutes after its last use in a different city."""
+    return travel.rapid_city_changes(Tables(spark, data_dir).purchases)
+
+
+RAPID_CITY_CHANGES_SQL = f"""{TERMS},
+moments AS (
+    SELECT card_id, ts, min(city) AS first_city, max(city) AS to_city
+    FROM (SELECT *, upper(trim(merchant_city, ' ')) AS city FROM traceable)
+    WHERE city NOT IN ('', 'ONLINE') GROUP BY ALL
+)
+SELECT card_id, ts, if(first_city <> to_city, first_city, lag(to_city) OVER uses) AS from_city,
+       to_city,
+       if(first_city <> to_city, 0, date_diff('second', lag(ts) OVER uses, ts)) AS gap_seconds
+FROM moments
+WINDOW uses AS (PARTITION BY card_id ORDER BY ts)
+QUALIFY from_city <> to_city AND gap_seconds <= 1800
+"""
+
+
 def client_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's month-by-month history over all their cards."""
     tables = Tables(spark, data_dir)

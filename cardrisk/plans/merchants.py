@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.operators import categories, exposure
 from cardrisk.operators.activity import code_activity
+from cardrisk.operators.backtest import day_verdicts
 from cardrisk.operators.enrichment import with_category
 from cardrisk.operators.indicators import card_days
 from cardrisk.operators.quantiles import approximate_quantiles
 from cardrisk.operators.rules import suspicious_days
-from cardrisk.plans.terms import TERMS, mean, share
+from cardrisk.plans.terms import TERMS, mean, rounded, share
 from cardrisk.sources.inputs import Tables
 
 
@@ -90,3 +91,23 @@ FROM purchases p
 JOIN scored_days d ON p.card_id IS NOT DISTINCT FROM d.card_id AND p.day IS NOT DISTINCT FROM d.day
 GROUP BY ALL
 """
+
+
+def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants that three or more cards paid in the 30 days before their first confirmed fraud."""
+    tables = Tables(spark, data_dir)
+    frauds = day_verdicts(tables.purchases, tables.labels.where("is_fraud"))
+    return exposure.common_points_of_purchase(tables.purchases, frauds)
+
+
+COMMON_POINTS_OF_PURCHASE_SQL = f"""{TERMS},
+first_frauds AS (
+    SELECT card_id, min(day) AS first_fraud
+    FROM traceable JOIN fraud_labels ON id = transaction_id WHERE is_fraud GROUP BY ALL
+)
+SELECT merchant_id, count(DISTINCT card_id) AS card_count,
+       count(DISTINCT card_id) FILTER (first_fraud - day BETWEEN 1 AND 30) AS defrauded_card_count,
+       {rounded("100 * defrauded_card_count", "card_count")} AS defrauded_pct
+FROM traceable LEFT JOIN first_frauds USING (card_id)
+GROUP BY merchant_id HAVING defrauded_card_count >= 3
+"""

@@ -112,6 +112,18 @@ UNMATCHED_KEY_AUDIT_SQL = " UNION ALL ".join(
 )
 
 
+def redelivered_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions delivered more than once, whose copies inflate every count and total."""
+    return profiling.redelivered_transactions(Tables(spark, data_dir).transactions)
+
+
+REDELIVERED_TRANSACTIONS_SQL = f"""{TERMS}
+SELECT id, card_id, count(*) AS delivery_count,
+       if(amount_value > 0, sum(amount_value) - amount_value, 0) AS surplus_amount
+FROM parsed GROUP BY id, card_id, amount_value HAVING delivery_count > 1
+"""
+
+
 def monthly_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many cards and merchants appear each month, without shuffling their ids."""
     return profiling.monthly_distinct_counts(Tables(spark, data_dir).transactions)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.operators import backtest, rules
 from cardrisk.operators.indicators import card_days
-from cardrisk.plans.terms import TERMS
+from cardrisk.operators.scoring import risk_scores
+from cardrisk.plans.terms import TERMS, rounded
 from cardrisk.sources.inputs import Tables
 
 _JUDGED_DAYS = f"""{TERMS},
@@ -57,3 +58,23 @@ RULE_BACKTEST_SQL = _JUDGED_DAYS + " UNION ALL ".join(
         ("any", "flagged"),
     ]
 )
+
+
+def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much fraud is caught, and at what cost in false alerts, from each of seven scores on."""
+    tables = Tables(spark, data_dir)
+    judged = backtest.judged_card_days(tables.purchases, tables.labels)
+    return backtest.score_backtest(risk_scores(judged))
+
+
+SCORE_BACKTEST_SQL = f"""{_JUDGED_DAYS}
+SELECT min_score,
+       count(*) FILTER (risk_score >= min_score AND is_fraud) AS true_positives,
+       count(*) FILTER (risk_score >= min_score AND NOT is_fraud) AS false_positives,
+       count(*) FILTER (risk_score < min_score AND is_fraud) AS false_negatives,
+       count(*) FILTER (risk_score < min_score AND NOT is_fraud) AS true_negatives,
+       {rounded("100 * true_positives", "(true_positives + false_positives)")} AS precision_pct,
+       {rounded("100 * true_positives", "(true_positives + false_negatives)")} AS recall_pct
+FROM (SELECT unnest([10, 20, 30, 40, 50, 75, 100]) AS min_score) LEFT JOIN judged_days ON true
+GROUP BY min_score
+"""
