@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions.clock import month_start
+from cardrisk.functions.clock import month_start, to_seconds
 from cardrisk.functions.parsing import MONEY_TOTAL
 from cardrisk.operators.activity import activity_measures, summed_measures
 from cardrisk.operators.cleaning import traceable
@@ -61,11 +61,11 @@ def new_category_purchases(
     )
     per_day = (
         with_day(per_second)
-        .withColumn("prior_tx_count", _purchases_before("ts", _CLIENT, "day"))
+        .withColumn("prior_tx_count", _purchases_before(to_seconds(F.col("ts")), _CLIENT, "day"))
         .groupBy(_CLIENT, "day", _CATEGORY)
         .agg(*_earliest(), F.sum("tx_count").alias("tx_count"))
     )
-    all_before = F.col("prior_tx_count") + _purchases_before("day", _CLIENT)
+    all_before = F.col("prior_tx_count") + _purchases_before(F.unix_date("day"), _CLIENT)
     return (
         per_day.withColumn("prior_tx_count", all_before)
         .groupBy(_CLIENT, _CATEGORY)
@@ -77,11 +77,10 @@ def _owners(cards: DataFrame) -> DataFrame:
     return cards.where(F.col(_CLIENT).isNotNull()).select("card_ref_id", _CLIENT)
 
 
-def _purchases_before(time: str, *keys: str) -> Column:
+def _purchases_before(time: Column, *keys: str) -> Column:
     """The sum of ``tx_count`` over rows with the same keys and a strictly earlier time."""
-    up_to_now = Window.partitionBy(*keys).orderBy(time)
-    now = up_to_now.rangeBetween(Window.currentRow, Window.currentRow)
-    return F.sum("tx_count").over(up_to_now) - F.sum("tx_count").over(now)
+    earlier = Window.partitionBy(*keys).orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum("tx_count").over(earlier))
 
 
 def _earliest() -> list[Column]:

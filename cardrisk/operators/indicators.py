@@ -4,11 +4,14 @@ A null card and a null day form groups like any other. Distinct values are count
 them first, which spreads a busy card over its cities and never holds a set in memory.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.predicates import is_night
 from cardrisk.operators.activity import activity_measures, error_pct
+from cardrisk.operators.cleaning import clean_transactions
 from cardrisk.operators.ranking import top
 from cardrisk.settings import NIGHT_HOURS
 
@@ -53,6 +56,18 @@ def card_totals(purchases: DataFrame) -> DataFrame:
     )
 
 
+def purchases_of_busiest(transactions: DataFrame, keys: Sequence[str], n: int = 5) -> DataFrame:
+    """All purchases of the cards behind the ``n`` largest groups, by card or by card and day.
+
+    A ranking by volume needs only counts. Ranking first leaves the costly distinct counts to the
+    winners.
+    """
+    counts = with_day(clean_transactions(transactions)).groupBy(*keys).count()
+    winners = top(counts, n, "count", keys).select(F.col("card_id").alias("winner"))
+    is_winner = F.col("card_id").eqNullSafe(F.col("winner"))
+    return clean_transactions(transactions.join(F.broadcast(winners), is_winner, "left_semi"))
+
+
 def busiest_card_days(card_days: DataFrame, n: int = 5) -> DataFrame:
     """The card-days with the most purchases."""
     return top(card_days.drop("night_count", "error_count"), n, "tx_count", CARD_DAY)

@@ -1,31 +1,52 @@
 """The detection rules over 24-hour spans that ignore midnight."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions.clock import SECONDS_PER_DAY, from_seconds, round_down, to_seconds
+from cardrisk.functions.clock import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    from_seconds,
+    round_down,
+    to_seconds,
+)
 from cardrisk.functions.parsing import MONEY_TOTAL
 from cardrisk.functions.risk import is_flagged, rule_conditions
 from cardrisk.operators.cleaning import traceable
 from cardrisk.operators.reshaping import union_all
 from cardrisk.settings import DEFAULT_LIMITS, RuleLimits
 
-_CARD_DAY = ["card_id", "midnight"]
+_SPAN = SECONDS_PER_DAY
+_WEEK = 7 * SECONDS_PER_DAY
 
 
 def velocity_windows(
-    purchases: DataFrame, limits: RuleLimits = DEFAULT_LIMITS, slide: str = "6 hours"
+    purchases: DataFrame, limits: RuleLimits = DEFAULT_LIMITS, every_hours: int = 6
 ) -> DataFrame:
-    """Overlapping 24-hour windows in which a card breaks the count or the amount rule.
+    """The 24-hour windows in which a card breaks the count or the amount rule.
 
-    Also works on a stream.
+    Windows start at midnight and then ``every_hours``. Those that start on one day are counted in
+    one group, so a purchase touches at most two groups however much the windows overlap. On a
+    stream that keeps the state to less than half of what a group per window would need.
     """
+    time, midnight = F.col("time"), F.col("midnight")
+    offsets = range(0, SECONDS_PER_DAY, every_hours * SECONDS_PER_HOUR)
+
+    def window(offset: int) -> Column:
+        inside = (time - midnight).between(offset, offset + _SPAN - 1)
+        return F.struct(
+            from_seconds(midnight + offset).alias("window_start"),
+            F.count_if(inside).alias("tx_count"),
+            F.sum(F.when(inside, F.col("amount_value"))).alias("total_amount"),
+        )
+
     rules = rule_conditions(limits)
     return (
-        traceable(purchases)
-        .select("card_id", "amount_value", F.window("ts", "24 hours", slide))
-        .groupBy("card_id", F.col("window.start").alias("window_start"))
-        .agg(F.count("*").alias("tx_count"), F.sum("amount_value").alias("total_amount"))
+        _timed(purchases)
+        .withColumn("midnight", _each_period(time - offsets[-1], time, SECONDS_PER_DAY))
+        .groupBy("card_id", "midnight")
+        .agg(F.array(*map(window, offsets)).alias("windows"))
+        .select("card_id", F.inline("windows"))
         .where(rules["count"] | rules["amount"])
     )
 
@@ -39,73 +60,68 @@ def trailing_24h_figures(purchases: DataFrame) -> DataFrame:
     """Count, total and distinct cities in ``(ts - 24 hours, ts]``, at each time a card was used.
 
     A sliding frame would re-read a busy card's last day for every purchase, all in one task.
-    Here a purchase *enters* the span at its own time and *leaves* it at the same time next day.
-    At any second, the span holds what has entered today plus what has yet to leave today. So each
-    card-day stands alone, as running sums over at most 86,400 rows, and the work is linear.
+    Instead each figure is a running sum minus the running sum of 24 hours earlier, which takes
+    linear time. The sums run over one row per second and within one week of one card, with the end
+    of the week before copied in, so no card can make a task large.
     """
-    moves = _moves(purchases)
-    purchase_moves = moves.select(
-        *_CARD_DAY, "second", "enters", F.lit(1).alias("tx"), F.col("amount_value").alias("amount")
+    timed, time = _timed(purchases), F.col("time")
+    payments = timed.select(
+        "card_id", _each_period(time, time + _SPAN, _WEEK).alias("week"), "time", "amount_value"
     )
-    enters = F.col("enters")
-    measures = ("tx", "amount", "city")
     per_second = (
-        union_all([purchase_moves, _city_moves(moves)])
-        .groupBy(*_CARD_DAY, "second")
+        union_all([payments, _city_marks(timed)])
+        .groupBy("card_id", "week", "time")
         .agg(
-            *[F.sum(F.when(enters, F.col(m))).alias(f"{m}_in") for m in measures],
-            *[F.sum(F.when(~enters, F.col(m))).alias(f"{m}_out") for m in measures],
+            F.count("amount_value").alias("payments"),
+            F.sum("amount_value").alias("amount"),
+            F.count_if("arrives").alias("arrivals"),
+            F.count_if(~F.col("arrives")).alias("departures"),
         )
     )
 
-    so_far = Window.partitionBy(_CARD_DAY).orderBy("second")
-    all_day = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tx_count, total_amount, city_count = (
-        F.zeroifnull(F.sum(f"{m}_in").over(so_far))
-        + F.zeroifnull(F.sum(f"{m}_out").over(all_day))
-        - F.zeroifnull(F.sum(f"{m}_out").over(so_far))
-        for m in measures
-    )
+    in_order = Window.partitionBy("card_id", "week").orderBy("time")
+    until_now = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    expired = in_order.rangeBetween(Window.unboundedPreceding, -_SPAN)
+
+    def in_span(added: str, removed: str) -> Column:
+        return F.sum(added).over(until_now) - F.zeroifnull(F.sum(removed).over(expired))
+
     figures = per_second.select(
         "card_id",
-        from_seconds(F.col("midnight") + F.col("second")).alias("ts"),
-        tx_count.alias("tx_count"),
-        total_amount.cast(MONEY_TOTAL).alias("total_amount"),
-        city_count.alias("city_count"),
-        "tx_in",
-    )
-    return figures.where(F.col("tx_in") > 0).drop("tx_in")
-
-
-def _moves(purchases: DataFrame) -> DataFrame:
-    """Each purchase twice: entering on its own day, and leaving at the same second of the next."""
-    timed = traceable(purchases).withColumn("time", to_seconds(F.col("ts")))
-    midnight = round_down(F.col("time"), SECONDS_PER_DAY)
-    return timed.withColumn("enters", F.explode(F.lit([True, False]))).withColumns(
-        {
-            "midnight": F.when(F.col("enters"), midnight).otherwise(midnight + SECONDS_PER_DAY),
-            "second": F.col("time") - midnight,
-        }
+        from_seconds(time).alias("ts"),
+        in_span("payments", "payments").alias("tx_count"),
+        in_span("amount", "amount").cast(MONEY_TOTAL).alias("total_amount"),
+        in_span("arrivals", "departures").alias("city_count"),
+        ((F.col("payments") > 0) & (time >= F.col("week"))).alias("is_own_purchase"),
     )
+    return figures.where("is_own_purchase").drop("is_own_purchase")
 
 
-def _city_moves(moves: DataFrame) -> DataFrame:
-    """When a city enters or leaves the span.
+def _city_marks(timed: DataFrame) -> DataFrame:
+    """An arrival and a departure for each day that a card spends in a city.
 
-    It leaves with its last purchase of yesterday and enters with its first of today. If it is
-    visited again before it has left, both are placed at the same second and cancel out.
+    The city counts from the arrival until 24 hours after the departure. If the card is back sooner,
+    the departure is moved up so that the two stays meet, and the city never counts twice.
     """
-    visits = (
-        moves.where(F.col("merchant_city").isNotNull())
-        .groupBy(*_CARD_DAY, "merchant_city")
-        .agg(
-            F.min(F.when(F.col("enters"), F.col("second"))).alias("first_in"),
-            F.max(F.when(~F.col("enters"), F.col("second"))).alias("last_out"),
-        )
-    )
-    leaves_at = F.when(F.col("last_out").isNotNull(), F.least("last_out", "first_in"))
-    both = F.stack(F.lit(2), F.lit(True), F.col("first_in"), F.lit(False), leaves_at)
-    return visits.select(*_CARD_DAY, both.alias("enters", "second"), F.lit(1).alias("city")).where(
-        F.col("second").isNotNull()
+    day = round_down(F.col("time"), SECONDS_PER_DAY).alias("day")
+    next_arrival = F.lead("arrival").over(Window.partitionBy("card_id", "city").orderBy("day"))
+    arrival, departure = F.col("arrival"), F.col("departure")
+    both = F.stack(F.lit(2), arrival, F.lit(True), departure, F.lit(False))
+    return (
+        timed.where(F.col("merchant_city").isNotNull())
+        .groupBy("card_id", F.col("merchant_city").alias("city"), day)
+        .agg(F.min("time").alias("arrival"), F.max("time").alias("departure"))
+        .withColumn("departure", F.least(departure, next_arrival - _SPAN))
+        .withColumn("week", _each_period(arrival, departure + _SPAN, _WEEK))
+        .select("card_id", "week", both.alias("time", "arrives"))
     )
+
+
+def _timed(purchases: DataFrame) -> DataFrame:
+    return traceable(purchases).withColumn("time", to_seconds(F.col("ts")))
+
+
+def _each_period(first: Column, last: Column, length: int) -> Column:
+    """A row for the start of the period that holds each of two times, or one if it holds both."""
+    early, late = round_down(first, length), round_down(last, length)
+    return F.explode(F.when(early == late, F.array(late)).otherwise(F.array(early, late)))

@@ -9,7 +9,9 @@ from cardrisk.sources.inputs import Tables
 
 def busiest_card_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five card-days with the most purchases."""
-    return indicators.busiest_card_days(_card_days(spark, data_dir))
+    transactions = Tables(spark, data_dir).transactions
+    purchases = indicators.purchases_of_busiest(transactions, indicators.CARD_DAY)
+    return indicators.busiest_card_days(indicators.card_days(purchases))
 
 
 BUSIEST_CARD_DAYS_SQL = f"""{TERMS}
@@ -20,7 +22,8 @@ ORDER BY tx_count DESC, card_id, day LIMIT 5
 
 def busiest_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five cards with the most purchases, with their lifetime indicators."""
-    return indicators.busiest_cards(indicators.card_totals(Tables(spark, data_dir).purchases))
+    purchases = indicators.purchases_of_busiest(Tables(spark, data_dir).transactions, ["card_id"])
+    return indicators.busiest_cards(indicators.card_totals(purchases))
 
 
 BUSIEST_CARDS_SQL = f"""{TERMS}
