@@ -62,12 +62,18 @@ def build_reports(
     flagged = rules.suspicious_days(days, limits)
     credit_errors = errors.client_credit_errors(per_card, all_cards, holders)
     compromised = cards.compromised_card_activity(per_card, all_cards)
-    raw = {"transactions": transactions, "cards": inputs.raw_cards, "holders": inputs.raw_holders}
+    raw = {
+        "card_transactions": transactions,
+        "payment_cards": inputs.raw_cards,
+        "cardholders": inputs.raw_holders,
+    }
 
     return {
         "volume": {
             "volume_summary": profiling.volume_summary(transactions, all_cards, holders),
-            **{f"preview_{name}": preview(table, order_by=["id"]) for name, table in raw.items()},
+            "preview_transactions": preview(transactions, order_by=["id"]),
+            "preview_cards": preview(inputs.raw_cards, order_by=["id"]),
+            "preview_holders": preview(inputs.raw_holders, order_by=["id"]),
             "preview_categories": preview(labels, order_by=["mcc_code"]),
         },
         "quality": {

@@ -27,7 +27,8 @@ def read_csv(
     """Read a CSV file, or a folder of files with one layout; a differing header fails the job.
 
     Spark can only split a file among tasks if no quoted field spans lines. By default one quick
-    pass over the text finds that out; say ``multiline`` to skip the pass.
+    pass over the text finds that out; say ``multiline`` to skip the pass. Text is kept as it is,
+    except that Spark's parser turns a CRLF file's own line break into LF inside a quoted field.
     """
     if multiline is None:
         multiline = _has_fields_spanning_lines(spark, path)

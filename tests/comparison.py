@@ -1,26 +1,35 @@
-"""Holding a job's result against its SQL specification."""
+"""Ways of judging a job's result."""
 
+import inspect
+import io
 import re
+from collections.abc import Callable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "card_transactions",
-    "payment_cards",
-    "cardholders",
-    "mcc_codes",
-    "fraud_labels",
-    "transaction_files",
-)
+from cardrisk.catalog import table_jobs
+from tests.samples import SCHEMAS
+
+
+def specifications() -> list[tuple[Callable, str]]:
+    """Each job that has a SQL statement beside it, with that statement."""
+    found = []
+    for name, job in table_jobs().items():
+        constant = f"{name.removeprefix('export_').upper()}_SQL"
+        if sql := getattr(inspect.getmodule(job), constant, None):
+            found.append((job, sql))
+    return found
 
 
 def run_sql(sql: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
@@ -28,6 +37,11 @@ def run_sql(sql: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def is_ordered(sql: str) -> bool:
+    """Whether a statement ends by giving an order."""
+    return bool(re.search(r"\nORDER BY .*\s*$", sql))
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     """The rows as plain tuples."""
     return [tuple(row) for row in table.collect()]
@@ -44,10 +58,25 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """The same columns and rows, and the same order if the statement ends by giving one."""
+    """The same columns and rows, and the same order if the statement gives one."""
     columns, expected = run_sql(sql, data_dir)
     assert result.columns == columns
-    assert_same_rows(rows_of(result), expected, ordered=bool(re.search(r"\nORDER BY .*\s*$", sql)))
+    assert_same_rows(rows_of(result), expected, is_ordered(sql))
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain()
+    return text.getvalue()
+
+
+def roc_area(scored: list[tuple[float, bool]]) -> float:
+    """The chance that a positive example scores above a negative one, ties counting half."""
+    examples = pd.DataFrame(scored, columns=["score", "positive"])
+    positives, negatives = examples.positive.sum(), (~examples.positive).sum()
+    rank_sum = examples.score.rank()[examples.positive].sum()
+    return (rank_sum - positives * (positives + 1) / 2) / (positives * negatives)
 
 
 def _exact_part(row: tuple) -> tuple:

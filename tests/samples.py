@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cardrisk.operators.cleaning import clean_transactions
 from cardrisk.sources import schemas
@@ -56,6 +57,13 @@ def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Any rows. Coalescing makes Spark run expressions in tasks instead of folding them."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema)).coalesce(1)
+
+
 def transactions(spark: SparkSession, payments: Iterable[dict]) -> DataFrame:
     """Raw transactions."""
     return table(spark, "card_transactions", numbered(payments))

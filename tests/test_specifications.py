@@ -1,27 +1,12 @@
 """Every job that has a SQL specification returns what that statement says."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-from cardrisk import plans
-from tests.comparison import assert_matches_sql
-
-
-def specified_jobs() -> list:
-    """Each ``NAME_SQL`` constant among the jobs, with the job that it stands beside."""
-    cases = []
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        members = vars(importlib.import_module(found.name))
-        for constant in [name for name in members if name.endswith("_SQL")]:
-            name = constant.removesuffix("_SQL").lower()
-            job = members.get(f"export_{name}") or members[name]
-            cases.append(pytest.param(job, members[constant], id=job.__name__))
-    return cases
-
+from tests.comparison import assert_matches_sql, specifications
 
-pytestmark = pytest.mark.parametrize(("job", "sql"), specified_jobs())
+pytestmark = pytest.mark.parametrize(
+    ("job", "sql"), [pytest.param(job, sql, id=job.__name__) for job, sql in specifications()]
+)
 
 
 def test_on_sample_tables_without_ansi_mode(spark, configure, medium_dir, job, sql):
