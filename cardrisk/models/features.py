@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.predicates import has_error, is_credential_error, is_missing, is_on_dark_web
-from cardrisk.operators.cleaning import dated, traceable
-from cardrisk.operators.enrichment import with_card, with_category_label, with_holder
+from cardrisk.operators.enrichment import with_category_label, with_holder
 from cardrisk.operators.indicators import DAILY_FIGURES, card_days, with_day
 from cardrisk.operators.joins import lookup_join
 from cardrisk.sources.workspace import materialize
@@ -25,7 +24,7 @@ _UNKNOWN = -1.0
 
 
 def purchase_features(purchases: DataFrame, categories: DataFrame) -> DataFrame:
-    """``id``, ``card_id``, ``day`` and ``OF_PURCHASE`` for every row, null ``day`` if undated."""
+    """``id``, ``card_id``, ``day`` and ``OF_PURCHASE`` for every row. Also works on a stream."""
     values = {
         "amount": F.col("amount_value"),
         "hour": F.col("hour"),
@@ -39,8 +38,8 @@ def purchase_features(purchases: DataFrame, categories: DataFrame) -> DataFrame:
     return rows.select("id", "card_id", "day", *_as_numbers(values))
 
 
-def with_card_features(rows: DataFrame, cards: DataFrame, holders: DataFrame) -> DataFrame:
-    """Add ``OF_CARD``."""
+def card_features(cards: DataFrame, holders: DataFrame) -> DataFrame:
+    """``card_ref_id`` and ``OF_CARD`` for every card."""
     values = {
         "on_dark_web": is_on_dark_web(F.col("card_on_dark_web")),
         "has_chip": F.col("has_chip") == "YES",
@@ -49,32 +48,44 @@ def with_card_features(rows: DataFrame, cards: DataFrame, holders: DataFrame) ->
         "age": F.col("current_age"),
         "income": F.col("yearly_income"),
     }
-    profiles = with_holder(cards, holders).select("card_ref_id", *_as_numbers(values))
-    return with_card(rows, profiles).drop("card_ref_id").fillna(_UNKNOWN, OF_CARD)
+    return with_holder(cards, holders).select("card_ref_id", *_as_numbers(values))
 
 
-def with_card_day_features(rows: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Add ``OF_CARD_DAY``. Purchases without a card are unrelated, so theirs stay unknown."""
-    figures = {name: F.col(figure) for name, figure in zip(OF_CARD_DAY, DAILY_FIGURES, strict=True)}
-    days = card_days(traceable(purchases)).select(
-        F.col("card_id").alias("of_card"), F.col("day").alias("of_day"), *_as_numbers(figures)
-    )
-    keys = {"card_id": "of_card", "day": "of_day"}
-    joined = lookup_join(rows, materialize(days, "card-day-features"), keys)
-    return joined.drop(*keys.values()).fillna(_UNKNOWN, OF_CARD_DAY)
+def with_card_features(
+    rows: DataFrame, of_cards: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Add the :func:`card_features` of each row's card."""
+    joined = lookup_join(rows, of_cards, {"card_id": "card_ref_id"}, skewed_like=skewed_like)
+    return joined.drop("card_ref_id").fillna(_UNKNOWN, OF_CARD)
+
+
+def arrival_examples(
+    purchases: DataFrame, categories: DataFrame, of_cards: DataFrame, labels: DataFrame
+) -> DataFrame:
+    """One row per transaction id, with ``ON_ARRIVAL`` and ``is_fraud``, null if not judged."""
+    rows = purchase_features(purchases, categories).dropDuplicates(["id"])
+    judged = rows.join(labels, F.col("id") == F.col("transaction_id"), "left")
+    return with_card_features(judged.drop("transaction_id"), of_cards, skewed_like=purchases)
 
 
-def examples(
-    purchases: DataFrame,
-    categories: DataFrame,
-    cards: DataFrame,
-    holders: DataFrame,
-    labels: DataFrame,
+def end_of_day_examples(
+    purchases: DataFrame, categories: DataFrame, of_cards: DataFrame, labels: DataFrame
 ) -> DataFrame:
-    """One row per dated transaction, with ``ON_ARRIVAL`` and ``is_fraud``, null if not judged."""
-    rows = purchase_features(dated(purchases), categories).dropDuplicates(["id"])
-    judged = rows.join(labels, rows.id == labels.transaction_id, "left").drop("transaction_id")
-    return with_card_features(judged, cards, holders)
+    """As :func:`arrival_examples`, with ``AT_END_OF_DAY``.
+
+    Purchases without a card have nothing to do with each other, so their day stays unknown.
+    """
+    figures = {name: F.col(figure) for name, figure in zip(OF_CARD_DAY, DAILY_FIGURES, strict=True)}
+    days = card_days(purchases.where(F.col("card_id").isNotNull())).select(
+        F.col("card_id").alias("of_card"), F.col("day").alias("of_day"), *_as_numbers(figures)
+    )
+    joined = lookup_join(
+        arrival_examples(purchases, categories, of_cards, labels),
+        materialize(days, "card-day-features"),
+        {"card_id": "of_card", "day": "of_day"},
+        skewed_like=with_day(purchases),
+    )
+    return joined.drop("of_card", "of_day").fillna(_UNKNOWN, OF_CARD_DAY)
 
 
 def _as_numbers(values: dict[str, Column]) -> list[Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.operators.indicators import CARD_DAY
+from cardrisk.operators.reshaping import literal_rows
 from cardrisk.settings import DEFAULT_WEIGHTS
 from cardrisk.sources.workspace import materialize
 
@@ -24,8 +25,8 @@ def fit_risk_weights(judged_days: DataFrame, penalty: float = 0.00005) -> DataFr
     # frequency, which gives the same loss at a fraction of the cost per iteration.
     patterns = (
         judged_days.dropna(subset=CARD_DAY)
-        .withColumns({"high_amount": high_amount.cast("int"), "label": F.col("is_fraud").cast("int")})
-        .groupBy(*TERMS, "label")
+        .withColumn("high_amount", high_amount.cast("int"))
+        .groupBy(*TERMS, F.col("is_fraud").cast("int").alias("label"))
         .count()
     )
     patterns = materialize(patterns, "risk-patterns")
@@ -38,5 +39,5 @@ def fit_risk_weights(judged_days: DataFrame, penalty: float = 0.00005) -> DataFr
         assembler = VectorAssembler(inputCols=list(TERMS), outputCol="features")
         model = regression.fit(assembler.transform(patterns))
         weights = [*model.coefficients.toArray().tolist(), model.intercept]
-    rows = list(zip([*TERMS, "intercept"], weights, strict=True))
-    return judged_days.sparkSession.createDataFrame(rows, "term string, weight double")
+    rows = zip([*TERMS, "intercept"], weights, strict=True)
+    return literal_rows(judged_days.sparkSession, rows, "term string, weight double")

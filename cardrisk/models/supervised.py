@@ -16,10 +16,10 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.operators.reshaping import aggregate_into_rows
+from cardrisk.operators.reshaping import literal_rows
 from cardrisk.sources.workspace import materialize
 
 DEFAULT_CUTOFF = date(2024, 3, 1)
@@ -32,12 +32,14 @@ _SMALL_SET_TASKS = 8
 
 def random_forest() -> Estimator:
     """The default model. Its trees grow side by side, in about one pass per level."""
-    return RandomForestClassifier(numTrees=20, maxDepth=8, minInstancesPerNode=5, seed=_SEED)
+    return RandomForestClassifier(
+        numTrees=16, maxDepth=6, impurity="entropy", minInstancesPerNode=5, seed=_SEED
+    )
 
 
 def boosted_trees() -> Estimator:
     """The alternative. Its trees grow one after another, so they are kept few and shallow."""
-    return GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, minInstancesPerNode=5, seed=_SEED)
+    return GBTClassifier(maxIter=6, maxDepth=4, stepSize=0.3, minInstancesPerNode=5, seed=_SEED)
 
 
 @dataclass(frozen=True)
@@ -53,9 +55,10 @@ class FraudModel:
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``fraud_probability``, which is null for an untrained model."""
-        probability = vector_to_array(F.col("probability"))[1] if self.is_trained else F.lit(None)
-        scored = self.pipeline.transform(examples)
-        return scored.select(*examples.columns, probability.cast("double").alias("fraud_probability"))
+        if not self.is_trained:
+            return examples.withColumn("fraud_probability", F.lit(None).cast("double"))
+        probability = vector_to_array(F.col("probability"))[1].alias("fraud_probability")
+        return self.pipeline.transform(examples).select(*examples.columns, probability)
 
     def save(self, path: str) -> None:
         """Write the model in MLlib's format, replacing an earlier one."""
@@ -67,61 +70,50 @@ class FraudModel:
         return cls(PipelineModel.load(path))
 
 
-class TrainingSet:
-    """The judged examples before a cutoff day."""
+class JudgedExamples:
+    """The examples that have a verdict, written down once for training or testing."""
 
-    def __init__(self, examples: DataFrame, feature_names: Sequence[str], cutoff: date):
+    def __init__(self, examples: DataFrame, feature_names: Sequence[str]):
         self._feature_names = list(feature_names)
-        judged = _judged(examples.where(F.col("day") < cutoff))
-        rows = materialize(judged.select("id", "label", *feature_names), "training-set")
-        counts = _class_counts(rows)
-        self._has_both_classes = 0 < counts.frauds < counts.rows
-        # Bagging draws by position. A layout that follows from the rows alone gives the same model
-        # on any cluster and after any task retry.
-        self._rows = rows.repartition(_task_count(counts.rows), "id").sortWithinPartitions("id")
+        label = F.col("is_fraud").cast("double").alias("label")
+        judged = examples.where(F.col("is_fraud").isNotNull()).select("id", label, *feature_names)
+        self._rows = materialize(judged, "judged-examples")
+        counts = self._rows.agg(F.count("*"), F.count_if(F.col("label") == 1))
+        self.count, self.fraud_count = counts.first()
+
+    @property
+    def has_both_classes(self) -> bool:
+        """Whether there are honest as well as fraudulent examples."""
+        return 0 < self.fraud_count < self.count
 
-    def fit(self, classifier: Estimator) -> FraudModel:
-        """Train a classifier on every example of the set."""
-        if not self._has_both_classes:
+    def train(self, classifier: Estimator) -> FraudModel:
+        """Fit a classifier to all the examples."""
+        if not self.has_both_classes:
             return FraudModel(PipelineModel([]))
+        # Bagging draws by position. A layout that follows from the rows alone gives the same model
+        # on any cluster and after any task retry.
+        rows = self._rows.repartition(_task_count(self.count), "id").sortWithinPartitions("id")
         assembler = VectorAssembler(inputCols=self._feature_names, outputCol="features")
-        return FraudModel(Pipeline(stages=[assembler, classifier]).fit(self._rows))
-
-
-def compare_models(
-    examples: DataFrame, feature_names: Sequence[str], cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
-    """Train both kinds of model before the cutoff, and measure their ROC area from it on."""
-    training = TrainingSet(examples, feature_names, cutoff)
-    judged, is_test = _judged(examples), F.col("day") >= cutoff
-    test = judged.where(is_test)
-    counts = _class_counts(test)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="fraud_probability", numBins=0)
-
-    def result(name: str, classifier: Estimator) -> dict:
-        model = training.fit(classifier)
-        measurable = model.is_trained and 0 < counts.frauds < counts.rows
-        roc_auc = evaluator.evaluate(model.score(test)) if measurable else None
-        return {
-            "model": name,
-            "train_count": F.count_if(~is_test),
-            "test_count": F.count_if(is_test),
-            "test_fraud_count": F.count_if(is_test & F.col("is_fraud")),
-            "roc_auc": F.lit(roc_auc).cast("double"),
-        }
-
-    results = [result("random_forest", random_forest()), result("boosted_trees", boosted_trees())]
-    return aggregate_into_rows(judged, results)
-
-
-def _judged(examples: DataFrame) -> DataFrame:
-    verdict = F.col("is_fraud")
-    return examples.where(verdict.isNotNull()).withColumn("label", verdict.cast("double"))
-
-
-def _class_counts(judged: DataFrame) -> Row:
-    frauds = F.count_if(F.col("label") == 1)
-    return judged.agg(F.count("*").alias("rows"), frauds.alias("frauds")).first()
+        return FraudModel(Pipeline(stages=[assembler, classifier]).fit(rows))
+
+    def roc_area(self, model: FraudModel) -> float | None:
+        """The exact area under a model's ROC curve on these examples, if it is defined."""
+        if not (model.is_trained and self.has_both_classes):
+            return None
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="fraud_probability", numBins=0)
+        return evaluator.evaluate(model.score(self._rows))
+
+
+def compare_models(earlier: DataFrame, later: DataFrame, feature_names: Sequence[str]) -> DataFrame:
+    """Train both kinds of model on the earlier examples, and measure them on the later ones."""
+    training, test = JudgedExamples(earlier, feature_names), JudgedExamples(later, feature_names)
+    classifiers = {"random_forest": random_forest(), "boosted_trees": boosted_trees()}
+    sizes = training.count, test.count, test.fraud_count
+    return literal_rows(
+        earlier.sparkSession,
+        [(name, *sizes, test.roc_area(training.train(kind))) for name, kind in classifiers.items()],
+        "model string, train_count long, test_count long, test_fraud_count long, roc_auc double",
+    )
 
 
 def _task_count(rows: int) -> int:

@@ -1,5 +1,7 @@
 """Turning the delivered tables into typed rows that are ready for joins."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,13 @@ def traceable(purchases: DataFrame) -> DataFrame:
     return dated(purchases.where(F.col("card_id").isNotNull()))
 
 
+def split_at(purchases: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    """The dated purchases before a day, and those from that day on."""
+    # Readable time texts sort like their times, and a test on the text reaches the file scan.
+    is_earlier = F.col("date") < day.isoformat()
+    return dated(purchases.where(is_earlier)), dated(purchases.where(~is_earlier))
+
+
 def clean_cards(raw_cards: DataFrame) -> DataFrame:
     """Cards with a numeric credit limit and key names that cannot clash with a transaction's."""
     parsed = raw_cards.withColumn("credit_limit", parse_money(F.col("credit_limit")))

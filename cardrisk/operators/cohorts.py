@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.ratios import rounded_mean
 from cardrisk.operators.enrichment import summaries_with_card, with_holder
-from cardrisk.operators.reshaping import aggregate_into_rows
+from cardrisk.operators.reshaping import literal_rows, union_all
 from cardrisk.operators.rules import suspicious_card_ids
 
 NORMAL, SUSPECT = "Normal", "Suspect"
@@ -50,10 +50,12 @@ def cohort_comparison(card_cohorts: DataFrame) -> DataFrame:
 
     A client counts once per card, and can therefore be in both cohorts.
     """
-
-    def profile(cohort: str) -> dict:
-        member = F.col("cohort") == cohort
-        means = {mean: rounded_mean(F.when(member, F.col(of))) for mean, of in _PROFILE.items()}
-        return {**means, "cohort": cohort}
-
-    return aggregate_into_rows(card_cohorts, [profile(NORMAL), profile(SUSPECT)])
+    # A row of nulls changes no mean, but makes its cohort exist.
+    names = literal_rows(card_cohorts.sparkSession, [(NORMAL,), (SUSPECT,)], "cohort string")
+    return (
+        union_all([card_cohorts, names])
+        .groupBy("cohort")
+        .agg(*[rounded_mean(F.col(value)).alias(mean) for mean, value in _PROFILE.items()])
+        .select(*_PROFILE, "cohort")
+        .orderBy("cohort")
+    )

@@ -28,42 +28,50 @@ def lookup_join(
     *,
     match_nulls: bool = False,
     lookup_bytes: int | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with unique keys. ``on`` maps row columns to lookup columns.
 
     The lookup is broadcast if it is small enough. Its size is measured in a Spark job, unless the
-    caller knows an upper bound as ``lookup_bytes``. Beyond the limit, the rows of frequent keys are
-    spread over all tasks, each with a copy of their lookup row. The result is that of an ordinary
-    join either way.
+    caller knows an upper bound as ``lookup_bytes``.
+
+    Beyond the limit, the rows of frequent keys are spread over all tasks, each with a copy of their
+    lookup row. Finding those keys takes a pass over the rows; if they are costly to compute, name
+    the table they came from as ``skewed_like``. The result is that of an ordinary join either way.
     """
-    equal = [
-        F.col(left).eqNullSafe(F.col(right)) if match_nulls else F.col(left) == F.col(right)
-        for left, right in on.items()
-    ]
+    equal = _key_conditions(on, match_nulls)
     if _broadcasts_allowed(rows.sparkSession):
         size = measure_bytes(lookup) if lookup_bytes is None else lookup_bytes
         if size <= BROADCAST_LIMIT_BYTES:
             return rows.join(F.broadcast(lookup), equal, how)
 
-    salting = _Salting(rows, list(on))
+    salting = _Salting(rows if skewed_like is None else skewed_like, list(on))
     return _join_salted(salting.spread(rows), salting.copy(lookup, list(on.values())), equal, how)
 
 
 @contextmanager
 def repeated_lookup_join(
-    rows: DataFrame, on: Mapping[str, str]
+    rows: DataFrame, on: Mapping[str, str], lookup_bytes: int, then_grouped_by: Sequence[str]
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that inner-joins the same rows to one lookup after another.
 
-    The rows are salted, shuffled and sorted once, and cached until the context ends, so each join
-    only moves the lookup. A lost cache block is rebuilt from ``rows``.
+    The rows are salted and shuffled once, and cached until the context ends; a lost cache block is
+    rebuilt from ``rows``. Lookups too large to broadcast find them laid out by the join key, so
+    that only the lookup moves. Otherwise they are laid out for the grouping that follows.
     """
-    salting, layout = _Salting(rows, list(on)), [*on, "_salt"]
-    partitions = _shuffle_partitions(rows.sparkSession)
-    arranged = salting.spread(rows).repartition(partitions, *layout).sortWithinPartitions(layout)
-    equal = [F.col(left) == F.col(right) for left, right in on.items()]
+    spark, equal = rows.sparkSession, _key_conditions(on)
+    broadcast = _broadcasts_allowed(spark) and lookup_bytes <= BROADCAST_LIMIT_BYTES
+    keys = list(then_grouped_by if broadcast else on)
+    salting = _Salting(rows, keys)
+    arranged = (
+        salting.spread(rows)
+        .repartition(_shuffle_partitions(spark), *keys, "_salt")
+        .sortWithinPartitions(*keys, "_salt")
+    )
 
     def join(lookup: DataFrame) -> DataFrame:
+        if broadcast:
+            return arranged.join(F.broadcast(lookup), equal).drop("_salt")
         copies = salting.copy(lookup, list(on.values()))
         return _join_salted(arranged, copies.hint("merge"), equal, "inner")
 
@@ -119,6 +127,11 @@ class _Salting:
         return F.xxhash64(*[F.col(k).try_cast(t) for k, t in zip(keys, self._types, strict=True)])
 
 
+def _key_conditions(on: Mapping[str, str], match_nulls: bool = False) -> list[Column]:
+    pairs = [(F.col(left), F.col(right)) for left, right in on.items()]
+    return [left.eqNullSafe(right) if match_nulls else left == right for left, right in pairs]
+
+
 def _join_salted(spread: DataFrame, copies: DataFrame, equal: list[Column], how: str) -> DataFrame:
     same_salt = F.col("_salt") == F.col("_copy")
     return spread.join(copies, [*equal, same_salt], how).drop("_salt", "_copy")

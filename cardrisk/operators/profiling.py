@@ -49,26 +49,22 @@ def missing_profile(table: DataFrame) -> DataFrame:
     def profile(field: StructField) -> dict:
         value = _column(field)
         missing = F.count_if(value.isNull() if _is_integer(field) else is_missing(value))
-        return {
-            "column_name": field.name,
-            "missing_count": missing,
-            "missing_pct": percentage(missing, F.count("*")),
-        }
+        return {"column_name": field.name, "missing_count": missing, "rows": F.count("*")}
 
-    return aggregate_into_rows(table, map(profile, table.schema))
+    counts = aggregate_into_rows(table, map(profile, table.schema))
+    share = percentage(F.col("missing_count"), F.col("rows"))
+    return counts.select("column_name", "missing_count", share.alias("missing_pct"))
 
 
 def quality_summary(transactions: DataFrame) -> DataFrame:
     """How many rows have an invalid amount, no category code or an error. Issues can overlap."""
     issues = _quality_issues()
-    counts = {issue: F.count_if(issue) for issue in issues}
-    return aggregate_into_rows(
+    counts = aggregate_into_rows(
         transactions.withColumns(issues),
-        [
-            {"issue": issue, "tx_count": count, "pct": percentage(count, F.count("*"))}
-            for issue, count in counts.items()
-        ],
+        [{"issue": issue, "tx_count": F.count_if(issue), "rows": F.count("*")} for issue in issues],
     )
+    share = percentage(F.col("tx_count"), F.col("rows"))
+    return counts.select("issue", "tx_count", share.alias("pct"))
 
 
 def hourly_quality(transactions: DataFrame) -> DataFrame:
@@ -87,14 +83,18 @@ def type_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def audit(table_name: str, position: int, field: StructField) -> dict:
         # Integers can hold neither kind of value, so they need not be read at all.
-        text = F.lit("") if _is_integer(field) else _column(field).cast("string")
+        currency = mangled = F.lit(0).cast("long")
+        if not _is_integer(field):
+            text = _column(field).cast("string")
+            currency = F.count_if(text.contains("$"))
+            mangled = F.count_if(text.endswith(".0") & text.rlike(_MANGLED_CODE))
         return {
             "table_name": table_name,
             "position": position,
             "column_name": field.name,
             "data_type": field.dataType.simpleString(),
-            "currency_count": F.count_if(text.contains("$")),
-            "mangled_code_count": F.count_if(text.endswith(".0") & text.rlike(_MANGLED_CODE)),
+            "currency_count": currency,
+            "mangled_code_count": mangled,
         }
 
     return union_all(

@@ -1,11 +1,14 @@
 """Spreading risk from leaked cards through the network of cards and merchants."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.operators.cards import compromised_cards
 from cardrisk.operators.enrichment import with_card
-from cardrisk.operators.joins import repeated_lookup_join
+from cardrisk.operators.joins import measure_bytes, repeated_lookup_join
 from cardrisk.sources.workspace import materialize
 
 # Writing the risks down every few iterations keeps plans short and a failure cheap.
@@ -27,16 +30,9 @@ def propagate_risk(
     blend = prior_weight * F.max("prior") + (1 - prior_weight) * F.avg("risk")
 
     with (
-        repeated_lookup_join(links, {"merchant_id": "subject_id"}) as with_merchant_risk,
-        repeated_lookup_join(links.drop("prior"), {"card_id": "subject_id"}) as with_card_risk,
+        _passing(links, "merchant_id", "card_id", blend) as to_cards,
+        _passing(links.drop("prior"), "card_id", "merchant_id", F.avg("risk")) as to_merchants,
     ):
-
-        def to_cards(merchant_risk: DataFrame) -> DataFrame:
-            return _risk_of("card_id", with_merchant_risk(merchant_risk), blend)
-
-        def to_merchants(card_risk: DataFrame) -> DataFrame:
-            return _risk_of("merchant_id", with_card_risk(card_risk), F.avg("risk"))
-
         merchant_risk = _risk_of("merchant_id", links, F.avg("prior"))
         for remaining in reversed(range(iterations - 1)):
             merchant_risk = to_merchants(to_cards(merchant_risk))
@@ -56,5 +52,15 @@ def _links(purchases: DataFrame, cards: DataFrame) -> DataFrame:
     return marked.select(*pairs.columns, prior.alias("prior"))
 
 
+@contextmanager
+def _passing(
+    links: DataFrame, source: str, target: str, risk: Column
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function from the risks at one end of the links to the aggregate ``risk`` at the other."""
+    risk_bytes = measure_bytes(links.groupBy(source).count())
+    with repeated_lookup_join(links, {source: "subject_id"}, risk_bytes, [target]) as with_risk:
+        yield lambda source_risk: _risk_of(target, with_risk(source_risk), risk)
+
+
 def _risk_of(subject: str, links: DataFrame, risk: Column) -> DataFrame:
     return links.groupBy(F.col(subject).alias("subject_id")).agg(risk.alias("risk"))

@@ -4,8 +4,9 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -26,3 +27,10 @@ def aggregate_into_rows(table: DataFrame, rows: Iterable[Mapping[str, Any]]) ->
     """
     structs = [F.struct(*[F.lit(cell).alias(name) for name, cell in row.items()]) for row in rows]
     return table.agg(F.array(*structs).alias("rows")).select(F.inline("rows"))
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few constant rows. Unlike ``createDataFrame``, this starts no Python workers."""
+    row_type = StructType.fromDDL(schema)
+    structs = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))

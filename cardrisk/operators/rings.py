@@ -83,18 +83,21 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, step: _Step) -> DataFrame:
-    for end in edges.columns:
-        edges = _follow(edges, end, step)
+    moved = _follow(_follow(edges, "node", step), "neighbour", step, skewed_like=edges)
     return (
-        edges.where(F.col("node") != F.col("neighbour"))
+        moved.where(F.col("node") != F.col("neighbour"))
         .select(F.least(*edges.columns), F.greatest(*edges.columns))
         .toDF(*edges.columns)
         .distinct()
     )
 
 
-def _follow(table: DataFrame, column: str, step: _Step) -> DataFrame:
+def _follow(
+    table: DataFrame, column: str, step: _Step, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Replace the nodes in a column by their leaders. Nodes without one stay."""
     moves = step.leaders.toDF("moved_from", "moved_to")
-    joined = lookup_join(table, moves, {column: "moved_from"}, lookup_bytes=step.max_bytes)
+    joined = lookup_join(
+        table, moves, {column: "moved_from"}, lookup_bytes=step.max_bytes, skewed_like=skewed_like
+    )
     return joined.withColumn(column, F.coalesce("moved_to", column)).select(*table.columns)

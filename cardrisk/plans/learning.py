@@ -3,14 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardrisk.models import anomalies, features, risk_weights, supervised
 from cardrisk.models.supervised import DEFAULT_CUTOFF
 from cardrisk.operators.backtest import judged_card_days
+from cardrisk.operators.cleaning import split_at
 from cardrisk.operators.indicators import card_days
 from cardrisk.sources.inputs import Tables
-from cardrisk.sources.workspace import materialize, output_folder
+from cardrisk.sources.workspace import output_folder
 
 
 def fraud_model_scores(
@@ -20,20 +20,19 @@ def fraud_model_scores(
 
     The model is saved as ``fraud_model`` in the output folder.
     """
-    examples = _end_of_day_examples(Tables(spark, data_dir))
-    training = supervised.TrainingSet(examples, features.AT_END_OF_DAY, cutoff)
-    model = training.fit(supervised.random_forest())
+    earlier, later = _examples_around(Tables(spark, data_dir), cutoff)
+    training = supervised.JudgedExamples(earlier, features.AT_END_OF_DAY)
+    model = training.train(supervised.random_forest())
     model.save(f"{output_folder(spark, output_dir)}/fraud_model")
-    scored = model.score(examples.where(F.col("day") >= cutoff))
-    return scored.select("id", "card_id", "is_fraud", "fraud_probability")
+    return model.score(later).select("id", "card_id", "is_fraud", "fraud_probability")
 
 
 def fraud_model_comparison(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """How well a random forest and boosted trees tell fraud after the cutoff, to choose one."""
-    examples = _end_of_day_examples(Tables(spark, data_dir))
-    return supervised.compare_models(examples, features.AT_END_OF_DAY, cutoff)
+    earlier, later = _examples_around(Tables(spark, data_dir), cutoff)
+    return supervised.compare_models(earlier, later, features.AT_END_OF_DAY)
 
 
 def fit_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +46,10 @@ def card_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.card_day_anomalies(card_days(Tables(spark, data_dir).purchases))
 
 
-def _end_of_day_examples(tables: Tables) -> DataFrame:
-    examples = features.examples(
-        tables.purchases, tables.categories, tables.cards, tables.holders, tables.labels
-    )
-    return materialize(features.with_card_day_features(examples, tables.purchases), "examples")
+def _examples_around(tables: Tables, cutoff: date) -> list[DataFrame]:
+    """The examples before the cutoff and from it on. Neither side sees the other's rows."""
+    of_cards = features.card_features(tables.cards, tables.holders)
+    return [
+        features.end_of_day_examples(side, tables.categories, of_cards, tables.labels)
+        for side in split_at(tables.purchases, cutoff)
+    ]

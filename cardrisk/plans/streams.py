@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.models import features, supervised
 from cardrisk.models.supervised import DEFAULT_CUTOFF, FraudModel
+from cardrisk.operators.cleaning import split_at
 from cardrisk.plans.terms import TERMS
 from cardrisk.sources.folders import Folder
 from cardrisk.sources.inputs import Tables
@@ -130,23 +131,17 @@ def stream_model_scores(
     """
     tables = Tables(spark, data_dir)
     stream, folder = _ends(spark, data_dir, output_dir, "model_scores")
-    model = arrival_model(tables, Folder(spark, folder) / "model", cutoff)
-    return monitors.model_scores(
-        stream, folder, model, tables.categories, tables.cards, tables.holders, since=cutoff
-    ).catch_up()
-
-
-def arrival_model(tables: Tables, folder: Folder, cutoff: date) -> FraudModel:
-    """Load the model for arriving transactions, after training it if the folder has none."""
-    if not folder.has_mark(_MODEL_SAVED):
-        earlier = tables.purchases.where(tables.purchases.ts < cutoff)
-        examples = features.examples(
-            earlier, tables.categories, tables.cards, tables.holders, tables.labels
-        )
-        training = supervised.TrainingSet(examples, features.ON_ARRIVAL, cutoff)
-        training.fit(supervised.random_forest()).save(folder.path)
-        folder.mark(_MODEL_SAVED)
-    return FraudModel.load(folder.path)
+    of_cards = features.card_features(tables.cards, tables.holders)
+    saved = Folder(spark, folder) / "model"
+    if not saved.has_mark(_MODEL_SAVED):
+        earlier, _ = split_at(tables.purchases, cutoff)
+        examples = features.arrival_examples(earlier, tables.categories, of_cards, tables.labels)
+        training = supervised.JudgedExamples(examples, features.ON_ARRIVAL)
+        training.train(supervised.random_forest()).save(saved.path)
+        saved.mark(_MODEL_SAVED)
+    model = FraudModel.load(saved.path)
+    job = monitors.model_scores(stream, folder, model, tables.categories, of_cards, since=cutoff)
+    return job.catch_up()
 
 
 def _ends(

@@ -55,27 +55,30 @@ def parse_csv_files(
     read. The lines of large ones are first spread over the cluster.
     """
     is_large = F.octet_length("content") > large_file_bytes
-    spread = _data_lines(files.where(is_large)).repartition("file_name", "line_number")
-    lines = _data_lines(files.where(~is_large)).unionByName(spread)
-    split = lines.select("file_name", "header", split_fields(F.col("line")).alias("fields"))
-    picked = split.select(
-        "file_name",
-        *[F.get("fields", F.array_position("header", n) - 1).alias(n) for n in schema.names],
-    )
-    return picked.select(
-        "file_name",
-        *[field_value(F.col(f.name)).try_cast(f.dataType).alias(f.name) for f in schema],
+    lines = _data_lines(files.withColumn("is_large", is_large), schema.names)
+    spread = lines.where("is_large").repartition("file_name", "line_number")
+    fields = [F.get("fields", F.col("positions")[i]).alias(n) for i, n in enumerate(schema.names)]
+    typed = [field_value(F.col(f.name)).try_cast(f.dataType).alias(f.name) for f in schema]
+    return (
+        lines.where("NOT is_large")
+        .unionByName(spread)
+        .withColumn("fields", split_fields(F.col("line")))
+        .select("file_name", *fields)
+        .select("file_name", *typed)
     )
 
 
-def _data_lines(files: DataFrame) -> DataFrame:
-    """Every line after the first, beside the column names of its file."""
+def _data_lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Every line after the header, with the position of each name in it; -1 where it is absent."""
     content = F.ltrim("content", F.lit("\N{BYTE ORDER MARK}"))
     lines = F.array_remove(F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    header = F.transform(split_fields(F.get("lines", 0)), field_value)
+    positions = F.transform(F.lit(list(names)), lambda name: F.array_position("header", name) - 1)
     return (
-        files.select("file_name", lines.alias("lines"))
-        .withColumn("header", F.transform(split_fields(F.get("lines", 0)), field_value))
-        .select("file_name", "header", F.posexplode_outer("lines").alias("line_number", "line"))
+        files.withColumn("lines", lines)
+        .withColumn("header", header)
+        .withColumn("positions", positions)
+        .select("*", F.posexplode_outer("lines").alias("line_number", "line"))
         .where(F.col("line_number") > 0)
     )
 

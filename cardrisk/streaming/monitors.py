@@ -11,7 +11,7 @@ from cardrisk.models import features
 from cardrisk.models.supervised import FraudModel
 from cardrisk.operators import enrichment, profiling, scoring, velocity
 from cardrisk.operators.cards import on_compromised_cards
-from cardrisk.operators.cleaning import clean_transactions
+from cardrisk.operators.cleaning import clean_transactions, split_at
 from cardrisk.operators.indicators import CARD_DAY
 from cardrisk.settings import (
     DEFAULT_LIMITS,
@@ -112,19 +112,19 @@ def model_scores(
     output_dir: str,
     model: FraudModel,
     categories: DataFrame,
-    cards: DataFrame,
-    holders: DataFrame,
+    of_cards: DataFrame,
     since: date,
 ) -> StreamJob:
     """Append one fraud probability per transaction dated ``since`` or later.
 
-    The model must use only ``features.ON_ARRIVAL``, which need no other transaction.
+    The model must use only ``features.ON_ARRIVAL``, which need no other transaction. ``of_cards``
+    comes from ``features.card_features``.
     """
 
     def score(examples: DataFrame) -> DataFrame:
-        described = features.with_card_features(examples, cards, holders)
+        described = features.with_card_features(examples, of_cards)
         return model.score(described).select("id", "card_id", "fraud_probability")
 
-    rows = features.purchase_features(clean_transactions(transactions), categories)
-    recent = rows.where(F.col("day") >= since)
-    return StreamJob(first_arrivals(recent, ["id"]), output_dir, per_batch=score)
+    _, recent = split_at(clean_transactions(transactions), since)
+    examples = first_arrivals(features.purchase_features(recent, categories), ["id"])
+    return StreamJob(examples, output_dir, per_batch=score)

@@ -9,6 +9,7 @@ from cardrisk.functions.predicates import is_night
 from cardrisk.operators.activity import activity_measures, summed_measures
 from cardrisk.operators.cleaning import clean_transactions
 from cardrisk.operators.indicators import CARD_DAY, DAILY_FIGURES, with_day
+from cardrisk.operators.joins import lookup_join, measure_bytes
 from cardrisk.operators.scoring import risk_scores
 from cardrisk.settings import DEFAULT_WEIGHTS, ScoreWeights
 from cardrisk.sources.folders import Folder
@@ -30,7 +31,9 @@ class RiskScoreStore:
     makes it safe to repeat any step.
     """
 
-    def __init__(self, spark: SparkSession, store_dir: str, weights: ScoreWeights = DEFAULT_WEIGHTS):
+    def __init__(
+        self, spark: SparkSession, store_dir: str, weights: ScoreWeights = DEFAULT_WEIGHTS
+    ):
         folder = Folder(spark, str(store_dir))
         self._weights = weights
         self._visits = folder / "visits"
@@ -51,10 +54,10 @@ class RiskScoreStore:
             writer.parquet(delivery.path, mode="overwrite", partitionBy="month")
             delivery.mark(_RECEIVED)
 
-        received = self._visits.marked_children(_RECEIVED)
-        if pending := sorted(set(received) - set(self._visits.marked_children(_SCORED))):
+        scored = self._visits.marked_children(_SCORED)
+        if pending := sorted(set(self._visits.marked_children(_RECEIVED)) - set(scored)):
             version = max(self.table.versions(), default=-1) + 1
-            self.table.write(self._touched_scores(received, pending), version)
+            self.table.write(self._touched_scores(pending, scored), version)
             for child in pending:
                 (self._visits / child).mark(_SCORED)
 
@@ -62,23 +65,16 @@ class RiskScoreStore:
         """The current figures and score of every card-day."""
         return self.table.read()
 
-    def _touched_scores(self, received: list[str], pending: list[str]) -> DataFrame:
-        # Only the touched months are opened. Their number is bounded by the calendar.
-        months = [row.month for row in self._read(pending).select("month").distinct().collect()]
-        in_months = F.col("month").isin(months) | (F.col("month").isNull() & (None in months))
-        is_pending = F.concat(F.lit("delivery="), "delivery").isin(pending)
-        days = (
-            self._read(received)
-            .where(in_months)
-            .groupBy(CARD_DAY)
-            .agg(
-                *summed_measures(),
-                F.count_distinct("merchant_city").alias("city_count"),
-                F.sum("night_count").alias("night_count"),
-                F.max(is_pending).alias("touched"),
-            )
+    def _touched_scores(self, pending: list[str], scored: list[str]) -> DataFrame:
+        visits = self._read(pending)
+        if scored:
+            visits = visits.unionByName(_on_same_card_days(self._read(scored), visits))
+        days = visits.groupBy(CARD_DAY).agg(
+            *summed_measures(),
+            F.count_distinct("merchant_city").alias("city_count"),
+            F.sum("night_count").alias("night_count"),
         )
-        return risk_scores(days.where("touched").select(*CARD_DAY, *DAILY_FIGURES), self._weights)
+        return risk_scores(days.select(*CARD_DAY, *DAILY_FIGURES), self._weights)
 
     def _read(self, children: list[str]) -> DataFrame:
         reader = self._visits.spark.read.schema(_VISITS).option("basePath", self._visits.path)
@@ -92,3 +88,19 @@ def _city_visits(transactions: DataFrame) -> DataFrame:
         .agg(*activity_measures(), F.count_if(is_night(F.col("hour"))).alias("night_count"))
         .withColumn("month", F.trunc("day", "month"))
     )
+
+
+def _on_same_card_days(history: DataFrame, new_visits: DataFrame) -> DataFrame:
+    """The earlier visits on the card-days of the new ones. Other months are not even opened."""
+    months = [row.month for row in new_visits.select("month").distinct().collect()]
+    in_months = F.col("month").isin(months) | (F.col("month").isNull() & (None in months))
+    touched = new_visits.select(CARD_DAY).toDF("touched_card", "touched_day")
+    matching = lookup_join(
+        history.where(in_months),
+        touched.distinct(),
+        dict(zip(CARD_DAY, touched.columns, strict=True)),
+        "inner",
+        match_nulls=True,
+        lookup_bytes=measure_bytes(touched),
+    )
+    return matching.drop(*touched.columns)

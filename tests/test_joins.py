@@ -61,12 +61,13 @@ def test_size_counts_the_length_of_text(spark):
     assert measure_bytes(frame(spark, [], "text string")) == 0
 
 
-def test_repeated_joins_move_only_the_lookup(skewed, lookup):
+@pytest.mark.parametrize(("size", "strategy"), [(1, "BroadcastHashJoin"), (2**40, "SortMergeJoin")])
+def test_repeated_joins_move_only_the_lookup(skewed, lookup, size, strategy):
     lookup = lookup.withColumn("listed", F.col("listed").cast("long"))
     expected = rows_of(skewed.join(lookup, F.expr("key = listed")))
-    with repeated_lookup_join(skewed, {"key": "listed"}) as join:
+    with repeated_lookup_join(skewed, {"key": "listed"}, size, ["key"]) as join:
         above_cache = plan_of(join(lookup)).split("InMemoryTableScan")[0]
-        assert "SortMergeJoin" in above_cache
+        assert strategy in above_cache
         assert "Exchange" not in above_cache and "Sort " not in above_cache
         assert_same_rows(rows_of(join(lookup)), expected)
     assert "InMemoryTableScan" not in plan_of(join(lookup))

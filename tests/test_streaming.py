@@ -7,10 +7,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from cardrisk.models import features
 from cardrisk.models.supervised import DEFAULT_CUTOFF, FraudModel
+from cardrisk.operators.cleaning import split_at
 from cardrisk.plans import streams
 from cardrisk.sources.inputs import Tables
 from cardrisk.sources.versioned import AppendTable
@@ -116,9 +116,9 @@ def test_streamed_scores_are_those_of_the_saved_model(spark, medium_dir, tmp_pat
     streamed = streams.stream_model_scores(spark, data, output)
 
     tables = Tables(spark, medium_dir)
-    later = features.examples(
-        tables.purchases, tables.categories, tables.cards, tables.holders, tables.labels
-    ).where(F.col("day") >= DEFAULT_CUTOFF)
+    _, recent = split_at(tables.purchases, DEFAULT_CUTOFF)
+    of_cards = features.card_features(tables.cards, tables.holders)
+    later = features.arrival_examples(recent, tables.categories, of_cards, tables.labels)
     in_batch = FraudModel.load(f"{output}/model_scores/model").score(later)
     assert_same_rows(rows_of(streamed), rows_of(in_batch.select(streamed.columns)))
     assert roc_area(rows_of(in_batch.select("fraud_probability", "is_fraud").dropna())) >= 0.8
