@@ -9,6 +9,7 @@ from decimal import Decimal, InvalidOperation
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.catalog import table_jobs
+from cardrisk.inputs import ExportFiles
 from cardrisk.operators.cleaning import RepeatedKeyError
 from cardrisk.plans.analysis import run_analysis
 from cardrisk.plans.report_set import build_reports, run_report_set
@@ -16,7 +17,6 @@ from cardrisk.settings import RuleLimits, ScoreWeights
 from cardrisk.sources import schemas
 from cardrisk.sources.csv_files import read_csv
 from cardrisk.sources.datasets import save_dataset
-from cardrisk.sources.inputs import ExportFiles
 from cardrisk.streaming.refresh import RiskScoreStore
 
 _SHOWN_ROWS = 40

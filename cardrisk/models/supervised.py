@@ -4,26 +4,26 @@ Models are always trained on the past and judged on what follows. A random split
 purchases of the same card-day on both sides and flatter them.
 """
 
-from __future__ import annotations
-
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.operators.reshaping import literal_rows
+from cardrisk.sources.folders import Folder
 from cardrisk.sources.workspace import materialize
 
 DEFAULT_CUTOFF = date(2024, 3, 1)
 
+_SAVED = "_SAVED"
 _SEED = 1
 _MAX_ROWS_PER_TASK = 1_000_000
 _SMALL_SET_ROWS_PER_TASK = 25_000
@@ -60,14 +60,23 @@ class FraudModel:
         probability = vector_to_array(F.col("probability"))[1].alias("fraud_probability")
         return self.pipeline.transform(examples).select(*examples.columns, probability)
 
-    def save(self, path: str) -> None:
-        """Write the model in MLlib's format, replacing an earlier one."""
-        self.pipeline.write().overwrite().save(path)
 
-    @classmethod
-    def load(cls, path: str) -> FraudModel:
-        """Read a model written by :meth:`save`."""
-        return cls(PipelineModel.load(path))
+class ModelStore:
+    """A folder of saved models. A new one is added beside the old, so a failed save harms none."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def save(self, model: FraudModel) -> None:
+        """Write a model in MLlib's format, under the current time."""
+        target = self._folder / datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+        model.pipeline.save(target.path)
+        target.mark(_SAVED)
+
+    def latest(self) -> FraudModel | None:
+        """The model that was saved last, if there is any."""
+        saved = self._folder.marked_children(_SAVED)
+        return FraudModel(PipelineModel.load((self._folder / saved[-1]).path)) if saved else None
 
 
 class JudgedExamples:

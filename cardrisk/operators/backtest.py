@@ -8,20 +8,16 @@ from pyspark.sql import functions as F
 from cardrisk.functions.ratios import percentage
 from cardrisk.functions.risk import is_flagged, rule_conditions
 from cardrisk.operators.indicators import CARD_DAY, card_days, with_day
+from cardrisk.operators.joins import lookup_join
 from cardrisk.operators.reshaping import aggregate_into_rows
 from cardrisk.settings import DEFAULT_LIMITS, RuleLimits
 
 
 def day_verdicts(purchases: DataFrame, labels: DataFrame) -> DataFrame:
     """The card-days with a verdict on some purchase, and ``is_fraud`` if any verdict says so."""
-    # Copies of a transaction collapse before the join, however many there are.
-    per_id = with_day(purchases).groupBy("id").agg(*[F.min(key).alias(key) for key in CARD_DAY])
     verdicts = labels.where(F.col("is_fraud").isNotNull())
-    return (
-        per_id.join(verdicts, F.col("id") == F.col("transaction_id"))
-        .groupBy(CARD_DAY)
-        .agg(F.max("is_fraud").alias("is_fraud"))
-    )
+    judged = lookup_join(with_day(purchases), verdicts, {"id": "transaction_id"}, "inner")
+    return judged.groupBy(CARD_DAY).agg(F.max("is_fraud").alias("is_fraud"))
 
 
 def judged_card_days(purchases: DataFrame, labels: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def spending_breaks(
     purchases: DataFrame, above: int | Decimal = DEFAULT_LIMITS.max_amount
 ) -> DataFrame:
     """Card-days with a total over a limit, compared with the card's mean on earlier active days."""
-    earlier = Window.partitionBy("card_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("card_id").orderBy("day")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     prior_days = F.count("*").over(earlier)
     prior_mean = F.try_divide(F.sum("total_amount").over(earlier).cast("double"), prior_days)
     return (
@@ -70,10 +71,9 @@ def card_indicator_table(purchases: DataFrame) -> DataFrame:
         F.count_if(is_night(F.col("hour"))).alias("night_count"),
         F.avg("merchant_error_share").alias("merchant_risk"),
     )
-    rhythm = (
-        _streaks(purchases)
-        .groupBy("card_id")
-        .agg(F.max("max_daily_tx").alias("max_daily_tx"), F.max("day_count").alias("longest_streak"))
+    streaks = _streaks(purchases)
+    rhythm = streaks.groupBy("card_id").agg(
+        F.max("max_daily_tx").alias("max_daily_tx"), F.max("day_count").alias("longest_streak")
     )
     return overall.join(rhythm, "card_id", "left").select(
         "card_id",

@@ -31,6 +31,6 @@ def top_categories_by_amount(
     by: str = "merchant_category",
     min_tx: int = 101,
 ) -> DataFrame:
-    """The categories with the highest mean amount, among those with ``min_tx`` purchases or more."""
+    """The categories with the highest mean amount, given at least ``min_tx`` purchases."""
     stats = category_stats(code_activity, categories, by)
     return top(stats.where(stats.tx_count >= min_tx), n, "avg_amount", [by])

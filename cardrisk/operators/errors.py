@@ -71,7 +71,8 @@ def error_rate_alerts(
 
     def alerts(rates: DataFrame, subject: str, key: str, limit: float) -> DataFrame:
         over = rates.where(F.col(key).isNotNull() & (F.col("error_pct") > limit))
-        return over.select(F.lit(subject).alias("subject"), "*").withColumnRenamed(key, "subject_id")
+        named = over.withColumnRenamed(key, "subject_id")
+        return named.select(F.lit(subject).alias("subject"), "*")
 
     return alerts(card_rates, "card", "card_id", card_above_pct).unionByName(
         alerts(client_rates, "client", "card_client_id", client_above_pct)

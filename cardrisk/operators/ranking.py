@@ -12,7 +12,7 @@ def ranked(table: DataFrame, metric: str, keys: Sequence[str]) -> DataFrame:
 
 
 def top(table: DataFrame, n: int, metric: str, keys: Sequence[str]) -> DataFrame:
-    """The first ``n`` rows of :func:`ranked`. Each task keeps only ``n``; nothing is sorted whole."""
+    """The first ``n`` rows of :func:`ranked`. Each task keeps ``n``; nothing is sorted whole."""
     return ranked(table, metric, keys).limit(n)
 
 

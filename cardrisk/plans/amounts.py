@@ -4,9 +4,9 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.inputs import Tables
 from cardrisk.operators import amounts, quantiles
 from cardrisk.plans.terms import TERMS, mean, share
-from cardrisk.sources.inputs import Tables
 
 
 def amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:

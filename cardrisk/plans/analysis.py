@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.inputs import ExportFiles
 from cardrisk.operators.cards import compromised_cards
 from cardrisk.operators.enrichment import enrich
 from cardrisk.operators.indicators import card_days, card_totals
@@ -12,7 +13,6 @@ from cardrisk.operators.scoring import risk_scores
 from cardrisk.settings import DEFAULT_LIMITS, DEFAULT_WEIGHTS, RuleLimits, ScoreWeights
 from cardrisk.sources import datasets
 from cardrisk.sources.datasets import save_dataset
-from cardrisk.sources.inputs import ExportFiles
 
 
 def run_analysis(
@@ -33,7 +33,8 @@ def run_analysis(
 
     enriched = save_dataset(enriched, output_dir, datasets.ENRICHED_TRANSACTIONS)
     totals = save_dataset(card_totals(enriched), output_dir, datasets.CARD_TOTALS)
-    scores = save_dataset(risk_scores(card_days(enriched), weights), output_dir, datasets.RISK_SCORES)
+    scores = risk_scores(card_days(enriched), weights)
+    scores = save_dataset(scores, output_dir, datasets.RISK_SCORES)
     flagged = save_dataset(suspicious_days(scores, limits), output_dir, datasets.SUSPICIOUS_DAYS)
 
     counted = {

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.inputs import Tables
 from cardrisk.operators import bursts, card_behaviour, client_history, travel, velocity
 from cardrisk.plans.terms import TERMS
-from cardrisk.sources.inputs import Tables
 
 
 def spending_variability(spark: SparkSession, data_dir: str) -> DataFrame:

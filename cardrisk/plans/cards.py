@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.inputs import Tables
 from cardrisk.operators import cards
 from cardrisk.operators.activity import card_activity
 from cardrisk.operators.cleaning import clean_transactions
 from cardrisk.plans.terms import TERMS, mean
-from cardrisk.sources.inputs import Tables
 
 
 def card_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:

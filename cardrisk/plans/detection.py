@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.inputs import Tables
 from cardrisk.operators import indicators, rules, scoring
 from cardrisk.plans.terms import TERMS
-from cardrisk.sources.inputs import Tables
 
 
 def busiest_card_days(spark: SparkSession, data_dir: str) -> DataFrame:

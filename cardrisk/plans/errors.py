@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.inputs import Tables
 from cardrisk.operators import errors
 from cardrisk.operators.activity import card_activity
 from cardrisk.plans.terms import TERMS, mean
-from cardrisk.sources.inputs import Tables
 from cardrisk.sources.workspace import materialize
 
 
@@ -85,7 +85,8 @@ FROM client_rates WHERE card_client_id IS NOT NULL AND tx_count >= 100 AND error
 def client_credit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error rate beside credit score, for each client with at least 50 purchases."""
     tables = Tables(spark, data_dir)
-    return errors.client_credit_errors(card_activity(tables.purchases), tables.cards, tables.holders)
+    activity = card_activity(tables.purchases)
+    return errors.client_credit_errors(activity, tables.cards, tables.holders)
 
 
 CLIENT_CREDIT_ERRORS_SQL = f"""{TERMS}

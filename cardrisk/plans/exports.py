@@ -6,6 +6,7 @@ output folder, a new one is made in the session's shared folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.inputs import Tables
 from cardrisk.operators.enrichment import enrich
 from cardrisk.operators.indicators import card_days, card_totals
 from cardrisk.operators.rules import suspicious_days
@@ -14,7 +15,6 @@ from cardrisk.plans.terms import TERMS
 from cardrisk.settings import DEFAULT_LIMITS, DEFAULT_WEIGHTS, RuleLimits, ScoreWeights
 from cardrisk.sources import datasets
 from cardrisk.sources.datasets import save_dataset
-from cardrisk.sources.inputs import Tables
 from cardrisk.sources.workspace import output_folder
 
 

@@ -4,12 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.inputs import Tables
 from cardrisk.models import anomalies, features, risk_weights, supervised
 from cardrisk.models.supervised import DEFAULT_CUTOFF
 from cardrisk.operators.backtest import judged_card_days
 from cardrisk.operators.cleaning import split_at
 from cardrisk.operators.indicators import card_days
-from cardrisk.sources.inputs import Tables
 from cardrisk.sources.workspace import output_folder
 
 
@@ -18,12 +18,12 @@ def fraud_model_scores(
 ) -> DataFrame:
     """Fraud probabilities from the cutoff on, by a random forest trained on the time before.
 
-    The model is saved as ``fraud_model`` in the output folder.
+    The model is added to ``fraud_models`` in the output folder.
     """
     earlier, later = _examples_around(Tables(spark, data_dir), cutoff)
     training = supervised.JudgedExamples(earlier, features.AT_END_OF_DAY)
     model = training.train(supervised.random_forest())
-    model.save(f"{output_folder(spark, output_dir)}/fraud_model")
+    supervised.ModelStore(spark, f"{output_folder(spark, output_dir)}/fraud_models").save(model)
     return model.score(later).select("id", "card_id", "is_fraud", "fraud_probability")
 
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.inputs import Tables
 from cardrisk.operators import cleaning
 from cardrisk.plans.terms import TERMS
 from cardrisk.sources import schemas
 from cardrisk.sources.csv_files import parse_csv_files
-from cardrisk.sources.inputs import Tables
 
 
 def load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:

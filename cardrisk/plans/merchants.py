@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.inputs import Tables
 from cardrisk.operators import categories, exposure
 from cardrisk.operators.activity import code_activity
 from cardrisk.operators.backtest import day_verdicts
@@ -10,7 +11,6 @@ from cardrisk.operators.indicators import card_days
 from cardrisk.operators.quantiles import approximate_quantiles
 from cardrisk.operators.rules import suspicious_days
 from cardrisk.plans.terms import TERMS, mean, rounded, share
-from cardrisk.sources.inputs import Tables
 
 
 def top_categories_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.inputs import Tables
 from cardrisk.operators import rings
 from cardrisk.operators.bursts import credential_attempts
 from cardrisk.operators.propagation import propagate_risk
-from cardrisk.sources.inputs import Tables
 
 
 def card_testing_rings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.inputs import Tables
 from cardrisk.operators import profiling
 from cardrisk.operators.ranking import preview
 from cardrisk.plans.terms import TERMS, rounded, share
-from cardrisk.sources.inputs import Tables
 
 _AUDITED_TABLES = ("card_transactions", "payment_cards", "cardholders")
 
@@ -47,7 +47,8 @@ WITH counts AS (
     UNPIVOT (SELECT count(*) - count(nullif(COLUMNS(*)::VARCHAR, '')) FROM card_transactions)
     ON COLUMNS(*) INTO NAME column_name VALUE missing_count
 )
-SELECT *, {rounded("100 * missing_count", "(SELECT count(*) FROM card_transactions)")} AS missing_pct
+SELECT *,
+       {rounded("100 * missing_count", "(SELECT count(*) FROM card_transactions)")} AS missing_pct
 FROM counts
 """
 

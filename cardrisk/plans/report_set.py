@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.inputs import ExportFiles, Inputs
 from cardrisk.operators import (
     activity,
     amounts,
@@ -22,7 +23,6 @@ from cardrisk.operators.ranking import preview
 from cardrisk.operators.reshaping import union_all
 from cardrisk.settings import DEFAULT_LIMITS, DEFAULT_WEIGHTS, RuleLimits, ScoreWeights
 from cardrisk.sources import datasets
-from cardrisk.sources.inputs import ExportFiles, Inputs
 from cardrisk.sources.workspace import materialize
 
 Reports = dict[str, dict[str, DataFrame]]

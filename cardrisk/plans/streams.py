@@ -8,18 +8,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.inputs import Tables
 from cardrisk.models import features, supervised
-from cardrisk.models.supervised import DEFAULT_CUTOFF, FraudModel
+from cardrisk.models.supervised import DEFAULT_CUTOFF
 from cardrisk.operators.cleaning import split_at
 from cardrisk.plans.terms import TERMS
-from cardrisk.sources.folders import Folder
-from cardrisk.sources.inputs import Tables
 from cardrisk.sources.workspace import output_folder
 from cardrisk.streaming import monitors
 from cardrisk.streaming.arrivals import read_table_as_stream
 
-_MODEL_SAVED = "_SAVED"
-
 
 def stream_enriched_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -132,14 +129,14 @@ def stream_model_scores(
     tables = Tables(spark, data_dir)
     stream, folder = _ends(spark, data_dir, output_dir, "model_scores")
     of_cards = features.card_features(tables.cards, tables.holders)
-    saved = Folder(spark, folder) / "model"
-    if not saved.has_mark(_MODEL_SAVED):
+    store = supervised.ModelStore(spark, f"{folder}/models")
+    model = store.latest()
+    if model is None:
         earlier, _ = split_at(tables.purchases, cutoff)
         examples = features.arrival_examples(earlier, tables.categories, of_cards, tables.labels)
         training = supervised.JudgedExamples(examples, features.ON_ARRIVAL)
-        training.train(supervised.random_forest()).save(saved.path)
-        saved.mark(_MODEL_SAVED)
-    model = FraudModel.load(saved.path)
+        store.save(training.train(supervised.random_forest()))
+        model = store.latest()
     job = monitors.model_scores(stream, folder, model, tables.categories, of_cards, since=cutoff)
     return job.catch_up()
 

@@ -4,8 +4,9 @@
 def money(column: str) -> str:
     """SQL that reads a column of money text."""
     number = f"trim(regexp_replace({column}, '[$,]', '', 'g'), ' ')"
+    shape = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
     return (
-        f"CASE WHEN regexp_full_match({number}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
+        f"CASE WHEN regexp_full_match({number}, '{shape}')"
         f" THEN TRY_CAST({number} AS DECIMAL(18, 2)) END"
     )
 

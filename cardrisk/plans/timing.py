@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.inputs import Tables
 from cardrisk.operators import timing
 from cardrisk.plans.terms import TERMS, share
-from cardrisk.sources.inputs import Tables
 
 
 def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

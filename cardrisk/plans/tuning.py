@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.inputs import Tables
 from cardrisk.operators import backtest, rules
 from cardrisk.operators.indicators import card_days
 from cardrisk.operators.scoring import risk_scores
 from cardrisk.plans.terms import TERMS, rounded
-from cardrisk.sources.inputs import Tables
 
 _JUDGED_DAYS = f"""{TERMS},
 judged_days AS (

@@ -19,7 +19,7 @@ _RECEIVED, _SCORED = "_RECEIVED", "_SCORED"
 _DELIVERY_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 _VISITS = (
     "card_id bigint, day date, merchant_city string, tx_count bigint, total_amount decimal(28,2),"
-    " error_count bigint, night_count bigint, delivery string, month date"
+    " error_count bigint, night_count bigint, delivery string, month int"
 )
 
 
@@ -82,21 +82,21 @@ class RiskScoreStore:
 
 
 def _city_visits(transactions: DataFrame) -> DataFrame:
+    """Sums per card, day and city, with the month as a number such as 202403, or 0 if undated."""
     return (
         with_day(clean_transactions(transactions))
         .groupBy(*CARD_DAY, "merchant_city")
         .agg(*activity_measures(), F.count_if(is_night(F.col("hour"))).alias("night_count"))
-        .withColumn("month", F.trunc("day", "month"))
+        .withColumn("month", F.zeroifnull(F.year("day") * 100 + F.month("day")))
     )
 
 
 def _on_same_card_days(history: DataFrame, new_visits: DataFrame) -> DataFrame:
     """The earlier visits on the card-days of the new ones. Other months are not even opened."""
     months = [row.month for row in new_visits.select("month").distinct().collect()]
-    in_months = F.col("month").isin(months) | (F.col("month").isNull() & (None in months))
     touched = new_visits.select(CARD_DAY).toDF("touched_card", "touched_day")
     matching = lookup_join(
-        history.where(in_months),
+        history.where(F.col("month").isin(months)),
         touched.distinct(),
         dict(zip(CARD_DAY, touched.columns, strict=True)),
         "inner",

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardrisk.inputs import ExportFiles
 from cardrisk.operators.cleaning import clean_transactions
 from cardrisk.sources import schemas
-from cardrisk.sources.inputs import ExportFiles
 
 SCHEMAS = {
     "card_transactions": schemas.TRANSACTIONS,
@@ -140,15 +140,16 @@ _EDGE_TIMES = [
     "2024-01-01 00:00:00",
     "1969-12-31 23:59:59",
     "1970-01-01 00:00:00",
+    "0001-01-03 00:00:00",
     "1582-10-10 12:00:00",
     "9999-12-31 23:59:59",
 ]
-_CITIES = [None, "Ashby", "ASHBY", "Ashby ", "Rév", "Re\u0301v", 'A, "B"', "two\nlines", "C:\\", "🏙"]
+_CITIES = [None, "Ashby", "ASHBY", "Ashby ", "Rév", "Re\u0301v", 'A, "B"', "a\nb", "C:\\", "🏙"]
 _ERRORS = ["", " ", "Bad PIN", "Bad CVV", "bad pin", "Bad PIN, Timeout", "Timeout,Timeout", ", ,"]
 
 
 def _awkward_payment(draw: random.Random) -> dict:
-    moment = datetime(2024, 2, 24) + timedelta(days=draw.randrange(18), hours=draw.choice([0, 2, 23]))
+    moment = datetime(2024, 2, 24) + timedelta(draw.randrange(18), hours=draw.choice([0, 2, 23]))
     usual_time = str(moment + timedelta(minutes=5 * draw.randrange(12)))
     usual_amount = f"${draw.lognormvariate(3.5, 1.5):,.2f}"
     return {

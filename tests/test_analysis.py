@@ -14,7 +14,13 @@ from cardrisk.plans.analysis import run_analysis
 from cardrisk.plans.cards import COMPROMISED_CARD_COUNT_SQL
 from cardrisk.plans.detection import SUSPICIOUS_COUNTS_SQL
 from cardrisk.plans.report_set import run_report_set
-from tests.comparison import assert_matches_sql, assert_same_rows, is_ordered, run_sql, specifications
+from tests.comparison import (
+    assert_matches_sql,
+    assert_same_rows,
+    is_ordered,
+    run_sql,
+    specifications,
+)
 from tests.samples import awkward_tables, numbered, payment, write_export
 
 # In CSV an empty text cannot be told from a null.

@@ -4,7 +4,7 @@ import pytest
 
 from cardrisk.catalog import table_jobs
 from cardrisk.cli import main
-from cardrisk.sources.inputs import ExportFiles
+from cardrisk.inputs import ExportFiles
 from cardrisk.streaming.refresh import RiskScoreStore
 from tests.samples import numbered, payment, write_export
 

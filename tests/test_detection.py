@@ -13,8 +13,8 @@ from tests.samples import payment, purchases, table
 
 def in_cities(rows: int, cities: int, errors: int = 0, **changes) -> list[dict]:
     return [
-        payment(merchant_city=f"city {i % cities}", errors="Bad PIN" if i < errors else "", **changes)
-        for i in range(rows)
+        payment(merchant_city=f"city {i % cities}", errors=error, **changes)
+        for i, error in enumerate(["Bad PIN"] * errors + [""] * (rows - errors))
     ]
 
 

@@ -13,12 +13,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardrisk.inputs import ExportFiles
 from cardrisk.operators.cleaning import RepeatedKeyError, clean_categories
 from cardrisk.plans.loading import load_transaction_files
 from cardrisk.sources import schemas
 from cardrisk.sources.category_json import read_category_codes
 from cardrisk.sources.csv_files import parse_csv_files, read_csv, read_whole_files
-from cardrisk.sources.inputs import ExportFiles
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import table, write_export
 
@@ -142,7 +142,7 @@ def test_category_object_becomes_rows(spark, tmp_path):
     members = {"0937": 'Tea, "Crêpes" ', "1003": "Ferries", "1004": "Ferries", "1": None, "x": "?"}
     path = tmp_path / "codes.json"
     path.write_text(json.dumps(members, indent=2), encoding="utf-8-sig")
-    expected = [(937, 'Tea, "Crêpes" '), (1003, "Ferries"), (1004, "Ferries"), (1, None), (None, "?")]
+    expected = list(zip([937, 1003, 1004, 1, None], members.values(), strict=True))
     assert rows_of(clean_categories(read_category_codes(spark, str(path)))) == expected
 
 

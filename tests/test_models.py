@@ -9,14 +9,14 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from cardrisk.inputs import Tables
 from cardrisk.models import risk_weights
 from cardrisk.models.anomalies import card_day_anomalies
-from cardrisk.models.supervised import FraudModel
+from cardrisk.models.supervised import ModelStore
 from cardrisk.operators.backtest import judged_card_days
 from cardrisk.operators.indicators import card_days
 from cardrisk.plans import learning
 from cardrisk.plans.terms import TERMS
-from cardrisk.sources.inputs import Tables
 from tests.comparison import assert_matches_sql, assert_same_rows, roc_area, rows_of, run_sql
 from tests.samples import arrow_table, numbered, payment, purchases, write_tables
 
@@ -44,12 +44,12 @@ def honest_past_dir(tmp_path_factory) -> str:
     return write_tables(folder, card_transactions=rows, fraud_labels=labels)
 
 
-def test_later_transactions_are_scored_well(trained, medium_dir):
+def test_later_transactions_are_scored_well(spark, trained, medium_dir):
     scores, folder = trained
     assert_matches_sql(scores.drop("fraud_probability"), LATER_EXAMPLES, medium_dir)
     assert all(0 <= row.fraud_probability <= 1 for row in scores.collect())
     assert roc_area(rows_of(scores.select("fraud_probability", "is_fraud").dropna())) >= 0.85
-    assert FraudModel.load(f"{folder}/fraud_model").is_trained
+    assert ModelStore(spark, f"{folder}/fraud_models").latest().is_trained
 
 
 def test_later_verdicts_and_layout_do_not_affect_scores(
@@ -84,13 +84,23 @@ def test_both_kinds_of_model_tell_later_fraud(spark, medium_dir):
 def test_nothing_is_learned_from_one_class(spark, honest_past_dir, tmp_path):
     scores = learning.fraud_model_scores(spark, honest_past_dir, str(tmp_path))
     assert sorted(rows_of(scores)) == [(1, 1, False, None), (2, 1, True, None)]
-    assert not FraudModel.load(f"{tmp_path}/fraud_model").is_trained
+    assert not ModelStore(spark, f"{tmp_path}/fraud_models").latest().is_trained
     assert rows_of(learning.fraud_model_comparison(spark, honest_past_dir)) == [
         ("random_forest", 1, 2, 1, None),
         ("boosted_trees", 1, 2, 1, None),
     ]
 
 
+def test_one_identical_example_of_each_class_is_enough(spark, tmp_path):
+    rows = numbered([payment()] * 2 + [payment(date="2024-03-01 00:00:00")] * 2)
+    labels = [{"transaction_id": i, "is_fraud": i % 2 == 1} for i in range(4)]
+    folder = write_tables(tmp_path, card_transactions=rows, fraud_labels=labels)
+    assert rows_of(learning.fraud_model_comparison(spark, folder)) == [
+        ("random_forest", 2, 2, 1, 0.5),
+        ("boosted_trees", 2, 2, 1, 0.5),
+    ]
+
+
 def test_empty_tables_teach_nothing(spark, empty_dir):
     weights = rows_of(learning.fit_risk_weights(spark, empty_dir))
     assert weights == [(term, None) for term in (*risk_weights.TERMS, "intercept")]

@@ -7,11 +7,11 @@ from statistics import fmean
 
 import pytest
 
+from cardrisk.inputs import Tables
 from cardrisk.operators.propagation import propagate_risk
 from cardrisk.operators.rings import connected_components
 from cardrisk.plans import network
 from cardrisk.plans.terms import TERMS
-from cardrisk.sources.inputs import Tables
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.samples import HIGHEST_ID, LOWEST_ID, frame
 
@@ -71,7 +71,8 @@ def test_components_of_a_long_chain_a_star_and_odd_edges(spark):
     found = defaultdict(list)
     for node, component in rows_of(connected_components(frame(spark, edges, "a long, b long"))):
         found[component].append(node)
-    assert sorted(map(sorted, found.values())) == [[LOWEST_ID, HIGHEST_ID], [-1], sorted(chain), star]
+    expected = [[LOWEST_ID, HIGHEST_ID], [-1], sorted(chain), star]
+    assert sorted(map(sorted, found.values())) == expected
 
 
 def test_propagation_in_the_sample_tables(spark, medium_dir):

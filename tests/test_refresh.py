@@ -5,9 +5,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from cardrisk.inputs import Tables
 from cardrisk.plans.terms import TERMS
 from cardrisk.sources.folders import Folder
-from cardrisk.sources.inputs import Tables
 from cardrisk.streaming.refresh import RiskScoreStore
 from tests.comparison import assert_matches_sql, rows_of
 from tests.samples import payment, transactions

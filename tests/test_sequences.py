@@ -23,8 +23,9 @@ def history() -> list[tuple[int, datetime, int, str | None]]:
         offset = timedelta(hours=6 * draw.randrange(100), seconds=draw.choice([-1, 0, 0, 1]))
         return datetime(1969, 12, 20) + offset
 
+    cities = [None, *"abcde"]
     return [
-        (draw.choice([1, 1, 1, 2, 3]), moment(), draw.randint(1, 400), draw.choice([None, *"abcde"]))
+        (draw.choice([1, 1, 1, 2, 3]), moment(), draw.randint(1, 400), draw.choice(cities))
         for _ in range(700)
     ]
 

@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cardrisk.inputs import Tables
 from cardrisk.models import features
-from cardrisk.models.supervised import DEFAULT_CUTOFF, FraudModel
+from cardrisk.models.supervised import DEFAULT_CUTOFF, ModelStore
 from cardrisk.operators.cleaning import split_at
 from cardrisk.plans import streams
-from cardrisk.sources.inputs import Tables
 from cardrisk.sources.versioned import AppendTable
 from cardrisk.streaming import monitors
 from cardrisk.streaming.arrivals import read_transaction_stream
@@ -59,7 +59,8 @@ def test_a_stopped_stream_resumes_exactly(spark, awkward_dir, tmp_path, name, af
         fail_while_storing(patch, after_commit)
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
             job(spark, data, output)
-    assert_matches_sql(job(spark, data, output), getattr(streams, f"{name.upper()}_SQL"), awkward_dir)
+    sql = getattr(streams, f"{name.upper()}_SQL")
+    assert_matches_sql(job(spark, data, output), sql, awkward_dir)
 
 
 def test_an_alert_appears_at_once_and_is_updated(spark, tmp_path):
@@ -119,7 +120,7 @@ def test_streamed_scores_are_those_of_the_saved_model(spark, medium_dir, tmp_pat
     _, recent = split_at(tables.purchases, DEFAULT_CUTOFF)
     of_cards = features.card_features(tables.cards, tables.holders)
     later = features.arrival_examples(recent, tables.categories, of_cards, tables.labels)
-    in_batch = FraudModel.load(f"{output}/model_scores/model").score(later)
+    in_batch = ModelStore(spark, f"{output}/model_scores/models").latest().score(later)
     assert_same_rows(rows_of(streamed), rows_of(in_batch.select(streamed.columns)))
     assert roc_area(rows_of(in_batch.select("fraud_probability", "is_fraud").dropna())) >= 0.8
 
