@@ -16,6 +16,7 @@ BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
 
+_CACHED_TASK_BYTES = 32 * 1024 * 1024
 _PROBE_FRACTION = 0.01
 _STREAM_SALTS = 16
 
@@ -62,12 +63,11 @@ def repeated_lookup_join(
     spark, equal = rows.sparkSession, _key_conditions(on)
     broadcast = _broadcasts_allowed(spark) and lookup_bytes <= BROADCAST_LIMIT_BYTES
     keys = list(then_grouped_by if broadcast else on)
-    salting = _Salting(rows, keys)
-    arranged = (
-        salting.spread(rows)
-        .repartition(_shuffle_partitions(spark), *keys, "_salt")
-        .sortWithinPartitions(*keys, "_salt")
-    )
+    salting, layout = _Salting(rows, keys), [*keys, "_salt"]
+    # Spark does not merge the small partitions of a cached table, so they are sized here.
+    useful = max(spark.sparkContext.defaultParallelism, measure_bytes(rows) // _CACHED_TASK_BYTES)
+    partitions = min(useful, _shuffle_partitions(spark))
+    arranged = salting.spread(rows).repartition(partitions, *layout).sortWithinPartitions(layout)
 
     def join(lookup: DataFrame) -> DataFrame:
         if broadcast:

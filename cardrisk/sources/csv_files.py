@@ -73,7 +73,7 @@ def _data_lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
     content = F.ltrim("content", F.lit("\N{BYTE ORDER MARK}"))
     lines = F.array_remove(F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"), "")
     header = F.transform(split_fields(F.get("lines", 0)), field_value)
-    positions = F.transform(F.lit(list(names)), lambda name: F.array_position("header", name) - 1)
+    positions = F.array(*[F.array_position("header", name) - 1 for name in names])
     return (
         files.withColumn("lines", lines)
         .withColumn("header", header)

@@ -22,6 +22,12 @@ from tests.samples import SCHEMAS, arrow_table, numbered, payment
 STREAMS = [name.removesuffix("_SQL").lower() for name in vars(streams) if name.endswith("_SQL")]
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(configure):
+    """Every restart opens each state partition again, which is slow beside so few rows."""
+    configure("spark.sql.shuffle.partitions", "2")
+
+
 def arriving_copy(source_dir: str, folder: Path, parts: int) -> Callable[[int], None]:
     """Copy the lookups, and return a function that lets one part of the transactions arrive."""
     arrivals = folder / "card_transactions.parquet"
