@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from decimal import Decimal, InvalidOperation
 
@@ -35,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cardrisk", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action, *settings: type) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *settings: type) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(command=action)
         for kind in settings:
@@ -43,11 +43,11 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     run = command("run", _run, RuleLimits, ScoreWeights)
-    run.add_argument("input_dir", help="folder with the three CSV datasets and the JSON lookup")
+    _add_export_arguments(run)
     run.add_argument("output_dir")
 
     report = command("report", _report, RuleLimits, ScoreWeights)
-    report.add_argument("input_dir", help="folder with the three CSV datasets and the JSON lookup")
+    _add_export_arguments(report)
     report.add_argument("--output-dir", help="save the reports there instead of printing them")
 
     command("list", _list)
@@ -65,6 +65,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_export_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("input_dir", help="folder with the three CSV datasets and the JSON lookup")
+    parser.add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        help="whether quoted fields span lines; saying so saves the pass that detects it",
+    )
+
+
 def _add_options(parser: argparse.ArgumentParser, kind: type) -> None:
     group = parser.add_argument_group(kind.__name__, kind.__doc__)
     for field in fields(kind):
@@ -98,17 +107,19 @@ def _show(table: DataFrame) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Enrich, score and flag an export, and save the four datasets."""
+    folders = arguments.input_dir, arguments.output_dir
     tuning = _settings(arguments, RuleLimits), _settings(arguments, ScoreWeights)
-    _show(run_analysis(_session(), arguments.input_dir, arguments.output_dir, *tuning))
+    _show(run_analysis(_session(), *folders, *tuning, arguments.multiline))
 
 
 def _report(arguments: argparse.Namespace) -> None:
     """Produce every report on an export."""
     tuning = _settings(arguments, RuleLimits), _settings(arguments, ScoreWeights)
     if arguments.output_dir:
-        run_report_set(_session(), arguments.input_dir, arguments.output_dir, *tuning)
+        folders = arguments.input_dir, arguments.output_dir
+        run_report_set(_session(), *folders, *tuning, arguments.multiline)
         return
-    export = ExportFiles(_session(), arguments.input_dir)
+    export = ExportFiles(_session(), arguments.input_dir, arguments.multiline)
     for section, reports in build_reports(export, *tuning).items():
         for name, report in reports.items():
             print(f"{section}: {name}")

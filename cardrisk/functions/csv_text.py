@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD_AFTER_COMMA = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
+_UP_TO_CLOSING_QUOTE = r'(?:[^"]++|"")*+"(?=,|\z)'
+_FIELD_AFTER_COMMA = f',("{_UP_TO_CLOSING_QUOTE}|[^,]*+)'
 
 
 def split_fields(line: Column) -> Column:
@@ -18,3 +18,12 @@ def field_value(field: Column) -> Column:
     enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(enclosed, inner).otherwise(field)
+
+
+def ends_earlier_field(line: Column) -> Column:
+    """Whether the line closes a quoted field that began on an earlier line.
+
+    A line that was merely cut off inside quotes also has an unpaired quote, but that one opens.
+    """
+    unpaired = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    return unpaired & line.rlike(f"^{_UP_TO_CLOSING_QUOTE}")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardrisk.operators import cleaning
+from cardrisk.operators.enrichment import MAX_CATEGORY_CODES
 from cardrisk.sources import schemas
 from cardrisk.sources.category_json import read_category_codes
 from cardrisk.sources.csv_files import read_csv
@@ -124,6 +125,12 @@ class ExportFiles(Inputs):
     def category_codes(self) -> DataFrame:
         return read_category_codes(self.spark, f"{self.folder}/{self.CATEGORIES}")
 
+    @cached_property
+    def categories(self) -> DataFrame:
+        if self.category_codes.count() > MAX_CATEGORY_CODES:
+            raise ValueError(f"{self.CATEGORIES} has more than {MAX_CATEGORY_CODES} codes")
+        return super().categories
+
     def _read(self, name: str, schema: StructType, required: str) -> DataFrame:
         path = f"{self.folder}/{name}"
         return read_csv(self.spark, path, schema, required=[required], multiline=self.multiline)

@@ -7,24 +7,23 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.ratios import percentage
 from cardrisk.functions.risk import is_flagged, rule_conditions
-from cardrisk.operators.indicators import CARD_DAY, card_days, with_day
+from cardrisk.operators.indicators import CARD_DAY, daily_measures, with_day
 from cardrisk.operators.joins import lookup_join
 from cardrisk.operators.reshaping import aggregate_into_rows
 from cardrisk.settings import DEFAULT_LIMITS, RuleLimits
 
 
-def day_verdicts(purchases: DataFrame, labels: DataFrame) -> DataFrame:
-    """The card-days with a verdict on some purchase, and ``is_fraud`` if any verdict says so."""
-    verdicts = labels.where(F.col("is_fraud").isNotNull())
-    judged = lookup_join(with_day(purchases), verdicts, {"id": "transaction_id"}, "inner")
-    return judged.groupBy(CARD_DAY).agg(F.max("is_fraud").alias("is_fraud"))
-
-
 def judged_card_days(purchases: DataFrame, labels: DataFrame) -> DataFrame:
-    """:func:`day_verdicts` with indicators that cover all of the day's purchases, judged or not."""
-    verdicts = day_verdicts(purchases, labels).toDF("judged_card", "judged_day", "is_fraud")
-    same_card_day = F.expr("card_id <=> judged_card AND day <=> judged_day")
-    return card_days(purchases).join(verdicts, same_card_day).drop("judged_card", "judged_day")
+    """The card-days with a verdict on some purchase, and ``is_fraud`` if any verdict says so.
+
+    The indicators cover all of the day's purchases, judged or not.
+    """
+    return (
+        with_day(lookup_join(purchases, labels, {"id": "transaction_id"}))
+        .groupBy(CARD_DAY)
+        .agg(*daily_measures(), F.max("is_fraud").alias("is_fraud"))
+        .where(F.col("is_fraud").isNotNull())
+    )
 
 
 def rule_backtest(judged_days: DataFrame, limits: RuleLimits = DEFAULT_LIMITS) -> DataFrame:

@@ -7,10 +7,15 @@ from cardrisk.operators.joins import lookup_join
 
 UNKNOWN_CATEGORY = "Unknown"
 
+# Category codes are unique and have four digits. This bound is why they are always broadcast.
+MAX_CATEGORY_CODES = 10_000
+
 
 def with_category_label(rows: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add ``mcc_code`` and ``merchant_category`` by ``mcc``; both are null for an unlisted code."""
-    # Codes are unique and have four digits, so the lookup never exceeds 10,000 rows.
+    """Add ``mcc_code`` and ``merchant_category`` by ``mcc``; both are null for an unlisted code.
+
+    ``categories`` has at most ``MAX_CATEGORY_CODES`` rows.
+    """
     return rows.join(F.broadcast(categories), F.col("mcc") == F.col("mcc_code"), "left")
 
 

@@ -49,23 +49,21 @@ def merchant_risk_history(purchases: DataFrame, suspicious_days: DataFrame) -> D
 
 
 def common_points_of_purchase(
-    purchases: DataFrame, day_verdicts: DataFrame, lookback_days: int = 30, min_cards: int = 3
+    purchases: DataFrame, labels: DataFrame, lookback_days: int = 30, min_cards: int = 3
 ) -> DataFrame:
     """Merchants whose customers' cards were defrauded soon after, as places where details may leak.
 
     A card counts for a merchant if it paid there in the ``lookback_days`` days before the day of
     its first confirmed fraud. The share is of all cards that the merchant served.
     """
+    known = with_day(traceable(purchases))
     first_frauds = (
-        day_verdicts.where("is_fraud")
+        lookup_join(known, labels.where("is_fraud"), {"id": "transaction_id"}, "inner")
         .groupBy(F.col("card_id").alias("defrauded_card"))
         .agg(F.min("day").alias("first_fraud"))
     )
-    visits = lookup_join(
-        with_day(traceable(purchases)),
-        materialize(first_frauds, "first-frauds"),
-        {"card_id": "defrauded_card"},
-    )
+    first_frauds = materialize(first_frauds, "first-frauds")
+    visits = lookup_join(known, first_frauds, {"card_id": "defrauded_card"})
     came_before = F.datediff("first_fraud", "day").between(1, lookback_days)
     defrauded = F.count_if("came_before")
     return (

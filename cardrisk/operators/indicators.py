@@ -6,7 +6,7 @@ them first, which spreads a busy card over its cities and never holds a set in m
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.predicates import is_night
@@ -24,17 +24,18 @@ def with_day(purchases: DataFrame) -> DataFrame:
     return purchases.withColumn("day", F.to_date("ts"))
 
 
+def daily_measures(night_hours: tuple[int, int] = NIGHT_HOURS) -> list[Column]:
+    """The aggregates over a card-day's purchases that give ``DAILY_FIGURES``."""
+    return [
+        *activity_measures(),
+        F.count_distinct("merchant_city").alias("city_count"),
+        F.count_if(is_night(F.col("hour"), night_hours)).alias("night_count"),
+    ]
+
+
 def card_days(purchases: DataFrame, night_hours: tuple[int, int] = NIGHT_HOURS) -> DataFrame:
     """Count, total, cities, errors and night purchases of every card on every calendar day."""
-    figures = (
-        with_day(purchases)
-        .groupBy(CARD_DAY)
-        .agg(
-            *activity_measures(),
-            F.count_distinct("merchant_city").alias("city_count"),
-            F.count_if(is_night(F.col("hour"), night_hours)).alias("night_count"),
-        )
-    )
+    figures = with_day(purchases).groupBy(CARD_DAY).agg(*daily_measures(night_hours))
     return figures.select(
         *CARD_DAY,
         "tx_count",

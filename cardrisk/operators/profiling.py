@@ -30,8 +30,8 @@ def volume_summary(transactions: DataFrame, cards: DataFrame, holders: DataFrame
             F.coalesce(F.sum("count"), F.lit(0)).alias("tx_count"),
             F.count("*").alias("merchant_count"),
         ),
-        holders.agg(F.count_distinct("user_id").alias("client_count")),
-        cards.agg(F.count_distinct("card_ref_id").alias("card_count")),
+        holders.agg(F.count("user_id").alias("client_count")),
+        cards.agg(F.count("card_ref_id").alias("card_count")),
     )
     return counts.select(
         "tx_count",

@@ -17,7 +17,14 @@ def top(table: DataFrame, n: int, metric: str, keys: Sequence[str]) -> DataFrame
 
 
 def preview(table: DataFrame, n: int = 10, order_by: Sequence[str] = ()) -> DataFrame:
-    """The first ``n`` rows in ascending order of some columns, or any ``n`` without an order."""
-    if order_by:
-        table = table.orderBy(*[F.asc_nulls_last(name) for name in order_by])
-    return table.limit(n)
+    """The first ``n`` rows in ascending order of some columns, or any ``n`` without an order.
+
+    The leading column alone finds where those rows end, so that a Parquet scan can skip the other
+    columns of nearly all row groups.
+    """
+    if not order_by:
+        return table.limit(n)
+    leading = F.col(order_by[0])
+    lowest = table.select(leading).orderBy(leading.asc_nulls_last()).limit(n)
+    candidates = table.where(leading.isNull() | (leading <= lowest.agg(F.max(leading)).scalar()))
+    return candidates.orderBy(*[F.asc_nulls_last(name) for name in order_by]).limit(n)

@@ -21,6 +21,7 @@ def run_analysis(
     output_dir: str,
     limits: RuleLimits = DEFAULT_LIMITS,
     weights: ScoreWeights = DEFAULT_WEIGHTS,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Enrich, score and flag an export, save the four datasets and return the closing figures.
 
@@ -28,7 +29,7 @@ def run_analysis(
     is overwritten, so a run that failed or was stopped is simply started again. The transactions
     are parsed once: each later step reads the columns it needs from a dataset already saved.
     """
-    export = ExportFiles(spark, input_dir)
+    export = ExportFiles(spark, input_dir, multiline)
     enriched = enrich(export.purchases, export.categories, export.cards, export.holders)
 
     enriched = save_dataset(enriched, output_dir, datasets.ENRICHED_TRANSACTIONS)

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cardrisk.inputs import Tables
 from cardrisk.operators import categories, exposure
 from cardrisk.operators.activity import code_activity
-from cardrisk.operators.backtest import day_verdicts
 from cardrisk.operators.enrichment import with_category
 from cardrisk.operators.indicators import card_days
 from cardrisk.operators.quantiles import approximate_quantiles
@@ -96,8 +95,7 @@ GROUP BY ALL
 def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants that three or more cards paid in the 30 days before their first confirmed fraud."""
     tables = Tables(spark, data_dir)
-    frauds = day_verdicts(tables.purchases, tables.labels.where("is_fraud"))
-    return exposure.common_points_of_purchase(tables.purchases, frauds)
+    return exposure.common_points_of_purchase(tables.purchases, tables.labels)
 
 
 COMMON_POINTS_OF_PURCHASE_SQL = f"""{TERMS},

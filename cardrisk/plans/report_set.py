@@ -34,9 +34,10 @@ def run_report_set(
     output_dir: str,
     limits: RuleLimits = DEFAULT_LIMITS,
     weights: ScoreWeights = DEFAULT_WEIGHTS,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Save all reports as the one dataset ``reports.parquet``, and return it in reading order."""
-    reports = build_reports(ExportFiles(spark, input_dir), limits, weights)
+    reports = build_reports(ExportFiles(spark, input_dir, multiline), limits, weights)
     saved = datasets.save_dataset(as_one_table(reports), output_dir, datasets.REPORTS)
     return saved.orderBy("report_number", "row_number")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardrisk.functions.csv_text import field_value, split_fields
+from cardrisk.functions.csv_text import ends_earlier_field, field_value, split_fields
 
 LARGE_FILE_BYTES = 4 * 1024 * 1024
 
@@ -31,7 +31,7 @@ def read_csv(
     except that Spark's parser turns a CRLF file's own line break into LF inside a quoted field.
     """
     if multiline is None:
-        multiline = _has_fields_spanning_lines(spark, path)
+        multiline = spark.read.text(path).where(ends_earlier_field(F.col("value"))).count() > 0
     text = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=multiline)
     if absent := [name for name in required if name not in text.columns]:
         raise ValueError(f"{path} has no column named {', '.join(absent)}")
@@ -81,9 +81,3 @@ def _data_lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
         .select("*", F.posexplode_outer("lines").alias("line_number", "line"))
         .where(F.col("line_number") > 0)
     )
-
-
-def _has_fields_spanning_lines(spark: SparkSession, path: str) -> bool:
-    line = F.col("value")
-    leaves_quote_open = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    return spark.read.text(path).where(leaves_quote_open).count() > 0

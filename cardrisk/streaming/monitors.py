@@ -1,5 +1,6 @@
 """The streaming jobs. Each takes a stream of raw transactions and the folder it may write to."""
 
+from dataclasses import astuple
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -83,6 +84,8 @@ def high_risk_days(
     min_score: int = HIGH_RISK_SCORE,
 ) -> StreamJob:
     """Keep the card-days that have reached ``min_score``, with their current score and band."""
+    if min(astuple(weights)) < 0:
+        raise ValueError("weights must not be negative: a stored day is never withdrawn")
     scores = scoring.risk_scores(running_card_days(clean_transactions(transactions)), weights)
     score = F.col("risk_score")
     high = scores.where(score >= min_score).withColumn("band", RISK_BANDS.label(score))

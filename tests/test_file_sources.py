@@ -59,6 +59,12 @@ def test_read_csv_binds_by_name_and_keeps_bad_rows(spark, tmp_path):
     assert rows_of(read_csv(spark, str(path), NOTES)) == expected
 
 
+def test_a_line_cut_off_inside_quotes_does_not_swallow_the_next(spark, tmp_path):
+    path = tmp_path / "notes.csv"
+    path.write_text('id,note\n1,"cut, o\n2,plain\n3,"also, cu\n4,"whole, again"\n')
+    assert [row.id for row in read_csv(spark, str(path), NOTES).collect()] == [1, 2, 3, 4]
+
+
 def test_read_csv_allows_absent_columns_unless_required(spark, tmp_path):
     path = tmp_path / "notes.csv"
     path.write_text("note\na\n")
@@ -159,3 +165,9 @@ def test_a_repeated_category_code_is_refused(spark, tmp_path, text):
     (tmp_path / ExportFiles.CATEGORIES).write_text(text)
     with pytest.raises(RepeatedKeyError, match="mcc_code .* 937"):
         ExportFiles(spark, folder).categories.collect()
+
+
+def test_a_category_lookup_too_large_to_broadcast_is_refused(spark, tmp_path):
+    codes = [{"code": str(code), "label": "Tea"} for code in range(10_001)]
+    with pytest.raises(ValueError, match="more than 10000 codes"):
+        ExportFiles(spark, write_export(tmp_path, mcc_codes=codes)).categories.collect()

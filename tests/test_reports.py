@@ -2,6 +2,7 @@
 
 from cardrisk.operators import amounts, categories, cleaning, errors, profiling, timing
 from cardrisk.operators.activity import card_activity, code_activity
+from cardrisk.operators.ranking import preview
 from tests.comparison import rows_of
 from tests.samples import frame, payment, purchases, table, transactions
 
@@ -32,6 +33,13 @@ def test_missing_profile_takes_any_column_names(spark):
     assert rows_of(profiling.missing_profile(odd)) == [("a.b", 2, 66.67), ("c`d", 1, 33.33)]
 
 
+def test_a_preview_puts_nulls_last_and_breaks_ties_by_the_next_column(spark):
+    rows = frame(spark, [(None, 0), (2, 2), (2, 1), (1, 9)], "a int, b int")
+    assert rows_of(preview(rows, 2, ["a", "b"])) == [(1, 9), (2, 1)]
+    assert rows_of(preview(rows, 9, ["a", "b"])) == [(1, 9), (2, 1), (2, 2), (None, 0)]
+    assert preview(rows, 3).count() == 3
+
+
 def test_exactly_ten_percent_high_amounts_is_not_rare(spark):
     rows = [payment(amount="200.01"), *[payment(amount="200")] * 9]
     assert rows_of(amounts.high_amount_share(purchases(spark, rows))) == [(1, 10.0, False)]

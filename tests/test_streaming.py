@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cardrisk import ScoreWeights
 from cardrisk.inputs import Tables
 from cardrisk.models import features
 from cardrisk.models.supervised import DEFAULT_CUTOFF, ModelStore
@@ -114,6 +115,12 @@ def test_no_files_give_an_empty_table_and_leave_the_session_alone(spark, tmp_pat
     assert spark.conf.getAll == settings
 
 
+def test_scores_that_could_fall_are_refused(spark, tmp_path):
+    stream = read_transaction_stream(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="negative"):
+        monitors.high_risk_days(stream, tmp_path / "out", ScoreWeights(per_transaction=-1))
+
+
 def test_streamed_scores_are_those_of_the_saved_model(spark, medium_dir, tmp_path):
     data, output = str(tmp_path / "in"), str(tmp_path / "out")
     arrive = arriving_copy(medium_dir, Path(data), parts=2)
