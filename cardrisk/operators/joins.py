@@ -72,8 +72,7 @@ def repeated_lookup_join(
     def join(lookup: DataFrame) -> DataFrame:
         if broadcast:
             return arranged.join(F.broadcast(lookup), equal).drop("_salt")
-        copies = salting.copy(lookup, list(on.values()))
-        return _join_salted(arranged, copies.hint("merge"), equal, "inner")
+        return _join_salted(arranged, salting.copy(lookup, list(on.values())), equal, "inner")
 
     try:
         arranged.persist().count()
@@ -134,7 +133,8 @@ def _key_conditions(on: Mapping[str, str], match_nulls: bool = False) -> list[Co
 
 def _join_salted(spread: DataFrame, copies: DataFrame, equal: list[Column], how: str) -> DataFrame:
     same_salt = F.col("_salt") == F.col("_copy")
-    return spread.join(copies, [*equal, same_salt], how).drop("_salt", "_copy")
+    # Spark judges by compressed size, and might broadcast a lookup that was measured as too large.
+    return spread.join(copies.hint("merge"), [*equal, same_salt], how).drop("_salt", "_copy")
 
 
 def _broadcasts_allowed(spark: SparkSession) -> bool:

@@ -2,7 +2,9 @@
 
 There is no watermark: transactions arrive up to weeks late or without a readable time, and all of
 them must count. State therefore grows with the number of keys, but every entry has a fixed size.
-In particular a card's cities are separate entries, not a set that one task would have to hold.
+
+A stream cannot count distinct values, and a set of a busy card's cities would have no bound. So the
+purchases are accompanied by one extra row for each city that is new, and those rows are counted.
 """
 
 from collections.abc import Iterator, Sequence
@@ -40,9 +42,9 @@ def running_card_days(purchases: DataFrame) -> DataFrame:
         is_night(F.col("hour")).alias("at_night"),
         has_error(F.col("errors")).alias("failed"),
     )
-    new_cities = _new_values(purchases, CARD_DAY, "merchant_city")
+    visits = purchases.select(*CARD_DAY, "merchant_city")
     return (
-        union_all([facts, new_cities])
+        union_all([facts, first_arrivals(visits, visits.columns)])
         .groupBy(CARD_DAY)
         .agg(
             F.count("amount_value").alias("tx_count"),
@@ -56,10 +58,12 @@ def running_card_days(purchases: DataFrame) -> DataFrame:
 
 def running_card_totals(purchases: DataFrame) -> DataFrame:
     """The figures of ``indicators.card_totals``, updated whenever a card gains a purchase."""
-    new_cities = _new_values(purchases, ["card_id"], "merchant_city")
-    new_days = _new_values(with_day(purchases), ["card_id"], "day")
+    facts = purchases.select("card_id", "amount_value")
+    city_or_day = with_day(purchases).selectExpr(
+        "card_id", "stack(2, merchant_city, NULL, NULL, day) AS (merchant_city, day)"
+    )
     return (
-        union_all([purchases.select("card_id", "amount_value"), new_cities, new_days])
+        union_all([facts, first_arrivals(city_or_day, city_or_day.columns)])
         .groupBy("card_id")
         .agg(
             F.count("amount_value").alias("tx_count"),
@@ -68,8 +72,3 @@ def running_card_totals(purchases: DataFrame) -> DataFrame:
             F.count("day").alias("active_days"),
         )
     )
-
-
-def _new_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per key and value, ever. Counting these is a distinct count that a stream can do."""
-    return first_arrivals(rows.select(*keys, value), [*keys, value])

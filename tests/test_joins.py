@@ -47,8 +47,7 @@ def test_hot_keys_are_spread_over_tasks(configure, skewed, lookup):
     assert largest_task_share(lookup_join(skewed, lookup, {"key": "listed"})) < 0.1
 
 
-def test_a_lookup_is_broadcast_only_within_the_limit(configure, monkeypatch, skewed, lookup):
-    configure("spark.sql.autoBroadcastJoinThreshold", "0")
+def test_a_lookup_is_broadcast_only_within_the_limit(monkeypatch, skewed, lookup):
     size = measure_bytes(lookup)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", size)
     assert "BroadcastHashJoin" in plan_of(lookup_join(skewed, lookup, {"key": "listed"}))

@@ -121,12 +121,13 @@ def test_scores_that_could_fall_are_refused(spark, tmp_path):
         monitors.high_risk_days(stream, tmp_path / "out", ScoreWeights(per_transaction=-1))
 
 
-def test_streamed_scores_are_those_of_the_saved_model(spark, medium_dir, tmp_path):
+def test_streamed_scores_are_those_of_the_saved_model(spark, configure, medium_dir, tmp_path):
     data, output = str(tmp_path / "in"), str(tmp_path / "out")
     arrive = arriving_copy(medium_dir, Path(data), parts=2)
     arrive(0)
     streams.stream_model_scores(spark, data, output)
     arrive(1)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     streamed = streams.stream_model_scores(spark, data, output)
 
     tables = Tables(spark, medium_dir)
