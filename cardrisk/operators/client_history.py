@@ -3,16 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions.clock import month_start, to_seconds
+from cardrisk.functions.clock import SECONDS_PER_HOUR, month_start, round_down, to_seconds
 from cardrisk.functions.parsing import MONEY_TOTAL
 from cardrisk.operators.activity import activity_measures, summed_measures
 from cardrisk.operators.cleaning import traceable
 from cardrisk.operators.enrichment import with_category_label
-from cardrisk.operators.indicators import with_day
 from cardrisk.operators.joins import lookup_join
 
 _CLIENT, _CATEGORY = "card_client_id", "merchant_category"
 
+# With this length a period has about as many seconds as a few years have periods.
+_PERIOD = 3 * SECONDS_PER_HOUR
+
 
 def client_monthly_history(purchases: DataFrame, cards: DataFrame) -> DataFrame:
     """Each client's activity per month, beside the month before and their running total."""
@@ -46,8 +48,8 @@ def new_category_purchases(
     """Each client's first purchase in each category, and how many purchases came strictly before.
 
     Numbering a client's purchases in one window would give one task the largest client whole.
-    Earlier purchases are instead counted within the day, over sums per second, and then across
-    days, over sums per day. Both windows are bounded by the calendar and the category list.
+    Earlier purchases are instead counted within a short period, over sums per second, and then
+    across periods, over their sums. The calendar and the category list bound both windows.
     """
     labelled = with_category_label(traceable(purchases), categories).dropna(subset=[_CATEGORY])
     per_second = (
@@ -59,15 +61,16 @@ def new_category_purchases(
             F.count("*").alias("tx_count"),
         )
     )
-    per_day = (
-        with_day(per_second)
-        .withColumn("prior_tx_count", _purchases_before(to_seconds(F.col("ts")), _CLIENT, "day"))
-        .groupBy(_CLIENT, "day", _CATEGORY)
+    time = to_seconds(F.col("ts"))
+    per_period = (
+        per_second.withColumn("period", round_down(time, _PERIOD))
+        .withColumn("prior_tx_count", _purchases_before(time, _CLIENT, "period"))
+        .groupBy(_CLIENT, "period", _CATEGORY)
         .agg(*_earliest(), F.sum("tx_count").alias("tx_count"))
     )
-    all_before = F.col("prior_tx_count") + _purchases_before(F.unix_date("day"), _CLIENT)
+    all_before = F.col("prior_tx_count") + _purchases_before(F.col("period"), _CLIENT)
     return (
-        per_day.withColumn("prior_tx_count", all_before)
+        per_period.withColumn("prior_tx_count", all_before)
         .groupBy(_CLIENT, _CATEGORY)
         .agg(*_earliest())
     )
