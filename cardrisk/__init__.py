@@ -1,5 +1,5 @@
 """Fraud analytics for payment-card transactions on Apache Spark."""
 
-from cardrisk.settings import RuleLimits, ScoreWeights
+from cardrisk.settings import ExportLayout, RuleLimits, ScoreWeights
 
-__all__ = ["RuleLimits", "ScoreWeights"]
+__all__ = ["ExportLayout", "RuleLimits", "ScoreWeights"]

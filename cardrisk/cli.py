@@ -13,12 +13,13 @@ from cardrisk.inputs import ExportFiles
 from cardrisk.operators.cleaning import RepeatedKeyError
 from cardrisk.plans.analysis import run_analysis
 from cardrisk.plans.report_set import build_reports, run_report_set
-from cardrisk.settings import RuleLimits, ScoreWeights
+from cardrisk.settings import ExportLayout, RuleLimits, ScoreWeights
 from cardrisk.sources import schemas
 from cardrisk.sources.csv_files import read_csv
 from cardrisk.sources.datasets import save_dataset
 from cardrisk.streaming.refresh import RiskScoreStore
 
+_EXPORT_SETTINGS = (RuleLimits, ScoreWeights, ExportLayout)
 _SHOWN_ROWS = 40
 
 
@@ -42,12 +43,12 @@ def _parser() -> argparse.ArgumentParser:
             _add_options(sub, kind)
         return sub
 
-    run = command("run", _run, RuleLimits, ScoreWeights)
-    _add_export_arguments(run)
+    run = command("run", _run, *_EXPORT_SETTINGS)
+    run.add_argument("input_dir", help="folder with the three CSV datasets and the JSON lookup")
     run.add_argument("output_dir")
 
-    report = command("report", _report, RuleLimits, ScoreWeights)
-    _add_export_arguments(report)
+    report = command("report", _report, *_EXPORT_SETTINGS)
+    report.add_argument("input_dir", help="folder with the three CSV datasets and the JSON lookup")
     report.add_argument("--output-dir", help="save the reports there instead of printing them")
 
     command("list", _list)
@@ -65,24 +66,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_export_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("input_dir", help="folder with the three CSV datasets and the JSON lookup")
-    parser.add_argument(
-        "--multiline",
-        action=argparse.BooleanOptionalAction,
-        help="whether quoted fields span lines; saying so saves the pass that detects it",
-    )
-
-
 def _add_options(parser: argparse.ArgumentParser, kind: type) -> None:
-    group = parser.add_argument_group(kind.__name__, kind.__doc__)
+    """One option per field of a settings class."""
+    group = parser.add_argument_group(kind.__name__, inspect.getdoc(kind))
+    readers = {
+        int: {"type": int, "metavar": "N"},
+        int | Decimal: {"type": _amount, "metavar": "AMOUNT"},
+        str: {"metavar": "NAME"},
+        bool | None: {"action": argparse.BooleanOptionalAction},
+    }
     for field in fields(kind):
+        flag = f"--{field.name.replace('_', '-')}"
         group.add_argument(
-            f"--{field.name.replace('_', '-')}",
-            type=int if field.type is int else _amount,
-            default=field.default,
-            metavar="N",
-            help="default: %(default)s",
+            flag, default=field.default, help="default: %(default)s", **readers[field.type]
         )
 
 
@@ -98,7 +94,9 @@ def _settings(arguments: argparse.Namespace, kind: type):
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("cardrisk").getOrCreate()
+    # Recording the Python call site of every column makes building the plans much slower.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", False)
+    return builder.appName("cardrisk").getOrCreate()
 
 
 def _show(table: DataFrame) -> None:
@@ -107,20 +105,19 @@ def _show(table: DataFrame) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Enrich, score and flag an export, and save the four datasets."""
-    folders = arguments.input_dir, arguments.output_dir
-    tuning = _settings(arguments, RuleLimits), _settings(arguments, ScoreWeights)
-    _show(run_analysis(_session(), *folders, *tuning, arguments.multiline))
+    settings = [_settings(arguments, kind) for kind in _EXPORT_SETTINGS]
+    _show(run_analysis(_session(), arguments.input_dir, arguments.output_dir, *settings))
 
 
 def _report(arguments: argparse.Namespace) -> None:
     """Produce every report on an export."""
-    tuning = _settings(arguments, RuleLimits), _settings(arguments, ScoreWeights)
+    spark = _session()
+    limits, weights, layout = [_settings(arguments, kind) for kind in _EXPORT_SETTINGS]
     if arguments.output_dir:
-        folders = arguments.input_dir, arguments.output_dir
-        run_report_set(_session(), *folders, *tuning, arguments.multiline)
+        run_report_set(spark, arguments.input_dir, arguments.output_dir, limits, weights, layout)
         return
-    export = ExportFiles(_session(), arguments.input_dir, arguments.multiline)
-    for section, reports in build_reports(export, *tuning).items():
+    export = ExportFiles(spark, arguments.input_dir, layout)
+    for section, reports in build_reports(export, limits, weights).items():
         for name, report in reports.items():
             print(f"{section}: {name}")
             _show(report)

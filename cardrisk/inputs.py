@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from cardrisk.operators import cleaning
 from cardrisk.operators.enrichment import MAX_CATEGORY_CODES
+from cardrisk.settings import DEFAULT_LAYOUT, ExportLayout
 from cardrisk.sources import schemas
 from cardrisk.sources.category_json import read_category_codes
 from cardrisk.sources.csv_files import read_csv
@@ -97,43 +98,37 @@ class ExportFiles(Inputs):
     """A card system's raw export: three CSV datasets and one JSON object.
 
     Nothing vouches for these files, so opening a lookup checks that its keys are unique.
-    ``multiline`` says whether quoted fields span lines; by default that is detected.
     """
 
-    TRANSACTIONS = "transactions_data.csv"
-    CARDS = "cards_data.csv"
-    HOLDERS = "users_data.csv"
-    CATEGORIES = "mcc_codes.json"
-
-    def __init__(self, spark: SparkSession, folder: str, multiline: bool | None = None):
+    def __init__(self, spark: SparkSession, folder: str, layout: ExportLayout = DEFAULT_LAYOUT):
         super().__init__(spark, folder)
-        self.multiline = multiline
+        self.layout = layout
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return self._read(self.TRANSACTIONS, schemas.TRANSACTIONS, required="amount")
+        return self._read(self.layout.transactions, schemas.TRANSACTIONS, required="amount")
 
     @cached_property
     def raw_cards(self) -> DataFrame:
-        return self._read(self.CARDS, schemas.CARDS, required="id")
+        return self._read(self.layout.cards, schemas.CARDS, required="id")
 
     @cached_property
     def raw_holders(self) -> DataFrame:
-        return self._read(self.HOLDERS, schemas.HOLDERS, required="id")
+        return self._read(self.layout.holders, schemas.HOLDERS, required="id")
 
     @cached_property
     def category_codes(self) -> DataFrame:
-        return read_category_codes(self.spark, f"{self.folder}/{self.CATEGORIES}")
+        return read_category_codes(self.spark, f"{self.folder}/{self.layout.categories}")
 
     @cached_property
     def categories(self) -> DataFrame:
         if self.category_codes.count() > MAX_CATEGORY_CODES:
-            raise ValueError(f"{self.CATEGORIES} has more than {MAX_CATEGORY_CODES} codes")
+            raise ValueError(f"{self.layout.categories} has more than {MAX_CATEGORY_CODES} codes")
         return super().categories
 
     def _read(self, name: str, schema: StructType, required: str) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        return read_csv(self.spark, path, schema, required=[required], multiline=self.multiline)
+        path, multiline = f"{self.folder}/{name}", self.layout.multiline
+        return read_csv(self.spark, path, schema, required=[required], multiline=multiline)
 
     def _keyed(self, lookup: DataFrame, key: str) -> DataFrame:
         return cleaning.require_unique(lookup, key)

@@ -10,7 +10,14 @@ from cardrisk.operators.indicators import card_days, card_totals
 from cardrisk.operators.reshaping import side_by_side
 from cardrisk.operators.rules import suspicious_card_ids, suspicious_days
 from cardrisk.operators.scoring import risk_scores
-from cardrisk.settings import DEFAULT_LIMITS, DEFAULT_WEIGHTS, RuleLimits, ScoreWeights
+from cardrisk.settings import (
+    DEFAULT_LAYOUT,
+    DEFAULT_LIMITS,
+    DEFAULT_WEIGHTS,
+    ExportLayout,
+    RuleLimits,
+    ScoreWeights,
+)
 from cardrisk.sources import datasets
 from cardrisk.sources.datasets import save_dataset
 
@@ -21,7 +28,7 @@ def run_analysis(
     output_dir: str,
     limits: RuleLimits = DEFAULT_LIMITS,
     weights: ScoreWeights = DEFAULT_WEIGHTS,
-    multiline: bool | None = None,
+    layout: ExportLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Enrich, score and flag an export, save the four datasets and return the closing figures.
 
@@ -29,7 +36,7 @@ def run_analysis(
     is overwritten, so a run that failed or was stopped is simply started again. The transactions
     are parsed once: each later step reads the columns it needs from a dataset already saved.
     """
-    export = ExportFiles(spark, input_dir, multiline)
+    export = ExportFiles(spark, input_dir, layout)
     enriched = enrich(export.purchases, export.categories, export.cards, export.holders)
 
     enriched = save_dataset(enriched, output_dir, datasets.ENRICHED_TRANSACTIONS)

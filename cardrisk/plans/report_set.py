@@ -21,7 +21,14 @@ from cardrisk.operators.cleaning import with_amount_value, with_time_parts
 from cardrisk.operators.quantiles import approximate_quantiles
 from cardrisk.operators.ranking import preview
 from cardrisk.operators.reshaping import union_all
-from cardrisk.settings import DEFAULT_LIMITS, DEFAULT_WEIGHTS, RuleLimits, ScoreWeights
+from cardrisk.settings import (
+    DEFAULT_LAYOUT,
+    DEFAULT_LIMITS,
+    DEFAULT_WEIGHTS,
+    ExportLayout,
+    RuleLimits,
+    ScoreWeights,
+)
 from cardrisk.sources import datasets
 from cardrisk.sources.workspace import materialize
 
@@ -34,10 +41,10 @@ def run_report_set(
     output_dir: str,
     limits: RuleLimits = DEFAULT_LIMITS,
     weights: ScoreWeights = DEFAULT_WEIGHTS,
-    multiline: bool | None = None,
+    layout: ExportLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Save all reports as the one dataset ``reports.parquet``, and return it in reading order."""
-    reports = build_reports(ExportFiles(spark, input_dir, multiline), limits, weights)
+    reports = build_reports(ExportFiles(spark, input_dir, layout), limits, weights)
     saved = datasets.save_dataset(as_one_table(reports), output_dir, datasets.REPORTS)
     return saved.orderBy("report_number", "row_number")
 

@@ -1,4 +1,4 @@
-"""The business parameters that a fraud team tunes."""
+"""The parameters that a fraud team tunes."""
 
 from dataclasses import dataclass
 from decimal import Decimal
@@ -33,5 +33,20 @@ class ScoreWeights:
     high_amount_above: int | Decimal = 1000
 
 
+@dataclass(frozen=True)
+class ExportLayout:
+    """The names of an export's files or folders, and whether its quoted CSV fields span lines.
+
+    Left open, ``multiline`` is detected, at the cost of one more pass over the text.
+    """
+
+    transactions: str = "transactions.csv"
+    cards: str = "cards.csv"
+    holders: str = "holders.csv"
+    categories: str = "categories.json"
+    multiline: bool | None = None
+
+
+DEFAULT_LAYOUT = ExportLayout()
 DEFAULT_LIMITS = RuleLimits()
 DEFAULT_WEIGHTS = ScoreWeights()

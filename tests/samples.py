@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardrisk.inputs import ExportFiles
 from cardrisk.operators.cleaning import clean_transactions
+from cardrisk.settings import DEFAULT_LAYOUT
 from cardrisk.sources import schemas
 
 SCHEMAS = {
@@ -85,9 +85,9 @@ def write_export(folder: Path, **tables: list[dict]) -> str:
     """Write the files of an export, with the columns reversed and a surplus one in front."""
     folder.mkdir(exist_ok=True)
     for file_name, name in [
-        (ExportFiles.TRANSACTIONS, "card_transactions"),
-        (ExportFiles.CARDS, "payment_cards"),
-        (ExportFiles.HOLDERS, "cardholders"),
+        (DEFAULT_LAYOUT.transactions, "card_transactions"),
+        (DEFAULT_LAYOUT.cards, "payment_cards"),
+        (DEFAULT_LAYOUT.holders, "cardholders"),
     ]:
         with (folder / file_name).open("w", newline="", encoding="utf-8") as file:
             columns = ["batch", *reversed(SCHEMAS[name].names)]
@@ -95,7 +95,7 @@ def write_export(folder: Path, **tables: list[dict]) -> str:
             writer.writeheader()
             writer.writerows(tables.get(name, []))
     members = {row["code"]: row["label"] for row in tables.get("mcc_codes", [])}
-    (folder / ExportFiles.CATEGORIES).write_text(json.dumps(members, indent=2), encoding="utf-8")
+    (folder / DEFAULT_LAYOUT.categories).write_text(json.dumps(members, indent=2), encoding="utf-8")
     return str(folder)
 
 

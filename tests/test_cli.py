@@ -4,7 +4,7 @@ import pytest
 
 from cardrisk.catalog import table_jobs
 from cardrisk.cli import main
-from cardrisk.inputs import ExportFiles
+from cardrisk.settings import DEFAULT_LAYOUT
 from cardrisk.streaming.refresh import RiskScoreStore
 from tests.samples import numbered, payment, write_export
 
@@ -16,9 +16,11 @@ def test_list_describes_every_job(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_run_takes_limits_and_weights(spark, tmp_path):
+def test_run_takes_limits_weights_and_file_names(spark, tmp_path):
     export = write_export(tmp_path / "in", card_transactions=numbered([payment()]))
-    main(["run", export, str(tmp_path), "--max-amount", "0.99", "--per-city", "40"])
+    (tmp_path / "in" / DEFAULT_LAYOUT.transactions).rename(tmp_path / "in" / "march.csv")
+    options = "--max-amount 0.99 --per-city 40 --transactions march.csv --no-multiline"
+    main(["run", export, str(tmp_path), *options.split()])
     flagged = spark.read.parquet(f"{tmp_path}/suspicious_cards.parquet")
     assert flagged.first().reason == "High amount (1.00)"
     assert spark.read.parquet(f"{tmp_path}/risk_scores.parquet").first().risk_score == 42
@@ -39,6 +41,6 @@ def test_job_shows_and_saves_its_result(spark, small_dir, tmp_path, capsys):
 
 def test_refresh_applies_a_csv_delivery(spark, tmp_path):
     export = write_export(tmp_path / "in", card_transactions=numbered([payment()]))
-    store, delivery = str(tmp_path / "store"), f"{export}/{ExportFiles.TRANSACTIONS}"
+    store, delivery = str(tmp_path / "store"), f"{export}/{DEFAULT_LAYOUT.transactions}"
     main(["refresh", store, "monday", delivery, "--format", "csv"])
     assert RiskScoreStore(spark, store).scores().first().risk_score == 7

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from cardrisk.inputs import ExportFiles
 from cardrisk.operators.cleaning import RepeatedKeyError, clean_categories
 from cardrisk.plans.loading import load_transaction_files
+from cardrisk.settings import DEFAULT_LAYOUT
 from cardrisk.sources import schemas
 from cardrisk.sources.category_json import read_category_codes
 from cardrisk.sources.csv_files import parse_csv_files, read_csv, read_whole_files
@@ -162,7 +163,7 @@ def test_a_broken_category_object_fails(spark, tmp_path):
 @pytest.mark.parametrize("text", ['{"0937": "a", "937": "b"}', '{"0937": "a", "0937": "a"}'])
 def test_a_repeated_category_code_is_refused(spark, tmp_path, text):
     folder = write_export(tmp_path)
-    (tmp_path / ExportFiles.CATEGORIES).write_text(text)
+    (tmp_path / DEFAULT_LAYOUT.categories).write_text(text)
     with pytest.raises(RepeatedKeyError, match="mcc_code .* 937"):
         ExportFiles(spark, folder).categories.collect()
 
