@@ -1,23 +1,35 @@
 """Every job that has a SQL specification returns what that statement says."""
 
+import inspect
+
 import pytest
 
+from cardrisk.catalog import table_jobs
 from tests.comparison import assert_matches_sql, specifications
 
-pytestmark = pytest.mark.parametrize(
+for_each_job = pytest.mark.parametrize(
     ("job", "sql"), [pytest.param(job, sql, id=job.__name__) for job, sql in specifications()]
 )
 
 
+def test_every_statement_belongs_to_a_job():
+    modules = {inspect.getmodule(job) for job in table_jobs().values()}
+    statements = [name for module in modules for name in vars(module) if name.endswith("_SQL")]
+    assert len(statements) == len(specifications())
+
+
+@for_each_job
 def test_on_sample_tables_without_ansi_mode(spark, configure, medium_dir, job, sql):
     configure("spark.sql.ansi.enabled", "false")
     assert_matches_sql(job(spark, medium_dir), sql, medium_dir)
 
 
+@for_each_job
 @pytest.mark.usefixtures("no_broadcasts")
 def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, job, sql):
     assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
 
 
+@for_each_job
 def test_on_empty_tables(spark, empty_dir, job, sql):
     assert_matches_sql(job(spark, empty_dir), sql, empty_dir)
