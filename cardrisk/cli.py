@@ -17,6 +17,7 @@ from cardrisk.settings import ExportLayout, RuleLimits, ScoreWeights
 from cardrisk.sources import schemas
 from cardrisk.sources.csv_files import read_csv
 from cardrisk.sources.datasets import save_dataset
+from cardrisk.sources.versioned import UpsertTable
 from cardrisk.streaming.refresh import RiskScoreStore
 
 _EXPORT_SETTINGS = (RuleLimits, ScoreWeights, ExportLayout)
@@ -63,6 +64,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("name", help="unique name of the delivery")
     refresh.add_argument("path", help="the delivery's file or folder")
     refresh.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+
+    compact = command("compact", _compact)
+    compact.add_argument("table_dir", help="the 'table' folder of a stream or of stored scores")
     return parser
 
 
@@ -150,3 +154,9 @@ def _refresh(arguments: argparse.Namespace) -> None:
         delivery = spark.read.schema(schemas.TRANSACTIONS).parquet(arguments.path)
     store = RiskScoreStore(spark, arguments.store_dir, _settings(arguments, ScoreWeights))
     store.apply(arguments.name, delivery)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Merge the versions of a keyed table, and print the folders that may then be deleted."""
+    for path in UpsertTable.open(_session(), arguments.table_dir).compact():
+        print(path)

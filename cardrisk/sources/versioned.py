@@ -4,15 +4,18 @@ Each version is a ``version=N`` subfolder. It counts once its marker exists and
 that. A dataset has one writer at a time.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardrisk.sources.folders import Folder
 
 _COMMITTED = "_COMMITTED"
 _VERSION = "version"
+_IS_KEY = "cardrisk.is_key"
 
 
 class AppendTable:
@@ -64,8 +67,21 @@ class UpsertTable:
         self._changes = AppendTable(folder / "changes")
         self._snapshots = AppendTable(folder / "snapshots")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> UpsertTable:
+        """A table that some job has written to. Its files say which columns are the keys."""
+        folder = Folder(spark, path)
+        keyless = cls(folder, keys=[])
+        schema = keyless._stored_rows(*keyless._live_versions()).schema
+        keys = [field.name for field in schema if field.metadata.get(_IS_KEY)]
+        if not keys:
+            raise ValueError(f"the files in {path} name no key columns")
+        return cls(folder, keys)
+
     def write(self, rows: DataFrame, version: int) -> None:
         """Insert or replace rows, at most one per key, unless the version is stored already."""
+        for key in self.keys:
+            rows = rows.withMetadata(key, {_IS_KEY: True})
         self._changes.write(rows, version)
 
     def versions(self) -> list[int]:
@@ -74,7 +90,10 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._merge(*self._live_versions())
+        rows = self._merge(*self._live_versions())
+        for key in self.keys:
+            rows = rows.withMetadata(key, {})
+        return rows
 
     def compact(self) -> list[str]:
         """Write the current rows as a snapshot from which later reads start.
@@ -94,12 +113,14 @@ class UpsertTable:
         snapshot = self._snapshots.versions()[-1:]
         return snapshot, [v for v in self._changes.versions() if v > max(snapshot, default=-1)]
 
+    def _stored_rows(self, snapshot: list[int], changes: list[int]) -> DataFrame:
+        if not snapshot:
+            return self._changes.read_versions(changes)
+        rows = self._snapshots.read_versions(snapshot)
+        return rows.unionByName(self._changes.read_versions(changes)) if changes else rows
+
     def _merge(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        if snapshot and not changes:
-            return self._snapshots.read_versions(snapshot).drop(_VERSION)
-        rows = self._changes.read_versions(changes)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read_versions(snapshot))
+        rows = self._stored_rows(snapshot, changes)
         if len(snapshot + changes) > 1:
             age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc(_VERSION)))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)

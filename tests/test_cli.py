@@ -39,8 +39,12 @@ def test_job_shows_and_saves_its_result(spark, small_dir, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/amount_band_counts.parquet").count() == 4
 
 
-def test_refresh_applies_a_csv_delivery(spark, tmp_path):
-    export = write_export(tmp_path / "in", card_transactions=numbered([payment()]))
+def test_deliveries_are_applied_and_compacted(spark, tmp_path, capsys):
+    rows = numbered([payment(), payment(card_id=2), payment(date="2024-01-16 12:00:00")])
+    export = write_export(tmp_path / "in", card_transactions=rows)
     store, delivery = str(tmp_path / "store"), f"{export}/{DEFAULT_LAYOUT.transactions}"
-    main(["refresh", store, "monday", delivery, "--format", "csv"])
-    assert RiskScoreStore(spark, store).scores().first().risk_score == 7
+    for name in ("monday", "tuesday"):
+        main(["refresh", store, name, delivery, "--format", "csv"])
+    main(["compact", f"{store}/table"])
+    assert capsys.readouterr().out.split() == [f"{store}/table/changes/version={n}" for n in (0, 1)]
+    assert [day.risk_score for day in RiskScoreStore(spark, store).scores().collect()] == [9, 9, 9]

@@ -41,12 +41,21 @@ def test_the_newest_row_wins_before_and_after_compaction(spark, tmp_path):
     assert [Path(path).name for path in obsolete] == ["version=9", "version=10"]
     for path in obsolete:
         shutil.rmtree(path)
+    table = UpsertTable.open(spark, str(tmp_path))
+    assert table.keys == ["key"]
+    assert table.read().schema == pairs(spark, {}).schema
     assert set(rows_of(table.read())) == set(expected.items())
     table.write(pairs(spark, {2: "newest"}), 11)
     assert set(rows_of(table.read())) == set((expected | {2: "newest"}).items())
     assert table.versions() == [10, 11]
 
 
+def test_a_table_without_known_keys_is_not_opened(spark, tmp_path):
+    AppendTable(Folder(spark, str(tmp_path / "changes"))).write(pairs(spark, {1: "a"}), 0)
+    with pytest.raises(ValueError, match="no key columns"):
+        UpsertTable.open(spark, str(tmp_path))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     copy = workspace.materialize(pairs(spark, {1: "a"}), "test")
     shared = workspace.shared_folder(spark).path.removeprefix("file:")
