@@ -18,6 +18,7 @@ _FIELD_BYTES = 8
 
 _CACHED_TASK_BYTES = 32 * 1024 * 1024
 _PROBE_FRACTION = 0.01
+_MIN_PROBE_HITS = 3
 _STREAM_SALTS = 16
 
 
@@ -34,20 +35,32 @@ def lookup_join(
     """Join ``rows`` to a ``lookup`` with unique keys. ``on`` maps row columns to lookup columns.
 
     The lookup is broadcast if it is small enough. Its size is measured in a Spark job, unless the
-    caller knows an upper bound as ``lookup_bytes``.
-
-    Beyond the limit, the rows of frequent keys are spread over all tasks, each with a copy of their
-    lookup row. Finding those keys takes a pass over the rows; if they are costly to compute, name
-    the table they came from as ``skewed_like``. The result is that of an ordinary join either way.
+    caller knows an upper bound as ``lookup_bytes``. Beyond the limit this is a :func:`salted_join`.
     """
-    equal = _key_conditions(on, match_nulls)
     if _broadcasts_allowed(rows.sparkSession):
         size = measure_bytes(lookup) if lookup_bytes is None else lookup_bytes
         if size <= BROADCAST_LIMIT_BYTES:
-            return rows.join(F.broadcast(lookup), equal, how)
+            return rows.join(F.broadcast(lookup), _key_conditions(on, match_nulls), how)
+    return salted_join(rows, lookup, on, how, match_nulls=match_nulls, skewed_like=skewed_like)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Mapping[str, str],
+    how: Literal["left", "inner"] = "left",
+    *,
+    match_nulls: bool = False,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffle join that spreads the rows of frequent keys over all tasks, each with their match.
 
+    Finding those keys takes a pass over the rows; if they are costly to compute, name the table
+    they came from as ``skewed_like``. The result is that of an ordinary join either way.
+    """
     salting = _Salting(rows if skewed_like is None else skewed_like, list(on))
-    return _join_salted(salting.spread(rows), salting.copy(lookup, list(on.values())), equal, how)
+    copies = salting.copy(lookup, list(on.values()))
+    return _join_salted(salting.spread(rows), copies, _key_conditions(on, match_nulls), how)
 
 
 @contextmanager
@@ -83,10 +96,14 @@ def repeated_lookup_join(
 
 def measure_bytes(table: DataFrame) -> int:
     """The uncompressed size of a flat table's rows; zero only if it has none."""
-    texts = [name for name, data_type in table.dtypes if data_type == "string"]
+    texts = [name for name, data_type in table.dtypes if data_type in ("string", "binary")]
     rows, *text_bytes = table.agg(F.count("*"), *[F.sum(F.octet_length(t)) for t in texts]).first()
-    row_bytes = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)
-    return rows * row_bytes + sum(size or 0 for size in text_bytes)
+    return rows * row_bytes(table) + sum(size or 0 for size in text_bytes)
+
+
+def row_bytes(table: DataFrame) -> int:
+    """The uncompressed size of one row of a flat table, apart from its texts."""
+    return _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)
 
 
 class _Salting:
@@ -120,7 +137,8 @@ class _Salting:
         largest = probe.rollup("key").count().orderBy(F.desc("count")).take(most_possible + 1)
         hits = dict(largest)
         total = hits.pop(None, 0)
-        return [key for key, count in hits.items() if count * most_possible >= total]
+        least = max(_MIN_PROBE_HITS, total / most_possible)
+        return [key for key, count in hits.items() if count >= least]
 
     def _hash(self, keys: Sequence[str]) -> Column:
         return F.xxhash64(*[F.col(k).try_cast(t) for k, t in zip(keys, self._types, strict=True)])

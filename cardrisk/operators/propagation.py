@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cardrisk.operators.cards import compromised_cards
 from cardrisk.operators.enrichment import with_card
 from cardrisk.operators.joins import measure_bytes, repeated_lookup_join
-from cardrisk.sources.workspace import materialize
+from cardrisk.operators.reshaping import union_all
+from cardrisk.sources.workspace import Scratch, materialize
 
 # Writing the risks down every few iterations keeps plans short and a failure cheap.
 _ITERATIONS_PER_WRITE = 3
@@ -26,27 +27,27 @@ def propagate_risk(
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    links = _links(purchases, cards)
     blend = prior_weight * F.max("prior") + (1 - prior_weight) * F.avg("risk")
+    with Scratch() as scratch:
+        pairs = purchases.select("card_id", "merchant_id").dropna().distinct()
+        links = _with_prior(scratch.materialize(pairs, "links"), cards)
+        with (
+            _passing(links, "merchant_id", "card_id", blend) as to_cards,
+            _passing(links.drop("prior"), "card_id", "merchant_id", F.avg("risk")) as to_merchants,
+        ):
+            merchant_risk, written = _risk_of("merchant_id", links, F.avg("prior")), []
+            for remaining in reversed(range(iterations - 1)):
+                merchant_risk = to_merchants(to_cards(merchant_risk))
+                if remaining % _ITERATIONS_PER_WRITE == 0:
+                    merchant_risk = scratch.materialize(merchant_risk, "merchant-risk")
+                    scratch.release(*written)
+                    written = [merchant_risk]
+            risks = {"card": to_cards(merchant_risk), "merchant": merchant_risk}
+            named = [risk.select(F.lit(kind).alias("subject"), "*") for kind, risk in risks.items()]
+            return materialize(union_all(named), "risks")
 
-    with (
-        _passing(links, "merchant_id", "card_id", blend) as to_cards,
-        _passing(links.drop("prior"), "card_id", "merchant_id", F.avg("risk")) as to_merchants,
-    ):
-        merchant_risk = _risk_of("merchant_id", links, F.avg("prior"))
-        for remaining in reversed(range(iterations - 1)):
-            merchant_risk = to_merchants(to_cards(merchant_risk))
-            if remaining % _ITERATIONS_PER_WRITE == 0:
-                merchant_risk = materialize(merchant_risk, "merchant-risk")
-        card_risk = materialize(to_cards(merchant_risk), "card-risk")
 
-    return card_risk.select(F.lit("card").alias("subject"), "*").unionByName(
-        merchant_risk.select(F.lit("merchant").alias("subject"), "*")
-    )
-
-
-def _links(purchases: DataFrame, cards: DataFrame) -> DataFrame:
-    pairs = materialize(purchases.select("card_id", "merchant_id").dropna().distinct(), "links")
+def _with_prior(pairs: DataFrame, cards: DataFrame) -> DataFrame:
     marked = with_card(pairs, compromised_cards(cards).select("card_ref_id"))
     prior = F.col("card_ref_id").isNotNull().cast("byte")
     return marked.select(*pairs.columns, prior.alias("prior"))

@@ -1,20 +1,12 @@
 """Groups of cards that were probably attacked together."""
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import hour_start
-from cardrisk.operators.joins import lookup_join, measure_bytes
-from cardrisk.sources.workspace import materialize
-
-
-class _Step(NamedTuple):
-    """The node that each node merged into, with an upper bound on that table's size."""
-
-    leaders: DataFrame
-    max_bytes: int
+from cardrisk.operators.components import connected_components
+from cardrisk.operators.joins import lookup_join
+from cardrisk.sources.workspace import Scratch
 
 
 def card_testing_rings(attempts: DataFrame) -> DataFrame:
@@ -22,45 +14,16 @@ def card_testing_rings(attempts: DataFrame) -> DataFrame:
 
     Every linked card gets the lowest card of its ring as ``ring_id``, and the ring's size.
     """
-    members = connected_components(_links(attempts))
-    rings = members.groupBy(F.col("component").alias("ring")).agg(
-        F.min("node").alias("ring_id"), F.count("*").alias("ring_size")
-    )
-    return lookup_join(members, rings, {"component": "ring"}).select(
-        F.col("node").alias("card_id"), "ring_id", "ring_size"
+    visits = attempts.where(F.col("merchant_id").isNotNull()).select(
+        "card_id", "merchant_id", hour_start(F.col("ts")).alias("hour_start")
     )
+    with Scratch() as scratch:
+        links = _links(scratch.materialize(visits.distinct(), "attempt-hours"))
+        return connected_components(links).toDF("card_id", "ring_id", "ring_size")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for a two-column table of undirected edges between integer ids.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each step every node
-    merges into the neighbour with the lowest hash, itself included, which removes a constant share
-    of the nodes whatever the shape of the graph. A chain of n nodes takes about log2(n) steps,
-    each on a smaller table. The component is the id of one of its nodes.
-    """
-    edges = materialize(edges.toDF("node", "neighbour"), "edges")
-    steps = []
-    while edge_bytes := measure_bytes(edges):
-        # An edge has two nodes, which bounds the size of the leaders without measuring them.
-        step = _Step(materialize(_leaders(edges, seed=len(steps)), "leaders"), 2 * edge_bytes)
-        steps.append(step)
-        edges = materialize(_contract(edges, step), "edges")
-    if not steps:
-        return edges.toDF("node", "component")
-
-    merged = steps.pop()
-    for step in reversed(steps):
-        merged = _Step(_follow(step.leaders, "leader", merged), step.max_bytes)
-    return materialize(merged.leaders.toDF("node", "component"), "components")
-
-
-def _links(attempts: DataFrame) -> DataFrame:
+def _links(visits: DataFrame) -> DataFrame:
     """One edge from each card of a merchant-hour to its lowest card, rather than one per pair."""
-    visits = attempts.where(F.col("merchant_id").isNotNull()).select(
-        "card_id", "merchant_id", hour_start(F.col("ts")).alias("hour_start")
-    )
-    visits = materialize(visits.distinct(), "attempt-hours")
     hubs = (
         visits.groupBy("merchant_id", "hour_start")
         .agg(F.min("card_id"), F.count("*"))
@@ -69,35 +32,3 @@ def _links(attempts: DataFrame) -> DataFrame:
     )
     keys = {"merchant_id": "hub_merchant", "hour_start": "hub_hour"}
     return lookup_join(visits, hubs, keys, "inner").where("card_id != hub").select("card_id", "hub")
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
-
-    better = F.when(rank("node") < rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
-    offers = edges.select(
-        better.alias("leader"), F.explode(F.array("node", "neighbour")).alias("node")
-    )
-    return offers.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("leader"))
-
-
-def _contract(edges: DataFrame, step: _Step) -> DataFrame:
-    moved = _follow(_follow(edges, "node", step), "neighbour", step, skewed_like=edges)
-    return (
-        moved.where(F.col("node") != F.col("neighbour"))
-        .select(F.least(*edges.columns), F.greatest(*edges.columns))
-        .toDF(*edges.columns)
-        .distinct()
-    )
-
-
-def _follow(
-    table: DataFrame, column: str, step: _Step, skewed_like: DataFrame | None = None
-) -> DataFrame:
-    """Replace the nodes in a column by their leaders. Nodes without one stay."""
-    moves = step.leaders.toDF("moved_from", "moved_to")
-    joined = lookup_join(
-        table, moves, {column: "moved_from"}, lookup_bytes=step.max_bytes, skewed_like=skewed_like
-    )
-    return joined.withColumn(column, F.coalesce("moved_to", column)).select(*table.columns)

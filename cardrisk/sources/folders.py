@@ -33,9 +33,9 @@ class Folder:
         matches = file_system.globStatus(pattern) or []
         return sorted(match.getPath().getParent().getName() for match in matches)
 
-    def create_temporary_child(self, name: str) -> Folder:
+    def create_temporary_child(self, name: str) -> TemporaryFolder:
         """Make a new subfolder that is removed again when the Spark application ends."""
-        child = self / name
+        child = TemporaryFolder(self.spark, (self / name).path)
         file_system, path = child._resolve()
         if file_system.exists(path):
             raise FileExistsError(child.path)
@@ -46,3 +46,13 @@ class Folder:
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(Folder):
+    """A folder that :meth:`Folder.create_temporary_child` made, and the only kind ever removed."""
+
+    def remove(self) -> None:
+        """Remove the folder now instead of at the end of the application."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

@@ -4,46 +4,78 @@ Intermediate results are written there rather than kept on executors, so losing
 never loses them.
 """
 
-import tempfile
+from __future__ import annotations
+
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from cardrisk.sources.folders import Folder
+from cardrisk.sources.folders import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The session's shared folder. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not path:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cardrisk-"))
-        path = context.getCheckpointDir()
-    return Folder(spark, path)
+    """The session's checkpoint folder or else its warehouse, which executors must reach too."""
+    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return Folder(spark, path or spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The folder that the caller chose for results, or else a new one in the shared folder."""
-    return output_dir or (shared_folder(spark) / f"cardrisk-output-{uuid.uuid4().hex}").path
+    """The folder that the caller chose for results, or else a scratch folder."""
+    return output_dir or scratch_folder(spark, "output")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder for intermediate data, which lasts as long as the Spark application."""
-    name = f"cardrisk-{purpose}-{uuid.uuid4().hex}"
-    return shared_folder(spark).create_temporary_child(name).path
+    return _new_folder(spark, purpose).path
 
 
 def materialize(table: DataFrame, purpose: str) -> DataFrame:
-    """Compute a table once and continue from the written copy.
+    """Compute a table once and continue from a written copy that lasts as long as the application.
 
     This cuts the lineage, and unlike a checkpoint it gives later steps column pruning and a true
     size to plan joins with.
     """
-    spark = table.sparkSession
-    path = scratch_folder(spark, purpose)
-    table.write.parquet(path, mode="append")
-    return spark.read.schema(table.schema).parquet(path)
+    return _write(table, _new_folder(table.sparkSession, purpose))
+
+
+class Scratch:
+    """Written copies that a job needs only for a while. Leaving the context removes them."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*self._folders)
+
+    def materialize(self, table: DataFrame, purpose: str) -> DataFrame:
+        """Like :func:`materialize`. No result of the job may still refer to the copy."""
+        folder = _new_folder(table.sparkSession, purpose)
+        copy = _write(table, folder)
+        self._folders[copy] = folder
+        return copy
+
+    def materialize_counted(self, table: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+        """A written copy and its number of rows, which the write itself counts."""
+        written = Observation()
+        copy = self.materialize(table.observe(written, F.count("*").alias("rows")), purpose)
+        return copy, written.get["rows"]
+
+    def release(self, *copies: DataFrame) -> None:
+        """Remove copies that this object made, ahead of the others."""
+        for copy in copies:
+            self._folders.pop(copy).remove()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return shared_folder(spark).create_temporary_child(f"cardrisk-{purpose}-{uuid.uuid4().hex}")
+
+
+def _write(table: DataFrame, folder: Folder) -> DataFrame:
+    table.write.parquet(folder.path, mode="append")
+    return table.sparkSession.read.schema(table.schema).parquet(folder.path)

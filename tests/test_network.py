@@ -8,10 +8,11 @@ from statistics import fmean
 import pytest
 
 from cardrisk.inputs import Tables
+from cardrisk.operators.components import connected_components
 from cardrisk.operators.propagation import propagate_risk
-from cardrisk.operators.rings import connected_components
 from cardrisk.plans import network
 from cardrisk.plans.terms import TERMS
+from cardrisk.sources.workspace import shared_folder
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.samples import HIGHEST_ID, LOWEST_ID, frame
 
@@ -68,11 +69,17 @@ def test_components_of_a_long_chain_a_star_and_odd_edges(spark):
     random.Random(5).shuffle(chain)
     edges = [*pairwise(chain), *[(star[-1], leaf) for leaf in star]]
     edges += [(LOWEST_ID, HIGHEST_ID), (HIGHEST_ID, LOWEST_ID), (-1, -1)]
-    found = defaultdict(list)
-    for node, component in rows_of(connected_components(frame(spark, edges, "a long, b long"))):
-        found[component].append(node)
-    expected = [[LOWEST_ID, HIGHEST_ID], [-1], sorted(chain), star]
-    assert sorted(map(sorted, found.values())) == expected
+    groups = [[LOWEST_ID, HIGHEST_ID], [-1], sorted(chain), star]
+    expected = [(node, group[0], len(group)) for group in groups for node in group]
+    assert_same_rows(rows_of(connected_components(frame(spark, edges, "a long, b long"))), expected)
+
+
+@pytest.mark.parametrize("job", [network.card_testing_rings, network.merchant_risk_propagation])
+def test_graph_jobs_keep_only_their_result_on_disk(spark, small_dir, job):
+    shared = Path(shared_folder(spark).path.removeprefix("file:"))
+    before = set(shared.iterdir())
+    assert job(spark, small_dir).count() > 0
+    assert len(set(shared.iterdir()) - before) == 1
 
 
 def test_propagation_in_the_sample_tables(spark, medium_dir):

@@ -63,15 +63,27 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in copy.inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster_session(settings: dict):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_the_shared_folder_comes_from_the_settings():
+    def session(settings: dict):
+        context = SimpleNamespace(getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    named = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
-    assert workspace.shared_folder(named).path == "hdfs:///shared"
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(cluster_session({}))
+    unnamed = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    named = unnamed | {"spark.checkpoint.dir": "hdfs:///shared"}
+    assert workspace.shared_folder(session(named)).path == "hdfs:///shared"
+    assert workspace.shared_folder(session(unnamed)).path == "hdfs:///warehouse"
+
+
+def test_scratch_copies_go_when_released_or_at_the_end(spark):
+    def folder_of(copy) -> Path:
+        return Path(copy.inputFiles()[0].removeprefix("file:")).parent
+
+    with workspace.Scratch() as scratch:
+        first, second = (scratch.materialize(pairs(spark, {1: "a"}), "test") for _ in range(2))
+        folders = [folder_of(first), folder_of(second)]
+        scratch.release(first)
+        assert [folder.exists() for folder in folders] == [False, True]
+    assert not folders[1].exists()
 
 
 def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
