@@ -14,8 +14,10 @@ from cardrisk.llm.arrays import offsets_of
 
 OUTSIDE = 0
 
-# Bounded transitions let the decoder prove most characters of a text to be outside any span.
-_MAX_TRANSITION = 1.5
+# In training, wrong tags get a head start (softmax-margin; Gimpel and Smith, NAACL 2010). With that
+# and bounded transitions, the decoder can prove nearly all characters to be outside any span.
+TRAINING_MARGIN = 3.0
+_MAX_TRANSITION = 1.0
 
 
 @dataclass(frozen=True)
@@ -24,9 +26,9 @@ class Training:
 
     embedding: int = 8
     hidden: int = 16
-    steps: int = 600
-    batch: int = 32
-    learning_rate: float = 0.03
+    steps: int = 1_000
+    batch: int = 24
+    learning_rate: float = 0.015
     max_gradient_norm: float = 5.0
     seed: int = 0
 
@@ -68,7 +70,8 @@ class Network(NamedTuple):
         for time, count in enumerate(alive[1:], start=1):
             through, at = best[:count, :, None] + self.transitions, starts[:count] + time
             origins[at], best[:count] = through.argmax(axis=1), through.max(axis=1) + emissions[at]
-        tags, current = np.zeros(len(emissions), np.int8), (best + self.transitions.T[OUTSIDE]).argmax(1)
+        tags = np.zeros(len(emissions), np.int8)
+        current = (best + self.transitions[:, OUTSIDE]).argmax(axis=1)
         for time, count in reversed(list(enumerate(alive))):
             at = starts[:count] + time
             tags[at] = current[:count]
@@ -76,7 +79,7 @@ class Network(NamedTuple):
         return tags
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> "Network":
-        """The gradient of the windows' mean negative log-likelihood."""
+        """The gradient of the windows' mean negative log-likelihood, with the training margin."""
         steps = _Step(*map(np.stack, zip(*self._recur(symbols))))
         scores = self.readout @ steps.hidden
         emissions = scores[:, 0] + scores[::-1, 1] + self.bias[:, None]
@@ -147,7 +150,7 @@ def new_network(alphabet: int, tags: int, settings: Training) -> Network:
         random.normal(0, 1, (settings.embedding, alphabet)),
         gates,
         random.normal(0, 0.05, (2, tags, size)),
-        np.where(np.arange(tags) == OUTSIDE, 3.0, 0.0),
+        np.where(np.arange(tags) == OUTSIDE, 2 * TRAINING_MARGIN, 0.0),
         np.zeros((tags, tags)),
     )
     return Network(*[weight.astype(np.float32) for weight in weights])
@@ -162,7 +165,9 @@ def fit(network: Network, symbols: np.ndarray, tags: np.ndarray, settings: Train
         gradients = network.gradients(symbols[:, chosen], tags[:, chosen])
         norm = np.sqrt(sum((gradient**2).sum() for gradient in gradients))
         scale = settings.max_gradient_norm / max(norm, settings.max_gradient_norm)
-        rate = settings.learning_rate * min(1, 2 * (1 - step / settings.steps) + 0.01)
+        # Full steps at the very start would saturate the gates, and at the end they add noise.
+        progress = step / (settings.steps + 1)
+        rate = settings.learning_rate * min(10 * progress, 1, 2 * (1 - progress))
         for weight, gradient, mean, square in zip(network, gradients, means, squares, strict=True):
             mean += 0.1 * (scale * gradient - mean)
             square += 0.01 * ((scale * gradient) ** 2 - square)
@@ -175,6 +180,8 @@ def _crf_gradients(
     emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Expected less observed counts of tags and of transitions, by the forward-backward pass."""
+    observed = (tags[:, None] == np.arange(len(transitions))[:, None]).astype(emissions.dtype)
+    emissions = emissions - TRAINING_MARGIN * observed
     likely, moves = np.exp(emissions - emissions.max(axis=1, keepdims=True)), np.exp(transitions)
     forward, backward = likely.copy(), np.ones_like(likely)
     for time in range(1, len(likely)):
@@ -190,7 +197,6 @@ def _crf_gradients(
     expected /= expected.sum(axis=1, keepdims=True)
     ahead = likely[1:] * backward[1:]
     ahead /= (ahead * (moves.T @ forward[:-1])).sum(axis=1, keepdims=True)
-    observed = (tags[:, None] == np.arange(len(moves))[:, None]).astype(likely.dtype)
     d_moves = moves * pair_counts(forward[:-1], ahead) - pair_counts(observed[:-1], observed[1:])
     return expected - observed, d_moves
 

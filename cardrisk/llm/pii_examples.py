@@ -27,7 +27,10 @@ NOTATIONS = {
         "W@W.T|W.W@W.T|W.99@W9.W.T|W_W99@W-W.T|W@W.W.T|W @ W.T|W [at] W [dot] T|W(at)W(dot)T"
         "|W.W[at]W.T|W.99 [at] W9.W.T|W (at) W (dot) T|W at W dot T|W.99 at W9 dot W dot T"
     ),
-    "ip": "B.B.B.B|B.B.B.B|B[.]B[.]B[.]B|B.B.B[.]B|HHHH:HHH:HHHH:H:HHHH:HHHH:HH:HHHH|HHHH:HHH::HHHH:HH",
+    "ip": (
+        "B.B.B.B|B.B.B.B|B[.]B[.]B[.]B|B.B.B[.]B|HHHH:HHH:HHHH:H:HHHH:HHHH:HH:HHHH"
+        "|HHHH:HHH::HHHH:HH"
+    ),
     "card": (
         "9999999999999999|9999 9999 9999 9999|9999-9999-9999-9999|9999.9999.9999.9999"
         "|9999 999999 99999"
@@ -41,12 +44,13 @@ LOOK_ALIKES = (
     "9|99|999|9999|99999|999999|9.9|9.9.|9.99.9|v9.9.9|99.99|$9,999.99|9,999,999|99%|9999-99-99"
     "|99/99/9999|99.99.9999|99:99|9999-99-99 99:99:99|9999-9999|(9999)|[99]|#99999|+99|W99|@W|at W"
     '|www.W.T|https://W.T/W/999|W.T|W = "HHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHH"|HHHHHHH|W-W|W(W)'
-    "|HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH"
+    "|HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH|W W W|W W W W|W at W W W|W at W W|W dot W"
+    "|at W at W at at W"
 )
 TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk")
 
 _PASSAGE_CHARS = 400
-_CONTEXT_CHARS = 40
+_EXAMPLE_CHARS = (8, 40, 80, 100, 120, 160)
 
 
 def bootstrap_examples(
@@ -68,7 +72,7 @@ def bootstrap_examples(
 
 
 def make_examples(passages: list[str], count: int, random: Random) -> list[tuple[str, list[Span]]]:
-    """Short texts with one value each. About half of the values are personal."""
+    """Short texts in which up to three words give way to values. Half of these are personal."""
     passages = passages or [""]
     words = regex.findall(r"\b[a-z]{2,12}\b", " ".join(passages).lower())
     # Made-up words let the tagger meet every letter, whatever the corpus is written in.
@@ -77,22 +81,22 @@ def make_examples(passages: list[str], count: int, random: Random) -> list[tuple
     fillers = {"9": digits, "H": "0123456789abcdef", "W": words, "T": TOP_LEVEL_DOMAINS}
     fillers["B"] = [str(number) for number in range(256)]
 
-    def example() -> tuple[str, list[Span]]:
-        kind = random.choice([*NOTATIONS, "email", *[None] * 5])
+    def value_of(kind: str | None) -> str:
         notation = random.choice(NOTATIONS.get(kind, LOOK_ALIKES).split("|"))
         value = "".join(random.choice(fillers.get(mark, mark)) for mark in notation)
-        value = value.upper() if random.random() < 0.1 else value
-        before, after = _surroundings(random.choice(passages), random)
-        spans = [Span(kind, len(before), len(before) + len(value))] if kind else []
-        return before + value + after, spans
-
-    return [example() for _ in range(count)]
+        return value.upper() if random.random() < 0.1 else value
 
+    def example() -> tuple[str, list[Span]]:
+        passage = random.choice(passages)
+        passage = passage[random.randint(0, len(passage) // 2) :][: random.choice(_EXAMPLE_CHARS)]
+        places = [word.span() for word in regex.finditer(r"(?<!\S)\w+|\A\Z", passage)]
+        text, spans, position = "", [], 0
+        for start, end in sorted(random.sample(places, min(random.randint(0, 3), len(places)))):
+            text, position = text + passage[position:start], end
+            value = value_of(kind := random.choice([*NOTATIONS, "email", *[None] * 5]))
+            if kind:
+                spans.append(Span(kind, len(text), len(text) + len(value)))
+            text += value
+        return text + passage[position:], spans
 
-def _surroundings(passage: str, random: Random) -> tuple[str, str]:
-    """What stands before and after a random word. Sometimes the text begins or ends there."""
-    word = regex.compile(r"(?<!\S)\w+").search(passage, random.randint(0, len(passage)))
-    start, end = word.span() if word else (0, len(passage))
-    before = passage[max(start - random.randint(8, _CONTEXT_CHARS), 0) : start]
-    after = passage[end : end + 2 * _CONTEXT_CHARS]
-    return before if random.random() < 0.95 else "", after if random.random() < 0.95 else ""
+    return [example() for _ in range(count)]

@@ -18,8 +18,7 @@ SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64
 DEFAULT_TRAINING = Training()
 MAX_TRAINING_WINDOWS = 20_000
 
-_TRAINING_CHARS = 80
-_TRAINING_LEAD = 24
+_TRAINING_CHARS = 96
 _CORE_CHARS = 256
 _MARGIN_CHARS = 32
 _WINDOWS_PER_PASS = 256
@@ -35,7 +34,7 @@ class Tagger(NamedTuple):
 
     network: Network
     kinds: Sequence[str] = KINDS
-    min_log_odds: float = 25.0
+    min_log_odds: float = 40.0
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text, which do not depend on the other texts.
@@ -49,7 +48,8 @@ class Tagger(NamedTuple):
         tags = self.network.best_tags(emissions, np.diff(run_starts, append=len(places)))
 
         bounds = np.union1d(run_starts, np.flatnonzero(np.diff(tags, prepend=-1, append=-1)))
-        odds = emissions[np.arange(len(tags)), tags] - emissions[:, OUTSIDE]
+        scores = emissions + self.network.transitions.diagonal()
+        odds = scores[np.arange(len(tags)), tags] - scores[:, OUTSIDE]
         span_odds = np.diff(np.cumulative_sum(odds, dtype=float, include_initial=True)[bounds])
         found = [[] for _ in texts]
         for span in np.flatnonzero((span_odds >= self.min_log_odds) & (tags[bounds[:-1]] > 0)):
@@ -86,30 +86,39 @@ def train_tagger(
     ``max_windows`` of them are collected, chosen by hash. Spans of other kinds or with null ends
     count as ordinary text. Without any window, the tagger finds nothing.
     """
-    spans = F.filter("spans", lambda span: span.kind.isin(*kinds) & (span.start < span.end))
-    rows = labelled.select(whole_text().alias("text"), spans.alias("spans"))
-    anywhere = F.floor(uniform("text") * F.floor(F.length("text") / _TRAINING_CHARS))
-    start = F.nvl(F.col("around.start") - _TRAINING_LEAD, anywhere * _TRAINING_CHARS)
-    start, end = F.greatest(start, F.lit(0)), F.greatest(start, F.lit(0)) + _TRAINING_CHARS
-    windows = rows.select("*", F.explode_outer("spans").alias("around")).select(
-        F.substr("text", start + 1, F.lit(_TRAINING_CHARS)).alias("text"),
-        start.alias("start"),
-        F.filter("spans", lambda span: (span.start < end) & (span.end > start)).alias("spans"),
-    )
+    windows = training_windows(labelled, kinds)
     sample = bounded_sample(windows, uniform("text", "start"), max_windows).collect()
     return fit_tagger(sample, kinds, settings)
 
 
+def training_windows(labelled: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+    """Each window's ``text``, its ``start`` in the whole text, and the ``spans`` that touch it."""
+    usable = F.filter("spans", lambda span: span.kind.isin(*kinds) & (span.start < span.end))
+    length, draw, around = F.length("whole"), uniform("whole", "around"), F.col("around")
+    lead = draw * (_TRAINING_CHARS - (around.end - around.start))
+    wanted = F.nvl(around.start - lead, draw * (length - _TRAINING_CHARS)).cast("int")
+    start, end = F.col("start"), F.col("start") + _TRAINING_CHARS
+    return (
+        labelled.select(whole_text().alias("whole"), usable.alias("usable"))
+        .withColumn("around", F.explode_outer("usable"))
+        .withColumn("start", F.greatest(F.least(wanted, length - _TRAINING_CHARS), F.lit(0)))
+        .select(
+            F.substr("whole", start + 1, F.lit(_TRAINING_CHARS)).alias("text"),
+            "start",
+            F.filter("usable", lambda span: (span.start < end) & (span.end > start)).alias("spans"),
+        )
+    )
+
+
 def fit_tagger(
     windows: Sequence[tuple[str, int, Sequence[Span] | None]],
     kinds: Sequence[str] = KINDS,
     settings: Training = DEFAULT_TRAINING,
 ) -> Tagger:
-    """Fit a tagger to windows, each with its start in its text and that text's spans."""
+    """Fit a tagger to rows of :func:`training_windows`."""
     symbols, tags = np.zeros((2, _TRAINING_CHARS, len(windows)), np.uint8)
     for column, (text, offset, spans) in enumerate(windows):
-        # A window at the start of its text also sees some of the blank before it.
-        blank = (_TRAINING_CHARS - len(text)) // 2 if offset == 0 else 0
+        blank = (_TRAINING_CHARS - len(text)) // 2
         symbols[blank : blank + len(text), column] = _symbols(text)
         for kind, start, end in spans or ():
             inside = slice(blank + max(start - offset, 0), blank + end - offset)

@@ -9,15 +9,16 @@ import numpy as np
 import pytest
 
 from cardrisk.llm import jobs
-from cardrisk.llm.lstm_crf import OUTSIDE, Network, Training, new_network
+from cardrisk.llm.lstm_crf import OUTSIDE, TRAINING_MARGIN, Network, Training, new_network
 from cardrisk.llm.pii import find_personal_data, redact
 from cardrisk.llm.pii_examples import bootstrap_examples, make_examples
 from cardrisk.llm.pii_patterns import KINDS, pattern_spans
-from cardrisk.llm.tagger import train_tagger
+from cardrisk.llm.tagger import train_tagger, training_windows
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, prose
 from tests.samples import frame
 
+LABELLED = "text string, spans array<struct<kind: string, start: long, end: long>>"
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -36,7 +37,7 @@ def plain_spans(text: str) -> list[tuple]:
             return 13 <= len(digits) <= 19 and checksum % 10 == 0
         return kind == "email" or 9 <= len(digits) <= 15
 
-    found = [(kind, m) for kind, pattern in PLAIN_PATTERNS.items() for m in re.finditer(pattern, text)]
+    found = [(kind, match) for kind in KINDS for match in re.finditer(PLAIN_PATTERNS[kind], text)]
     return [(kind, *match.span()) for kind, match in found if is_valid(kind, match[0])]
 
 
@@ -75,6 +76,7 @@ def test_gradients_equal_finite_differences():
     def loss() -> float:
         losses = []
         for emissions, truth in zip(network.emissions(symbols).transpose(2, 0, 1), tags.T):
+            emissions[np.arange(4), truth] -= TRAINING_MARGIN
             scores = [path_score(network, emissions, p) for p in product(range(3), repeat=4)]
             losses.append(np.logaddexp.reduce(scores) - path_score(network, emissions, truth))
         return np.mean(losses)
@@ -100,6 +102,15 @@ def test_decoding_only_undecided_runs_gives_the_best_of_all_paths(seed):
     assert tuple(tags) == best[1:-1]
 
 
+def test_a_training_window_has_every_span_that_touches_it(spark):
+    text, spans = prose(1, 400), [("ip", start, start + 9) for start in range(0, 2_000, 37)]
+    windows = training_windows(frame(spark, [(text, spans)], LABELLED)).collect()
+    assert len(windows) == len(spans)
+    for window, start, found in windows:
+        assert text.startswith(window, start)
+        assert found == [span for span in spans if start < span[2] and span[1] < start + len(window)]
+
+
 def test_held_out_spans_are_found_exactly(tagger):
     texts, truths = zip(*make_examples([prose(n) for n in range(500, 700)], 1_000, Random(11)))
     found = {(n, span) for n, spans in enumerate(tagger.find(texts)) for span in spans}
@@ -135,10 +146,9 @@ def test_clean_and_odd_rows_are_left_alone(tagger, odd_documents, no_documents):
 
 
 def test_a_tagger_without_usable_spans_finds_nothing(spark):
-    schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
     odd = [(None, None), ("a b", [("shoe size", 0, 1), ("email", None, 1), None])]
     for rows in ([], odd):
-        tagger = train_tagger(frame(spark, rows, schema), settings=Training(steps=3))
+        tagger = train_tagger(frame(spark, rows, LABELLED), settings=Training(steps=3))
         assert tagger.find(["jo@example.org", ""]) == [[], []]
 
 
@@ -148,6 +158,6 @@ def test_the_job_reports_the_pattern_spans_of_every_document(spark, small_dir):
         spans = plain_spans(row.text)
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in KINDS] == [sum(s[0] == k for s in spans) for k in KINDS]
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in KINDS)
         assert set(listed) <= set(row.spans.split(","))
         assert re.search("[0-9@]", row.text) or not row.spans
