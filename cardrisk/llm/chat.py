@@ -147,7 +147,7 @@ def _cut_into_parts(turns: DataFrame, longest: int, size: int, costs: RepairCost
 def _bordered_runs(
     steps: DataFrame, most_steps: int, size: int, costs: RepairCosts, scratch: Scratch
 ) -> DataFrame:
-    """Runs of ``size`` steps with their border states. The runs are the steps of the level above."""
+    """Runs of ``size`` steps with their border states. Runs are the steps of the level above."""
     shape = (-1, len(roles.STATES), len(roles.STATES))
 
     @F.arrow_udf("array<double>")

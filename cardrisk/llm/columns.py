@@ -40,3 +40,11 @@ def free_name(table: DataFrame, wanted: str) -> str:
 def whole_row() -> Column:
     """All columns as one ``row``, so that none can clash with a working column of a join."""
     return F.struct("*").alias("row")
+
+
+def computed(table: DataFrame, name: str) -> DataFrame:
+    """The same table, in a form from which a Python function can safely read the column.
+
+    Spark would otherwise move the column's expression into the call, where nested lambdas fail.
+    """
+    return table.withColumn(name, F.explode(F.array(name)))

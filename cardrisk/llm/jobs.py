@@ -33,7 +33,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with trees that have not seen the labels of a fifth of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_FOLDS == 0
     features = quality_model.with_features(read_table(spark, data_dir))
-    features = materialize(features.select("doc_id", held_out.alias("held_out"), "features"), "stats")
+    features = features.select("doc_id", held_out.alias("held_out"), "features")
+    features = materialize(features, "text-statistics")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
     model = quality_model.train_quality_model(features.where("NOT held_out").join(labels, "doc_id"))
     predicted = (F.col("score") >= QUALITY_CUTOFF).cast("int").alias("predicted")
@@ -101,7 +102,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     return found.select(
         "doc_id",
@@ -133,5 +135,6 @@ def pack_into_pieces(documents: DataFrame, tokenizer_dir: str | None = None) ->
     """The pieces of the packed documents, with their ids and a checksum of those."""
     encoder = Encoder(tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), special_as_text=False)
     pieces = packing.sequence_pieces(packing.pack_documents(documents, encoder))
+    checksum = F.crc32("ids").alias("ids_crc32")
     place = "doc_tokens", "sequence_id", "offset", "copy"
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place, "ids")
+    return pieces.select("doc_id", "start", "length", checksum, *place, "ids")

@@ -175,7 +175,8 @@ def _probe_at_shards(documents: DataFrame, index: LineIndex, min_documents: int)
 
     with Scratch() as scratch:
         lines = _corpus_lines(documents, index.min_chars)
-        lines = scratch.materialize(lines.withColumn("shard", _shard_of(index.shard_count)), "lines")
+        lines = lines.withColumn("shard", _shard_of(index.shard_count))
+        lines = scratch.materialize(lines, "line-hashes")
         pieces = Pieces(lines, "shard", F.lit(1), _PROBES_PER_TASK, scratch)
         answers = (
             pieces.one_of(lines.distinct(), "doc_id", "version", "line")
@@ -204,8 +205,9 @@ def _corpus_lines(documents: DataFrame, min_chars: int) -> DataFrame:
         for batch in batches:
             for part in (batch[s] for s in text_slices(batch["text"])):
                 lines = _long_lines(part["doc_id"], part["text"], min_chars)
-                lines = lines.append_column("version", pc.take(part["version"], lines["text_index"]))
-                yield from lines.drop_columns("text_index").to_batches()
+                versions = pc.take(part["version"], lines["text_index"])
+                lines = lines.drop_columns("text_index").append_column("version", versions)
+                yield from lines.to_batches()
 
     texts = documents.select(_long_id(), _version(), whole_text().alias("text"))
     return texts.mapInArrow(hash_lines, "doc_id long, line int, high long, low long, version long")

@@ -83,8 +83,8 @@ def _distinct_sets(sketches: DataFrame, scratch: Scratch) -> tuple[DataFrame, Da
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     first = F.min(F.struct("doc_id", "version", "n_shingles", "signature", "bands"))
     sets = usable.groupBy("digest").agg(first.alias("first"), F.count("*").alias("copies"))
-    sets = sets.select(F.monotonically_increasing_id().alias("set_id"), "first.*", "digest", "copies")
-    sets = scratch.materialize(sets, "shingle-sets")
+    set_id = F.monotonically_increasing_id().alias("set_id")
+    sets = scratch.materialize(sets.select(set_id, "first.*", "digest", "copies"), "shingle-sets")
     copied = sets.where("copies > 1").select("digest", "doc_id").toDF("copied", "linked")
     links = lookup_join(usable.select("doc_id", "digest"), copied, {"digest": "copied"}, "inner")
     return sets, links.select("doc_id", "linked")
@@ -125,7 +125,8 @@ class _Search:
         members = self._scratch.materialize(members, "bucket-members")
         homes = members.select("district", "set_id", "n_shingles").distinct()
         placed = self._pieces(homes, "district").one_of(members, "set_id")
-        return placed.select("bucket", "set_id", "hub", F.xxhash64("district", "piece").alias("cell"))
+        cell = F.xxhash64("district", "piece").alias("cell")
+        return placed.select("bucket", "set_id", "hub", cell)
 
     def _with_texts(self, sets: DataFrame, documents: DataFrame) -> DataFrame:
         sets = self._scratch.materialize(sets.drop("digest", "copies"), "candidate-sketches")
@@ -138,11 +139,13 @@ class _Search:
     def _unsettled(self, members: DataFrame, outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The residents and the guests of the second pass."""
         labels = outcomes.where("resides").select("set_id", "label")
-        members = members.join(labels, "set_id", "left").withColumn("label", F.nvl("label", "set_id"))
+        members = members.join(labels, "set_id", "left")
+        members = members.withColumn("label", F.nvl("label", "set_id"))
         members = self._scratch.materialize(members.drop("hub"), "labelled-members")
         divided = (
-            members.groupBy(F.col("bucket").alias("divided"), "label")
-            .agg(F.count("*").alias("size"), F.min("cell").alias("low"), F.max("cell").alias("high"))
+            members.groupBy("bucket", "label")
+            .agg(F.count("*"), F.min("cell"), F.max("cell"))
+            .toDF("divided", "label", "size", "low", "high")
             .groupBy("divided")
             .agg(
                 F.max(F.struct("size", "label"))["label"].alias("largest"),
@@ -154,8 +157,8 @@ class _Search:
         members = self._scratch.materialize(members, "unsettled-members")
         hosts = members.select("bucket", "cell").distinct().toDF("host_bucket", "host")
         strays = members.where("label != largest")
-        visits = salted_join(strays, hosts, {"bucket": "host_bucket"}, "inner").where("host != cell")
-        guests = visits.select(F.col("host").alias("cell"), "set_id", "label")
+        visits = salted_join(strays, hosts, {"bucket": "host_bucket"}, "inner")
+        guests = visits.where("host != cell").select(F.col("host").alias("cell"), "set_id", "label")
         return members.select(guests.columns).distinct(), guests.distinct()
 
     def _meet(
@@ -224,7 +227,7 @@ def _screen(meeting: pa.Table, scheme: MinHash) -> pa.Table:
 def _confirm(meeting: pa.Table, scheme: MinHash) -> pa.Table:
     """Merge the groups of true near duplicates, and link each set to its group's first document."""
     texts = meeting["text"].combine_chunks()
-    sets = [shingles for part in text_slices(texts) for shingles in scheme.shingle_sets(texts[part])]
+    sets = [found for part in text_slices(texts) for found in scheme.shingle_sets(texts[part])]
     distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
     sets = np.split(codes, offsets_of([len(shingles) for shingles in sets])[1:-1])
 
@@ -242,4 +245,5 @@ def _confirm(meeting: pa.Table, scheme: MinHash) -> pa.Table:
 
     outcomes = meeting.select(["set_id", "resides", "doc_id"]).append_column("label", [labels])
     firsts = outcomes.group_by("label", use_threads=False).aggregate([("doc_id", "min")])
-    return outcomes.join(firsts.rename_columns({"doc_id_min": "linked"}), "label", use_threads=False)
+    firsts = firsts.rename_columns({"doc_id_min": "linked"})
+    return outcomes.join(firsts, "label", use_threads=False)

@@ -1,4 +1,4 @@
-"""Finding and redacting personal data: patterns for the standard notations, a tagger for the rest."""
+"""Finding and redacting personal data, by patterns and with a tagger for what they miss."""
 
 from collections.abc import Iterable, Iterator
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm.arrays import text_slices
-from cardrisk.llm.columns import whole_text
+from cardrisk.llm.columns import computed, whole_text
 from cardrisk.llm.pii_patterns import KINDS, Span, pattern_spans
 from cardrisk.llm.tagger import SPAN_TYPE, Tagger
 
@@ -36,7 +36,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
         parts = (findings(texts[part].to_pylist()) for part in text_slices(texts))
         return pa.array([spans for part in parts for spans in part], _ARROW_FINDINGS)
 
-    return documents.withColumn("spans", search(whole_text()))
+    return computed(documents, "text").withColumn("spans", search(whole_text()))
 
 
 def redact(found: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm.arrays import matrix
 from cardrisk.llm.boosting import BoostedTrees, Boosting, fit_trees
-from cardrisk.llm.columns import let, whole_text
+from cardrisk.llm.columns import computed, let, whole_text
 from cardrisk.llm.rows import bounded_sample, uniform
 from cardrisk.llm.text_statistics import MEASURES, measure, text_counts
 
@@ -50,4 +50,4 @@ def score_quality(documents: DataFrame, model: BoostedTrees) -> DataFrame:
     def predict(features: pa.Array) -> pa.Array:
         return pa.array(model.predict(matrix(features)))
 
-    return documents.withColumn("score", predict("features"))
+    return computed(documents, "features").withColumn("score", predict("features"))

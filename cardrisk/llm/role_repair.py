@@ -65,7 +65,9 @@ def product(matrices: Sequence[np.ndarray]) -> np.ndarray:
     return reduce(lambda first, second: (first[:, :, None] + second).min(axis=1), matrices)
 
 
-def cheapest_states(matrices: Sequence[np.ndarray], entry: int, exit_costs: np.ndarray) -> list[int]:
+def cheapest_states(
+    matrices: Sequence[np.ndarray], entry: int, exit_costs: np.ndarray
+) -> list[int]:
     """The states before, between and after the steps on a cheapest way. Ties go to lower states."""
     best, origins = np.where(np.array(STATES) == entry, 0, np.inf), []
     for matrix in matrices:

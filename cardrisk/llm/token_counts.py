@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm.arrays import offsets_of, ranges, text_slices
-from cardrisk.llm.columns import free_name, whole_row, whole_text
+from cardrisk.llm.columns import computed, free_name, whole_row, whole_text
 from cardrisk.llm.encoding import Encoder, cut_into_segments
 from cardrisk.llm.sharing import broadcast
 
@@ -97,7 +97,8 @@ def count_tokens(documents: DataFrame, encoder: Encoder) -> DataFrame:
         parts = (_leaves_of(texts[s], shared.value) for s in text_slices(texts, _SLICE_BYTES))
         return pa.concat_arrays([_tree_array(map(CountTree.over, part)) for part in parts])
 
-    return _with_total(documents.withColumn("count_tree", grow_trees(whole_text())))
+    counted = computed(documents, "text").withColumn("count_tree", grow_trees(whole_text()))
+    return _with_total(counted)
 
 
 def attach_edits(counted: DataFrame, edits: DataFrame) -> DataFrame:
@@ -132,7 +133,8 @@ def apply_edits(counted: DataFrame, encoder: Encoder) -> DataFrame:
         return pa.concat_arrays([_edit(texts[s], trees[s], edits[s], shared.value) for s in slices])
 
     held = free_name(counted, "edited")
-    edited = counted.withColumn(held, edit(whole_text(), "count_tree", _ordered_edits()))
+    ordered = computed(counted.withColumn("edits", _ordered_edits()), "edits")
+    edited = ordered.withColumn(held, edit(whole_text(), "count_tree", "edits"))
     fields = {name: F.col(held)[name] for name in ("text", "count_tree", "reencoded_chars")}
     return _with_total(edited.withColumns(fields).drop(held, "edits"))
 

@@ -19,7 +19,8 @@ LEGAL_STEPS = {"^s", "^u", "su", "ua", "au", "at", "ta", "a$"}
 
 
 def conversations(spark, patterns: list[str]):
-    rows = [(c, n, NAMES[role], f"<{n}>") for c, p in enumerate(patterns) for n, role in enumerate(p)]
+    turns = [(c, *turn) for c, pattern in enumerate(patterns) for turn in enumerate(pattern)]
+    rows = [(c, n, NAMES[role], f"<{n}>") for c, n, role in turns]
     return frame(spark, rows, TURNS)
 
 

@@ -34,7 +34,8 @@ def test_insertion_and_deletion_undo_each_other_even_when_lanes_wrap_around(spar
 def test_an_updated_fingerprint_is_that_of_the_edited_text(spark):
     random, rows = Random(1), [(None, 0, 0, None, "")]
     for _ in range(300):
-        text, new = ("".join(random.choices("ab\n\U0001f600", k=random.randint(0, 12))) for _ in "12")
+        lengths = random.randint(0, 12), random.randint(0, 12)
+        text, new = ("".join(random.choices("ab\n\U0001f600", k=length)) for length in lengths)
         start, end = sorted(random.randint(0, len(text)) for _ in "12")
         rows.append((text, start, end, new, text[:start] + new + text[end:]))
     edits = frame(spark, rows, "a string, start int, end int, new string, b string")

@@ -37,7 +37,8 @@ def rows_with_common_lines() -> list[tuple]:
     forms = [str, str.upper, str.lower, " \t{}\r".format, "{} ".format, "\n{}".format]
 
     def text() -> str:
-        return "\n".join(random.choice(forms)(x) for x in random.choices(lines, k=random.randint(1, 9)))
+        chosen = random.choices(lines, k=random.randint(1, 9))
+        return "\n".join(random.choice(forms)(line) for line in chosen)
 
     rows = [(100 + n, text()) for n in range(150)]
     banner = "b" * 40

@@ -24,7 +24,8 @@ def assert_round_trip(pieces: list, rows: list[tuple], capacity: int) -> None:
         found.update((piece.doc_id, piece.doc_tokens, *at) for at in enumerate(ids, piece.start))
     assert max(filled.values()) <= capacity
 
-    tokenizer, expected = Tokenizer.from_file(str(tokenizer_file(jobs.PACKING_TOKENIZER))), Counter()
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(jobs.PACKING_TOKENIZER)))
+    expected = Counter()
     for doc_id, text, *_ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         expected.update((doc_id, len(ids), *at) for at in enumerate(ids))

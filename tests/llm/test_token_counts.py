@@ -79,14 +79,15 @@ def test_counts_stay_exact_through_rounds_of_edits(spark, name):
 def test_a_small_edit_encodes_little_of_a_long_text(spark, encoder):
     counted = count_tokens(documents(spark, [(1, prose(1, 50_000)), (2, prose(2))]), encoder)
     edits = frame(spark, [(1, 100_000, 100_003, "new words")], EDITS)
-    edited, untouched = apply_edits(attach_edits(counted, edits), encoder).orderBy("doc_id").collect()
+    edited, untouched = sorted(apply_edits(attach_edits(counted, edits), encoder).collect())
     assert 0 < edited.reencoded_chars < 400 and untouched.reencoded_chars == 0
     assert_counts_are_exact([edited, untouched])
 
 
 def test_odd_edits(spark, encoder):
     edits = [(1, -5, 1, "A"), (1, 2, 5, "B"), (1, 2, 5, "B"), (1, 3, 6, None), (1, 7, None, "C")]
-    edits += [(1, 7, 7, "D"), (1, 99, 100, "E"), (1, None, 3, "x"), (None, 0, 1, "x"), (2, 0, 1, "x")]
+    edits += [(1, 7, 7, "D"), (1, 99, 100, "E")]
+    edits += [(1, None, 3, "x"), (None, 0, 1, "x"), (2, 0, 1, "x")]
     counted = count_tokens(documents(spark, [(1, "01234567")]), encoder)
     (row,) = apply_edits(attach_edits(counted, frame(spark, edits, EDITS)), encoder).collect()
     assert row.text == "A1B6CD7E"
