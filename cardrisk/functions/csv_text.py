@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 _UP_TO_CLOSING_QUOTE = r'(?:[^"]++|"")*+"(?=,|\z)'
 _FIELD_AFTER_COMMA = f',("{_UP_TO_CLOSING_QUOTE}|[^,]*+)'
+_WELL_QUOTED_FIELDS = rf'^(?:,(?:"{_UP_TO_CLOSING_QUOTE}|[^",]*+))++\z'
 
 
 def split_fields(line: Column) -> Column:
@@ -20,10 +21,6 @@ def field_value(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(enclosed, inner).otherwise(field)
 
 
-def ends_earlier_field(line: Column) -> Column:
-    """Whether the line closes a quoted field that began on an earlier line.
-
-    A line that was merely cut off inside quotes also has an unpaired quote, but that one opens.
-    """
-    unpaired = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    return unpaired & line.rlike(f"^{_UP_TO_CLOSING_QUOTE}")
+def is_well_quoted(line: Column) -> Column:
+    """Whether every quote in the line encloses a field, or is doubled inside such a field."""
+    return ~line.contains('"') | F.concat(F.lit(","), line).rlike(_WELL_QUOTED_FIELDS)

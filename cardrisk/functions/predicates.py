@@ -38,6 +38,11 @@ def is_invalid_amount(amount: Column) -> Column:
     return F.coalesce(amount <= 0, F.lit(True))
 
 
+def is_mangled_code(text: Column) -> Column:
+    """A code that passed through a floating-point column, such as postal code 00937 as 937.0."""
+    return text.isNotNull() & text.endswith(".0") & text.rlike(r"^[0-9]++\.0\z")
+
+
 def is_night(hour: Column, hours: tuple[int, int] = NIGHT_HOURS) -> Column:
     """The hour lies in ``[start, end)``. A range such as ``(22, 6)`` runs over midnight."""
     start, end = hours

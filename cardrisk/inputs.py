@@ -1,17 +1,19 @@
 """The inputs of an analysis, whether they are stored as Parquet tables or as exported files."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardrisk.operators import cleaning
-from cardrisk.operators.enrichment import MAX_CATEGORY_CODES
 from cardrisk.settings import DEFAULT_LAYOUT, ExportLayout
 from cardrisk.sources import schemas
 from cardrisk.sources.category_json import read_category_codes
-from cardrisk.sources.csv_files import read_csv
+from cardrisk.sources.csv_files import UNDECLARED, CsvFiles, file_lines, parse_csv_files
+from cardrisk.sources.workspace import materialize
 
 
 class Inputs(ABC):
@@ -54,6 +56,38 @@ class Inputs(ABC):
         """The lookup, once it is certain that its key is unique."""
 
 
+@dataclass(frozen=True)
+class Reading:
+    """A columnar copy of delivered transactions, already parsed, and the names in their headers."""
+
+    parsed: DataFrame
+    column_names: list[str]
+
+    @property
+    def transactions(self) -> DataFrame:
+        """The declared columns as delivered, and the map of the ``undeclared`` ones."""
+        return self.parsed.select(*schemas.TRANSACTIONS.names, UNDECLARED)
+
+    @property
+    def purchases(self) -> DataFrame:
+        """As ``Inputs.purchases``."""
+        return self.parsed.where(F.col("amount_value") > 0).drop(UNDECLARED)
+
+    @property
+    def undeclared(self) -> dict[str, Column]:
+        """The values of each undeclared column, by a name that Spark need not be able to use."""
+        names = [name for name in self.column_names if name not in schemas.TRANSACTIONS.names]
+        return {name: F.try_element_at(UNDECLARED, F.lit(name)) for name in names}
+
+
+class Delivery(Inputs):
+    """Inputs whose transactions are CSV text, which a job should parse only once."""
+
+    @abstractmethod
+    def read_once(self) -> Reading:
+        """Parse the transaction files, in one pass, into a copy in the shared folder."""
+
+
 class Tables(Inputs):
     """Curated ``<table>.parquet`` files or folders, whose lookups are known to have unique keys."""
 
@@ -78,6 +112,11 @@ class Tables(Inputs):
         """Fraud verdicts by ``transaction_id``; ``is_fraud`` is null while a case is open."""
         return self._read("fraud_labels", schemas.FRAUD_LABELS)
 
+    @cached_property
+    def refunds(self) -> DataFrame:
+        """The refunds that merchants sent apart from the transactions."""
+        return self._read("card_refunds", schemas.REFUNDS)
+
     @cached_property
     def transaction_files(self) -> DataFrame:
         """Whole CSV files of transactions that have not been loaded yet."""
@@ -94,10 +133,26 @@ class Tables(Inputs):
         return lookup
 
 
-class ExportFiles(Inputs):
+class DeliveredTables(Tables, Delivery):
+    """Curated lookups, with the lines of ``transaction_files`` as the transactions."""
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return parse_csv_files(self.transaction_files, schemas.TRANSACTIONS).drop("file_name")
+
+    def read_once(self) -> Reading:
+        header = F.when(F.col("line_number") == 0, F.col("header")).alias("header")
+        lines = file_lines(self.transaction_files, schemas.TRANSACTIONS, large_file_bytes=0)
+        lines = _parsed_copy(lines.select(header, *schemas.TRANSACTIONS.names, UNDECLARED))
+        names = lines.select(F.explode("header")).distinct().collect()
+        return Reading(lines.where("header IS NULL").drop("header"), sorted(n for (n,) in names))
+
+
+class ExportFiles(Delivery):
     """A card system's raw export: three CSV datasets and one JSON object.
 
-    Nothing vouches for these files, so opening a lookup checks that its keys are unique.
+    Nothing vouches for these files, so opening a lookup checks that its keys are unique. Cards and
+    holders are parsed once for that check, for measuring them and for joining them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: ExportLayout = DEFAULT_LAYOUT):
@@ -106,29 +161,33 @@ class ExportFiles(Inputs):
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return self._read(self.layout.transactions, schemas.TRANSACTIONS, required="amount")
+        return self._files(self.layout.transactions).read(schemas.TRANSACTIONS, ["amount"])
 
     @cached_property
     def raw_cards(self) -> DataFrame:
-        return self._read(self.layout.cards, schemas.CARDS, required="id")
+        return materialize(self._files(self.layout.cards).read(schemas.CARDS, ["id"]), "cards")
 
     @cached_property
     def raw_holders(self) -> DataFrame:
-        return self._read(self.layout.holders, schemas.HOLDERS, required="id")
+        holders = self._files(self.layout.holders).read(schemas.HOLDERS, ["id"])
+        return materialize(holders, "holders")
 
     @cached_property
     def category_codes(self) -> DataFrame:
         return read_category_codes(self.spark, f"{self.folder}/{self.layout.categories}")
 
-    @cached_property
-    def categories(self) -> DataFrame:
-        if self.category_codes.count() > MAX_CATEGORY_CODES:
-            raise ValueError(f"{self.layout.categories} has more than {MAX_CATEGORY_CODES} codes")
-        return super().categories
+    def read_once(self) -> Reading:
+        files = self._files(self.layout.transactions)
+        rows = files.read(schemas.TRANSACTIONS, ["amount"], keep_undeclared=True)
+        return Reading(_parsed_copy(rows), files.column_names)
 
-    def _read(self, name: str, schema: StructType, required: str) -> DataFrame:
-        path, multiline = f"{self.folder}/{name}", self.layout.multiline
-        return read_csv(self.spark, path, schema, required=[required], multiline=multiline)
+    def _files(self, name: str) -> CsvFiles:
+        return CsvFiles(self.spark, f"{self.folder}/{name}", self.layout.multiline)
 
     def _keyed(self, lookup: DataFrame, key: str) -> DataFrame:
         return cleaning.require_unique(lookup, key)
+
+
+def _parsed_copy(transactions: DataFrame) -> DataFrame:
+    parsed = cleaning.with_time_parts(cleaning.with_amount_value(transactions))
+    return materialize(parsed, "transactions")

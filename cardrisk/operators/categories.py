@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cardrisk.operators.activity import avg_amount, summed_measures
-from cardrisk.operators.enrichment import with_category
+from cardrisk.operators.enrichment import summaries_with_category
 from cardrisk.operators.ranking import top
 
 
@@ -12,8 +12,8 @@ def category_stats(code_activity: DataFrame, categories: DataFrame, *by: str) ->
 
     Codes that share a label merge unless the code is among the keys.
     """
-    grouped = with_category(code_activity, categories).groupBy(*by).agg(*summed_measures())
-    return grouped.select(*by, "tx_count", avg_amount())
+    labelled = summaries_with_category(code_activity, categories)
+    return labelled.groupBy(*by).agg(*summed_measures()).select(*by, "tx_count", avg_amount())
 
 
 def top_categories_by_volume(

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.functions.parsing import MONEY_TOTAL
 from cardrisk.functions.ratios import rounded_mean
+from cardrisk.functions.risk import is_flagged
 from cardrisk.operators.enrichment import summaries_with_card, with_holder
+from cardrisk.operators.indicators import CARD_DAY, with_day
 from cardrisk.operators.reshaping import literal_rows, union_all
 from cardrisk.operators.rules import suspicious_card_ids
+from cardrisk.settings import DEFAULT_LIMITS, RuleLimits
 
 NORMAL, SUSPECT = "Normal", "Suspect"
 
@@ -27,11 +31,37 @@ def with_cohort(card_totals: DataFrame, suspicious_days: DataFrame) -> DataFrame
     return card_totals.join(suspects, "card_id", "left").fillna({"cohort": NORMAL})
 
 
-def card_cohorts(
-    card_totals: DataFrame, suspicious_days: DataFrame, cards: DataFrame, holders: DataFrame
-) -> DataFrame:
-    """Every used card with its cohort, its totals and its holder's profile."""
-    placed = with_cohort(card_totals, suspicious_days)
+def totals_with_cohort(purchases: DataFrame, limits: RuleLimits = DEFAULT_LIMITS) -> DataFrame:
+    """As :func:`with_cohort`, in one pass over the purchases.
+
+    Sums per card, day and city are added up both by day, for the rules, and by city.
+    """
+    keys = [*CARD_DAY, "merchant_city"]
+    by_day = F.col("by_day")
+    is_suspect = F.max(by_day & is_flagged(limits)) & F.col("card_id").isNotNull()
+    return (
+        with_day(purchases)
+        .groupBy(keys)
+        .agg(F.count("*").alias("tx_count"), F.sum("amount_value").alias("total_amount"))
+        .groupingSets([CARD_DAY, ["card_id", "merchant_city"]], *keys)
+        .agg(
+            (F.grouping("day") == 0).alias("by_day"),
+            F.sum("tx_count").alias("tx_count"),
+            F.sum("total_amount").alias("total_amount"),
+            F.count("merchant_city").alias("city_count"),
+        )
+        .groupBy("card_id")
+        .agg(
+            F.sum(F.when(by_day, F.col("tx_count"))).alias("tx_count"),
+            F.sum(F.when(by_day, F.col("total_amount"))).cast(MONEY_TOTAL).alias("total_amount"),
+            F.count("merchant_city").alias("city_count"),
+            F.when(is_suspect, SUSPECT).otherwise(NORMAL).alias("cohort"),
+        )
+    )
+
+
+def card_cohorts(placed: DataFrame, cards: DataFrame, holders: DataFrame) -> DataFrame:
+    """Every card of :func:`with_cohort` with its cohort, its totals and its holder's profile."""
     return summaries_with_card(placed, with_holder(cards, holders)).select(
         "card_id",
         "cohort",

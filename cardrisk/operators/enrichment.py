@@ -7,26 +7,34 @@ from cardrisk.operators.joins import lookup_join
 
 UNKNOWN_CATEGORY = "Unknown"
 
-# Category codes are unique and have four digits. This bound is why they are always broadcast.
-MAX_CATEGORY_CODES = 10_000
+BY_CATEGORY = {"mcc": "mcc_code"}
+BY_CARD = {"card_id": "card_ref_id"}
 
 
 def with_category_label(rows: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add ``mcc_code`` and ``merchant_category`` by ``mcc``; both are null for an unlisted code.
-
-    ``categories`` has at most ``MAX_CATEGORY_CODES`` rows.
-    """
-    return rows.join(F.broadcast(categories), F.col("mcc") == F.col("mcc_code"), "left")
+    """Add ``mcc_code`` and ``merchant_category`` by ``mcc``; both are null for an unlisted code."""
+    return lookup_join(rows, categories, BY_CATEGORY)
 
 
 def with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """As :func:`with_category_label`, but rows without a label form the category ``Unknown``."""
-    return with_category_label(rows, categories).fillna({"merchant_category": UNKNOWN_CATEGORY})
+    return name_unknown_category(with_category_label(rows, categories))
+
+
+def summaries_with_category(summaries: DataFrame, categories: DataFrame) -> DataFrame:
+    """As :func:`with_category`, for tables with few rows per code, which no key can unbalance."""
+    labelled = summaries.join(categories, F.col("mcc") == F.col("mcc_code"), "left")
+    return name_unknown_category(labelled)
+
+
+def name_unknown_category(rows: DataFrame) -> DataFrame:
+    """Put the rows without a ``merchant_category`` into the category ``Unknown``."""
+    return rows.fillna({"merchant_category": UNKNOWN_CATEGORY})
 
 
 def with_card(rows: DataFrame, cards: DataFrame) -> DataFrame:
     """Add the columns of the card named by ``card_id``."""
-    return lookup_join(rows, cards, {"card_id": "card_ref_id"})
+    return lookup_join(rows, cards, BY_CARD)
 
 
 def with_holder(rows: DataFrame, holders: DataFrame) -> DataFrame:
@@ -44,8 +52,10 @@ def enrich(
 ) -> DataFrame:
     """Every purchase with its category, card and holder.
 
-    Holders are joined to cards first, so the purchases are shuffled at most once.
+    Holders are joined to cards first, so the two lookups shuffle the purchases at most once.
     """
-    return with_category(with_card(purchases, with_holder(cards, holders)), categories).select(
+    carded = with_card(purchases, with_holder(cards, holders))
+    labelled = lookup_join(carded, categories, BY_CATEGORY, skewed_like=purchases)
+    return name_unknown_category(labelled).select(
         *purchases.columns, *categories.columns, *cards.columns, *holders.columns
     )

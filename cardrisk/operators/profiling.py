@@ -8,12 +8,11 @@ from pyspark.sql.types import IntegralType, StructField
 
 from cardrisk.functions.clock import hour_start, month_start
 from cardrisk.functions.parsing import MONEY_TOTAL, parse_money, parse_time
-from cardrisk.functions.predicates import has_error, is_invalid_amount, is_missing
+from cardrisk.functions.predicates import has_error, is_invalid_amount, is_mangled_code, is_missing
 from cardrisk.functions.ratios import percentage, ratio
 from cardrisk.operators.reshaping import aggregate_into_rows, side_by_side, union_all
 
-# A code that passed through a floating-point column, such as postal code 00937 as "937.0".
-_MANGLED_CODE = r"^[0-9]++\.0\z"
+_LABEL = "cardrisk.label"
 
 # 2^15 HyperLogLog registers give a standard error of about 0.6%.
 _SKETCH_LOG_REGISTERS = 15
@@ -43,13 +42,19 @@ def volume_summary(transactions: DataFrame, cards: DataFrame, holders: DataFrame
     )
 
 
+def with_labelled_columns(table: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that the profiles report under any names, also ones that differ only in case."""
+    labelled = enumerate(columns.items())
+    return table.select("*", *[v.alias(f"_{i}", metadata={_LABEL: n}) for i, (n, v) in labelled])
+
+
 def missing_profile(table: DataFrame) -> DataFrame:
     """How many values are null or empty in each column of any table."""
 
     def profile(field: StructField) -> dict:
         value = _column(field)
         missing = F.count_if(value.isNull() if _is_integer(field) else is_missing(value))
-        return {"column_name": field.name, "missing_count": missing, "rows": F.count("*")}
+        return {"column_name": _label(field), "missing_count": missing, "rows": F.count("*")}
 
     counts = aggregate_into_rows(table, map(profile, table.schema))
     share = percentage(F.col("missing_count"), F.col("rows"))
@@ -87,11 +92,11 @@ def type_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
         if not _is_integer(field):
             text = _column(field).cast("string")
             currency = F.count_if(text.contains("$"))
-            mangled = F.count_if(text.endswith(".0") & text.rlike(_MANGLED_CODE))
+            mangled = F.count_if(is_mangled_code(text))
         return {
             "table_name": table_name,
             "position": position,
-            "column_name": field.name,
+            "column_name": _label(field),
             "data_type": field.dataType.simpleString(),
             "currency_count": currency,
             "mangled_code_count": mangled,
@@ -169,6 +174,10 @@ def _estimated_distinct(name: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
+def _label(field: StructField) -> str:
+    return field.metadata.get(_LABEL, field.name)
+
+
 def _column(field: StructField) -> Column:
     return F.col("`" + field.name.replace("`", "``") + "`")
 

@@ -1,15 +1,19 @@
-"""The whole detection run, from a card system's export to the four published datasets."""
+"""The whole detection run, from delivered files to the four published datasets and the reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.inputs import ExportFiles
+from cardrisk.inputs import DeliveredTables, Delivery, ExportFiles
 from cardrisk.operators.cards import compromised_cards
+from cardrisk.operators.cleaning import with_amount_value, with_time_parts
 from cardrisk.operators.enrichment import enrich
 from cardrisk.operators.indicators import card_days, card_totals
 from cardrisk.operators.reshaping import side_by_side
 from cardrisk.operators.rules import suspicious_card_ids, suspicious_days
 from cardrisk.operators.scoring import risk_scores
+from cardrisk.plans.report_set import reports_from, save_reports
 from cardrisk.settings import (
     DEFAULT_LAYOUT,
     DEFAULT_LIMITS,
@@ -20,6 +24,14 @@ from cardrisk.settings import (
 )
 from cardrisk.sources import datasets
 from cardrisk.sources.datasets import save_dataset
+from cardrisk.sources.workspace import output_folder
+
+
+class _Published(NamedTuple):
+    enriched: DataFrame
+    totals: DataFrame
+    scores: DataFrame
+    flagged: DataFrame
 
 
 def run_analysis(
@@ -37,16 +49,74 @@ def run_analysis(
     are parsed once: each later step reads the columns it needs from a dataset already saved.
     """
     export = ExportFiles(spark, input_dir, layout)
-    enriched = enrich(export.purchases, export.categories, export.cards, export.holders)
+    parsed = with_time_parts(with_amount_value(export.transactions))
+    enriched = enrich(parsed, export.categories, export.cards, export.holders)
+    # Counted in the stage that writes, where Spark takes the figure of each task exactly once.
+    delivered = Observation()
+    enriched = enriched.observe(delivered, F.count("*").alias("rows")).where("amount_value > 0")
+    published = _publish(enriched, output_dir, limits, weights)
+    tx_count = F.lit(delivered.get["rows"]).cast("long").alias("tx_count")
+    return side_by_side(*_row_counts(published)).select(tx_count, "*")
+
+
+def run_complete_analysis(
+    delivery: Delivery,
+    output_dir: str,
+    limits: RuleLimits = DEFAULT_LIMITS,
+    weights: ScoreWeights = DEFAULT_WEIGHTS,
+) -> DataFrame:
+    """Save the four datasets and every report, and return the headline figures.
 
+    The transaction files are read once, and the reports share the saved card-days and totals.
+    """
+    lookups = delivery.categories, delivery.cards, delivery.holders
+    reading = delivery.read_once()
+    published = _publish(enrich(reading.purchases, *lookups), output_dir, limits, weights)
+    _, totals, scores, flagged = published
+    save_reports(reports_from(delivery, reading, totals, scores, flagged), output_dir)
+    return side_by_side(
+        reading.transactions.agg(F.count("*").alias("tx_count")),
+        scores.agg(F.zeroifnull(F.sum("night_count")).alias("night_count")),
+        *_row_counts(published),
+    ).select(
+        "tx_count",
+        F.lit(len(reading.column_names)).cast("long").alias("column_count"),
+        "enriched_rows",
+        "night_count",
+        "card_total_rows",
+        "risk_score_rows",
+        "suspicious_day_rows",
+        "suspicious_card_count",
+        "compromised_card_count",
+    )
+
+
+def complete_analysis_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    limits: RuleLimits = DEFAULT_LIMITS,
+    weights: ScoreWeights = DEFAULT_WEIGHTS,
+) -> DataFrame:
+    """Save the four datasets and every report from one reading of the delivered files."""
+    folder = output_folder(spark, output_dir)
+    return run_complete_analysis(DeliveredTables(spark, data_dir), folder, limits, weights)
+
+
+def _publish(
+    enriched: DataFrame, output_dir: str, limits: RuleLimits, weights: ScoreWeights
+) -> _Published:
     enriched = save_dataset(enriched, output_dir, datasets.ENRICHED_TRANSACTIONS)
     totals = save_dataset(card_totals(enriched), output_dir, datasets.CARD_TOTALS)
     scores = risk_scores(card_days(enriched), weights)
     scores = save_dataset(scores, output_dir, datasets.RISK_SCORES)
     flagged = save_dataset(suspicious_days(scores, limits), output_dir, datasets.SUSPICIOUS_DAYS)
+    return _Published(enriched, totals, scores, flagged)
+
 
+def _row_counts(published: _Published) -> list[DataFrame]:
+    enriched, totals, scores, flagged = published
     counted = {
-        "tx_count": export.transactions,
         "enriched_rows": enriched,
         "risk_score_rows": scores,
         "suspicious_day_rows": flagged,
@@ -54,4 +124,4 @@ def run_analysis(
         "suspicious_card_count": suspicious_card_ids(flagged),
         "compromised_card_count": compromised_cards(enriched).select("card_id").distinct(),
     }
-    return side_by_side(*[rows.agg(F.count("*").alias(name)) for name, rows in counted.items()])
+    return [rows.agg(F.count("*").alias(name)) for name, rows in counted.items()]

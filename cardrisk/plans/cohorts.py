@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.inputs import Tables
 from cardrisk.operators import cohorts
-from cardrisk.operators.indicators import card_days, card_totals
-from cardrisk.operators.rules import suspicious_days
 from cardrisk.plans.terms import TERMS, mean
 
 
 def card_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every used card as normal or suspect, with its totals and its holder's profile."""
     tables = Tables(spark, data_dir)
-    flagged = suspicious_days(card_days(tables.purchases))
-    totals = card_totals(tables.purchases)
-    return cohorts.card_cohorts(totals, flagged, tables.cards, tables.holders)
+    placed = cohorts.totals_with_cohort(tables.purchases)
+    return cohorts.card_cohorts(placed, tables.cards, tables.holders)
 
 
 CARD_COHORTS_SQL = f"""{TERMS}

@@ -1,7 +1,7 @@
 """Publishing one dataset at a time.
 
 Each job overwrites its Parquet dataset in ``output_dir`` and returns the rows as saved. Without an
-output folder, a new one is made in the session's shared folder.
+output folder, the dataset lasts only as long as the application.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.inputs import ExportFiles, Inputs
+from cardrisk.inputs import Delivery, ExportFiles, Inputs, Reading
 from cardrisk.operators import (
     activity,
     amounts,
@@ -17,7 +17,6 @@ from cardrisk.operators import (
     scoring,
     timing,
 )
-from cardrisk.operators.cleaning import with_amount_value, with_time_parts
 from cardrisk.operators.quantiles import approximate_quantiles
 from cardrisk.operators.ranking import preview
 from cardrisk.operators.reshaping import union_all
@@ -30,6 +29,7 @@ from cardrisk.settings import (
     ScoreWeights,
 )
 from cardrisk.sources import datasets
+from cardrisk.sources.csv_files import UNDECLARED
 from cardrisk.sources.workspace import materialize
 
 Reports = dict[str, dict[str, DataFrame]]
@@ -43,31 +43,42 @@ def run_report_set(
     weights: ScoreWeights = DEFAULT_WEIGHTS,
     layout: ExportLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
-    """Save all reports as the one dataset ``reports.parquet``, and return it in reading order."""
+    """Save all reports on an export, and return them in reading order."""
     reports = build_reports(ExportFiles(spark, input_dir, layout), limits, weights)
+    return save_reports(reports, output_dir)
+
+
+def save_reports(reports: Reports, output_dir: str) -> DataFrame:
+    """Save reports as the one dataset ``reports.parquet``, and return it in reading order."""
     saved = datasets.save_dataset(as_one_table(reports), output_dir, datasets.REPORTS)
     return saved.orderBy("report_number", "row_number")
 
 
 def build_reports(
-    inputs: Inputs, limits: RuleLimits = DEFAULT_LIMITS, weights: ScoreWeights = DEFAULT_WEIGHTS
+    delivery: Delivery, limits: RuleLimits = DEFAULT_LIMITS, weights: ScoreWeights = DEFAULT_WEIGHTS
 ) -> Reports:
-    """The typed reports, by section and name.
+    """The typed reports, by section and name, from one reading of the transactions."""
+    reading = delivery.read_once()
+    totals = materialize(indicators.card_totals(reading.purchases), "card-totals")
+    days = materialize(indicators.card_days(reading.purchases), "card-days")
+    scores, flagged = scoring.risk_scores(days, weights), rules.suspicious_days(days, limits)
+    return reports_from(delivery, reading, totals, scores, flagged)
 
-    The transactions are parsed once into a columnar copy, and each summary that several reports
-    share is computed once.
-    """
+
+def reports_from(
+    inputs: Inputs, reading: Reading, totals: DataFrame, scores: DataFrame, flagged: DataFrame
+) -> Reports:
+    """The reports, given the card tables. A summary that several share is computed once."""
     all_cards, holders, labels = inputs.cards, inputs.holders, inputs.categories
-    parsed = materialize(with_time_parts(with_amount_value(inputs.transactions)), "transactions")
-    transactions = parsed.select(*inputs.transactions.columns)
-    purchases = parsed.where(F.col("amount_value") > 0)
+    purchases, days = reading.purchases, scores.drop("risk_score")
+    transactions = profiling.with_labelled_columns(reading.transactions, reading.undeclared)
+    transactions = transactions.drop(UNDECLARED)
+    entries = [part for name, value in reading.undeclared.items() for part in (F.lit(name), value)]
+    every_undeclared = F.create_map(*entries).cast("map<string, string>")
+    first_rows = preview(reading.transactions, order_by=["id"])
 
     per_card = materialize(activity.card_activity(purchases), "card-activity")
     per_code = materialize(activity.code_activity(purchases), "code-activity")
-    totals = materialize(indicators.card_totals(purchases), "card-totals")
-    days = materialize(indicators.card_days(purchases), "card-days")
-    scores = scoring.risk_scores(days, weights)
-    flagged = rules.suspicious_days(days, limits)
     credit_errors = errors.client_credit_errors(per_card, all_cards, holders)
     compromised = cards.compromised_card_activity(per_card, all_cards)
     raw = {
@@ -79,7 +90,7 @@ def build_reports(
     return {
         "volume": {
             "volume_summary": profiling.volume_summary(transactions, all_cards, holders),
-            "preview_transactions": preview(transactions, order_by=["id"]),
+            "preview_transactions": first_rows.withColumn(UNDECLARED, every_undeclared),
             "preview_cards": preview(inputs.raw_cards, order_by=["id"]),
             "preview_holders": preview(inputs.raw_holders, order_by=["id"]),
             "preview_categories": preview(labels, order_by=["mcc_code"]),
@@ -134,7 +145,7 @@ def build_reports(
         },
         "cohorts": {
             "cohort_comparison": cohorts.cohort_comparison(
-                cohorts.card_cohorts(totals, flagged, all_cards, holders)
+                cohorts.card_cohorts(cohorts.with_cohort(totals, flagged), all_cards, holders)
             ),
         },
     }

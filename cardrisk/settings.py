@@ -37,14 +37,14 @@ class ScoreWeights:
 class ExportLayout:
     """The names of an export's files or folders, and whether its quoted CSV fields span lines.
 
-    Left open, ``multiline`` is detected, at the cost of one more pass over the text.
+    With ``multiline``, each file is read by one task and a malformed record fails the job.
     """
 
     transactions: str = "transactions.csv"
     cards: str = "cards.csv"
     holders: str = "holders.csv"
     categories: str = "categories.json"
-    multiline: bool | None = None
+    multiline: bool = False
 
 
 DEFAULT_LAYOUT = ExportLayout()

@@ -1,19 +1,87 @@
 """CSV with headers, bound to declared types by column name.
 
 Spark applies a CSV schema by position. Both readers here therefore take fields as text and pick
-them by name, so column order and extra columns do not matter. An absent column, an empty field
-and a value that does not fit its type become null; the row stays.
+them by exact name, the first if a name is repeated. An absent column, an empty field and a value
+that does not fit its type become null; the row stays. On request, the fields of all other columns
+are kept as text in the map ``undeclared``.
 """
 
+import csv
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardrisk.functions.csv_text import ends_earlier_field, field_value, split_fields
+from cardrisk.functions.csv_text import field_value, split_fields
+from cardrisk.operators.reshaping import union_all
+from cardrisk.sources.folders import first_line, path_of_uri
 
 LARGE_FILE_BYTES = 4 * 1024 * 1024
+UNDECLARED = "undeclared"
+
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_HEADER_THREADS = 16
+
+
+class CsvFiles:
+    """A CSV file, or a folder of files that may each have their own header.
+
+    Every line is one record, so a large file is split among tasks and no broken line can harm
+    another. If quoted fields span lines, that must be declared as ``multiline``. Each file is then
+    read by one task, and a malformed record fails the job, as it may have swallowed others. Text
+    is kept as it is, except that a CRLF file's own line break becomes LF inside a quoted field.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, multiline: bool = False):
+        self._spark, self._path, self._multiline = spark, path, multiline
+        files = sorted(map(path_of_uri, spark.read.text(path).inputFiles()))
+        self._by_header = defaultdict(list)
+        with ThreadPoolExecutor(_HEADER_THREADS) as threads:
+            for file, line in zip(files, threads.map(partial(first_line, spark), files)):
+                if line is not None:
+                    (header,) = csv.reader([line.removeprefix(_BYTE_ORDER_MARK)])
+                    self._by_header[tuple(header)].append(file)
+
+    @property
+    def column_names(self) -> list[str]:
+        """Every name that some header holds, in order."""
+        return sorted({name for header in self._by_header for name in header})
+
+    def read(
+        self, schema: StructType, required: Sequence[str] = (), keep_undeclared: bool = False
+    ) -> DataFrame:
+        """The records of all files. Every header must hold the ``required`` names."""
+        for header, files in self._by_header.items():
+            if absent := [name for name in required if name not in header]:
+                raise ValueError(f"{files[0]} has no column named {', '.join(absent)}")
+        if self._multiline:
+            self._require_paired_quotes()
+        headers = self._by_header.items()
+        groups = [_bind(self._fields(header, files), header, schema) for header, files in headers]
+        records = union_all(groups or [_bind(self._spark.range(0), (), schema)])
+        return records if keep_undeclared else records.drop(UNDECLARED)
+
+    def _fields(self, header: Sequence[str], files: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(", ".join(f"_{i} string" for i in range(len(header))))
+        if self._multiline:
+            strict = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+            reader = reader.options(multiLine=True, columnPruning=False, **strict)
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
+        paths = literal_paths if len(self._by_header) > 1 else self._path
+        return reader.csv(paths, header=True, escape='"')
+
+    def _require_paired_quotes(self) -> None:
+        """Spark's parser lets a quote that never closes take the rest of its file."""
+        lines = self._spark.read.text(self._path).where(F.col("value").contains('"'))
+        quotes = F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes")
+        per_file = lines.groupBy("_metadata.file_path").agg(quotes)
+        if broken := per_file.where(F.col("quotes") % 2 == 1).first():
+            raise ValueError(f"{broken.file_path} has a quote without a partner")
 
 
 def read_csv(
@@ -22,25 +90,14 @@ def read_csv(
     schema: StructType,
     *,
     required: Sequence[str] = (),
-    multiline: bool | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files with one layout; a differing header fails the job.
-
-    Spark can only split a file among tasks if no quoted field spans lines. By default one quick
-    pass over the text finds that out; say ``multiline`` to skip the pass. Text is kept as it is,
-    except that Spark's parser turns a CRLF file's own line break into LF inside a quoted field.
-    """
-    if multiline is None:
-        multiline = spark.read.text(path).where(ends_earlier_field(F.col("value"))).count() > 0
-    text = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=multiline)
-    if absent := [name for name in required if name not in text.columns]:
-        raise ValueError(f"{path} has no column named {', '.join(absent)}")
-    complete = text.withColumns({n: F.lit(None) for n in schema.names if n not in text.columns})
-    return complete.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
+    """The declared columns of :class:`CsvFiles`."""
+    return CsvFiles(spark, path, multiline).read(schema, required)
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One ``(file_name, content)`` row per file, as :func:`parse_csv_files` takes them."""
+    """One ``(file_name, content)`` row per file, as :func:`file_lines` takes them."""
     files = spark.read.text(path, wholetext=True)
     return files.select("_metadata.file_name", F.col("value").alias("content"))
 
@@ -51,33 +108,66 @@ def parse_csv_files(
     """One typed row per line of ``(file_name, content)`` files that each have their own header.
 
     Blank lines are skipped, and no other line is lost: short lines end in nulls and surplus
-    fields are ignored. Fields must not span lines. Ordinary files are parsed where they are
-    read. The lines of large ones are first spread over the cluster.
+    fields are ignored. Fields must not span lines.
     """
-    is_large = F.octet_length("content") > large_file_bytes
-    lines = _data_lines(files.withColumn("is_large", is_large), schema.names)
+    lines = file_lines(files, schema, large_file_bytes).where(F.col("line_number") > 0)
+    return lines.select("file_name", *schema.names)
+
+
+def file_lines(
+    files: DataFrame, schema: StructType, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """Every non-empty ``line`` of whole files, from which a job selects what it needs.
+
+    A line comes with its ``file_name``, its ``line_number`` (0 for the header), the names in its
+    ``header``, its ``fields`` as written, the typed columns and the ``undeclared`` ones. Ordinary
+    files are parsed where they are read. The lines of large ones are first spread over the cluster,
+    which takes a second scan. With a limit of 0, all lines are spread after a single scan.
+    """
+    is_large = F.octet_length("content") > large_file_bytes if large_file_bytes else F.lit(True)
+    lines = _numbered_lines(files.withColumn("is_large", is_large), schema.names)
     spread = lines.where("is_large").repartition("file_name", "line_number")
-    fields = [F.get("fields", F.col("positions")[i]).alias(n) for i, n in enumerate(schema.names)]
-    typed = [field_value(F.col(f.name)).try_cast(f.dataType).alias(f.name) for f in schema]
+    fields = {name: F.get("fields", F.col("positions")[i]) for i, name in enumerate(schema.names)}
+    typed = {f.name: field_value(F.col(f.name)).try_cast(f.dataType) for f in schema}
+    others = F.transform_values("other_positions", lambda _, i: field_value(F.get("fields", i)))
     return (
         lines.where("NOT is_large")
         .unionByName(spread)
         .withColumn("fields", split_fields(F.col("line")))
-        .select("file_name", *fields)
-        .select("file_name", *typed)
+        .withColumns(fields)
+        .withColumns({**typed, UNDECLARED: others})
+        .select("file_name", "line_number", "line", "header", "fields", *typed, UNDECLARED)
     )
 
 
-def _data_lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Every line after the header, with the position of each name in it; -1 where it is absent."""
-    content = F.ltrim("content", F.lit("\N{BYTE ORDER MARK}"))
+def _numbered_lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Every line, with the position of each name in its header; -1 where it is absent."""
+
+    def position(name: str | Column) -> Column:
+        return F.array_position("header", name).cast("int") - 1
+
+    content = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
     lines = F.array_remove(F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"), "")
-    header = F.transform(split_fields(F.get("lines", 0)), field_value)
-    positions = F.array(*[F.array_position("header", name) - 1 for name in names])
+    header = split_fields(F.get("lines", 0))
+    header = F.transform(header, lambda field: F.nvl(field_value(field), F.lit("")))
+    other_names = F.array_except("header", F.lit(list(names)))
+    others = F.map_from_arrays(other_names, F.transform(other_names, position))
     return (
         files.withColumn("lines", lines)
         .withColumn("header", header)
-        .withColumn("positions", positions)
+        .withColumns({"positions": F.array(*map(position, names)), "other_positions": others})
         .select("*", F.posexplode_outer("lines").alias("line_number", "line"))
-        .where(F.col("line_number") > 0)
+        .where(F.col("line_number") >= 0)
+    )
+
+
+def _bind(fields: DataFrame, header: Sequence[str], schema: StructType) -> DataFrame:
+    def field(name: str) -> Column:
+        return F.col(f"_{header.index(name)}") if name in header else F.lit(None)
+
+    others = [name for name in dict.fromkeys(header) if name not in schema.names]
+    undeclared = F.create_map(*[part for name in others for part in (F.lit(name), field(name))])
+    return fields.select(
+        *[field(f.name).try_cast(f.dataType).alias(f.name) for f in schema],
+        undeclared.cast("map<string, string>").alias(UNDECLARED),
     )

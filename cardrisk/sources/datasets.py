@@ -7,6 +7,8 @@ SUSPICIOUS_DAYS = "suspicious_cards"
 RISK_SCORES = "risk_scores"
 CARD_TOTALS = "indicators_global"
 REPORTS = "reports"
+TRANSACTION_HISTORY = "transaction_history"
+QUARANTINE = "quarantine"
 
 
 def save_dataset(table: DataFrame, output_dir: str, name: str) -> DataFrame:

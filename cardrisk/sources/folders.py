@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -44,8 +46,7 @@ class Folder:
         return child
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return _resolve(self.spark, self.path)
 
 
 class TemporaryFolder(Folder):
@@ -56,3 +57,24 @@ class TemporaryFolder(Folder):
         file_system, path = self._resolve()
         file_system.delete(path, True)
         file_system.cancelDeleteOnExit(path)
+
+
+def path_of_uri(uri: str) -> str:
+    """The path of a file that ``DataFrame.inputFiles`` names."""
+    return unquote(uri)
+
+
+def first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a text file that is not blank. The file may be compressed."""
+    java, (file_system, path) = spark._jvm, _resolve(spark, file)
+    codecs = java.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec, stream = codecs.getCodec(path), file_system.open(path)
+    content = codec.createInputStream(stream) if codec else stream
+    text = java.java.io.InputStreamReader(content, "UTF-8")
+    with closing(java.java.io.BufferedReader(text)) as reader:
+        return next((line for line in iter(reader.readLine, None) if line.strip()), None)
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -31,6 +31,14 @@ TRANSACTIONS = _schema(
     errors=StringType(),
 )
 
+REFUNDS = _schema(
+    id=LongType(),
+    date=StringType(),
+    card_id=LongType(),
+    amount=StringType(),
+    merchant_id=LongType(),
+)
+
 CARDS = _schema(
     id=LongType(),
     client_id=LongType(),

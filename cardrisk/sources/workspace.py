@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.sources.folders import Folder, TemporaryFolder
 
@@ -61,10 +60,9 @@ class Scratch:
         return copy
 
     def materialize_counted(self, table: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-        """A written copy and its number of rows, which the write itself counts."""
-        written = Observation()
-        copy = self.materialize(table.observe(written, F.count("*").alias("rows")), purpose)
-        return copy, written.get["rows"]
+        """A written copy and its number of rows, which the files' footers tell."""
+        copy = self.materialize(table, purpose)
+        return copy, copy.count()
 
     def release(self, *copies: DataFrame) -> None:
         """Remove copies that this object made, ahead of the others."""

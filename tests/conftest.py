@@ -1,12 +1,17 @@
 """A Spark session and the input folders that the tests share."""
 
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardrisk.inputs import Tables
+from cardrisk.sources.csv_files import CsvFiles
 from tests import samples
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -22,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -51,6 +57,26 @@ def no_broadcasts(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def rows_read(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> dict[str, Accumulator]:
+    """How many rows tasks read from each input table or CSV dataset, by its name."""
+    counters = defaultdict(lambda: spark.sparkContext.accumulator(0))
+
+    def count_rows(owner: type, method: str, name_of: Callable[..., str]) -> None:
+        read = getattr(owner, method)
+
+        def counted(*arguments) -> DataFrame:
+            counter = counters[name_of(*arguments)]
+            tally = F.udf(lambda: not counter.add(1), "boolean").asNondeterministic()
+            return read(*arguments).where(tally())
+
+        monkeypatch.setattr(owner, method, counted)
+
+    count_rows(Tables, "_read", lambda tables, name, schema: name)
+    count_rows(CsvFiles, "_fields", lambda files, *_: Path(files._path).name)
+    return counters
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The sample tables with 4,500 transactions."""

@@ -19,6 +19,7 @@ from cardrisk.sources import schemas
 
 SCHEMAS = {
     "card_transactions": schemas.TRANSACTIONS,
+    "card_refunds": schemas.REFUNDS,
     "payment_cards": schemas.CARDS,
     "cardholders": schemas.HOLDERS,
     "mcc_codes": schemas.CATEGORY_CODES,

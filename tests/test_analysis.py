@@ -8,9 +8,12 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from cardrisk import ExportLayout
+from cardrisk.inputs import ExportFiles
+from cardrisk.operators import joins
 from cardrisk.operators.cleaning import RepeatedKeyError
 from cardrisk.plans import exports
-from cardrisk.plans.analysis import run_analysis
+from cardrisk.plans.analysis import run_analysis, run_complete_analysis
 from cardrisk.plans.cards import COMPROMISED_CARD_COUNT_SQL
 from cardrisk.plans.detection import SUSPICIOUS_COUNTS_SQL
 from cardrisk.plans.report_set import run_report_set
@@ -23,6 +26,8 @@ from tests.comparison import (
 )
 from tests.samples import awkward_tables, numbered, payment, write_export
 
+MULTILINE = ExportLayout(multiline=True)
+
 # In CSV an empty text cannot be told from a null.
 DATASETS = {
     "transactions_enriched": f"""
@@ -43,7 +48,7 @@ def test_a_run_replaces_what_an_earlier_one_left(spark, export_dir, awkward_dir,
     spark.range(3).write.parquet(str(tmp_path / "risk_scores.parquet"))
     (tmp_path / "suspicious_cards.parquet" / "_temporary").mkdir(parents=True)
 
-    figures = run_analysis(spark, export_dir, str(tmp_path)).first()
+    figures = run_analysis(spark, export_dir, str(tmp_path), layout=MULTILINE).first()
 
     assert {path.stem for path in tmp_path.iterdir()} == set(DATASETS)
     for name, sql in DATASETS.items():
@@ -56,6 +61,43 @@ def test_a_run_replaces_what_an_earlier_one_left(spark, export_dir, awkward_dir,
     )
 
 
+def test_stray_quotes_cost_no_line_task_or_second_pass(spark, configure, rows_read, tmp_path):
+    # Broken lines, made up for the test.
+    lines = [f"{n},2024-01-15 12:00:00,1,$1.00," for n in range(1_001)]
+    lines[1], lines[-1] = '2,2024-01-15 12:00:00,1,"$1,2', f'{lines[-1]}screen 5"'
+    folder = write_export(tmp_path / "in")
+    text = "\n".join(["id,date,card_id,amount,errors", *lines])
+    (tmp_path / "in" / "transactions.csv").write_text(text)
+    configure("spark.sql.files.maxPartitionBytes", "8192")
+    figures = run_analysis(spark, folder, str(tmp_path)).first()
+    assert figures.tx_count == figures.enriched_rows == rows_read["transactions.csv"].value == 1_001
+    assert len(list(tmp_path.glob("transactions_enriched.parquet/part-*"))) > 3
+
+
+def test_a_category_lookup_too_large_to_broadcast_is_joined(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100_000)
+    codes = [{"code": str(code), "label": f"Kind {code}"} for code in range(10_001)]
+    folder = write_export(tmp_path / "in", card_transactions=[payment(mcc=10_000)], mcc_codes=codes)
+    run_analysis(spark, folder, str(tmp_path))
+    enriched = spark.read.parquet(f"{tmp_path}/transactions_enriched.parquet")
+    assert [row.merchant_category for row in enriched.collect()] == ["Kind 10000"]
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_datasets_and_reports_need_one_pass(spark, export_dir, awkward_dir, rows_read, tmp_path):
+    export = ExportFiles(spark, export_dir, MULTILINE)
+    figures = run_complete_analysis(export, str(tmp_path)).first()
+    tables = awkward_tables()
+    assert figures.tx_count == len(tables["card_transactions"])
+    assert rows_read["transactions.csv"].value == figures.tx_count
+    assert rows_read["cards.csv"].value == len(tables["payment_cards"])
+    for name, sql in DATASETS.items():
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}.parquet"), sql, awkward_dir)
+    reports = spark.read.parquet(f"{tmp_path}/reports.parquet").where("record LIKE '%batch%'")
+    showing = {"missing_profile", "type_audit", "preview_transactions"}
+    assert {row.report for row in reports.collect()} == showing
+
+
 def test_an_export_without_rows(spark, tmp_path):
     figures = run_analysis(spark, write_export(tmp_path / "in"), str(tmp_path / "out")).first()
     assert figures == (0,) * 7
@@ -85,11 +127,13 @@ def test_a_failed_write_fails_the_job(spark, small_dir, tmp_path):
 
 def test_the_report_set_agrees_with_the_single_reports(spark, export_dir, awkward_dir, tmp_path):
     records, sections = defaultdict(list), set()
-    for row in run_report_set(spark, export_dir, str(tmp_path)).collect():
+    for row in run_report_set(spark, export_dir, str(tmp_path), layout=MULTILINE).collect():
         sections.add(row.section)
         records[row.report].append(json.loads(row.record))
         assert row.row_number == len(records[row.report])
     assert len(sections) == 10
+    for name in ("missing_profile", "type_audit"):
+        assert records[name].pop(9)["column_name"] == "batch"
 
     statements = {job.__name__: sql for job, sql in specifications()}
     compared = (records.keys() & statements.keys()) - {"preview_transactions"}

@@ -89,8 +89,7 @@ def compare_cohorts(spark, rows: list[dict]) -> list[tuple]:
     holder = {"id": 9, "credit_score": 700, "current_age": 40, "yearly_income": "$38,638.40"}
     valid = purchases(spark, rows)
     placed = cohorts.card_cohorts(
-        indicators.card_totals(valid),
-        rules.suspicious_days(indicators.card_days(valid)),
+        cohorts.totals_with_cohort(valid),
         cleaning.clean_cards(cards),
         cleaning.clean_holders(table(spark, "cardholders", [holder])),
     )

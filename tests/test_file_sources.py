@@ -1,6 +1,7 @@
 """CSV and JSON input. The malformed lines and odd texts are made up for the tests."""
 
 import csv
+import gzip
 import io
 import json
 import re
@@ -19,7 +20,7 @@ from cardrisk.plans.loading import load_transaction_files
 from cardrisk.settings import DEFAULT_LAYOUT
 from cardrisk.sources import schemas
 from cardrisk.sources.category_json import read_category_codes
-from cardrisk.sources.csv_files import parse_csv_files, read_csv, read_whole_files
+from cardrisk.sources.csv_files import CsvFiles, parse_csv_files, read_csv, read_whole_files
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import table, write_export
 
@@ -50,7 +51,8 @@ def test_read_csv_changes_nothing_but_the_files_line_break(spark, tmp_path, alph
     path = tmp_path / "notes.csv"
     path.write_bytes(as_csv(rows, line_end, quoting=csv.QUOTE_NONNUMERIC).encode())
     expected = [(number, text.replace(line_end, "\n")) for number, text in rows]
-    assert_same_rows(rows_of(read_csv(spark, str(path), NOTES)), expected)
+    notes = read_csv(spark, str(path), NOTES, multiline="\n" in alphabet)
+    assert_same_rows(rows_of(notes), expected)
 
 
 def test_read_csv_binds_by_name_and_keeps_bad_rows(spark, tmp_path):
@@ -62,8 +64,19 @@ def test_read_csv_binds_by_name_and_keeps_bad_rows(spark, tmp_path):
 
 def test_a_line_cut_off_inside_quotes_does_not_swallow_the_next(spark, tmp_path):
     path = tmp_path / "notes.csv"
-    path.write_text('id,note\n1,"cut, o\n2,plain\n3,"also, cu\n4,"whole, again"\n')
-    assert [row.id for row in read_csv(spark, str(path), NOTES).collect()] == [1, 2, 3, 4]
+    path.write_text('id,note\n1,"cut, o\n2,plain\n3,"also, cu\n4,"whole, again"\n5,screen 5"\n')
+    assert [row.id for row in read_csv(spark, str(path), NOTES).collect()] == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize(
+    "records",
+    ['1,"cut\n2,b\n', '"cut\n2,b\n3,screen 5"\n', '1,"cut\n2,"cut\n3,c\n', "1\n", "1,a,b\n"],
+)
+def test_a_malformed_record_fails_a_file_declared_as_multiline(spark, tmp_path, records):
+    path = tmp_path / "notes.csv"
+    path.write_text(f"id,note\n{records}")
+    with pytest.raises((ValueError, *SPARK_FAILURE)):
+        read_csv(spark, str(path), NOTES, multiline=True).count()
 
 
 def test_read_csv_allows_absent_columns_unless_required(spark, tmp_path):
@@ -74,14 +87,25 @@ def test_read_csv_allows_absent_columns_unless_required(spark, tmp_path):
         read_csv(spark, str(path), NOTES, required=["id"])
 
 
-def test_read_csv_refuses_to_misread_a_second_layout(spark, tmp_path):
+def test_read_csv_follows_the_header_of_each_file(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,note\n1,2\n")
     (tmp_path / "b.csv").write_text("note,id\n3,4\n")
-    with pytest.raises(SPARK_FAILURE):
-        read_csv(spark, str(tmp_path), NOTES).collect()
     mixed = parse_csv_files(read_whole_files(spark, str(tmp_path)), NOTES)
     assert sorted(rows_of(mixed)) == [("a.csv", 1, "2"), ("b.csv", 4, "3")]
 
+    (tmp_path / "c [50%].csv.gz").write_bytes(gzip.compress(b'\n\nx,"id"\n5,6\n'))
+    (tmp_path / "d.csv").write_text("id\n7\n", encoding="utf-8-sig")
+    (tmp_path / "e.csv").touch()
+    notes = read_csv(spark, str(tmp_path), NOTES, required=["id"])
+    assert sorted(rows_of(notes)) == [(1, "2"), (4, "3"), (6, None), (7, None)]
+
+
+def test_read_csv_binds_the_first_column_of_the_exact_name(spark, tmp_path):
+    path = tmp_path / "notes.csv"
+    path.write_text("Note,id,note,note\na,1,b,c\n")
+    notes = CsvFiles(spark, str(path)).read(NOTES, keep_undeclared=True)
+    assert rows_of(notes) == [(1, "b", {"Note": "a"})]
+
 
 def test_read_csv_splits_a_file_whose_fields_stay_on_their_line(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", "4096")
@@ -166,9 +190,3 @@ def test_a_repeated_category_code_is_refused(spark, tmp_path, text):
     (tmp_path / DEFAULT_LAYOUT.categories).write_text(text)
     with pytest.raises(RepeatedKeyError, match="mcc_code .* 937"):
         ExportFiles(spark, folder).categories.collect()
-
-
-def test_a_category_lookup_too_large_to_broadcast_is_refused(spark, tmp_path):
-    codes = [{"code": str(code), "label": "Tea"} for code in range(10_001)]
-    with pytest.raises(ValueError, match="more than 10000 codes"):
-        ExportFiles(spark, write_export(tmp_path, mcc_codes=codes)).categories.collect()
