@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cardrisk.catalog import table_jobs
 from cardrisk.inputs import ExportFiles
 from cardrisk.operators.cleaning import RepeatedKeyError
-from cardrisk.plans.analysis import run_analysis
+from cardrisk.plans.analysis import run_analysis, run_complete_analysis
 from cardrisk.plans.report_set import build_reports, run_report_set
 from cardrisk.settings import ExportLayout, RuleLimits, ScoreWeights
 from cardrisk.sources import schemas
 from cardrisk.sources.csv_files import read_csv
 from cardrisk.sources.datasets import save_dataset
-from cardrisk.sources.versioned import UpsertTable
+from cardrisk.sources.versioned import open_table
 from cardrisk.streaming.refresh import RiskScoreStore
 
 _EXPORT_SETTINGS = (RuleLimits, ScoreWeights, ExportLayout)
@@ -47,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, *_EXPORT_SETTINGS)
     run.add_argument("input_dir", help="folder with the three CSV datasets and the JSON lookup")
     run.add_argument("output_dir")
+    run.add_argument("--reports", action="store_true", help="also save every report")
 
     report = command("report", _report, *_EXPORT_SETTINGS)
     report.add_argument("input_dir", help="folder with the three CSV datasets and the JSON lookup")
@@ -77,7 +78,7 @@ def _add_options(parser: argparse.ArgumentParser, kind: type) -> None:
         int: {"type": int, "metavar": "N"},
         int | Decimal: {"type": _amount, "metavar": "AMOUNT"},
         str: {"metavar": "NAME"},
-        bool | None: {"action": argparse.BooleanOptionalAction},
+        bool: {"action": argparse.BooleanOptionalAction},
     }
     for field in fields(kind):
         flag = f"--{field.name.replace('_', '-')}"
@@ -109,8 +110,14 @@ def _show(table: DataFrame) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Enrich, score and flag an export, and save the four datasets."""
-    settings = [_settings(arguments, kind) for kind in _EXPORT_SETTINGS]
-    _show(run_analysis(_session(), arguments.input_dir, arguments.output_dir, *settings))
+    spark = _session()
+    limits, weights, layout = [_settings(arguments, kind) for kind in _EXPORT_SETTINGS]
+    if arguments.reports:
+        export = ExportFiles(spark, arguments.input_dir, layout)
+        _show(run_complete_analysis(export, arguments.output_dir, limits, weights))
+    else:
+        folders = arguments.input_dir, arguments.output_dir
+        _show(run_analysis(spark, *folders, limits, weights, layout))
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -157,6 +164,6 @@ def _refresh(arguments: argparse.Namespace) -> None:
 
 
 def _compact(arguments: argparse.Namespace) -> None:
-    """Merge the versions of a keyed table, and print the folders that may then be deleted."""
-    for path in UpsertTable.open(_session(), arguments.table_dir).compact():
+    """Merge the versions of a table, and print the folders that may then be deleted."""
+    for path in open_table(_session(), arguments.table_dir).compact():
         print(path)

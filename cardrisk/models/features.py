@@ -8,34 +8,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.predicates import has_error, is_credential_error, is_missing, is_on_dark_web
-from cardrisk.operators.enrichment import with_category_label, with_holder
+from cardrisk.operators.enrichment import BY_CARD, BY_CATEGORY, with_holder
 from cardrisk.operators.indicators import DAILY_FIGURES, card_days, with_day
 from cardrisk.operators.joins import lookup_join
 from cardrisk.sources.workspace import materialize
 
-OF_PURCHASE = ("amount", "hour", "weekday", "category", "no_zip", "failed", "wrong_credentials")
+OF_PURCHASE = ("amount", "hour", "weekday", "no_zip", "failed", "wrong_credentials")
+OF_CATEGORY = ("category",)
 OF_CARD = ("on_dark_web", "has_chip", "credit_limit", "credit_score", "age", "income")
 OF_CARD_DAY = tuple(f"day_{figure}" for figure in DAILY_FIGURES)
 
-ON_ARRIVAL = OF_PURCHASE + OF_CARD
+ON_ARRIVAL = OF_PURCHASE + OF_CATEGORY + OF_CARD
 AT_END_OF_DAY = ON_ARRIVAL + OF_CARD_DAY
 
 _UNKNOWN = -1.0
 
 
-def purchase_features(purchases: DataFrame, categories: DataFrame) -> DataFrame:
-    """``id``, ``card_id``, ``day`` and ``OF_PURCHASE`` for every row. Also works on a stream."""
+def purchase_features(purchases: DataFrame) -> DataFrame:
+    """Every row's ``id``, its keys to the lookups and ``OF_PURCHASE``. Also works on a stream."""
     values = {
         "amount": F.col("amount_value"),
         "hour": F.col("hour"),
         "weekday": F.weekday("day"),
-        "category": F.col("mcc_code"),
         "no_zip": is_missing(F.col("zip")),
         "failed": has_error(F.col("errors")),
         "wrong_credentials": is_credential_error(F.col("errors")),
     }
-    rows = with_category_label(with_day(purchases), categories)
-    return rows.select("id", "card_id", "day", *_as_numbers(values))
+    return with_day(purchases).select("id", "card_id", "mcc", "day", *_as_numbers(values))
+
+
+def category_features(categories: DataFrame) -> DataFrame:
+    """``mcc_code`` and ``OF_CATEGORY`` for every listed code."""
+    return categories.select("mcc_code", *_as_numbers({"category": F.col("mcc_code")}))
 
 
 def card_features(cards: DataFrame, holders: DataFrame) -> DataFrame:
@@ -51,41 +55,50 @@ def card_features(cards: DataFrame, holders: DataFrame) -> DataFrame:
     return with_holder(cards, holders).select("card_ref_id", *_as_numbers(values))
 
 
-def with_card_features(
-    rows: DataFrame, of_cards: DataFrame, skewed_like: DataFrame | None = None
-) -> DataFrame:
-    """Add the :func:`card_features` of each row's card."""
-    joined = lookup_join(rows, of_cards, {"card_id": "card_ref_id"}, skewed_like=skewed_like)
-    return joined.drop("card_ref_id").fillna(_UNKNOWN, OF_CARD)
+def mark_unknown(joined: DataFrame) -> DataFrame:
+    """Complete rows that were joined to category and card features, but may have found none."""
+    return joined.drop("mcc", "mcc_code", "card_ref_id").fillna(_UNKNOWN, OF_CATEGORY + OF_CARD)
 
 
 def arrival_examples(
     purchases: DataFrame, categories: DataFrame, of_cards: DataFrame, labels: DataFrame
 ) -> DataFrame:
     """One row per transaction id, with ``ON_ARRIVAL`` and ``is_fraud``, null if not judged."""
-    rows = purchase_features(purchases, categories).dropDuplicates(["id"])
-    judged = rows.join(labels, F.col("id") == F.col("transaction_id"), "left")
-    return with_card_features(judged.drop("transaction_id"), of_cards, skewed_like=purchases)
+    return _described(_judged_purchases(purchases, labels), categories, of_cards)
 
 
 def end_of_day_examples(
     purchases: DataFrame, categories: DataFrame, of_cards: DataFrame, labels: DataFrame
 ) -> DataFrame:
-    """As :func:`arrival_examples`, with ``AT_END_OF_DAY``.
+    """As :func:`arrival_examples`, with ``AT_END_OF_DAY``. The purchases are read twice.
 
-    Purchases without a card have nothing to do with each other, so their day stays unknown.
+    As in every other job, the purchases without a card form a card-day of their own.
     """
     figures = {name: F.col(figure) for name, figure in zip(OF_CARD_DAY, DAILY_FIGURES, strict=True)}
-    days = card_days(purchases.where(F.col("card_id").isNotNull())).select(
+    days = card_days(purchases).select(
         F.col("card_id").alias("of_card"), F.col("day").alias("of_day"), *_as_numbers(figures)
     )
+    rows = _judged_purchases(purchases, labels)
     joined = lookup_join(
-        arrival_examples(purchases, categories, of_cards, labels),
+        _described(rows, categories, of_cards),
         materialize(days, "card-day-features"),
         {"card_id": "of_card", "day": "of_day"},
-        skewed_like=with_day(purchases),
+        match_nulls=True,
+        skewed_like=rows,
     )
-    return joined.drop("of_card", "of_day").fillna(_UNKNOWN, OF_CARD_DAY)
+    return joined.drop("of_card", "of_day")
+
+
+def _judged_purchases(purchases: DataFrame, labels: DataFrame) -> DataFrame:
+    """A narrow written copy. Filters on day or verdict reach it before any lookup is joined."""
+    rows = purchase_features(purchases).dropDuplicates(["id"])
+    judged = rows.join(labels.dropna(), F.col("id") == F.col("transaction_id"), "left")
+    return materialize(judged.drop("transaction_id"), "judged-purchases")
+
+
+def _described(rows: DataFrame, categories: DataFrame, of_cards: DataFrame) -> DataFrame:
+    coded = lookup_join(rows, category_features(categories), BY_CATEGORY)
+    return mark_unknown(lookup_join(coded, of_cards, BY_CARD, skewed_like=rows))
 
 
 def _as_numbers(values: dict[str, Column]) -> list[Column]:

@@ -4,7 +4,6 @@ Models are always trained on the past and judged on what follows. A random split
 purchases of the same card-day on both sides and flatter them.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
@@ -25,9 +24,8 @@ DEFAULT_CUTOFF = date(2024, 3, 1)
 
 _SAVED = "_SAVED"
 _SEED = 1
-_MAX_ROWS_PER_TASK = 1_000_000
-_SMALL_SET_ROWS_PER_TASK = 25_000
-_SMALL_SET_TASKS = 8
+_BASE_TASKS = 8
+_ROWS_PER_FURTHER_TASK = 1_000_000
 
 
 def random_forest() -> Estimator:
@@ -101,9 +99,11 @@ class JudgedExamples:
             return FraudModel(PipelineModel([]))
         # Bagging draws by position. A layout that follows from the rows alone gives the same model
         # on any cluster and after any task retry.
-        rows = self._rows.repartition(_task_count(self.count), "id").sortWithinPartitions("id")
+        tasks = _BASE_TASKS + self.count // _ROWS_PER_FURTHER_TASK
+        rows = self._rows.repartition(tasks, "id").sortWithinPartitions("id")
         assembler = VectorAssembler(inputCols=self._feature_names, outputCol="features")
-        return FraudModel(Pipeline(stages=[assembler, classifier]).fit(rows))
+        # The copy has no training summary, which holds the session and cannot be sent to tasks.
+        return FraudModel(Pipeline(stages=[assembler, classifier]).fit(rows).copy())
 
     def roc_area(self, model: FraudModel) -> float | None:
         """The exact area under a model's ROC curve on these examples, if it is defined."""
@@ -123,8 +123,3 @@ def compare_models(earlier: DataFrame, later: DataFrame, feature_names: Sequence
         [(name, *sizes, test.roc_area(training.train(kind))) for name, kind in classifiers.items()],
         "model string, train_count long, test_count long, test_fraud_count long, roc_auc double",
     )
-
-
-def _task_count(rows: int) -> int:
-    for_small_set = min(_SMALL_SET_TASKS, math.ceil(rows / _SMALL_SET_ROWS_PER_TASK))
-    return max(1, for_small_set, math.ceil(rows / _MAX_ROWS_PER_TASK))

@@ -19,7 +19,7 @@ def judged_card_days(purchases: DataFrame, labels: DataFrame) -> DataFrame:
     The indicators cover all of the day's purchases, judged or not.
     """
     return (
-        with_day(lookup_join(purchases, labels, {"id": "transaction_id"}))
+        with_day(lookup_join(purchases, labels.dropna(), {"id": "transaction_id"}))
         .groupBy(CARD_DAY)
         .agg(*daily_measures(), F.max("is_fraud").alias("is_fraud"))
         .where(F.col("is_fraud").isNotNull())

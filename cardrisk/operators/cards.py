@@ -25,8 +25,7 @@ def compromised_cards(cards: DataFrame) -> DataFrame:
 def on_compromised_cards(rows: DataFrame, cards: DataFrame) -> DataFrame:
     """The rows whose ``card_id`` is compromised, with its ``card_client_id``.
 
-    Few cards are, so apply this to raw transactions and clean only what remains. Also works on a
-    stream.
+    Few cards are, so apply this to raw transactions and clean only what remains.
     """
     owners = compromised_cards(cards).select("card_ref_id", "card_client_id")
     return lookup_join(rows, owners, {"card_id": "card_ref_id"}, "inner").drop("card_ref_id")

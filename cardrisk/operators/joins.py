@@ -19,7 +19,6 @@ _FIELD_BYTES = 8
 _CACHED_TASK_BYTES = 32 * 1024 * 1024
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 3
-_STREAM_SALTS = 16
 
 
 def lookup_join(
@@ -74,7 +73,7 @@ def repeated_lookup_join(
     that only the lookup moves. Otherwise they are laid out for the grouping that follows.
     """
     spark, equal = rows.sparkSession, _key_conditions(on)
-    broadcast = _broadcasts_allowed(spark) and lookup_bytes <= BROADCAST_LIMIT_BYTES
+    broadcast = fits_broadcast(spark, lookup_bytes)
     keys = list(then_grouped_by if broadcast else on)
     salting, layout = _Salting(rows, keys), [*keys, "_salt"]
     # Spark does not merge the small partitions of a cached table, so they are sized here.
@@ -94,6 +93,11 @@ def repeated_lookup_join(
         arranged.unpersist()
 
 
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether a table of this measured size may be broadcast."""
+    return _broadcasts_allowed(spark) and size <= BROADCAST_LIMIT_BYTES
+
+
 def measure_bytes(table: DataFrame) -> int:
     """The uncompressed size of a flat table's rows; zero only if it has none."""
     texts = [name for name, data_type in table.dtypes if data_type in ("string", "binary")]
@@ -113,7 +117,7 @@ class _Salting:
         self._keys = keys
         self._types = [rows.schema[key].dataType for key in keys]
         self._partitions = _shuffle_partitions(rows.sparkSession)
-        self._hot_hashes = None if rows.isStreaming else self._find_hot_hashes(rows)
+        self._hot_hashes = self._find_hot_hashes(rows)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         # Unlike a hash, the partition number separates identical rows. Unlike a random number, it
@@ -125,9 +129,6 @@ class _Salting:
         return lookup.withColumn("_copy", F.explode(salts))
 
     def _salt_count(self, keys: Sequence[str]) -> Column:
-        if self._hot_hashes is None:
-            # A stream's frequent keys are not known in advance, so every key is spread a little.
-            return F.lit(_STREAM_SALTS)
         return F.when(self._hash(keys).isin(self._hot_hashes), self._partitions).otherwise(1)
 
     def _find_hot_hashes(self, rows: DataFrame) -> list[int]:

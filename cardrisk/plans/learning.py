@@ -3,12 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardrisk.inputs import Tables
 from cardrisk.models import anomalies, features, risk_weights, supervised
 from cardrisk.models.supervised import DEFAULT_CUTOFF
 from cardrisk.operators.backtest import judged_card_days
-from cardrisk.operators.cleaning import split_at
+from cardrisk.operators.cleaning import dated
 from cardrisk.operators.indicators import card_days
 from cardrisk.sources.workspace import output_folder
 
@@ -46,10 +47,10 @@ def card_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.card_day_anomalies(card_days(Tables(spark, data_dir).purchases))
 
 
-def _examples_around(tables: Tables, cutoff: date) -> list[DataFrame]:
-    """The examples before the cutoff and from it on. Neither side sees the other's rows."""
+def _examples_around(tables: Tables, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The examples before the cutoff and from it on. No feature looks beyond a purchase's day."""
     of_cards = features.card_features(tables.cards, tables.holders)
-    return [
-        features.end_of_day_examples(side, tables.categories, of_cards, tables.labels)
-        for side in split_at(tables.purchases, cutoff)
-    ]
+    examples = features.end_of_day_examples(
+        dated(tables.purchases), tables.categories, of_cards, tables.labels
+    )
+    return examples.where(F.col("day") < cutoff), examples.where(F.col("day") >= cutoff)

@@ -1,12 +1,14 @@
 """Parquet datasets that grow in numbered versions, so that repeating a write changes nothing.
 
 Each version is a ``version=N`` subfolder. It counts once its marker exists and never changes after
-that. A dataset has one writer at a time.
+that. A dataset has one writer at a time, which numbers its versions without gaps.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,32 +20,31 @@ _VERSION = "version"
 _IS_KEY = "cardrisk.is_key"
 
 
-class AppendTable:
-    """A dataset whose rows are those of all its versions."""
+class Versions:
+    """The numbered subfolders of a folder."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Store a version, unless it is stored already."""
-        target = self.folder / f"{_VERSION}={version}"
-        if target.has_mark(_COMMITTED):
+        if self.has(version):
             # A replayed micro-batch must still run, or its stream would not save its state.
             rows.write.format("noop").mode("append").save()
         else:
-            rows.write.parquet(target.path, mode="overwrite")
-            target.mark(_COMMITTED)
+            rows.write.parquet(self._folder_of(version).path, mode="overwrite")
+            self._folder_of(version).mark(_COMMITTED)
 
-    def versions(self) -> list[int]:
-        """The stored versions, oldest first."""
+    def has(self, version: int) -> bool:
+        """Whether a version is stored."""
+        return self._folder_of(version).has_mark(_COMMITTED)
+
+    def listed(self) -> list[int]:
+        """All stored versions, oldest first."""
         names = self.folder.marked_children(_COMMITTED)
         return sorted(int(name.removeprefix(f"{_VERSION}=")) for name in names)
 
-    def read(self) -> DataFrame:
-        """The rows stored so far."""
-        return self.read_versions(self.versions()).drop(_VERSION)
-
-    def read_versions(self, versions: Sequence[int]) -> DataFrame:
+    def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of some versions, with a ``version`` column."""
         if not versions:
             raise FileNotFoundError(f"nothing has been stored in {self.folder.path} yet")
@@ -52,10 +53,84 @@ class AppendTable:
 
     def paths(self, versions: Sequence[int]) -> list[str]:
         """The folders of some versions."""
-        return [(self.folder / f"{_VERSION}={version}").path for version in versions]
+        return [self._folder_of(version).path for version in versions]
+
+    def _folder_of(self, version: int) -> Folder:
+        return self.folder / f"{_VERSION}={version}"
+
+
+class VersionedTable(ABC):
+    """Small versions as they are written, and the larger ones that compaction makes of them."""
+
+    def __init__(self, changes: Folder, compacted: Folder):
+        self._changes, self._compacted = Versions(changes), Versions(compacted)
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        """Store a version, unless it is stored already."""
+        self._changes.write(rows, version)
+
+    def versions(self) -> list[int]:
+        """The versions that a read opens, oldest first."""
+        compacted, changes = self._live_versions()
+        return compacted + changes
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table's current rows."""
+
+    def compact(self) -> list[str]:
+        """Merge the versions since the last compaction, so that reads no longer look at them.
+
+        Returns the folders that are no longer needed. They are left in place for readers that are
+        still running, and for the storage's retention policy to remove.
+        """
+        compacted, changes = self._live_versions()
+        if changes:
+            self._compacted.write(self._compaction(compacted, changes), changes[-1])
+        live, _ = self._live_versions()
+        merged = [version for version in self._changes.listed() if version <= max(live, default=-1)]
+        replaced = [version for version in self._compacted.listed() if version not in live]
+        return self._changes.paths(merged) + self._compacted.paths(replaced)
+
+    def _live_versions(self) -> tuple[list[int], list[int]]:
+        """The compactions that count, and the changes since, found without listing older ones."""
+        if compacted := self._live_compactions():
+            return compacted, list(takewhile(self._changes.has, count(compacted[-1] + 1)))
+        return [], self._changes.listed()
+
+    def _stored_rows(self, compacted: list[int], changes: list[int]) -> DataFrame:
+        if not compacted:
+            return self._changes.read(changes)
+        rows = self._compacted.read(compacted)
+        return rows.unionByName(self._changes.read(changes)) if changes else rows
+
+    @abstractmethod
+    def _live_compactions(self) -> list[int]:
+        """The compactions that no later one has replaced."""
+
+    @abstractmethod
+    def _compaction(self, compacted: list[int], changes: list[int]) -> DataFrame:
+        """The rows of the next compaction."""
+
+
+class AppendTable(VersionedTable):
+    """A dataset whose rows are those of all its versions. Compaction rewrites a row only once."""
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder, folder / "merged")
+
+    def read(self) -> DataFrame:
+        """The rows stored so far."""
+        return self._stored_rows(*self._live_versions()).drop(_VERSION)
+
+    def _live_compactions(self) -> list[int]:
+        return self._compacted.listed()
+
+    def _compaction(self, compacted: list[int], changes: list[int]) -> DataFrame:
+        return self._changes.read(changes).drop(_VERSION).hint("rebalance")
 
 
-class UpsertTable:
+class UpsertTable(VersionedTable):
     """A dataset with one row per key, in which a later version replaces an earlier one.
 
     A write stores only the changed rows, so it costs the same however large the table has grown.
@@ -63,9 +138,8 @@ class UpsertTable:
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str]):
+        super().__init__(folder / "changes", folder / "snapshots")
         self.keys = list(keys)
-        self._changes = AppendTable(folder / "changes")
-        self._snapshots = AppendTable(folder / "snapshots")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> UpsertTable:
@@ -82,46 +156,27 @@ class UpsertTable:
         """Insert or replace rows, at most one per key, unless the version is stored already."""
         for key in self.keys:
             rows = rows.withMetadata(key, {_IS_KEY: True})
-        self._changes.write(rows, version)
-
-    def versions(self) -> list[int]:
-        """The stored versions, oldest first."""
-        return sorted({*self._changes.versions(), *self._snapshots.versions()})
+        super().write(rows, version)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        rows = self._merge(*self._live_versions())
+        rows = self._compaction(*self._live_versions())
         for key in self.keys:
             rows = rows.withMetadata(key, {})
         return rows
 
-    def compact(self) -> list[str]:
-        """Write the current rows as a snapshot from which later reads start.
-
-        Returns the folders that are no longer needed. They are left in place for readers that are
-        still running, and for the storage's retention policy to remove.
-        """
-        snapshot, changes = self._live_versions()
-        if changes:
-            self._snapshots.write(self._merge(snapshot, changes), changes[-1])
-        newest = max(snapshot + changes, default=-1)
-        merged = [version for version in self._changes.versions() if version <= newest]
-        return self._changes.paths(merged) + self._snapshots.paths(self._snapshots.versions()[:-1])
+    def _live_compactions(self) -> list[int]:
+        return self._compacted.listed()[-1:]
 
-    def _live_versions(self) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the changes made since."""
-        snapshot = self._snapshots.versions()[-1:]
-        return snapshot, [v for v in self._changes.versions() if v > max(snapshot, default=-1)]
-
-    def _stored_rows(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        if not snapshot:
-            return self._changes.read_versions(changes)
-        rows = self._snapshots.read_versions(snapshot)
-        return rows.unionByName(self._changes.read_versions(changes)) if changes else rows
-
-    def _merge(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        rows = self._stored_rows(snapshot, changes)
-        if len(snapshot + changes) > 1:
+    def _compaction(self, compacted: list[int], changes: list[int]) -> DataFrame:
+        rows = self._stored_rows(compacted, changes)
+        if len(compacted + changes) > 1:
             age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc(_VERSION)))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.drop(_VERSION, "_age")
+
+
+def open_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table in a folder, of whichever kind it is."""
+    appended = AppendTable(Folder(spark, path))
+    return appended if appended.versions() else UpsertTable.open(spark, path)

@@ -11,8 +11,9 @@ from cardrisk.functions.risk import is_flagged, suspicion_reason
 from cardrisk.models import features
 from cardrisk.models.supervised import FraudModel
 from cardrisk.operators import enrichment, profiling, scoring, velocity
-from cardrisk.operators.cards import on_compromised_cards
+from cardrisk.operators.cards import compromised_cards
 from cardrisk.operators.cleaning import clean_transactions, split_at
+from cardrisk.operators.enrichment import BY_CARD, BY_CATEGORY
 from cardrisk.operators.indicators import CARD_DAY
 from cardrisk.settings import (
     DEFAULT_LIMITS,
@@ -22,6 +23,7 @@ from cardrisk.settings import (
     ScoreWeights,
 )
 from cardrisk.streaming.job import StreamJob
+from cardrisk.streaming.lookups import StoredLookup
 from cardrisk.streaming.state import first_arrivals, running_card_days, running_card_totals
 
 
@@ -33,36 +35,32 @@ def enriched_transactions(
     holders: DataFrame,
 ) -> StreamJob:
     """Append every purchase with the category, card and holder facts that analysts filter on."""
+    facts = ["card_client_id", "card_type", "card_brand", "card_on_dark_web", "credit_score"]
+    held_cards = enrichment.with_holder(cards, holders).select("card_ref_id", *facts)
+    of_cards, of_codes = StoredLookup(held_cards, BY_CARD), StoredLookup(categories, BY_CATEGORY)
+    own = ["id", "card_id", "merchant_id", "amount_value", "ts"]
 
     def enrich(purchases: DataFrame) -> DataFrame:
-        return enrichment.enrich(purchases, categories, cards, holders).select(
-            "id",
-            "card_id",
-            "merchant_id",
-            "amount_value",
-            "ts",
-            "merchant_category",
-            "card_client_id",
-            "card_type",
-            "card_brand",
-            "card_on_dark_web",
-            "credit_score",
-        )
-
-    purchases = clean_transactions(transactions)
-    needed = purchases.select("id", "card_id", "merchant_id", "mcc", "amount_value", "ts")
-    return StreamJob(needed, output_dir, per_batch=enrich)
+        labelled = enrichment.name_unknown_category(of_codes.join(purchases))
+        return of_cards.join(labelled).select(*own, "merchant_category", *facts)
+
+    purchases = clean_transactions(transactions).select(*own, "mcc")
+    return StreamJob(purchases, output_dir, per_batch=enrich)
 
 
 def compromised_alerts(transactions: DataFrame, output_dir: str, cards: DataFrame) -> StreamJob:
     """Append one alert per purchase with a dark-web card, however often it is delivered.
 
-    Only the ids of alerts are remembered, not those of all transactions.
+    Purchases are sieved by card first, so little more than the ids of alerts is remembered.
     """
-    alerts = clean_transactions(on_compromised_cards(transactions, cards)).select(
-        "id", "card_id", "card_client_id", "ts", "amount_value", "merchant_id"
-    )
-    return StreamJob(first_arrivals(alerts, ["id"]), output_dir)
+    owners = StoredLookup(compromised_cards(cards).select("card_ref_id", "card_client_id"), BY_CARD)
+    details = ["ts", "amount_value", "merchant_id"]
+
+    def confirm(suspects: DataFrame) -> DataFrame:
+        return owners.join(suspects, "inner").select("id", "card_id", "card_client_id", *details)
+
+    suspects = clean_transactions(owners.sieve(transactions)).select("id", "card_id", *details)
+    return StreamJob(first_arrivals(suspects, ["id"]), output_dir, per_batch=confirm)
 
 
 def suspicious_days(
@@ -123,11 +121,13 @@ def model_scores(
     The model must use only ``features.ON_ARRIVAL``, which need no other transaction. ``of_cards``
     comes from ``features.card_features``.
     """
+    known_codes = StoredLookup(features.category_features(categories), BY_CATEGORY)
+    known_cards = StoredLookup(of_cards, BY_CARD)
 
     def score(examples: DataFrame) -> DataFrame:
-        described = features.with_card_features(examples, of_cards)
+        described = features.mark_unknown(known_cards.join(known_codes.join(examples)))
         return model.score(described).select("id", "card_id", "fraud_probability")
 
     _, recent = split_at(clean_transactions(transactions), since)
-    examples = first_arrivals(features.purchase_features(recent, categories), ["id"])
+    examples = first_arrivals(features.purchase_features(recent), ["id"])
     return StreamJob(examples, output_dir, per_batch=score)

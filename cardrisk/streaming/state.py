@@ -42,7 +42,7 @@ def running_card_days(purchases: DataFrame) -> DataFrame:
         is_night(F.col("hour")).alias("at_night"),
         has_error(F.col("errors")).alias("failed"),
     )
-    visits = purchases.select(*CARD_DAY, "merchant_city")
+    visits = purchases.select(*CARD_DAY, "merchant_city").dropna(subset="merchant_city")
     return (
         union_all([facts, first_arrivals(visits, visits.columns)])
         .groupBy(CARD_DAY)

@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from cardrisk.inputs import Tables
 from cardrisk.models import risk_weights
@@ -28,6 +30,12 @@ examples AS (
 LATER_EXAMPLES = f"{EXAMPLES} SELECT id, card_id, is_fraud FROM examples WHERE is_later"
 
 
+@pytest.fixture(scope="module", autouse=True)
+def observed_session(spark):
+    """Once a session has observed anything, a model that refers to it can no longer be used."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+
 @pytest.fixture(scope="module")
 def trained(spark, medium_dir, tmp_path_factory):
     """The scores of the sample tables, and the folder with their model."""

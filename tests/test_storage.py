@@ -8,7 +8,7 @@ import pytest
 
 from cardrisk.sources import workspace
 from cardrisk.sources.folders import Folder
-from cardrisk.sources.versioned import AppendTable, UpsertTable
+from cardrisk.sources.versioned import AppendTable, UpsertTable, Versions, open_table
 from tests.comparison import rows_of
 from tests.samples import frame
 
@@ -23,12 +23,26 @@ def test_only_committed_versions_are_read_and_each_once(spark, tmp_path):
         table.read()
     table.write(pairs(spark, {1: "kept"}), 0)
     table.write(pairs(spark, {1: "replayed"}), 0)
-    pairs(spark, {2: "half written"}).write.parquet(*table.paths([1]))
+    pairs(spark, {2: "half written"}).write.parquet(str(tmp_path / "version=1"))
     assert rows_of(table.read()) == [(1, "kept")]
     table.write(pairs(spark, {2: "complete"}), 1)
     assert sorted(rows_of(table.read())) == [(1, "kept"), (2, "complete")]
 
 
+def test_a_compacted_append_table_no_longer_lists_its_versions(spark, monkeypatch, tmp_path):
+    table = AppendTable(Folder(spark, str(tmp_path)))
+    for version in range(5):
+        table.write(pairs(spark, {version: "row"}), version)
+        if version in (1, 3):
+            assert len(open_table(spark, str(tmp_path)).compact()) == version + 1
+
+    listed, listing = [], Versions.listed
+    monkeypatch.setattr(Versions, "listed", lambda v: listed.append(v.folder.path) or listing(v))
+    assert table.versions() == [1, 3, 4]
+    assert sorted(rows_of(table.read())) == [(version, "row") for version in range(5)]
+    assert set(listed) == {str(tmp_path / "merged")}
+
+
 def test_the_newest_row_wins_before_and_after_compaction(spark, tmp_path):
     table = UpsertTable(Folder(spark, str(tmp_path)), ["key"])
     assert table.compact() == []

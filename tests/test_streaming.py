@@ -12,12 +12,14 @@ from cardrisk import ScoreWeights
 from cardrisk.inputs import Tables
 from cardrisk.models import features
 from cardrisk.models.supervised import DEFAULT_CUTOFF, ModelStore
+from cardrisk.operators import joins
 from cardrisk.operators.cleaning import split_at
 from cardrisk.plans import streams
-from cardrisk.sources.versioned import AppendTable
+from cardrisk.sources.versioned import Versions
 from cardrisk.streaming import monitors
 from cardrisk.streaming.arrivals import read_transaction_stream
-from tests.comparison import assert_matches_sql, assert_same_rows, roc_area, rows_of
+from cardrisk.streaming.lookups import StoredLookup
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, roc_area, rows_of
 from tests.samples import SCHEMAS, arrow_table, numbered, payment
 
 STREAMS = [name.removesuffix("_SQL").lower() for name in vars(streams) if name.endswith("_SQL")]
@@ -41,35 +43,73 @@ def arriving_copy(source_dir: str, folder: Path, parts: int) -> Callable[[int],
 
 def fail_while_storing(patch: pytest.MonkeyPatch, after_commit: bool) -> None:
     """Make the next micro-batch fail once its files exist."""
-    write = AppendTable.write
+    write = Versions.write
 
-    def failing_write(table: AppendTable, rows, version: int) -> None:
+    def failing_write(table: Versions, rows, version: int) -> None:
         if after_commit:
             write(table, rows, version)
         else:
             rows.write.parquet(*table.paths([version]))
         raise OSError("stopped for the test")
 
-    patch.setattr(AppendTable, "write", failing_write)
+    patch.setattr(Versions, "write", failing_write)
 
 
-@pytest.mark.parametrize(
-    ("name", "after_commit"), [(name, i % 2 == 1) for i, name in enumerate(STREAMS)]
-)
-def test_a_stopped_stream_resumes_exactly(spark, awkward_dir, tmp_path, name, after_commit):
+def stop_at_both_points(run: Callable[[], object]) -> None:
+    """Stop the next micro-batch before its commit, and its repetition after the commit."""
+    for after_commit in (False, True):
+        with pytest.MonkeyPatch.context() as patch:
+            fail_while_storing(patch, after_commit)
+            with pytest.raises(StreamingQueryException, match="stopped for the test"):
+                run()
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stopped_stream_resumes_exactly(spark, awkward_dir, tmp_path, name):
     job, data, output = getattr(streams, name), str(tmp_path / "in"), str(tmp_path / "out")
     arrive = arriving_copy(awkward_dir, Path(data), parts=2)
     arrive(0)
     job(spark, data, output)
     arrive(1)
-    with pytest.MonkeyPatch.context() as patch:
-        fail_while_storing(patch, after_commit)
-        with pytest.raises(StreamingQueryException, match="stopped for the test"):
-            job(spark, data, output)
+    stop_at_both_points(lambda: job(spark, data, output))
     sql = getattr(streams, f"{name.upper()}_SQL")
     assert_matches_sql(job(spark, data, output), sql, awkward_dir)
 
 
+def test_lookups_are_read_at_the_start_and_not_for_each_batch(
+    spark, awkward_dir, rows_read, tmp_path
+):
+    arrive = arriving_copy(awkward_dir, tmp_path, parts=3)
+    for part in range(3):
+        arrive(part)
+    tables = Tables(spark, str(tmp_path))
+    stream = read_transaction_stream(spark, f"{tmp_path}/card_transactions.parquet", "parquet", 1)
+    lookups = tables.categories, tables.cards, tables.holders
+    job = monitors.enriched_transactions(stream, tmp_path / "out", *lookups)
+    at_start = {name: counter.value for name, counter in rows_read.items()}
+    assert_matches_sql(job.catch_up(), streams.STREAM_ENRICHED_TRANSACTIONS_SQL, awkward_dir)
+    assert job.table.versions() == [0, 1, 2]
+    assert {name: counter.value for name, counter in rows_read.items()} == at_start
+
+
+def test_a_large_lookup_is_not_shuffled_for_a_small_batch(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1_000)
+    lookup = StoredLookup(spark.range(10_000).toDF("listed"), {"id": "listed"})
+    joined = lookup.join(spark.range(9_995, 10_005))
+    assert "SortMergeJoin" not in plan_of(joined)
+    assert (joined.count(), joined.dropna().count()) == (10, 5)
+
+
+def test_a_hot_card_in_a_batch_spreads_with_the_partitions(spark, configure, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "64")
+    lookup = StoredLookup(spark.range(0, 1_000, 2).toDF("listed"), {"card_id": "listed"})
+    joined = lookup.join(spark.range(6_400, numPartitions=64).selectExpr("id % 1 AS card_id"))
+    assert joined.selectExpr("spark_partition_id()", "listed").distinct().count() > 32
+    assert lookup.sieve(spark.range(1_000).toDF("card_id")).count() == 500
+
+
 def test_an_alert_appears_at_once_and_is_updated(spark, tmp_path):
     arrivals = tmp_path / "arrivals"
     arrivals.mkdir()
@@ -127,6 +167,7 @@ def test_streamed_scores_are_those_of_the_saved_model(spark, configure, medium_d
     arrive(0)
     streams.stream_model_scores(spark, data, output)
     arrive(1)
+    stop_at_both_points(lambda: streams.stream_model_scores(spark, data, output))
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     streamed = streams.stream_model_scores(spark, data, output)
 
