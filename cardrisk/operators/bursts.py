@@ -21,8 +21,12 @@ def credential_attempts(purchases: DataFrame) -> DataFrame:
 
 
 def micro_payments(purchases: DataFrame, below: int | Decimal = 5) -> DataFrame:
-    """The dated purchases on known cards that are small enough to be a test of a stolen number."""
-    return traceable(purchases.where(F.col("amount_value") < below))
+    """The dated purchases on known cards that are small enough to be a test of a stolen number.
+
+    A payment that was delivered several times is one payment.
+    """
+    small = traceable(purchases.where(F.col("amount_value") < below))
+    return small.select("id", "card_id", "merchant_id", "ts").distinct()
 
 
 def bursts(attempts: DataFrame, gap: timedelta = DEFAULT_GAP, min_attempts: int = 3) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.predicates import has_error, is_night
 from cardrisk.functions.ratios import sample_stddev
-from cardrisk.operators.activity import activity_measures
 from cardrisk.operators.cleaning import traceable
 from cardrisk.operators.indicators import CARD_DAY, with_day
 from cardrisk.operators.joins import lookup_join
@@ -55,7 +54,10 @@ def card_indicator_table(purchases: DataFrame) -> DataFrame:
 
     ``merchant_risk`` is the mean error share of the merchants that the card paid, per purchase.
     """
-    error_share = F.count_if(has_error(F.col("errors"))) / F.count("*")
+    columns = "card_id", "merchant_id", "merchant_city", "amount_value", "ts", "hour"
+    narrow = purchases.select(*columns, has_error(F.col("errors")).alias("failed"))
+    purchases = materialize(narrow, "purchase-facts")
+    error_share = F.count_if("failed") / F.count("*")
     merchants = purchases.groupBy(F.col("merchant_id").alias("rated_merchant")).agg(
         error_share.alias("merchant_error_share")
     )
@@ -88,7 +90,8 @@ def card_indicator_table(purchases: DataFrame) -> DataFrame:
 
 
 def _active_days(purchases: DataFrame) -> DataFrame:
-    return with_day(traceable(purchases)).groupBy(CARD_DAY).agg(*activity_measures())
+    days = with_day(traceable(purchases)).groupBy(CARD_DAY)
+    return days.agg(F.count("*").alias("tx_count"), F.sum("amount_value").alias("total_amount"))
 
 
 def _streaks(purchases: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from cardrisk.operators.cleaning import traceable
 from cardrisk.operators.enrichment import with_category
 from cardrisk.operators.indicators import with_day
 from cardrisk.operators.joins import lookup_join
-from cardrisk.sources.workspace import materialize
+from cardrisk.sources.workspace import Scratch, materialize
 
 
 def with_flagged_day(purchases: DataFrame, suspicious_days: DataFrame) -> DataFrame:
@@ -49,33 +49,53 @@ def merchant_risk_history(purchases: DataFrame, suspicious_days: DataFrame) -> D
 
 
 def common_points_of_purchase(
-    purchases: DataFrame, labels: DataFrame, lookback_days: int = 30, min_cards: int = 3
+    purchases: DataFrame,
+    labels: DataFrame,
+    lookback_days: int = 30,
+    min_cards: int = 3,
+    min_lift: float = 2.0,
+    min_deviations: float = 3.0,
 ) -> DataFrame:
-    """Merchants whose customers' cards were defrauded soon after, as places where details may leak.
+    """Merchants whose customers were defrauded unusually often, as places where details may leak.
 
     A card counts for a merchant if it paid there in the ``lookback_days`` days before the day of
-    its first confirmed fraud. The share is of all cards that the merchant served.
+    its first confirmed fraud. ``base_pct`` is the share of such cards over all merchants, and
+    ``lift`` is a merchant's own share divided by it. A merchant is listed if it has ``min_cards``
+    of them, a lift of ``min_lift``, and ``min_deviations`` Poisson deviations more than expected.
     """
-    known = with_day(traceable(purchases))
-    first_frauds = (
-        lookup_join(known, labels.where("is_fraud"), {"id": "transaction_id"}, "inner")
-        .groupBy(F.col("card_id").alias("defrauded_card"))
-        .agg(F.min("day").alias("first_fraud"))
-    )
-    first_frauds = materialize(first_frauds, "first-frauds")
-    visits = lookup_join(known, first_frauds, {"card_id": "defrauded_card"})
-    came_before = F.datediff("first_fraud", "day").between(1, lookback_days)
-    defrauded = F.count_if("came_before")
-    return (
-        visits.groupBy("merchant_id", "card_id")
-        .agg(F.max(came_before).alias("came_before"))
-        .groupBy("merchant_id")
-        .agg(
-            F.count("*").alias("card_count"),
-            defrauded.alias("defrauded_card_count"),
-            percentage(defrauded, F.count("*")).alias("defrauded_pct"),
+    known = with_day(traceable(purchases)).select("id", "card_id", "merchant_id", "day")
+    with Scratch() as scratch:
+        known = scratch.materialize(known, "visits")
+        first_frauds = (
+            lookup_join(known, labels.where("is_fraud"), {"id": "transaction_id"}, "inner")
+            .groupBy(F.col("card_id").alias("defrauded_card"))
+            .agg(F.min("day").alias("first_fraud"))
         )
-        .where(F.col("defrauded_card_count") >= min_cards)
+        first_frauds = scratch.materialize(first_frauds, "first-frauds")
+        came_before = F.datediff("first_fraud", "day").between(1, lookback_days)
+        merchants = (
+            lookup_join(known.dropna(), first_frauds, {"card_id": "defrauded_card"})
+            .groupBy("merchant_id", "card_id")
+            .agg(F.max(came_before).alias("came_before"))
+            .groupBy("merchant_id")
+            .agg(F.count("*"), F.count_if("came_before"))
+            .toDF("merchant_id", "card_count", "defrauded_card_count")
+        )
+        merchants = materialize(merchants, "merchant-exposure")
+
+    served, defrauded = F.col("card_count"), F.col("defrauded_card_count")
+    totals = merchants.agg(F.sum(served), F.sum(defrauded)).first()
+    all_served, all_defrauded = (F.lit(total).cast("long") for total in totals)
+    expected = F.try_divide(served.cast("double") * all_defrauded, all_served)
+    return merchants.select(
+        "*",
+        percentage(defrauded, served).alias("defrauded_pct"),
+        percentage(all_defrauded, all_served).alias("base_pct"),
+        F.try_divide(defrauded, expected).alias("lift"),
+    ).where(
+        (defrauded >= min_cards)
+        & (F.col("lift") >= min_lift)
+        & (defrauded - expected >= min_deviations * F.sqrt(expected))
     )
 
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.operators.cleaning import traceable
@@ -14,32 +14,44 @@ DEFAULT_TRAVEL_TIME = timedelta(minutes=30)
 def rapid_city_changes(purchases: DataFrame, within: timedelta = DEFAULT_TRAVEL_TIME) -> DataFrame:
     """The moments at which a card is in another city than at its last use, ``within`` ago at most.
 
-    Online purchases have no place and are skipped. Cities are compared in upper case and without
-    outer spaces, since a change of spelling is no journey. Two cities in the same second are a
-    change with a gap of zero.
+    Online purchases have no place and are skipped. Case, outer spaces and Unicode form do not make
+    another city, since a change of spelling is no journey. Two cities in the same second are a
+    change with a gap of zero, and the next use differs from at least one of them.
 
     Each card-day is put in order by itself, with the end of the day before copied in. It has at
     most one row per second, however busy the card.
     """
     if within > timedelta(days=1):
         raise ValueError("within must not exceed one day")
+    spellings = F.struct(_place(F.col("city")).alias("place"), "city")
     moments = (
         traceable(purchases)
         .withColumn("city", F.upper(F.trim("merchant_city")))
         .where(~F.col("city").isin("", ONLINE))
         .groupBy("card_id", "ts")
-        .agg(F.min("city").alias("first_city"), F.max("city").alias("to_city"))
+        .agg(F.min(spellings).city.alias("first_city"), F.max(spellings).city.alias("to_city"))
     )
     own_day, next_day = F.to_date("ts"), F.to_date(F.col("ts") + F.lit(within))
     in_order = Window.partitionBy("card_id", "day").orderBy("ts")
-    simultaneous = F.col("first_city") != F.col("to_city")
-    from_city = F.when(simultaneous, F.col("first_city")).otherwise(F.lag("to_city").over(in_order))
-    since = F.when(simultaneous, F.col("ts")).otherwise(F.lag("ts").over(in_order))
+    before = {f"earlier_{n}": F.lag(n).over(in_order) for n in ("ts", "first_city", "to_city")}
+    origins = [_if_elsewhere(n) for n in ("first_city", "earlier_to_city", "earlier_first_city")]
+    gap = F.col("ts") - F.nvl2(origins[0], F.col("ts"), F.col("earlier_ts"))
     return (
         moments.withColumn("day", F.explode(F.array_distinct(F.array(own_day, next_day))))
-        .withColumns({"from_city": from_city, "gap_seconds": (F.col("ts") - since).cast("long")})
+        .withColumns(before)
         .where(F.col("day") == own_day)
-        .where(F.col("from_city") != F.col("to_city"))
+        .withColumns({"from_city": F.coalesce(*origins), "gap_seconds": gap.cast("long")})
         .where(F.col("gap_seconds") <= within.total_seconds())
+        .dropna(subset="from_city")
         .select("card_id", "ts", "from_city", "to_city", "gap_seconds")
     )
+
+
+def _place(city: Column) -> Column:
+    return F.collate(city, "UNICODE_CI")
+
+
+def _if_elsewhere(name: str) -> Column:
+    """The city in a column, unless it is ``to_city``. Equal bytes spare the slower comparison."""
+    city, here = F.col(name), F.col("to_city")
+    return F.when((city != here) & (_place(city) != _place(here)), city)

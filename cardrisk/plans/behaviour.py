@@ -90,11 +90,11 @@ def credential_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts.bursts(bursts.credential_attempts(Tables(spark, data_dir).purchases))
 
 
-def _bursts_sql(is_attempt: str) -> str:
+def _bursts_sql(attempts: str) -> str:
     return f"""{TERMS},
 attempts AS (
     SELECT *, ts > lag(ts) OVER (PARTITION BY card_id ORDER BY ts) + INTERVAL 10 MINUTES AS opens
-    FROM traceable WHERE {is_attempt}
+    FROM ({attempts})
 )
 SELECT card_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS attempt_count,
        count(DISTINCT merchant_id) AS merchant_count
@@ -104,7 +104,9 @@ GROUP BY card_id, burst HAVING attempt_count >= 3
 """
 
 
-CREDENTIAL_ERROR_BURSTS_SQL = _bursts_sql("regexp_matches(errors, 'Bad PIN|Bad CVV')")
+CREDENTIAL_ERROR_BURSTS_SQL = _bursts_sql(
+    "SELECT * FROM traceable WHERE regexp_matches(errors, 'Bad PIN|Bad CVV')"
+)
 
 
 def micro_payment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +114,7 @@ def micro_payment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts.bursts(bursts.micro_payments(Tables(spark, data_dir).purchases))
 
 
-MICRO_PAYMENT_BURSTS_SQL = _bursts_sql("amount_value < 5")
+MICRO_PAYMENT_BURSTS_SQL = _bursts_sql("SELECT DISTINCT * FROM traceable WHERE amount_value < 5")
 
 
 def rapid_city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,16 +124,19 @@ def rapid_city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RAPID_CITY_CHANGES_SQL = f"""{TERMS},
 moments AS (
-    SELECT card_id, ts, min(city) AS first_city, max(city) AS to_city
+    SELECT card_id, ts, list(city ORDER BY nfc_normalize(city) COLLATE en, city) AS cities
     FROM (SELECT *, upper(trim(merchant_city, ' ')) AS city FROM traceable)
     WHERE city NOT IN ('', 'ONLINE') GROUP BY ALL
+),
+compared AS (
+    SELECT card_id, ts, cities[-1] AS to_city, lag(ts) OVER uses AS earlier_ts,
+           [cities[1], lag(cities[-1]) OVER uses, lag(cities[1]) OVER uses] AS origins
+    FROM moments WINDOW uses AS (PARTITION BY card_id ORDER BY ts)
 )
-SELECT card_id, ts, if(first_city <> to_city, first_city, lag(to_city) OVER uses) AS from_city,
-       to_city,
-       if(first_city <> to_city, 0, date_diff('second', lag(ts) OVER uses, ts)) AS gap_seconds
-FROM moments
-WINDOW uses AS (PARTITION BY card_id ORDER BY ts)
-QUALIFY from_city <> to_city AND gap_seconds <= 1800
+SELECT card_id, ts,
+       [c FOR c IN origins IF nfc_normalize(c) <> nfc_normalize(to_city)][1] AS from_city, to_city,
+       if(from_city = origins[1], 0, date_diff('second', earlier_ts, ts)) AS gap_seconds
+FROM compared WHERE from_city IS NOT NULL AND gap_seconds <= 1800
 """
 
 

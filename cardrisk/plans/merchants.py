@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.inputs import Tables
-from cardrisk.operators import categories, exposure
+from cardrisk.operators import categories, category_limits, exposure
 from cardrisk.operators.activity import code_activity
 from cardrisk.operators.enrichment import with_category
 from cardrisk.operators.indicators import card_days
@@ -61,6 +61,24 @@ def category_amount_quantiles_approx(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+def category_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases above three times the exact 95th percentile of their category."""
+    tables = Tables(spark, data_dir)
+    return category_limits.category_limit_alerts(tables.purchases, tables.categories)
+
+
+CATEGORY_LIMIT_ALERTS_SQL = f"""{TERMS},
+limits AS (
+    SELECT merchant_category, amounts[(len(amounts) + 1) // 2] AS median_amount,
+           3 * amounts[(95 * len(amounts) + 99) // 100]::DECIMAL(28, 2) AS limit_amount
+    FROM (SELECT merchant_category, list_sort(list(amount_value)) AS amounts
+          FROM enriched GROUP BY ALL)
+)
+SELECT id, card_id, merchant_id, merchant_category, amount_value, median_amount, limit_amount
+FROM enriched JOIN limits USING (merchant_category) WHERE amount_value > limit_amount
+"""
+
+
 def category_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's mean amount, error rate and share of purchases on flagged card-days."""
     tables = Tables(spark, data_dir)
@@ -93,7 +111,7 @@ GROUP BY ALL
 
 
 def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merchants that three or more cards paid in the 30 days before their first confirmed fraud."""
+    """Merchants that unusually many cards paid in the 30 days before their first known fraud."""
     tables = Tables(spark, data_dir)
     return exposure.common_points_of_purchase(tables.purchases, tables.labels)
 
@@ -102,10 +120,20 @@ COMMON_POINTS_OF_PURCHASE_SQL = f"""{TERMS},
 first_frauds AS (
     SELECT card_id, min(day) AS first_fraud
     FROM traceable JOIN fraud_labels ON id = transaction_id WHERE is_fraud GROUP BY ALL
+),
+merchants AS (
+    SELECT merchant_id, count(DISTINCT card_id) AS served,
+           count(DISTINCT card_id) FILTER (first_fraud - day BETWEEN 1 AND 30) AS defrauded
+    FROM traceable LEFT JOIN first_frauds USING (card_id)
+    WHERE merchant_id IS NOT NULL GROUP BY ALL
+),
+compared AS (
+    SELECT *, sum(served) OVER () AS all_served, sum(defrauded) OVER () AS all_defrauded,
+           served * all_defrauded / all_served AS expected
+    FROM merchants
 )
-SELECT merchant_id, count(DISTINCT card_id) AS card_count,
-       count(DISTINCT card_id) FILTER (first_fraud - day BETWEEN 1 AND 30) AS defrauded_card_count,
-       {rounded("100 * defrauded_card_count", "card_count")} AS defrauded_pct
-FROM traceable LEFT JOIN first_frauds USING (card_id)
-GROUP BY merchant_id HAVING defrauded_card_count >= 3
+SELECT merchant_id, served AS card_count, defrauded AS defrauded_card_count,
+       {rounded("100 * defrauded", "served")} AS defrauded_pct,
+       {rounded("100 * all_defrauded", "all_served")} AS base_pct, defrauded / expected AS lift
+FROM compared WHERE defrauded >= 3 AND lift >= 2 AND defrauded - expected >= 3 * sqrt(expected)
 """

@@ -35,6 +35,7 @@ def transaction_scans(plan: str) -> list[set[str]]:
         ("credit_band_error_rates", "amount card_id errors"),
         ("rule_limit_sweep", "amount card_id date merchant_city"),
         ("high_risk_days", "amount card_id date merchant_city errors"),
+        ("cohort_comparison", "amount card_id date merchant_city"),
         ("new_category_purchases", "id amount card_id date mcc"),
     ],
 )
@@ -43,6 +44,23 @@ def test_one_scan_of_only_the_needed_columns(plan, name, columns):
     assert transaction_scans(plan(name)) == [set(columns.split())]
 
 
+@pytest.mark.parametrize(
+    ("name", "passes"),
+    [
+        ("card_cohorts", 1),
+        ("card_indicator_table", 1),
+        ("common_points_of_purchase", 1),
+        ("fraud_model_scores", 2),
+        ("fraud_model_comparison", 2),
+    ],
+)
+@pytest.mark.usefixtures("no_broadcasts")
+def test_passes_over_the_transactions_probes_included(spark, small_dir, rows_read, name, passes):
+    JOBS[name](spark, small_dir).collect()
+    rows = spark.read.parquet(f"{small_dir}/card_transactions.parquet").count()
+    assert rows_read["card_transactions"].value == passes * rows
+
+
 @pytest.mark.parametrize("name", ["high_risk_days", "active_day_streaks", "rapid_city_changes"])
 def test_amount_and_time_are_parsed_once(plan, name):
     text = plan(name)

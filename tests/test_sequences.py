@@ -99,3 +99,23 @@ def test_city_changes_ignore_spelling_and_online_purchases(spark):
         (1, datetime(2024, 1, 16, 0, 15), "ASHBY", "BROOKVALE", 1800),
         (1, datetime(2024, 1, 16, 9), "ASHBY", "CORVIN", 0),
     ]
+
+
+def test_a_city_in_another_unicode_form_is_no_change(spark):
+    uses = [("12:00:00", "R\u00e9v"), ("12:05:00", "Re\u0301v"), ("12:05:00", "R\u00e9v")]
+    rows = [payment(date=f"2024-01-15 {time}", merchant_city=city) for time, city in uses]
+    assert rows_of(travel.rapid_city_changes(purchases(spark, rows))) == []
+
+
+@pytest.mark.parametrize(("later", "other"), [("ASHBY", "CORVIN"), ("CORVIN", "ASHBY")])
+def test_a_use_after_two_cities_at_once_is_a_change_in_either(spark, later, other):
+    uses = [("12:00:00", "Ashby"), ("12:00:00", "Corvin"), ("12:05:00", later)]
+    rows = [payment(date=f"2024-01-15 {time}", merchant_city=city) for time, city in uses]
+    changes = sorted(rows_of(travel.rapid_city_changes(purchases(spark, rows))))
+    assert [change[2:] for change in changes] == [("ASHBY", "CORVIN", 0), (other, later, 300)]
+
+
+def test_one_small_payment_delivered_three_times_is_no_burst(spark):
+    rows = [payment(id=9)] * 3 + [payment(card_id=2)] * 3
+    found = bursts.bursts(bursts.micro_payments(purchases(spark, rows)))
+    assert rows_of(found.select("card_id", "attempt_count")) == [(2, 3)]
