@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.inputs import Tables
-from cardrisk.operators import cleaning
+from cardrisk.operators import cleaning, intake
+from cardrisk.operators.reshaping import union_all
 from cardrisk.plans.terms import TERMS
-from cardrisk.sources import schemas
-from cardrisk.sources.csv_files import parse_csv_files
+from cardrisk.sources import datasets, schemas
+from cardrisk.sources.csv_files import UNDECLARED, file_lines, parse_csv_files
+from cardrisk.sources.datasets import save_dataset
+from cardrisk.sources.workspace import Scratch, materialize, output_folder
 
 
 def load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +17,35 @@ def load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_csv_files(Tables(spark, data_dir).transaction_files, schemas.TRANSACTIONS)
 
 
+def transaction_intake(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add the sound new lines of the delivered files to the history, and account for each file.
+
+    ``transaction_history`` and ``quarantine`` are overwritten in the output folder, so a run that
+    stopped is simply repeated. The quarantine holds every other line as it was written, with its
+    outcome and its ``position`` among the file's non-empty lines after the header.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    lines = file_lines(tables.transaction_files, schemas.TRANSACTIONS).drop(UNDECLARED)
+    with Scratch() as scratch:
+        judged = intake.judge_lines(lines, tables.transactions, scratch)
+        is_accepted, position = judged.outcome == intake.ACCEPTED, judged.line_number
+        accepted = judged.where(is_accepted).select(tables.transactions.columns)
+        refused = judged.where(~is_accepted).withColumn("position", position)
+        refused = refused.select("file_name", "position", "outcome", "line")
+        save_dataset(refused, folder, datasets.QUARANTINE)
+        save_dataset(tables.transactions.union(accepted), folder, datasets.TRANSACTION_HISTORY)
+        every_file = union_all([judged, tables.transaction_files.select("file_name")])
+        return materialize(intake.intake_account(every_file), "intake-account")
+
+
+def delivered_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values, currency text and mangled codes in every column that the files deliver."""
+    files = Tables(spark, data_dir).transaction_files
+    return intake.delivered_column_profile(file_lines(files, schemas.TRANSACTIONS))
+
+
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions with a positive amount, with that amount and the parts of their time."""
     return Tables(spark, data_dir).purchases
