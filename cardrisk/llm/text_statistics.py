@@ -1,6 +1,6 @@
 """Counts and ratios that describe a text, as built-in Spark expressions."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,7 +67,7 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
             "n_distinct_words": F.size(F.array_distinct(all_words)),
             "n_letterless_words": F.size(all_words) - matches(rf"\p{{L}}[^{SPACE_CLASS}]*"),
             "n_stutters": F.size(stutters),
-            "n_repeat_words": let(_words_in_repeats, _windows(all_words)),
+            "n_repeat_words": _repeat_words(all_words),
             "n_symbols": matches("[#*$%&|<>]"),
             "n_capitals": matches(r"\p{Lu}"),
             "n_digits": matches("[0-9]"),
@@ -89,18 +89,26 @@ def measure(counts: Column, name: str) -> Column:
     return counts[numerator] / (F.greatest(counts[denominator], F.lit(1)) if denominator else 1)
 
 
-def _windows(all_words: Column) -> Column:
-    """Every run of consecutive words that fills a window, as one string."""
+def _repeat_words(all_words: Column) -> Column:
+    """Equal windows have equal hashes of any of their words, which clears most texts cheaply."""
+    hashes = _windows(all_words, range(0, REPEAT_WINDOW, 2), F.xxhash64)
+    may_repeat = let(lambda found: F.size(F.array_distinct(found)) < F.size(found), hashes)
+    whole = _windows(all_words, range(REPEAT_WINDOW), lambda *parts: F.concat_ws(" ", *parts))
+    return F.when(may_repeat, let(_words_in_repeats, whole)).otherwise(0)
+
+
+def _windows(all_words: Column, places: Iterable[int], combine: Callable[..., Column]) -> Column:
+    """One value per window, from the words at some places in it."""
 
     def window(_: Column, start: Column) -> Column:
-        return F.concat_ws(" ", *[all_words[start + i] for i in range(REPEAT_WINDOW)])
+        return combine(*[all_words[start + place] for place in places])
 
     count = F.greatest(F.size(all_words) - REPEAT_WINDOW + 1, F.lit(0))
     return F.transform(F.array_repeat(F.lit(0), count), window)
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    """Sorting puts equal windows side by side. Most texts have none, and skip it."""
+    """Sorting puts equal windows side by side."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
@@ -115,6 +123,4 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda a, b: a + b)
 
     entries = F.transform(windows, lambda w, i: F.struct(w.alias("words"), i.alias("start")))
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    count = let(covered, let(repeated_starts, F.sort_array(entries)))
-    return F.when(has_repeats, count).otherwise(0)
+    return let(covered, let(repeated_starts, F.sort_array(entries)))
