@@ -42,6 +42,7 @@ def cut_into_segments(texts: pa.StringArray) -> Segments:
     No pre-token reaches across such a place, and the two characters around or after it decide
     that. So the ids of a text are those of its segments, whatever else the text holds.
     """
+    texts = texts.cast(pa.string())
     _, offset_buffer, data = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int32)[texts.offset : texts.offset + len(texts) + 1]
     content = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]

@@ -68,3 +68,8 @@ def test_the_mix_holds_the_planned_copies_of_odd_and_repeated_rows(spark):
     assert Counter((r.doc_id, r.source, len(words_of(r.text))) for r in mixed.collect()) == +planned
     assert planned[9, "c", 4] % 700 > 0
     assert_sampled_systematically(plan.collect())
+
+
+def test_no_documents_or_no_words_give_an_empty_mix(spark, no_documents):
+    for table in (no_documents, documents(spark, [(1, None, None)])):
+        assert apply_mix(table, jobs.cyclic_mix_plan(table)).collect() == []

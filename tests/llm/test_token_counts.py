@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from cardrisk.llm import encoding
 from cardrisk.llm.encoding import Encoder, tokenizer_file
+from cardrisk.llm.line_dedup import strip_common_lines
 from cardrisk.llm.token_counts import apply_edits, attach_edits, count_tokens
 from cardrisk.sources.workspace import materialize
 from tests.llm.corpora import documents, prose
@@ -56,7 +57,7 @@ def test_segments_give_the_ids_of_the_whole_text(monkeypatch, name, special_as_t
 
 
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
-def test_counts_stay_exact_through_rounds_of_edits(spark, name):
+def test_counts_stay_exact_through_successive_edits(spark, name):
     random, encoder = Random(6), Encoder(tokenizer_file(name))
     texts = [noise(random, n * 3) for n in range(300)]
     counted = count_tokens(documents(spark, list(enumerate(texts))), encoder)
@@ -103,3 +104,8 @@ def test_odd_documents(spark, encoder, odd_documents, no_documents):
     assert_counts_are_exact(rows)
     nothing = attach_edits(count_tokens(no_documents, encoder), edits)
     assert apply_edits(nothing, encoder).collect() == []
+
+
+def test_texts_that_are_all_missing_or_come_from_another_operator(spark, encoder):
+    stripped = strip_common_lines(documents(spark, [(1, None), (2, "")]))
+    assert count_tokens(stripped, encoder).select("n_tokens").collect() == [(0,), (0,)]
