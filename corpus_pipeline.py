@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stag
 All but the last return the columns of the documents. The last returns the pieces of the sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.llm import jobs, line_dedup, mixing, near_duplicates, quality_rules
@@ -58,3 +60,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             scratch.release(*written)
             written = [docs]
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline from the command line. Spark's settings come from the launcher."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet")
+    parser.add_argument("output", help="a new Parquet dataset for the pieces")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    run(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
