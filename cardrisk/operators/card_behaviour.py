@@ -14,7 +14,7 @@ from cardrisk.operators.cleaning import traceable
 from cardrisk.operators.indicators import CARD_DAY, with_day
 from cardrisk.operators.joins import lookup_join
 from cardrisk.settings import DEFAULT_LIMITS
-from cardrisk.sources.workspace import materialize
+from cardrisk.sources.workspace import Scratch, materialize
 
 
 def spending_variability(purchases: DataFrame) -> DataFrame:
@@ -56,14 +56,19 @@ def card_indicator_table(purchases: DataFrame) -> DataFrame:
     """
     columns = "card_id", "merchant_id", "merchant_city", "amount_value", "ts", "hour"
     narrow = purchases.select(*columns, has_error(F.col("errors")).alias("failed"))
-    purchases = materialize(narrow, "purchase-facts")
+    with Scratch() as scratch:
+        indicators = _indicators(scratch.materialize(narrow, "purchase-facts"), scratch)
+        return materialize(indicators, "card-indicators")
+
+
+def _indicators(purchases: DataFrame, scratch: Scratch) -> DataFrame:
     error_share = F.count_if("failed") / F.count("*")
     merchants = purchases.groupBy(F.col("merchant_id").alias("rated_merchant")).agg(
         error_share.alias("merchant_error_share")
     )
     rated = lookup_join(
         purchases.where(F.col("card_id").isNotNull()),
-        materialize(merchants, "merchant-error-shares"),
+        scratch.materialize(merchants, "merchant-error-shares"),
         {"merchant_id": "rated_merchant"},
     )
     overall = rated.groupBy("card_id").agg(

@@ -17,7 +17,7 @@ from cardrisk.operators.joins import lookup_join, salted_join
 from cardrisk.operators.reshaping import union_all
 from cardrisk.operators.running_sums import with_sums_before
 from cardrisk.settings import CRITICAL_RISK_SCORE, DEFAULT_WEIGHTS, ScoreWeights
-from cardrisk.sources.workspace import materialize
+from cardrisk.sources.workspace import Scratch, materialize
 
 
 def card_block_replay(
@@ -30,36 +30,10 @@ def card_block_replay(
 
     The later spending is what a block would have stopped, split by the verdicts on it.
     """
-    facts = materialize(_facts(purchases).drop("merchant_id"), "purchase-facts")
-    so_far = Window.partitionBy("card_id", "midnight").orderBy("time")
-    blocks = (
-        _card_moments(facts, cities_within=["card_id", "midnight"])
-        .withColumns({figure: F.sum(figure).over(so_far) for figure in DAILY_FIGURES})
-        .withColumn("risk_score", risk_score(weights))
-        .where(F.col("risk_score") >= min_score)
-        .groupBy(F.col("card_id").alias("blocked_card"))
-        .agg(F.min("time").alias("block_time"), F.min_by("risk_score", "time").alias("risk_score"))
-    )
-    blocks = materialize(blocks, "blocks")
-    blocked = lookup_join(facts, blocks, {"card_id": "blocked_card"}, "inner")
-    # The purchases that caused a block stay in, so that a card without later ones has a row too.
-    blocked = blocked.where(F.col("time") >= F.col("block_time"))
-    is_stopped = F.col("time") > F.col("block_time")
-
-    def stopped(condition: Column | bool) -> Column:
-        amount = F.when(is_stopped & condition, F.col("amount_value"))
-        return F.zeroifnull(F.sum(amount)).cast(MONEY_TOTAL)
-
-    return (
-        lookup_join(blocked, labels.dropna(), {"id": "transaction_id"})
-        .groupBy("card_id", from_seconds(F.col("block_time")).alias("block_ts"), "risk_score")
-        .agg(
-            F.count_if(is_stopped).alias("stopped_count"),
-            stopped(True).alias("stopped_amount"),
-            stopped(F.col("is_fraud")).alias("fraud_amount"),
-            stopped(~F.col("is_fraud")).alias("honest_amount"),
-        )
-    )
+    with Scratch() as scratch:
+        facts = scratch.materialize(_facts(purchases).drop("merchant_id"), "purchase-facts")
+        blocks = scratch.materialize(_first_critical(facts, weights, min_score), "blocks")
+        return materialize(_stopped_spending(facts, blocks, labels), "block-replay")
 
 
 def point_in_time_indicators(purchases: DataFrame) -> DataFrame:
@@ -120,6 +94,40 @@ def _card_moments(facts: DataFrame, cities_within: list[str], *more_sums: str) -
     )
 
 
+def _first_critical(facts: DataFrame, weights: ScoreWeights, min_score: int) -> DataFrame:
+    so_far = Window.partitionBy("card_id", "midnight").orderBy("time")
+    return (
+        _card_moments(facts, cities_within=["card_id", "midnight"])
+        .withColumns({figure: F.sum(figure).over(so_far) for figure in DAILY_FIGURES})
+        .withColumn("risk_score", risk_score(weights))
+        .where(F.col("risk_score") >= min_score)
+        .groupBy(F.col("card_id").alias("blocked_card"))
+        .agg(F.min("time").alias("block_time"), F.min_by("risk_score", "time").alias("risk_score"))
+    )
+
+
+def _stopped_spending(facts: DataFrame, blocks: DataFrame, labels: DataFrame) -> DataFrame:
+    blocked = lookup_join(facts, blocks, {"card_id": "blocked_card"}, "inner")
+    # The purchases that caused a block stay in, so that a card without later ones has a row too.
+    blocked = blocked.where(F.col("time") >= F.col("block_time"))
+    is_stopped = F.col("time") > F.col("block_time")
+
+    def stopped(condition: Column | bool) -> Column:
+        amount = F.when(is_stopped & condition, F.col("amount_value"))
+        return F.zeroifnull(F.sum(amount)).cast(MONEY_TOTAL)
+
+    return (
+        lookup_join(blocked, labels.dropna(), {"id": "transaction_id"})
+        .groupBy("card_id", from_seconds(F.col("block_time")).alias("block_ts"), "risk_score")
+        .agg(
+            F.count_if(is_stopped).alias("stopped_count"),
+            stopped(True).alias("stopped_amount"),
+            stopped(F.col("is_fraud")).alias("fraud_amount"),
+            stopped(~F.col("is_fraud")).alias("honest_amount"),
+        )
+    )
+
+
 def _card_histories(facts: DataFrame) -> DataFrame:
     # Amounts are taken relative to the card's first, which is part of every history. Their sums of
     # squares then lose no digits, and equal amounts have a deviation of exactly zero.
