@@ -107,8 +107,9 @@ def test_a_training_window_has_every_span_that_touches_it(spark):
     windows = training_windows(frame(spark, [(text, spans)], LABELLED)).collect()
     assert len(windows) == len(spans)
     for window, start, found in windows:
-        assert text.startswith(window, start)
-        assert found == [span for span in spans if start < span[2] and span[1] < start + len(window)]
+        end = start + len(window)
+        assert window == text[start:end]
+        assert found == [span for span in spans if start < span[2] and span[1] < end]
 
 
 def test_held_out_spans_are_found_exactly(tagger):
