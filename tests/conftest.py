@@ -16,6 +16,9 @@ from tests import samples
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# The tests run thousands of tiny queries, for which the optimising compiler never pays.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -23,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "America/New_York")
