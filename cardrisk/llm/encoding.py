@@ -3,20 +3,23 @@
 import json
 import os
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cardrisk.llm.arrays import offsets_of
+from cardrisk.llm.arrays import list_array, offsets_of
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _REMEMBERED_SEGMENTS = 1_000_000
 _SEGMENTS_PER_CALL = 2_000
+_SEGMENTS_PER_STRING = 200
 
 
 def _byte_table(members: bytes) -> np.ndarray:
@@ -63,10 +66,12 @@ class Encoder:
     """
 
     def __init__(self, path: str | Path, special_as_text: bool = True):
-        self._definition = Path(path).read_text(encoding="utf-8")
-        splitting = json.dumps(json.loads(self._definition)["pre_tokenizer"])
+        definition = json.loads(Path(path).read_text(encoding="utf-8"))
+        splitting = json.dumps(definition["pre_tokenizer"])
         if '"ByteLevel"' not in splitting or '"add_prefix_space": true' in splitting:
             raise ValueError(f"{path} is not a byte-level tokenizer without a prefix space")
+        unwanted = dict.fromkeys(["truncation", "padding", "post_processor"])
+        self._definition = json.dumps(definition | unwanted)
         self._special_as_text = special_as_text
         self._known = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
@@ -91,17 +96,25 @@ class Encoder:
         self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
         return self._known_ids.take(coded.indices[known_count:])
 
-    def _encode(self, strings: pa.StringArray) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(strings.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._known_ids.type)
+    def _encode(self, segments: pa.StringArray) -> pa.ListArray:
+        """A word with its space can follow any segment, and long strings encode twice as fast."""
+        stands_first = ~np.asarray(pc.match_substring_regex(segments, r"^ \pL"))
+        stands_first[::_SEGMENTS_PER_STRING] = True
+        firsts, strings = np.flatnonzero(stands_first), segments.to_pylist()
+        joined = ["".join(strings[a:b]) for a, b in pairwise([*firsts.tolist(), len(strings)])]
+        encodings = self._tokenizer.encode_batch(joined, add_special_tokens=False)
+
+        starts = offsets_of(pc.utf8_length(segments).to_numpy())
+        places = np.array([start for encoding in encodings for start, _ in encoding.offsets], int)
+        places += np.repeat(starts[firsts], [len(encoding) for encoding in encodings])
+        ids = pa.array([token for encoding in encodings for token in encoding.ids], pa.uint32())
+        return list_array(ids, np.diff(np.searchsorted(places, starts)))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         tokenizer.encode_special_tokens = self._special_as_text
         return tokenizer
 
