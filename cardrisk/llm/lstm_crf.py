@@ -43,13 +43,31 @@ class Network(NamedTuple):
     transitions: np.ndarray
 
     def emissions(self, symbols: np.ndarray, margin: int = 0) -> np.ndarray:
-        """Scores by time, tag and window, without the ``margin`` at either end of the windows."""
-        length, (_, tags, _) = len(symbols) - 2 * margin, self.readout.shape
-        scores = np.empty((length, 2, tags, symbols.shape[1]), self.bias.dtype)
-        for time, step in zip(range(-margin, length), self._recur(symbols)):
-            if time >= 0:
-                np.matmul(self.readout, step.hidden, out=scores[time])
-        return scores[:, 0] + scores[::-1, 1] + self.bias[:, None]
+        """Scores by time, tag and window, without the ``margin`` at either end of the windows.
+
+        This is the recurrence of training, but in place and with each gate contiguous in memory.
+        The gates, and with them the hidden state, are left at twice their value.
+        """
+        (_, tags, size), windows, dtype = self.readout.shape, symbols.shape[1], self.bias.dtype
+        weights, readout = self.gates.copy(), self.readout / 2
+        weights[:, :, :size] /= 2
+        gates, inputs = (np.zeros((rows, 2, windows), dtype) for rows in weights.shape[1:])
+        hidden, cell, inputs[-1] = inputs[:size], np.zeros_like(inputs[:size]), 1
+        offer, admit, keep, show = np.split(gates, 4)
+        scores = np.empty((len(symbols) - margin, 2, tags, windows), dtype)
+        for current, score in zip(_both_ways(symbols).astype(np.intp), scores):
+            self.embedding.take(current, axis=1, out=inputs[size:-1], mode="clip")
+            np.matmul(weights, inputs.swapaxes(0, 1), out=gates.swapaxes(0, 1))
+            np.tanh(gates, out=gates)
+            gates[size:] += 1
+            offer *= admit
+            cell *= keep
+            cell += offer
+            cell *= 0.5
+            np.tanh(cell, out=hidden)
+            hidden *= show
+            np.matmul(readout, hidden.swapaxes(0, 1), out=score)
+        return scores[margin:, 0] + scores[margin:, 1][::-1] + self.bias[:, None]
 
     def is_undecided(self, emissions: np.ndarray) -> np.ndarray:
         """Where a tag could beat the outside tag, given the most favourable neighbours.
