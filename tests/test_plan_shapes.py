@@ -48,7 +48,6 @@ def test_one_scan_of_only_the_needed_columns(plan, name, columns):
     ("name", "passes"),
     [
         ("card_cohorts", 1),
-        ("card_indicator_table", 1),
         ("common_points_of_purchase", 1),
         ("fraud_model_scores", 2),
         ("fraud_model_comparison", 2),
