@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm.arrays import text_slices
 from cardrisk.llm.columns import computed, whole_text
-from cardrisk.llm.pii_patterns import KINDS, Span, pattern_spans
+from cardrisk.llm.pii_patterns import KINDS, Span, is_possible, pattern_spans
 from cardrisk.llm.tagger import SPAN_TYPE, Tagger
 
 _FINDINGS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
@@ -19,15 +19,19 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``spans`` of ``(kind, start, end, by_pattern)``, ordered by kind and then by start.
 
     Every match of a pattern is a span. The tagger reads every character, and adds those of its
-    spans that overlap none of them. Each row is searched by itself, repeated or not, and nothing is
-    shuffled. A null or empty text has no spans.
+    spans that overlap none of them. It sees only the shape of a number, so its cards must still
+    pass the checksum and its addresses be in range: an order number is no personal data.
+
+    Each row is searched by itself, repeated or not, and nothing is shuffled. A null or empty text
+    has no spans.
     """
     places = {kind: place for place, kind in enumerate(dict.fromkeys([*KINDS, *tagger.kinds]))}
 
     def findings(texts: list[str]) -> Iterator[list[tuple]]:
         for text, tagged in zip(texts, tagger.find(texts), strict=True):
             matched = pattern_spans(text)
-            added = _clear_of(matched, tagged, len(text))
+            possible = [span for span in tagged if is_possible(span, text)]
+            added = _clear_of(matched, possible, len(text))
             spans = [(*span, True) for span in matched] + [(*span, False) for span in added]
             yield sorted(spans, key=lambda span: (places[span[0]], span[1]))
 

@@ -21,12 +21,13 @@ def passes_luhn(digits: list[int]) -> bool:
 
 
 def _digits(match: str) -> list[int]:
-    return [int(character) for character in match if character.isdigit()]
+    return [int(character) for character in match if "0" <= character <= "9"]
 
 
 def _is_address(match: str) -> bool:
-    parts = [part.lstrip("0") for part in match.split(".")]
-    return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
+    """The parts of an IPv6 address, which has colons, are not limited to 255."""
+    parts = [part.lstrip("0") for part in regex.findall("[0-9]+", match)]
+    return ":" in match or all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
 def _is_card(match: str) -> bool:
@@ -47,9 +48,17 @@ _DETECTORS: dict[str, tuple[str, str, Callable[[str], bool]]] = {
 }
 _COMPILED = {kind: regex.compile(pattern) for kind, (_, pattern, _) in _DETECTORS.items()}
 
+# The checks that hold in every notation. The length of a phone number does not.
+_VALUE_CHECKS = {"ip": _is_address, "card": _is_card}
+
 KINDS = tuple(_DETECTORS)
 
 
+def is_possible(span: Span, text: str) -> bool:
+    """False for a card number with a wrong checksum and for an address out of range."""
+    return _VALUE_CHECKS.get(span.kind, bool)(text[span.start : span.end])
+
+
 def pattern_spans(text: str) -> list[Span]:
     """The leftmost matches of each kind that pass its check, by kind and then by start."""
     return [

@@ -12,7 +12,7 @@ from cardrisk.llm import jobs
 from cardrisk.llm.lstm_crf import OUTSIDE, TRAINING_MARGIN, Network, Training, new_network
 from cardrisk.llm.pii import find_personal_data, redact
 from cardrisk.llm.pii_examples import bootstrap_examples, make_examples
-from cardrisk.llm.pii_patterns import KINDS, pattern_spans
+from cardrisk.llm.pii_patterns import KINDS, Span, is_possible, pattern_spans
 from cardrisk.llm.tagger import train_tagger, training_windows
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, prose
@@ -138,6 +138,21 @@ def test_pattern_spans_stay_and_tagged_ones_are_added(spark, tagger):
     assert redact(found).first().text == redacted
 
 
+def test_tagged_numbers_must_pass_the_check_of_their_kind(spark, tagger):
+    genuine = ["4111.1111.1111.1111", "192[.]168[.]10[.]25", "2001:db8::8a2e:73"]
+    impossible = ["4111.1111.1111.1112", "4111 1111 1111 1112", "192.168.310.25"]
+    texts = [f"hanro jelkim {value} lormut dice" for value in genuine + impossible]
+    assert all(tagger.find(texts))
+    found = find_personal_data(documents(spark, list(enumerate(texts))), tagger).orderBy("doc_id")
+    assert [row.text[s.start : s.end] for row in found.collect() for s in row.spans] == genuine
+
+
+def test_checks_ignore_other_digits_and_pass_other_kinds():
+    assert is_possible(Span("card", 0, 17), "4111111111111111²")
+    assert is_possible(Span("phone", 0, 8), "010-9999")
+    assert is_possible(Span("name", 0, 2), "Jo")
+
+
 def test_clean_and_odd_rows_are_left_alone(tagger, odd_documents, no_documents):
     found = redact(find_personal_data(odd_documents, tagger))
     expected = [(text, []) for (text,) in rows_of(odd_documents.select("text"))]
