@@ -117,22 +117,23 @@ def dedup_lines(
     A key found in ``min_documents`` or more loses all its lines, except in the document with the
     largest id, which keeps all of them. Every row stays, repeated or not, and a text that loses
     nothing is unchanged. A null or empty text is one empty line. A row without an id keeps no
-    common line.
+    common line. An integer column ``n_chars`` gets the new length of each shortened text.
 
     An index of up to ``broadcast_limit`` bytes goes to every task, and no document is shuffled.
     A larger one stays in its shards, and the hashes of the lines go to them.
     """
     marked = _mark_lines(documents, index, min_documents, broadcast_limit)
     n_lines = F.regexp_count(F.nvl("row.text", F.lit("")), F.lit("\n")) + 1
-    row = _cleaned_row().withField("n_lines", n_lines.cast("long"))
+    cleaned = marked.select(_cleaned_row(documents).alias("row"), n_lines.alias("lines"), "dropped")
+    row = F.col("row").withField("n_lines", F.col("lines").cast("long"))
     row = row.withField("n_dropped", F.size("dropped").cast("long"))
-    return marked.select(row.alias("row")).select("row.*")
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def strip_common_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Index a corpus and apply :func:`dedup_lines` to it, without adding columns."""
     marked = _mark_lines(documents, index_lines(documents), min_documents, BROADCAST_LIMIT_BYTES)
-    return marked.select(_cleaned_row().alias("row")).select("row.*")
+    return marked.select(_cleaned_row(documents).alias("row")).select("row.*")
 
 
 def _mark_lines(
@@ -191,13 +192,21 @@ def _probe_at_shards(documents: DataFrame, index: LineIndex, min_documents: int)
     return rows.join(found, "document", "left").select("row", dropped.alias("dropped"))
 
 
-def _cleaned_row() -> Column:
+def _cleaned_row(documents: DataFrame) -> Column:
+    length_type = dict(documents.dtypes).get("n_chars")
+
     def kept_text(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    text = F.when(F.size("dropped") > 0, let(kept_text, F.split("row.text", "\n")))
-    return F.col("row").withField("text", text.otherwise(F.col("row.text")))
+    def shortened(text: Column) -> Column:
+        row = F.col("row").withField("text", text)
+        if length_type in ("int", "bigint"):
+            row = row.withField("n_chars", F.length(text).cast(length_type))
+        return row
+
+    changed = let(shortened, let(kept_text, F.split("row.text", "\n")))
+    return F.when(F.size("dropped") > 0, changed).otherwise(F.col("row"))
 
 
 def _corpus_lines(documents: DataFrame, min_chars: int) -> DataFrame:

@@ -78,3 +78,15 @@ def test_the_job_matches_its_sql(spark, medium_dir):
         expected = database.execute(jobs.DEDUPLICATED_LINES_SQL).fetchall()
     assert sum(dropped for _, _, dropped, _ in expected) > 0
     assert_same_rows(rows_of(jobs.deduplicated_lines(spark, medium_dir)), expected)
+
+
+@pytest.mark.parametrize(
+    ("kind", "given", "shortened"), [("long", 99, 3), ("int", 99, 3), ("string", "long", "long")]
+)
+def test_the_length_column_follows_a_shortened_text(spark, kind, given, shortened):
+    banner = "a line that is long enough to count, in every document"
+    rows = [(n, f"{banner}\né {n}", given) for n in range(5)]
+    table = spark.createDataFrame(rows, f"doc_id long, text string, n_chars {kind}")
+    cleaned = strip_common_lines(table)
+    assert cleaned.dtypes == table.dtypes
+    assert sorted(cleaned.collect()) == [*[(n, f"é {n}", shortened) for n in range(4)], rows[4]]
