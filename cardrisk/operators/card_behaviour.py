@@ -5,7 +5,7 @@ Windows run over daily sums, never over purchases: the busiest card has one row
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions.predicates import has_error, is_night
@@ -13,10 +13,12 @@ from cardrisk.functions.ratios import sample_stddev
 from cardrisk.operators.activity import activity_measures
 from cardrisk.operators.cleaning import traceable
 from cardrisk.operators.indicators import CARD_DAY, with_day
-from cardrisk.operators.joins import lookup_join
+from cardrisk.operators.joins import KeyCounts, lookup_join
 from cardrisk.settings import DEFAULT_LIMITS
 from cardrisk.sources.workspace import materialize
 
+_OVERALL_FIGURES = ("error_share", "stddev_amount", "night_count", "merchant_risk")
+
 
 def spending_variability(purchases: DataFrame) -> DataFrame:
     """Each card's mean amount and its sample standard deviation, unrounded."""
@@ -54,55 +56,86 @@ def card_indicator_table(purchases: DataFrame) -> DataFrame:
     """Seven unrounded fraud indicators for every known card, as input to a card-level model.
 
     ``merchant_risk`` is the mean error share of the merchants that the card paid, per purchase.
+    The purchases are read twice: once to rate the merchants, and once for all the rest.
     """
-    error_share = F.count_if(has_error(F.col("errors"))) / F.count("*")
-    merchants = purchases.groupBy(F.col("merchant_id").alias("rated_merchant")).agg(
-        error_share.alias("merchant_error_share")
+    parts = _by_city_and_by_day(_with_merchant_error_share(purchases))
+    per_day = parts.groupBy(CARD_DAY).agg(
+        F.count("city").alias("city_count"),
+        F.max("daily_tx").alias("daily_tx"),
+        *[F.max(name).alias(name) for name in _OVERALL_FIGURES],
+    )
+    runs = per_day.withColumn("run", _run_number()).groupBy("card_id", "run")
+    carried = [F.max(name).alias(name) for name in ("daily_tx", "city_count", *_OVERALL_FIGURES)]
+    return (
+        runs.agg(F.count("day").alias("day_count"), *carried)
+        .groupBy("card_id")
+        .agg(F.max("day_count").alias("longest_streak"), *carried)
+        .select(
+            "card_id",
+            F.col("daily_tx").alias("max_daily_tx"),
+            "city_count",
+            "error_share",
+            "stddev_amount",
+            "night_count",
+            "longest_streak",
+            "merchant_risk",
+        )
+    )
+
+
+def _with_merchant_error_share(purchases: DataFrame) -> DataFrame:
+    """Rating the merchants also counts their purchases, which tells the join which to spread."""
+    merchants = purchases.groupBy("merchant_id").agg(
+        _error_share().alias("merchant_error_share"), F.count("card_id").alias("purchases")
     )
-    rated = lookup_join(
+    merchants = materialize(merchants, "merchant-error-shares")
+    return lookup_join(
         purchases.where(F.col("card_id").isNotNull()),
-        materialize(merchants, "merchant-error-shares"),
+        merchants.select(F.col("merchant_id").alias("rated_merchant"), "merchant_error_share"),
         {"merchant_id": "rated_merchant"},
+        skewed_like=KeyCounts(merchants, "purchases"),
     )
-    overall = rated.groupBy("card_id").agg(
-        F.count_distinct("merchant_city").alias("city_count"),
-        error_share.alias("error_share"),
-        sample_stddev(F.col("amount_value")).alias("stddev_amount"),
-        F.count_if(is_night(F.col("hour"))).alias("night_count"),
-        F.avg("merchant_error_share").alias("merchant_risk"),
-    )
-    streaks = _streaks(purchases)
-    rhythm = streaks.groupBy("card_id").agg(
-        F.max("max_daily_tx").alias("max_daily_tx"), F.max("day_count").alias("longest_streak")
+
+
+def _by_city_and_by_day(rated: DataFrame) -> DataFrame:
+    """A row for each city and each day of a card, and one with its ``_OVERALL_FIGURES``."""
+    rows = with_day(rated).withColumnRenamed("merchant_city", "city")
+    figures = (
+        _error_share(),
+        sample_stddev(F.col("amount_value")),
+        F.count_if(is_night(F.col("hour"))),
+        F.avg("merchant_error_share"),
     )
-    return overall.join(rhythm, "card_id", "left").select(
-        "card_id",
-        F.coalesce("max_daily_tx", F.lit(0)).alias("max_daily_tx"),
-        "city_count",
-        "error_share",
-        "stddev_amount",
-        "night_count",
-        F.coalesce("longest_streak", F.lit(0)).alias("longest_streak"),
-        "merchant_risk",
+    is_overall = F.grouping("city") + F.grouping("day") == 2
+    overall = zip(_OVERALL_FIGURES, figures, strict=True)
+    return rows.groupingSets([["card_id"], ["card_id", "city"], CARD_DAY], *CARD_DAY, "city").agg(
+        F.when(F.col("day").isNull(), 0).otherwise(F.count("*")).alias("daily_tx"),
+        *[F.when(is_overall, figure).alias(name) for name, figure in overall],
     )
 
 
+def _error_share() -> Column:
+    return F.count_if(has_error(F.col("errors"))) / F.count("*")
+
+
+def _run_number() -> Column:
+    """Within a run of days, the day and its rank among the card's days rise in step."""
+    return F.unix_date("day") - F.row_number().over(Window.partitionBy("card_id").orderBy("day"))
+
+
 def _active_days(purchases: DataFrame) -> DataFrame:
     return with_day(traceable(purchases)).groupBy(CARD_DAY).agg(*activity_measures())
 
 
 def _streaks(purchases: DataFrame) -> DataFrame:
-    # Within a run, the day and its rank among the card's days rise in step.
-    rank = F.row_number().over(Window.partitionBy("card_id").orderBy("day"))
     return (
         _active_days(purchases)
-        .withColumn("run", F.unix_date("day") - rank)
+        .withColumn("run", _run_number())
         .groupBy("card_id", "run")
         .agg(
             F.min("day").alias("start_day"),
             F.max("day").alias("end_day"),
             F.count("*").alias("day_count"),
             F.sum("tx_count").alias("tx_count"),
-            F.max("tx_count").alias("max_daily_tx"),
         )
     )

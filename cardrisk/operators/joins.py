@@ -6,7 +6,7 @@ shuffle join would send all of them to one task. The two sides must not share co
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,13 @@ _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 3
 
 
+class KeyCounts(NamedTuple):
+    """A table with the key columns of some rows, and the column that counts the rows of a key."""
+
+    table: DataFrame
+    column: str
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -29,7 +36,7 @@ def lookup_join(
     *,
     match_nulls: bool = False,
     lookup_bytes: int | None = None,
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | KeyCounts | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with unique keys. ``on`` maps row columns to lookup columns.
 
@@ -50,12 +57,13 @@ def salted_join(
     how: Literal["left", "inner"] = "left",
     *,
     match_nulls: bool = False,
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | KeyCounts | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads the rows of frequent keys over all tasks, each with their match.
 
     Finding those keys takes a pass over the rows; if they are costly to compute, name the table
-    they came from as ``skewed_like``. The result is that of an ordinary join either way.
+    they came from as ``skewed_like``. Its :class:`KeyCounts`, where known, spare the pass. The
+    result is that of an ordinary join either way.
     """
     salting = _Salting(rows if skewed_like is None else skewed_like, list(on))
     copies = salting.copy(lookup, list(on.values()))
@@ -113,11 +121,12 @@ def row_bytes(table: DataFrame) -> int:
 class _Salting:
     """A choice of how many tasks share each key. It affects balance only, never the result."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame | KeyCounts, keys: Sequence[str]):
+        counts = rows if isinstance(rows, KeyCounts) else _probe(rows)
         self._keys = keys
-        self._types = [rows.schema[key].dataType for key in keys]
-        self._partitions = _shuffle_partitions(rows.sparkSession)
-        self._hot_hashes = self._find_hot_hashes(rows)
+        self._types = [counts.table.schema[key].dataType for key in keys]
+        self._partitions = _shuffle_partitions(counts.table.sparkSession)
+        self._hot_hashes = self._find_hot_hashes(counts)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         # Unlike a hash, the partition number separates identical rows. Unlike a random number, it
@@ -131,12 +140,12 @@ class _Salting:
     def _salt_count(self, keys: Sequence[str]) -> Column:
         return F.when(self._hash(keys).isin(self._hot_hashes), self._partitions).otherwise(1)
 
-    def _find_hot_hashes(self, rows: DataFrame) -> list[int]:
-        """The keys that would fill half a task or more, judging by a probe of the rows."""
+    def _find_hot_hashes(self, counts: KeyCounts) -> list[int]:
+        """The keys that would fill half a task or more."""
         most_possible = 2 * self._partitions
-        probe = rows.sample(_PROBE_FRACTION, seed=0).select(self._hash(self._keys).alias("key"))
-        largest = probe.rollup("key").count().orderBy(F.desc("count")).take(most_possible + 1)
-        hits = dict(largest)
+        hashed = counts.table.select(self._hash(self._keys), counts.column).toDF("key", "hits")
+        summed = hashed.rollup("key").agg(F.sum("hits").alias("hits"))
+        hits = dict(summed.orderBy(F.desc("hits")).take(most_possible + 1))
         total = hits.pop(None, 0)
         least = max(_MIN_PROBE_HITS, total / most_possible)
         return [key for key, count in hits.items() if count >= least]
@@ -145,6 +154,10 @@ class _Salting:
         return F.xxhash64(*[F.col(k).try_cast(t) for k, t in zip(keys, self._types, strict=True)])
 
 
+def _probe(rows: DataFrame) -> KeyCounts:
+    return KeyCounts(rows.sample(_PROBE_FRACTION, seed=0).withColumn("_hits", F.lit(1)), "_hits")
+
+
 def _key_conditions(on: Mapping[str, str], match_nulls: bool = False) -> list[Column]:
     pairs = [(F.col(left), F.col(right)) for left, right in on.items()]
     return [left.eqNullSafe(right) if match_nulls else left == right for left, right in pairs]

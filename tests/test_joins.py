@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.operators import joins
-from cardrisk.operators.joins import lookup_join, measure_bytes, repeated_lookup_join
+from cardrisk.operators.joins import KeyCounts, lookup_join, measure_bytes, repeated_lookup_join
 from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.samples import frame
 
@@ -47,6 +47,16 @@ def test_hot_keys_are_spread_over_tasks(configure, skewed, lookup):
     assert largest_task_share(lookup_join(skewed, lookup, {"key": "listed"})) < 0.1
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_known_counts_spread_hot_keys_without_a_probe(configure, monkeypatch, skewed, lookup):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "32")
+    monkeypatch.setattr(joins, "_PROBE_FRACTION", 0.0)
+    counts = KeyCounts(skewed.groupBy("key").count(), "count")
+    joined = lookup_join(skewed, lookup, {"key": "listed"}, skewed_like=counts)
+    assert largest_task_share(joined) < 0.1
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(monkeypatch, skewed, lookup):
     size = measure_bytes(lookup)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", size)

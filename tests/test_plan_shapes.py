@@ -49,6 +49,7 @@ def test_one_scan_of_only_the_needed_columns(plan, name, columns):
     [
         ("card_cohorts", 1),
         ("common_points_of_purchase", 1),
+        ("card_indicator_table", 2),
         ("fraud_model_scores", 2),
         ("fraud_model_comparison", 2),
     ],
