@@ -1,24 +1,33 @@
 """What was known at the moment of each purchase, and what acting on it would have done.
 
-Everything runs over sums per second, so the calendar bounds every window however busy a card or a
-merchant is. Distinct cities are counted by marking the second in which each is first seen.
+No window holds the whole history of a busy card or merchant: blocking runs over sums per second,
+and the indicators take such a history hour by hour. Distinct cities are counted by marking the
+moment at which each is first seen.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardrisk.functions.clock import SECONDS_PER_DAY, from_seconds, round_down, to_seconds
+from cardrisk.functions.clock import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    from_seconds,
+    round_down,
+    to_seconds,
+)
 from cardrisk.functions.parsing import MONEY_TOTAL
 from cardrisk.functions.predicates import has_error, is_night
 from cardrisk.functions.risk import risk_score
 from cardrisk.operators.cleaning import traceable
 from cardrisk.operators.indicators import DAILY_FIGURES
-from cardrisk.operators.joins import lookup_join, salted_join
+from cardrisk.operators.joins import lookup_join
 from cardrisk.operators.reshaping import union_all
 from cardrisk.operators.running_sums import with_sums_before
 from cardrisk.settings import CRITICAL_RISK_SCORE, DEFAULT_WEIGHTS, ScoreWeights
 from cardrisk.sources.workspace import Scratch, materialize
 
+BUSY_ROWS = 200_000
+
 
 def card_block_replay(
     purchases: DataFrame,
@@ -36,14 +45,16 @@ def card_block_replay(
         return materialize(_stopped_spending(facts, blocks, labels), "block-replay")
 
 
-def point_in_time_indicators(purchases: DataFrame) -> DataFrame:
-    """Per transaction id, its card's and merchant's indicators over strictly earlier purchases."""
-    facts = materialize(_facts(purchases).distinct(), "purchase-facts")
-    rows = facts.select("id", "card_id", "merchant_id", "time")
-    of_card = {"card_id": "of_card", "time": "card_time"}
-    of_merchant = {"merchant_id": "of_merchant", "time": "merchant_time"}
-    joined = salted_join(rows, _card_histories(facts), of_card)
-    return salted_join(joined, _merchant_histories(facts), of_merchant, skewed_like=rows).select(
+def point_in_time_indicators(purchases: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """Per transaction id, its card's and merchant's indicators over strictly earlier purchases.
+
+    The purchases are shuffled once to drop copies, once by merchant and once by card. A history of
+    more than ``busy_rows`` is cut into hours, each of which opens with the sums of those before.
+    That affects balance only, never the result.
+    """
+    facts = materialize(_facts(purchases).drop("midnight").distinct(), "purchase-facts")
+    merchants, cards = (_busy_keys(facts, key, busy_rows) for key in ("merchant_id", "card_id"))
+    return _with_card_history(_with_merchant_risk(facts, merchants), facts, cards).select(
         "id",
         "card_id",
         from_seconds(F.col("time")).alias("ts"),
@@ -72,7 +83,7 @@ def _facts(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _card_moments(facts: DataFrame, cities_within: list[str], *more_sums: str) -> DataFrame:
+def _card_moments(facts: DataFrame, cities_within: list[str]) -> DataFrame:
     """``DAILY_FIGURES`` per card and second, where a city counts when it is new to a group."""
     first_visits = (
         facts.dropna(subset="merchant_city")
@@ -89,7 +100,6 @@ def _card_moments(facts: DataFrame, cities_within: list[str], *more_sums: str) -
             F.count("merchant_city").alias("city_count"),
             F.count_if("at_night").alias("night_count"),
             F.count_if("failed").alias("error_count"),
-            *[F.sum(name).alias(name) for name in more_sums],
         )
     )
 
@@ -128,56 +138,123 @@ def _stopped_spending(facts: DataFrame, blocks: DataFrame, labels: DataFrame) ->
     )
 
 
-def _card_histories(facts: DataFrame) -> DataFrame:
+def _busy_keys(facts: DataFrame, key: str, busy_rows: int) -> DataFrame:
+    """At most one key for every ``busy_rows`` purchases, which is few enough to broadcast."""
+    counts = facts.dropna(subset=key).groupBy(key).count()
+    return materialize(counts.where(F.col("count") > busy_rows), "busy-keys")
+
+
+def _with_period(rows: DataFrame, key: str, busy: DataFrame, how: str) -> DataFrame:
+    """Add ``period``: the hour for a busy or null key, and one for all time for any other."""
+    is_cut = F.col("count").isNotNull() | F.col(key).isNull()
+    period = F.when(is_cut, round_down(F.col("time"), SECONDS_PER_HOUR)).otherwise(0)
+    return rows.join(F.broadcast(busy), key, how).withColumn("period", period).drop("count")
+
+
+def _with_openings(rows: DataFrame, key: str, busy: DataFrame, openings: DataFrame) -> DataFrame:
+    """The rows with what their period opens with, laid out for windows by key and period."""
+    placed = _with_period(rows, key, busy, "left").repartition(key, "period")
+    return placed.join(openings.hint("shuffle_hash"), [key, "period"], "left")
+
+
+def _sum_before(key: str, measure: str) -> Column:
+    """A measure's sum over the key's strictly earlier rows, in this period and all before it."""
+    in_order = Window.partitionBy(key, "period").orderBy("time")
+    within = F.sum(measure).over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    return F.coalesce(f"{measure}_before", F.lit(0)) + F.coalesce(within, F.lit(0))
+
+
+def _opening_sums(rows: DataFrame, key: str, measures: dict[str, Column]) -> DataFrame:
+    """Per key and period, ``<measure>_before`` over its earlier periods."""
+    sums = [F.sum(value).alias(name) for name, value in measures.items()]
+    totals = materialize(rows.groupBy(key, "period").agg(*sums), "hourly-sums")
+    return with_sums_before(totals, key, "period", list(measures), []).drop(*measures)
+
+
+def _with_merchant_risk(facts: DataFrame, busy: DataFrame) -> DataFrame:
+    key, measures = "merchant_id", {"sales": F.lit(1), "failures": F.col("failed").cast("int")}
+    openings = _opening_sums(_with_period(facts, key, busy, "inner"), key, measures)
+    share = F.try_divide(_sum_before(key, "failures"), _sum_before(key, "sales"))
+    risk = F.when(F.col(key).isNotNull(), share)
+    opened = _with_openings(facts, key, busy, openings).withColumns(measures)
+    return opened.select(*facts.drop(key).columns, risk.alias("merchant_risk"))
+
+
+def _card_measures(is_new_city: Column) -> dict[str, Column]:
     # Amounts are taken relative to the card's first, which is part of every history. Their sums of
     # squares then lose no digits, and equal amounts have a deviation of exactly zero.
-    first_amount = F.min(F.struct("time", "amount_value"))["amount_value"].alias("first_amount")
-    firsts = facts.groupBy(F.col("card_id").alias("of_card")).agg(first_amount)
     shift = (F.col("amount_value") - F.col("first_amount")).cast("double")
-    shifted = lookup_join(facts, materialize(firsts, "first-amounts"), {"card_id": "of_card"})
-    shifted = shifted.withColumns({"shift": shift, "square": shift * shift})
-    moments = materialize(_card_moments(shifted, ["card_id"], "shift", "square"), "card-moments")
-
-    measures = ["tx_count", "city_count", "night_count", "error_count", "shift", "square"]
-    count = F.col("tx_count_before")
-    scatter = F.greatest(F.col("square_before") - F.col("shift_before") ** 2 / count, F.lit(0.0))
-    today = Window.partitionBy("card_id", "midnight").orderBy("time")
+    return {
+        "purchases": F.col("amount_value").isNotNull().cast("int"),
+        "city_count": is_new_city.cast("int"),
+        "night_count": F.col("at_night").cast("int"),
+        "error_count": F.col("failed").cast("int"),
+        "shift": shift,
+        "square": shift * shift,
+    }
+
+
+def _with_card_history(rows: DataFrame, facts: DataFrame, busy: DataFrame) -> DataFrame:
+    """Add the card's indicators. ``facts`` are the same purchases, but cheap to read again."""
+    of_busy = _with_period(facts, "card_id", busy, "inner")
+    visits = of_busy.dropna(subset="merchant_city").groupBy("card_id", "merchant_city")
+    first_visits = materialize(visits.agg(F.min("period").alias("period")), "first-visits")
+    visited = lookup_join(
+        rows,
+        first_visits.toDF("of_card", "of_city", "first_period"),
+        {"card_id": "of_card", "merchant_city": "of_city"},
+        skewed_like=facts,
+    )
+
+    in_city = Window.partitionBy("card_id", "period", "merchant_city").orderBy("time")
+    is_new_city = (
+        F.col("merchant_city").isNotNull()
+        & (F.row_number().over(in_city) == 1)
+        & (F.coalesce("first_period", "period") == F.col("period"))
+    )
+    in_period = Window.partitionBy("card_id", "period")
+    in_order, so_far = in_period.orderBy("time", "amount_value"), in_period.orderBy("time")
+    first_amount = F.coalesce("first_amount", F.first("amount_value").over(in_order))
+    day, count = round_down(F.col("time"), SECONDS_PER_DAY), F.col("purchases")
+    gap, place = day - F.lag(day).over(in_order), F.row_number().over(in_order)
+    day_start = F.max(F.when(~F.col("gap").eqNullSafe(0), F.col("place"))).over(so_far)
+    measures = _card_measures(F.col("is_new_city"))
+    history = {
+        **{name: _sum_before("card_id", name) for name in measures},
+        "day_tx_count": F.coalesce("day_tx_count", F.lit(0)) + F.rank().over(so_far) - day_start,
+        "streak_days": F.coalesce("streak_days", _streak_days(day, so_far)),
+    }
+    scatter = F.greatest(F.col("square") - F.col("shift") ** 2 / count, F.lit(0.0))
     return (
-        with_sums_before(moments, "card_id", "time", measures, [SECONDS_PER_DAY])
-        .join(_streaks_before(moments), ["card_id", "midnight"])
-        .select(
-            F.col("card_id").alias("of_card"),
-            F.col("time").alias("card_time"),
-            (count - F.first(count).over(today)).alias("day_tx_count"),
-            F.col("city_count_before").alias("city_count"),
-            F.col("night_count_before").alias("night_count"),
-            F.try_divide("error_count_before", count).alias("error_share"),
-            F.when(count > 1, F.sqrt(scatter / (count - 1))).alias("stddev_amount"),
-            "streak_days",
-        )
+        _with_openings(visited, "card_id", busy, _card_openings(of_busy, first_visits))
+        .withColumn("is_new_city", is_new_city)
+        .withColumns({"first_amount": first_amount, "gap": gap, "place": place})
+        .withColumns(measures)
+        .withColumns(history)
+        .withColumn("error_share", F.try_divide("error_count", count))
+        .withColumn("stddev_amount", F.when(count > 1, F.sqrt(scatter / (count - 1))))
     )
 
 
-def _streaks_before(moments: DataFrame) -> DataFrame:
-    """Per card-day, the days of use that directly precede it."""
-    in_order, day = Window.partitionBy("card_id").orderBy("midnight"), F.col("midnight")
-    opens_run = ~F.lag(day).over(in_order).eqNullSafe(day - SECONDS_PER_DAY)
-    run_start = F.max(F.when(F.col("opens_run"), day)).over(in_order)
+def _card_openings(of_busy: DataFrame, first_visits: DataFrame) -> DataFrame:
+    """What was known about each busy card when each of its hours began."""
+    first_amount = F.min(F.struct("time", "amount_value"))["amount_value"].alias("first_amount")
+    firsts = F.broadcast(materialize(of_busy.groupBy("card_id").agg(first_amount), "first-amounts"))
+    steps = union_all([of_busy.drop("merchant_city").join(firsts, "card_id"), first_visits])
+    day, count = round_down(F.col("period"), SECONDS_PER_DAY), F.col("purchases_before")
+    in_order = Window.partitionBy("card_id").orderBy("period")
+    today = Window.partitionBy("card_id", day).orderBy("period")
     return (
-        moments.select("card_id", "midnight")
-        .distinct()
-        .withColumn("opens_run", opens_run)
-        .withColumn("streak_days", ((day - run_start) / SECONDS_PER_DAY).cast("long"))
+        _opening_sums(steps, "card_id", _card_measures(F.col("merchant_city").isNotNull()))
+        .withColumn("gap", day - F.lag(day).over(in_order))
+        .withColumn("streak_days", _streak_days(day, in_order))
+        .withColumn("day_tx_count", count - F.first(count).over(today))
+        .drop("gap")
+        .join(firsts, "card_id")
     )
 
 
-def _merchant_histories(facts: DataFrame) -> DataFrame:
-    moments = (
-        facts.dropna(subset="merchant_id")
-        .groupBy(F.col("merchant_id").alias("of_merchant"), F.col("time").alias("merchant_time"))
-        .agg(F.count("*").alias("sales"), F.count_if("failed").alias("failures"))
-    )
-    moments, keys = materialize(moments, "merchant-moments"), ("of_merchant", "merchant_time")
-    return with_sums_before(moments, *keys, ["sales", "failures"], [SECONDS_PER_DAY]).select(
-        *keys, F.try_divide("failures_before", "sales_before").alias("merchant_risk")
-    )
+def _streak_days(day: Column, so_far: WindowSpec) -> Column:
+    """The days of use that directly precede a day, given the ``gap`` to the last row's day."""
+    run_start = F.max(F.when(F.col("gap").isNull() | (F.col("gap") > SECONDS_PER_DAY), day))
+    return ((day - run_start.over(so_far)) / SECONDS_PER_DAY).cast("long")
