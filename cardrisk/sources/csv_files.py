@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +27,17 @@ UNDECLARED = "undeclared"
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _HEADER_THREADS = 16
+_INNER_CR_OR_ONLY_BLANKS = r"\r(?!\z)|^(?!\r\z)[\x00-\x20]++\z"
 
 
 class CsvFiles:
     """A CSV file, or a folder of files that may each have their own header.
 
     Every line is one record, so a large file is split among tasks and no broken line can harm
-    another. If quoted fields span lines, that must be declared as ``multiline``. Each file is then
-    read by one task, and a malformed record fails the job, as it may have swallowed others. Text
-    is kept as it is, except that a CRLF file's own line break becomes LF inside a quoted field.
+    another. If quoted fields may span lines, that must be declared as ``multiline``. A malformed
+    record then fails the job, as it may have swallowed others. Files whose lines prove to be their
+    records are still split; each of the others is read by one task. Text is kept as it is, except
+    that a CRLF file's own line break becomes LF inside a quoted field.
     """
 
     def __init__(self, spark: SparkSession, path: str, multiline: bool = False):
@@ -59,29 +62,48 @@ class CsvFiles:
         for header, files in self._by_header.items():
             if absent := [name for name in required if name not in header]:
                 raise ValueError(f"{files[0]} has no column named {', '.join(absent)}")
-        if self._multiline:
-            self._require_paired_quotes()
-        headers = self._by_header.items()
-        groups = [_bind(self._fields(header, files), header, schema) for header, files in headers]
+        unsplittable = self._unsplittable_files() if self._multiline else set()
+        groups = [
+            _bind(self._fields(header, alike, whole), header, schema)
+            for header, files in self._by_header.items()
+            for whole in (False, True)
+            if (alike := [file for file in files if (basename(file) in unsplittable) == whole])
+        ]
         records = union_all(groups or [_bind(self._spark.range(0), (), schema)])
         return records if keep_undeclared else records.drop(UNDECLARED)
 
-    def _fields(self, header: Sequence[str], files: list[str]) -> DataFrame:
+    def _fields(self, header: Sequence[str], files: list[str], whole: bool) -> DataFrame:
         reader = self._spark.read.schema(", ".join(f"_{i} string" for i in range(len(header))))
         if self._multiline:
             strict = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
-            reader = reader.options(multiLine=True, columnPruning=False, **strict)
+            reader = reader.options(multiLine=whole, columnPruning=False, **strict)
         literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
-        paths = literal_paths if len(self._by_header) > 1 else self._path
+        paths = self._path if [files] == list(self._by_header.values()) else literal_paths
         return reader.csv(paths, header=True, escape='"')
 
-    def _require_paired_quotes(self) -> None:
-        """Spark's parser lets a quote that never closes take the rest of its file."""
-        lines = self._spark.read.text(self._path).where(F.col("value").contains('"'))
-        quotes = F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes")
-        per_file = lines.groupBy("_metadata.file_path").agg(quotes)
-        if broken := per_file.where(F.col("quotes") % 2 == 1).first():
-            raise ValueError(f"{broken.file_path} has a quote without a partner")
+    def _unsplittable_files(self) -> set[str]:
+        """The names of the files that would give other records if they were read line by line.
+
+        This raises for a quote that never closes, which Spark lets take the rest of its file.
+        """
+        line = F.col("value")
+        is_open = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+        is_irregular = (line.contains("\r") | (line < "!")) & line.rlike(_INNER_CR_OR_ONLY_BLANKS)
+        mixes_line_ends = F.bool_or(line.endswith("\r")) & F.bool_or(~line.endswith("\r"))
+        found = (
+            self._spark.read.text(self._path, lineSep="\n")
+            .groupBy("_metadata.file_path")
+            .agg(
+                F.count_if(is_open).alias("open_lines"),
+                (F.bool_or(is_irregular) | mixes_line_ends).alias("is_irregular"),
+            )
+            .where("open_lines > 0 OR is_irregular")
+            .collect()
+        )
+        if broken := [file for file in found if file.open_lines % 2]:
+            raise ValueError(f"{broken[0].file_path} has a quote without a partner")
+        # Spark spells the same file's URI in more than one way, but its name in only one.
+        return {basename(path_of_uri(file.file_path)) for file in found}
 
 
 def read_csv(

@@ -116,6 +116,18 @@ def test_read_csv_splits_a_file_whose_fields_stay_on_their_line(spark, configure
     assert notes.where(F.col("note") == 'a, "b"').count() == 2_000
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_multiline_export_is_split_where_lines_are_records(spark, configure, tmp_path, line_end):
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    plain = [(i, 'a, "b"') for i in range(2_000)]
+    (tmp_path / "plain.csv").write_bytes(as_csv(plain, line_end).encode())
+    (tmp_path / "spanning [50%].csv").write_bytes(b'id,note\n-1,"a\n2,b"\n')
+    (tmp_path / "stray.csv").write_bytes(b"id,note\n-2,a\rb\n")
+    notes = read_csv(spark, str(tmp_path), NOTES, multiline=True)
+    assert notes.where("id >= 0").select(F.spark_partition_id()).distinct().count() > 4
+    assert_same_rows(rows_of(notes), [*plain, (-1, "a\n2,b"), (-2, "a\rb")])
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_parsed_files_keep_text_unchanged(spark, line_end):
     rows = [*every_short_text('a ,"\\#🏙\u2028'), (-1, '", ' * 50_000)]
