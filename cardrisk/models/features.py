@@ -64,13 +64,14 @@ def arrival_examples(
     purchases: DataFrame, categories: DataFrame, of_cards: DataFrame, labels: DataFrame
 ) -> DataFrame:
     """One row per transaction id, with ``ON_ARRIVAL`` and ``is_fraud``, null if not judged."""
-    return _described(_judged_purchases(purchases, labels), categories, of_cards)
+    rows = _judged_purchases(purchases, labels)
+    return _described(rows, categories, of_cards, skewed_like=rows)
 
 
 def end_of_day_examples(
     purchases: DataFrame, categories: DataFrame, of_cards: DataFrame, labels: DataFrame
 ) -> DataFrame:
-    """As :func:`arrival_examples`, with ``AT_END_OF_DAY``. The purchases are read twice.
+    """As :func:`arrival_examples`, with ``AT_END_OF_DAY``, for dated purchases. Reads them twice.
 
     As in every other job, the purchases without a card form a card-day of their own.
     """
@@ -80,13 +81,14 @@ def end_of_day_examples(
     )
     rows = _judged_purchases(purchases, labels)
     joined = lookup_join(
-        _described(rows, categories, of_cards),
+        rows,
         materialize(days, "card-day-features"),
         {"card_id": "of_card", "day": "of_day"},
         match_nulls=True,
-        skewed_like=rows,
     )
-    return joined.drop("of_card", "of_day")
+    # Spark carries a filter on the day over to the card-days only through a plain equality.
+    joined = joined.where(F.col("day") == F.col("of_day")).drop("of_card", "of_day")
+    return _described(joined, categories, of_cards, skewed_like=rows)
 
 
 def _judged_purchases(purchases: DataFrame, labels: DataFrame) -> DataFrame:
@@ -96,9 +98,11 @@ def _judged_purchases(purchases: DataFrame, labels: DataFrame) -> DataFrame:
     return materialize(judged.drop("transaction_id"), "judged-purchases")
 
 
-def _described(rows: DataFrame, categories: DataFrame, of_cards: DataFrame) -> DataFrame:
-    coded = lookup_join(rows, category_features(categories), BY_CATEGORY)
-    return mark_unknown(lookup_join(coded, of_cards, BY_CARD, skewed_like=rows))
+def _described(
+    rows: DataFrame, categories: DataFrame, of_cards: DataFrame, skewed_like: DataFrame
+) -> DataFrame:
+    coded = lookup_join(rows, category_features(categories), BY_CATEGORY, skewed_like=skewed_like)
+    return mark_unknown(lookup_join(coded, of_cards, BY_CARD, skewed_like=skewed_like))
 
 
 def _as_numbers(values: dict[str, Column]) -> list[Column]:

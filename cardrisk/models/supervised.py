@@ -4,11 +4,12 @@ Models are always trained on the past and judged on what follows. A random split
 purchases of the same card-day on both sides and flatter them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -27,6 +28,9 @@ _SEED = 1
 _BASE_TASKS = 8
 _ROWS_PER_FURTHER_TASK = 1_000_000
 
+# Without this on the label, MLlib takes a pass over the examples to count the classes.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 def random_forest() -> Estimator:
     """The default model. Its trees grow side by side, in about one pass per level."""
@@ -95,15 +99,29 @@ class JudgedExamples:
 
     def train(self, classifier: Estimator) -> FraudModel:
         """Fit a classifier to all the examples."""
+        (model,) = self.train_each([classifier])
+        return model
+
+    def train_each(self, classifiers: Iterable[Estimator]) -> list[FraudModel]:
+        """Fit each classifier to all the examples, which are arranged for that only once."""
         if not self.has_both_classes:
-            return FraudModel(PipelineModel([]))
+            return [FraudModel(PipelineModel([])) for _ in classifiers]
         # Bagging draws by position. A layout that follows from the rows alone gives the same model
         # on any cluster and after any task retry.
         tasks = _BASE_TASKS + self.count // _ROWS_PER_FURTHER_TASK
         rows = self._rows.repartition(tasks, "id").sortWithinPartitions("id")
         assembler = VectorAssembler(inputCols=self._feature_names, outputCol="features")
-        # The copy has no training summary, which holds the session and cannot be sent to tasks.
-        return FraudModel(Pipeline(stages=[assembler, classifier]).fit(rows).copy())
+        label = F.col("label").alias("label", metadata=_TWO_CLASSES)
+        # MLlib goes over its input several times, and would shuffle, sort and assemble it anew.
+        # The memory is left to the binned copy that it keeps itself.
+        vectors = assembler.transform(rows).select(label, "features")
+        vectors.persist(StorageLevel.DISK_ONLY)
+        try:
+            # A copy has no training summary, which holds the session and cannot be sent to tasks.
+            fitted = [PipelineModel([assembler, kind.fit(vectors)]).copy() for kind in classifiers]
+        finally:
+            vectors.unpersist()
+        return [FraudModel(pipeline) for pipeline in fitted]
 
     def roc_area(self, model: FraudModel) -> float | None:
         """The exact area under a model's ROC curve on these examples, if it is defined."""
@@ -117,9 +135,10 @@ def compare_models(earlier: DataFrame, later: DataFrame, feature_names: Sequence
     """Train both kinds of model on the earlier examples, and measure them on the later ones."""
     training, test = JudgedExamples(earlier, feature_names), JudgedExamples(later, feature_names)
     classifiers = {"random_forest": random_forest(), "boosted_trees": boosted_trees()}
+    models = zip(classifiers, training.train_each(classifiers.values()), strict=True)
     sizes = training.count, test.count, test.fraud_count
     return literal_rows(
         earlier.sparkSession,
-        [(name, *sizes, test.roc_area(training.train(kind))) for name, kind in classifiers.items()],
+        [(name, *sizes, test.roc_area(model)) for name, model in models],
         "model string, train_count long, test_count long, test_fraud_count long, roc_auc double",
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cardrisk.inputs import Tables
-from cardrisk.models import risk_weights
+from cardrisk.models import risk_weights, supervised
 from cardrisk.models.anomalies import card_day_anomalies
 from cardrisk.models.supervised import ModelStore
 from cardrisk.operators.backtest import judged_card_days
@@ -89,6 +89,17 @@ def test_both_kinds_of_model_tell_later_fraud(spark, medium_dir):
     assert all(0.85 <= row[4] <= 1 for row in result)
 
 
+def test_a_comparison_arranges_its_training_examples_once(spark, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda: not reads.add(1), "boolean").asNondeterministic()
+    examples = spark.range(200, numPartitions=1).selectExpr("id", "id AS x", "id < 100 AS is_fraud")
+    monkeypatch.setattr(supervised, "materialize", lambda rows, purpose: rows)
+    result = supervised.compare_models(examples.where(tally()), examples, ["x"])
+    assert all(row.roc_auc > 0.95 for row in result.collect())
+    # One reading counts the examples, and one serves both models.
+    assert reads.value == 2 * 200
+
+
 def test_nothing_is_learned_from_one_class(spark, honest_past_dir, tmp_path):
     scores = learning.fraud_model_scores(spark, honest_past_dir, str(tmp_path))
     assert sorted(rows_of(scores)) == [(1, 1, False, None), (2, 1, True, None)]
