@@ -46,28 +46,41 @@ class Network(NamedTuple):
         """Scores by time, tag and window, without the ``margin`` at either end of the windows.
 
         This is the recurrence of training, but in place and with each gate contiguous in memory.
-        The gates, and with them the hidden state, are left at twice their value.
+        It uses tanh x = 2 / (1 + exp(-2x)) - 1, since NumPy's exp is much the faster of the two on
+        processors without AVX-512. The cell is therefore kept at -2 times its value.
         """
         (_, tags, size), windows, dtype = self.readout.shape, symbols.shape[1], self.bias.dtype
-        weights, readout = self.gates.copy(), self.readout / 2
-        weights[:, :, :size] /= 2
-        gates, inputs = (np.zeros((rows, 2, windows), dtype) for rows in weights.shape[1:])
+        # One product gives both the gates of a step and the scores of the step before.
+        readout = np.pad(self.readout, [(0, 0), (0, 0), (0, self.gates.shape[2] - size)])
+        weights = np.concatenate([-2 * self.gates, readout], axis=1)
+        outputs, inputs = (np.zeros((rows, 2, windows), dtype) for rows in weights.shape[1:])
         hidden, cell, inputs[-1] = inputs[:size], np.zeros_like(inputs[:size]), 1
+        gates, last_score = np.split(outputs, [4 * size])
         offer, admit, keep, show = np.split(gates, 4)
-        scores = np.empty((len(symbols) - margin, 2, tags, windows), dtype)
-        for current, score in zip(_both_ways(symbols).astype(np.intp), scores):
-            self.embedding.take(current, axis=1, out=inputs[size:-1], mode="clip")
-            np.matmul(weights, inputs.swapaxes(0, 1), out=gates.swapaxes(0, 1))
-            np.tanh(gates, out=gates)
-            gates[size:] += 1
-            offer *= admit
-            cell *= keep
-            cell += offer
-            cell *= 0.5
-            np.tanh(cell, out=hidden)
-            hidden *= show
-            np.matmul(readout, hidden.swapaxes(0, 1), out=score)
-        return scores[margin:, 0] + scores[margin:, 1][::-1] + self.bias[:, None]
+        one, two, four = (np.array(number, dtype) for number in (1, 2, 4))
+        scores = np.empty((len(symbols) - margin + 1, tags, 2, windows), dtype)
+        # An exp that overflows makes a divisor infinite, which rightly shuts its gate.
+        with np.errstate(over="ignore"):
+            for current, score in zip(_both_ways(symbols).astype(np.intp), scores[:-1]):
+                self.embedding.take(current, axis=1, out=inputs[size:-1], mode="clip")
+                np.matmul(weights, inputs.swapaxes(0, 1), out=outputs.swapaxes(0, 1))
+                score[:] = last_score
+                np.exp(gates, out=gates)
+                gates += one
+                np.divide(four, offer, out=offer)
+                offer -= two
+                offer /= admit
+                cell /= keep
+                cell -= offer
+                np.exp(cell, out=hidden)
+                hidden += one
+                np.divide(two, hidden, out=hidden)
+                hidden -= one
+                hidden /= show
+        np.matmul(self.readout, hidden.swapaxes(0, 1), out=scores[-1].swapaxes(0, 1))
+        total = scores[margin + 1 :, :, 0] + scores[:margin:-1, :, 1]
+        total += self.bias[:, None]
+        return total
 
     def is_undecided(self, emissions: np.ndarray) -> np.ndarray:
         """Where a tag could beat the outside tag, given the most favourable neighbours.

@@ -88,6 +88,17 @@ def test_gradients_equal_finite_differences():
         weight -= nudge
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize(("scale", "margin"), [(1, 0), (1, 3), (2_000, 3)])
+def test_scoring_equals_the_recurrence_of_training_without_tanh(monkeypatch, scale, margin):
+    network, symbols = random_network(2), np.random.default_rng(3).integers(5, size=(12, 4))
+    network.gates[:, :, -1] *= scale
+    scores = network.readout @ np.stack([step.hidden for step in network._recur(symbols)])
+    expected = scores[:, 0] + scores[::-1, 1] + network.bias[:, None]
+    monkeypatch.delattr(np, "tanh")
+    assert network.emissions(symbols, margin) == pytest.approx(expected[margin : 12 - margin])
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_decoding_only_undecided_runs_gives_the_best_of_all_paths(seed):
     network = random_network(seed)
