@@ -21,6 +21,11 @@ def field_value(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(enclosed, inner).otherwise(field)
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether one of the line's quotes has no partner on that line."""
+    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+
+
 def is_well_quoted(line: Column) -> Column:
     """Whether every quote in the line encloses a field, or is doubled inside such a field."""
     return ~line.contains('"') | F.concat(F.lit(","), line).rlike(_WELL_QUOTED_FIELDS)

@@ -14,6 +14,7 @@ from cardrisk.operators.reshaping import side_by_side
 from cardrisk.operators.rules import suspicious_card_ids, suspicious_days
 from cardrisk.operators.scoring import risk_scores
 from cardrisk.plans.report_set import reports_from, save_reports
+from cardrisk.plans.sizing import shuffles_sized_for
 from cardrisk.settings import (
     DEFAULT_LAYOUT,
     DEFAULT_LIMITS,
@@ -50,11 +51,12 @@ def run_analysis(
     """
     export = ExportFiles(spark, input_dir, layout)
     parsed = with_time_parts(with_amount_value(export.transactions))
-    enriched = enrich(parsed, export.categories, export.cards, export.holders)
-    # Counted in the stage that writes, where Spark takes the figure of each task exactly once.
-    delivered = Observation()
-    enriched = enriched.observe(delivered, F.count("*").alias("rows")).where("amount_value > 0")
-    published = _publish(enriched, output_dir, limits, weights)
+    with shuffles_sized_for(export.transactions):
+        enriched = enrich(parsed, export.categories, export.cards, export.holders)
+        # Counted in the stage that writes, where Spark takes the figure of each task exactly once.
+        delivered = Observation()
+        enriched = enriched.observe(delivered, F.count("*").alias("rows")).where("amount_value > 0")
+        published = _publish(enriched, output_dir, limits, weights)
     tx_count = F.lit(delivered.get["rows"]).cast("long").alias("tx_count")
     return side_by_side(*_row_counts(published)).select(tx_count, "*")
 
@@ -71,7 +73,8 @@ def run_complete_analysis(
     """
     lookups = delivery.categories, delivery.cards, delivery.holders
     reading = delivery.read_once()
-    published = _publish(enrich(reading.purchases, *lookups), output_dir, limits, weights)
+    with shuffles_sized_for(reading.parsed):
+        published = _publish(enrich(reading.purchases, *lookups), output_dir, limits, weights)
     _, totals, scores, flagged = published
     save_reports(reports_from(delivery, reading, totals, scores, flagged), output_dir)
     return side_by_side(

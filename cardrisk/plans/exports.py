@@ -11,6 +11,7 @@ from cardrisk.operators.enrichment import enrich
 from cardrisk.operators.indicators import card_days, card_totals
 from cardrisk.operators.rules import suspicious_days
 from cardrisk.operators.scoring import risk_scores
+from cardrisk.plans.sizing import shuffles_sized_for
 from cardrisk.plans.terms import TERMS
 from cardrisk.settings import DEFAULT_LIMITS, DEFAULT_WEIGHTS, RuleLimits, ScoreWeights
 from cardrisk.sources import datasets
@@ -22,9 +23,10 @@ def export_enriched_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save every purchase with its time parts, category, card and holder."""
-    tables = Tables(spark, data_dir)
-    enriched = enrich(tables.purchases, tables.categories, tables.cards, tables.holders)
-    return save_dataset(enriched, output_folder(spark, output_dir), datasets.ENRICHED_TRANSACTIONS)
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    with shuffles_sized_for(tables.transactions):
+        enriched = enrich(tables.purchases, tables.categories, tables.cards, tables.holders)
+        return save_dataset(enriched, folder, datasets.ENRICHED_TRANSACTIONS)
 
 
 ENRICHED_TRANSACTIONS_SQL = f"{TERMS} SELECT * EXCLUDE (day, failed) FROM enriched"

@@ -9,7 +9,7 @@ are kept as text in the map ``undeclared``.
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from posixpath import basename
@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardrisk.functions.csv_text import field_value, split_fields
+from cardrisk.functions.csv_text import field_value, has_odd_quotes, split_fields
 from cardrisk.operators.reshaping import union_all
+from cardrisk.sources.csv_records import read_spanning_records
 from cardrisk.sources.folders import first_line, path_of_uri
 
 LARGE_FILE_BYTES = 4 * 1024 * 1024
@@ -35,9 +36,10 @@ class CsvFiles:
 
     Every line is one record, so a large file is split among tasks and no broken line can harm
     another. If quoted fields may span lines, that must be declared as ``multiline``. A malformed
-    record then fails the job, as it may have swallowed others. Files whose lines prove to be their
-    records are still split; each of the others is read by one task. Text is kept as it is, except
-    that a CRLF file's own line break becomes LF inside a quoted field.
+    record then fails the job, as it may have swallowed others. Large files are still split, and
+    their records put together again, unless stray quotes or a misplaced header leave them to one
+    task. Text is kept as it is, except that a CRLF file's own line break becomes LF inside a quoted
+    field.
     """
 
     def __init__(self, spark: SparkSession, path: str, multiline: bool = False):
@@ -62,40 +64,53 @@ class CsvFiles:
         for header, files in self._by_header.items():
             if absent := [name for name in required if name not in header]:
                 raise ValueError(f"{files[0]} has no column named {', '.join(absent)}")
-        unsplittable = self._unsplittable_files() if self._multiline else set()
+        irregular = self._irregular_files() if self._multiline else {}
         groups = [
-            _bind(self._fields(header, alike, whole), header, schema)
+            _bind(fields, header, schema)
             for header, files in self._by_header.items()
-            for whole in (False, True)
-            if (alike := [file for file in files if (basename(file) in unsplittable) == whole])
+            for fields in self._readings(header, files, irregular)
         ]
         records = union_all(groups or [_bind(self._spark.range(0), (), schema)])
         return records if keep_undeclared else records.drop(UNDECLARED)
 
+    def _readings(
+        self, header: Sequence[str], files: list[str], irregular: dict[str, bool]
+    ) -> Iterator[DataFrame]:
+        """The fields of the files, as one table for each way of reading that they need."""
+        if plain := [file for file in files if basename(file) not in irregular]:
+            yield self._fields(header, plain, False)
+        unsplit = {name for name, is_split in irregular.items() if not is_split}
+        if large := [file for file in files if irregular.get(basename(file))]:
+            fields, unread = read_spanning_records(self._spark, _literal_paths(large), len(header))
+            unsplit |= unread
+            yield fields
+        if whole := [file for file in files if basename(file) in unsplit]:
+            yield self._fields(header, whole, True)
+
     def _fields(self, header: Sequence[str], files: list[str], whole: bool) -> DataFrame:
         reader = self._spark.read.schema(", ".join(f"_{i} string" for i in range(len(header))))
         if self._multiline:
             strict = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
             reader = reader.options(multiLine=whole, columnPruning=False, **strict)
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
-        paths = self._path if [files] == list(self._by_header.values()) else literal_paths
+        paths = self._path if [files] == list(self._by_header.values()) else _literal_paths(files)
         return reader.csv(paths, header=True, escape='"')
 
-    def _unsplittable_files(self) -> set[str]:
+    def _irregular_files(self) -> dict[str, bool]:
         """The names of the files that would give other records if they were read line by line.
 
-        This raises for a quote that never closes, which Spark lets take the rest of its file.
+        Each comes with whether Spark splits its text among tasks. This raises for a quote that
+        never closes, which Spark lets take the rest of its file.
         """
         line = F.col("value")
-        is_open = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
         is_irregular = (line.contains("\r") | (line < "!")) & line.rlike(_INNER_CR_OR_ONLY_BLANKS)
         mixes_line_ends = F.bool_or(line.endswith("\r")) & F.bool_or(~line.endswith("\r"))
         found = (
             self._spark.read.text(self._path, lineSep="\n")
             .groupBy("_metadata.file_path")
             .agg(
-                F.count_if(is_open).alias("open_lines"),
+                F.count_if(has_odd_quotes(line)).alias("open_lines"),
                 (F.bool_or(is_irregular) | mixes_line_ends).alias("is_irregular"),
+                (F.max("_metadata.file_block_start") > 0).alias("is_split"),
             )
             .where("open_lines > 0 OR is_irregular")
             .collect()
@@ -103,7 +118,7 @@ class CsvFiles:
         if broken := [file for file in found if file.open_lines % 2]:
             raise ValueError(f"{broken[0].file_path} has a quote without a partner")
         # Spark spells the same file's URI in more than one way, but its name in only one.
-        return {basename(path_of_uri(file.file_path)) for file in found}
+        return {basename(path_of_uri(file.file_path)): file.is_split for file in found}
 
 
 def read_csv(
@@ -183,6 +198,10 @@ def _numbered_lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def _literal_paths(files: list[str]) -> list[str]:
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
+
+
 def _bind(fields: DataFrame, header: Sequence[str], schema: StructType) -> DataFrame:
     def field(name: str) -> Column:
         return F.col(f"_{header.index(name)}") if name in header else F.lit(None)

@@ -98,6 +98,20 @@ def test_datasets_and_reports_need_one_pass(spark, export_dir, awkward_dir, rows
     assert {row.report for row in reports.collect()} == showing
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_large_export_is_joined_in_more_tasks_than_configured(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", "1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.files.maxPartitionBytes", "16384")
+    rows = numbered(payment(card_id=n) for n in range(2_000))
+    folder = write_export(tmp_path / "in", card_transactions=rows)
+    assert run_analysis(spark, folder, str(tmp_path)).first().enriched_rows == 2_000
+    enriched = spark.read.parquet(f"{tmp_path}/transactions_enriched.parquet")
+    per_task = enriched.groupBy("_metadata.file_name").count().collect()
+    assert max(task["count"] for task in per_task) < 1_000
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
 def test_an_export_without_rows(spark, tmp_path):
     figures = run_analysis(spark, write_export(tmp_path / "in"), str(tmp_path / "out")).first()
     assert figures == (0,) * 7

@@ -128,6 +128,39 @@ def test_a_multiline_export_is_split_where_lines_are_records(spark, configure, t
     assert_same_rows(rows_of(notes), [*plain, (-1, "a\n2,b"), (-2, "a\rb")])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_split_although_fields_span_lines(spark, configure, tmp_path, line_end):
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    longer_than_a_block = (-1, '7,"like a record"\n\n' * 1_000)
+    rows = [*every_short_text('a ,"\n\r🏙'), longer_than_a_block] * 4
+    text = as_csv(rows, line_end, quoting=csv.QUOTE_NONNUMERIC)
+    (tmp_path / "notes [50%].csv").write_bytes(f"{text}{line_end}-2,".encode("utf-8-sig"))
+    notes = read_csv(spark, str(tmp_path), NOTES, multiline=True)
+    expected = [(number, note.replace(line_end, "\n")) for number, note in rows]
+    assert_same_rows(rows_of(notes), [*expected, (-2, None)])
+    per_task = notes.groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in per_task) < len(rows) / 2
+
+
+def test_large_files_that_quotes_cannot_divide_keep_their_records(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    rows = [(i, "a\nb") for i in range(1_000)]
+    (tmp_path / "sound.csv").write_text(as_csv(rows))
+    (tmp_path / "late header.csv").write_text(f"\n{as_csv(rows)}")
+    (tmp_path / "inches [50%].csv").write_text(f'{as_csv(rows)}-1,5"\n-2,c\n-3,7"\n')
+    notes = read_csv(spark, str(tmp_path), NOTES, multiline=True)
+    assert_same_rows(rows_of(notes), [*rows * 3, (-1, '5"'), (-2, "c"), (-3, '7"')])
+
+
+@pytest.mark.parametrize("records", ['1,"cut\n', '1,"cut\n2,"cut\n', "1\n", '1,"a\nb",c\n'])
+def test_a_malformed_record_fails_a_large_multiline_file(spark, configure, tmp_path, records):
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    path = tmp_path / "notes.csv"
+    path.write_text(as_csv((i, "a\nb") for i in range(1_000)) + records)
+    with pytest.raises((ValueError, *SPARK_FAILURE)):
+        read_csv(spark, str(path), NOTES, multiline=True).count()
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_parsed_files_keep_text_unchanged(spark, line_end):
     rows = [*every_short_text('a ,"\\#🏙\u2028'), (-1, '", ' * 50_000)]
