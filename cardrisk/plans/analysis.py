@@ -27,12 +27,19 @@ from cardrisk.sources import datasets
 from cardrisk.sources.datasets import save_dataset
 from cardrisk.sources.workspace import output_folder
 
+_SIZE_FIGURES = {
+    "enriched_rows": datasets.ENRICHED_TRANSACTIONS,
+    "risk_score_rows": datasets.RISK_SCORES,
+    "suspicious_day_rows": datasets.SUSPICIOUS_DAYS,
+    "card_total_rows": datasets.CARD_TOTALS,
+}
+
 
 class _Published(NamedTuple):
-    enriched: DataFrame
     totals: DataFrame
     scores: DataFrame
     flagged: DataFrame
+    sizes: dict[str, int]
 
 
 def run_analysis(
@@ -58,7 +65,7 @@ def run_analysis(
         enriched = enriched.observe(delivered, F.count("*").alias("rows")).where("amount_value > 0")
         published = _publish(enriched, output_dir, limits, weights)
     tx_count = F.lit(delivered.get["rows"]).cast("long").alias("tx_count")
-    return side_by_side(*_row_counts(published)).select(tx_count, "*")
+    return _row_counts(published, export.cards).select(tx_count, "*")
 
 
 def run_complete_analysis(
@@ -75,12 +82,12 @@ def run_complete_analysis(
     reading = delivery.read_once()
     with shuffles_sized_for(reading.parsed):
         published = _publish(enrich(reading.purchases, *lookups), output_dir, limits, weights)
-    _, totals, scores, flagged = published
+    totals, scores, flagged, _ = published
     save_reports(reports_from(delivery, reading, totals, scores, flagged), output_dir)
     return side_by_side(
         reading.transactions.agg(F.count("*").alias("tx_count")),
         scores.agg(F.zeroifnull(F.sum("night_count")).alias("night_count")),
-        *_row_counts(published),
+        _row_counts(published, delivery.cards),
     ).select(
         "tx_count",
         F.lit(len(reading.column_names)).cast("long").alias("column_count"),
@@ -109,22 +116,31 @@ def complete_analysis_run(
 def _publish(
     enriched: DataFrame, output_dir: str, limits: RuleLimits, weights: ScoreWeights
 ) -> _Published:
-    enriched = save_dataset(enriched, output_dir, datasets.ENRICHED_TRANSACTIONS)
-    totals = save_dataset(card_totals(enriched), output_dir, datasets.CARD_TOTALS)
-    scores = risk_scores(card_days(enriched), weights)
-    scores = save_dataset(scores, output_dir, datasets.RISK_SCORES)
-    flagged = save_dataset(suspicious_days(scores, limits), output_dir, datasets.SUSPICIOUS_DAYS)
-    return _Published(enriched, totals, scores, flagged)
-
-
-def _row_counts(published: _Published) -> list[DataFrame]:
-    enriched, totals, scores, flagged = published
+    """Save the four datasets, and count the rows of each in the stage that writes it."""
+    sizes = {}
+
+    def save(table: DataFrame, name: str) -> DataFrame:
+        written = Observation()
+        saved = save_dataset(table.observe(written, F.count("*").alias("rows")), output_dir, name)
+        sizes[name] = written.get["rows"]
+        return saved
+
+    enriched = save(enriched, datasets.ENRICHED_TRANSACTIONS)
+    totals = save(card_totals(enriched), datasets.CARD_TOTALS)
+    scores = save(risk_scores(card_days(enriched), weights), datasets.RISK_SCORES)
+    flagged = save(suspicious_days(scores, limits), datasets.SUSPICIOUS_DAYS)
+    return _Published(totals, scores, flagged, sizes)
+
+
+def _row_counts(published: _Published, cards: DataFrame) -> DataFrame:
+    """One row with the datasets' sizes and the numbers of flagged and of compromised cards."""
+    totals, _, flagged, sizes = published
+    # The totals have one row for each card with a purchase.
+    is_listed = F.col("card_id") == F.col("card_ref_id")
     counted = {
-        "enriched_rows": enriched,
-        "risk_score_rows": scores,
-        "suspicious_day_rows": flagged,
-        "card_total_rows": totals,
         "suspicious_card_count": suspicious_card_ids(flagged),
-        "compromised_card_count": compromised_cards(enriched).select("card_id").distinct(),
+        "compromised_card_count": totals.join(compromised_cards(cards), is_listed, "left_semi"),
     }
-    return [rows.agg(F.count("*").alias(name)) for name, rows in counted.items()]
+    counts = [rows.agg(F.count("*").alias(name)) for name, rows in counted.items()]
+    known = [F.lit(sizes[saved]).cast("long").alias(name) for name, saved in _SIZE_FIGURES.items()]
+    return side_by_side(*counts).select(*known, "*")

@@ -112,6 +112,38 @@ def test_a_large_export_is_joined_in_more_tasks_than_configured(spark, configure
     assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
 
 
+def test_closing_figures_do_not_read_the_large_datasets_again(spark, tmp_path):
+    folder = write_export(tmp_path / "in", card_transactions=numbered([payment()]))
+    figures = run_analysis(spark, folder, str(tmp_path / "out"))
+    read = {file.split("/")[-2] for file in figures.inputFiles()}
+    assert read.isdisjoint({"transactions_enriched.parquet", "risk_scores.parquet"})
+
+
+def test_closing_figures_with_copies_null_keys_and_unused_cards(spark, tmp_path):
+    # Payments and cards made up for the test.
+    rows = [
+        *[payment(id=99, amount="$600.00")] * 2,
+        payment(date=None, merchant_city=None),
+        payment(card_id=None, amount="$2,000.00"),
+        payment(card_id=2, amount="-$5.00"),
+        payment(card_id=4),
+        payment(card_id=5),
+    ]
+    cards = [{"id": card, "card_on_dark_web": "Yes"} for card in (None, 1, 2, 3)] + [{"id": 4}]
+    folder = write_export(tmp_path / "in", card_transactions=numbered(rows), payment_cards=cards)
+    figures = run_analysis(spark, folder, str(tmp_path / "out"))
+    assert {data_type for _, data_type in figures.dtypes} == {"bigint"}
+    assert figures.first().asDict() == {
+        "tx_count": 7,
+        "enriched_rows": 6,
+        "risk_score_rows": 5,
+        "suspicious_day_rows": 2,
+        "card_total_rows": 4,
+        "suspicious_card_count": 2,
+        "compromised_card_count": 1,
+    }
+
+
 def test_an_export_without_rows(spark, tmp_path):
     figures = run_analysis(spark, write_export(tmp_path / "in"), str(tmp_path / "out")).first()
     assert figures == (0,) * 7
