@@ -5,7 +5,9 @@ and the indicators take such a history hour by hour. Distinct cities are counted
 moment at which each is first seen.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import (
@@ -20,7 +22,7 @@ from cardrisk.functions.predicates import has_error, is_night
 from cardrisk.functions.risk import risk_score
 from cardrisk.operators.cleaning import traceable
 from cardrisk.operators.indicators import DAILY_FIGURES
-from cardrisk.operators.joins import lookup_join
+from cardrisk.operators.joins import KeyCounts, lookup_join
 from cardrisk.operators.reshaping import union_all
 from cardrisk.operators.running_sums import with_sums_before
 from cardrisk.settings import CRITICAL_RISK_SCORE, DEFAULT_WEIGHTS, ScoreWeights
@@ -28,6 +30,16 @@ from cardrisk.sources.workspace import Scratch, materialize
 
 BUSY_ROWS = 200_000
 
+_BUCKETS_PER_BUSY_ROWS = 10
+
+
+class _BusySums(NamedTuple):
+    """Sums of busy keys' purchases. A city's ``period`` is the hour of the card's first visit."""
+
+    merchant_hours: DataFrame
+    card_hours: DataFrame
+    card_cities: DataFrame
+
 
 def card_block_replay(
     purchases: DataFrame,
@@ -52,9 +64,14 @@ def point_in_time_indicators(purchases: DataFrame, busy_rows: int = BUSY_ROWS) -
     more than ``busy_rows`` is cut into hours, each of which opens with the sums of those before.
     That affects balance only, never the result.
     """
-    facts = materialize(_facts(purchases).drop("midnight").distinct(), "purchase-facts")
-    merchants, cards = (_busy_keys(facts, key, busy_rows) for key in ("merchant_id", "card_id"))
-    return _with_card_history(_with_merchant_risk(facts, merchants), facts, cards).select(
+    once, written = _facts(purchases).drop("midnight").distinct(), Observation()
+    facts = materialize(once.observe(written, F.count("*").alias("rows")), "purchase-facts")
+    with Scratch() as scratch:
+        extract = _possibly_busy(facts, written.get["rows"], busy_rows)
+        extract = scratch.materialize(extract, "possibly-busy")
+        merchants, cards = _busy_keys(extract, busy_rows)
+        sums = _busy_sums(extract, merchants, cards)
+    return _with_card_history(_with_merchant_risk(facts, merchants, sums), cards, sums).select(
         "id",
         "card_id",
         from_seconds(F.col("time")).alias("ts"),
@@ -138,22 +155,82 @@ def _stopped_spending(facts: DataFrame, blocks: DataFrame, labels: DataFrame) ->
     )
 
 
-def _busy_keys(facts: DataFrame, key: str, busy_rows: int) -> DataFrame:
-    """At most one key for every ``busy_rows`` purchases, which is few enough to broadcast."""
-    counts = facts.dropna(subset=key).groupBy(key).count()
-    return materialize(counts.where(F.col("count") > busy_rows), "busy-keys")
+def _possibly_busy(facts: DataFrame, row_count: int, busy_rows: int) -> DataFrame:
+    """The purchases whose merchant or card may be busy. A key that cannot be is set to null.
 
+    Counting by hash bucket shuffles far less than counting by key. A bucket has at least as many
+    purchases as any of its keys, so no busy key is missed.
+    """
+    keys = ["merchant_id", "card_id"]
+    bucket_count = 1 + _BUCKETS_PER_BUSY_ROWS * row_count // max(1, busy_rows)
+    buckets = {key: F.pmod(F.xxhash64(F.lit(key), key), F.lit(bucket_count)) for key in keys}
+    counts = facts.select(F.explode(F.array(*buckets.values())).alias("bucket")).groupBy("bucket")
+    full = [row.bucket for row in counts.count().where(F.col("count") > busy_rows).collect()]
+    kept = {key: F.when(bucket.isin(full), F.col(key)) for key, bucket in buckets.items()}
+    return facts.withColumns(kept).dropna(how="all", subset=keys)
+
+
+def _busy_keys(facts: DataFrame, busy_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The busy merchants, and the busy cards with an amount of their first second.
 
-def _with_period(rows: DataFrame, key: str, busy: DataFrame, how: str) -> DataFrame:
+    Each has at most one key for every ``busy_rows`` purchases, which is few enough to broadcast.
+    """
+    is_card = F.col("is_card")
+    key = F.when(is_card, F.col("card_id")).otherwise(F.col("merchant_id")).alias("key")
+    first_amount = F.min_by("amount_value", F.when(is_card, F.col("time"))).alias("first_amount")
+    counts = (
+        facts.withColumn("is_card", F.explode(F.lit([False, True])))
+        .groupBy("is_card", key)
+        .agg(F.count("*").alias("count"), first_amount)
+        .dropna(subset="key")
+    )
+    busy = materialize(counts.where(F.col("count") > busy_rows), "busy-keys")
+    return (
+        busy.where(~is_card).withColumnRenamed("key", "merchant_id"),
+        busy.where(is_card).withColumnRenamed("key", "card_id"),
+    )
+
+
+def _busy_sums(facts: DataFrame, merchants: DataFrame, cards: DataFrame) -> _BusySums:
+    """All that the hours of busy keys open with, from one pass over their purchases."""
+    merchants = merchants.select(F.col("merchant_id").alias("merchant"))
+    cards = cards.select(F.col("card_id").alias("card"), "first_amount")
+    of_busy = (
+        facts.join(F.broadcast(merchants), F.col("merchant_id") == F.col("merchant"), "left")
+        .join(F.broadcast(cards), F.col("card_id") == F.col("card"), "left")
+        .dropna(how="all", subset=["merchant", "card"])
+        .withColumn("hour", round_down(F.col("time"), SECONDS_PER_HOUR))
+    )
+    groups = [["merchant", "hour"], ["card", "hour"], ["card", "merchant_city"]]
+    sums = (
+        of_busy.groupingSets(groups, "merchant", "card", "hour", "merchant_city")
+        .agg(
+            F.min("hour").alias("period"),
+            F.min("first_amount").alias("first_amount"),
+            *[F.sum(value).alias(name) for name, value in _card_measures().items()],
+        )
+        .dropna(how="all", subset=["merchant", "card"])
+        .withColumnsRenamed({"merchant": "merchant_id", "card": "card_id"})
+    )
+    sums = materialize(sums, "busy-sums")
+    return _BusySums(
+        sums.where("merchant_id IS NOT NULL"),
+        sums.where("card_id IS NOT NULL AND hour IS NOT NULL"),
+        sums.where("hour IS NULL"),
+    )
+
+
+def _with_period(rows: DataFrame, key: str, busy: DataFrame) -> DataFrame:
     """Add ``period``: the hour for a busy or null key, and one for all time for any other."""
     is_cut = F.col("count").isNotNull() | F.col(key).isNull()
     period = F.when(is_cut, round_down(F.col("time"), SECONDS_PER_HOUR)).otherwise(0)
-    return rows.join(F.broadcast(busy), key, how).withColumn("period", period).drop("count")
+    counted = rows.join(F.broadcast(busy.select(key, "count")), key, "left")
+    return counted.withColumn("period", period).drop("count")
 
 
 def _with_openings(rows: DataFrame, key: str, busy: DataFrame, openings: DataFrame) -> DataFrame:
     """The rows with what their period opens with, laid out for windows by key and period."""
-    placed = _with_period(rows, key, busy, "left").repartition(key, "period")
+    placed = _with_period(rows, key, busy).repartition(key, "period")
     return placed.join(openings.hint("shuffle_hash"), [key, "period"], "left")
 
 
@@ -164,29 +241,28 @@ def _sum_before(key: str, measure: str) -> Column:
     return F.coalesce(f"{measure}_before", F.lit(0)) + F.coalesce(within, F.lit(0))
 
 
-def _opening_sums(rows: DataFrame, key: str, measures: dict[str, Column]) -> DataFrame:
-    """Per key and period, ``<measure>_before`` over its earlier periods."""
-    sums = [F.sum(value).alias(name) for name, value in measures.items()]
-    totals = materialize(rows.groupBy(key, "period").agg(*sums), "hourly-sums")
-    return with_sums_before(totals, key, "period", list(measures), []).drop(*measures)
+def _opening_sums(hours: DataFrame, key: str, measures: list[str]) -> DataFrame:
+    """Replace the sums per key and period by ``<measure>_before`` over its earlier periods."""
+    return with_sums_before(hours, key, "period", measures, []).drop(*measures)
 
 
-def _with_merchant_risk(facts: DataFrame, busy: DataFrame) -> DataFrame:
-    key, measures = "merchant_id", {"sales": F.lit(1), "failures": F.col("failed").cast("int")}
-    openings = _opening_sums(_with_period(facts, key, busy, "inner"), key, measures)
-    share = F.try_divide(_sum_before(key, "failures"), _sum_before(key, "sales"))
+def _with_merchant_risk(facts: DataFrame, busy: DataFrame, sums: _BusySums) -> DataFrame:
+    key = "merchant_id"
+    measures = {"purchases": F.lit(1), "error_count": F.col("failed").cast("int")}
+    hours = sums.merchant_hours.select(key, "period", *measures)
+    openings = _opening_sums(hours, key, list(measures))
+    share = F.try_divide(_sum_before(key, "error_count"), _sum_before(key, "purchases"))
     risk = F.when(F.col(key).isNotNull(), share)
     opened = _with_openings(facts, key, busy, openings).withColumns(measures)
     return opened.select(*facts.drop(key).columns, risk.alias("merchant_risk"))
 
 
-def _card_measures(is_new_city: Column) -> dict[str, Column]:
+def _card_measures() -> dict[str, Column]:
     # Amounts are taken relative to the card's first, which is part of every history. Their sums of
     # squares then lose no digits, and equal amounts have a deviation of exactly zero.
     shift = (F.col("amount_value") - F.col("first_amount")).cast("double")
     return {
         "purchases": F.col("amount_value").isNotNull().cast("int"),
-        "city_count": is_new_city.cast("int"),
         "night_count": F.col("at_night").cast("int"),
         "error_count": F.col("failed").cast("int"),
         "shift": shift,
@@ -194,16 +270,14 @@ def _card_measures(is_new_city: Column) -> dict[str, Column]:
     }
 
 
-def _with_card_history(rows: DataFrame, facts: DataFrame, busy: DataFrame) -> DataFrame:
-    """Add the card's indicators. ``facts`` are the same purchases, but cheap to read again."""
-    of_busy = _with_period(facts, "card_id", busy, "inner")
-    visits = of_busy.dropna(subset="merchant_city").groupBy("card_id", "merchant_city")
-    first_visits = materialize(visits.agg(F.min("period").alias("period")), "first-visits")
+def _with_card_history(rows: DataFrame, busy: DataFrame, sums: _BusySums) -> DataFrame:
+    """Add the card's indicators."""
+    first_visits = sums.card_cities.select("card_id", "merchant_city", "period").dropna()
     visited = lookup_join(
         rows,
         first_visits.toDF("of_card", "of_city", "first_period"),
         {"card_id": "of_card", "merchant_city": "of_city"},
-        skewed_like=facts,
+        skewed_like=KeyCounts(sums.card_cities, "purchases"),
     )
 
     in_city = Window.partitionBy("card_id", "period", "merchant_city").orderBy("time")
@@ -218,7 +292,7 @@ def _with_card_history(rows: DataFrame, facts: DataFrame, busy: DataFrame) -> Da
     day, count = round_down(F.col("time"), SECONDS_PER_DAY), F.col("purchases")
     gap, place = day - F.lag(day).over(in_order), F.row_number().over(in_order)
     day_start = F.max(F.when(~F.col("gap").eqNullSafe(0), F.col("place"))).over(so_far)
-    measures = _card_measures(F.col("is_new_city"))
+    measures = {**_card_measures(), "city_count": F.col("is_new_city").cast("int")}
     history = {
         **{name: _sum_before("card_id", name) for name in measures},
         "day_tx_count": F.coalesce("day_tx_count", F.lit(0)) + F.rank().over(so_far) - day_start,
@@ -226,7 +300,7 @@ def _with_card_history(rows: DataFrame, facts: DataFrame, busy: DataFrame) -> Da
     }
     scatter = F.greatest(F.col("square") - F.col("shift") ** 2 / count, F.lit(0.0))
     return (
-        _with_openings(visited, "card_id", busy, _card_openings(of_busy, first_visits))
+        _with_openings(visited, "card_id", busy, _card_openings(sums.card_hours, first_visits))
         .withColumn("is_new_city", is_new_city)
         .withColumns({"first_amount": first_amount, "gap": gap, "place": place})
         .withColumns(measures)
@@ -236,21 +310,22 @@ def _with_card_history(rows: DataFrame, facts: DataFrame, busy: DataFrame) -> Da
     )
 
 
-def _card_openings(of_busy: DataFrame, first_visits: DataFrame) -> DataFrame:
+def _card_openings(card_hours: DataFrame, first_visits: DataFrame) -> DataFrame:
     """What was known about each busy card when each of its hours began."""
-    first_amount = F.min(F.struct("time", "amount_value"))["amount_value"].alias("first_amount")
-    firsts = F.broadcast(materialize(of_busy.groupBy("card_id").agg(first_amount), "first-amounts"))
-    steps = union_all([of_busy.drop("merchant_city").join(firsts, "card_id"), first_visits])
+    measures = [*_card_measures(), "city_count"]
+    steps = union_all([card_hours, first_visits.withColumn("city_count", F.lit(1))])
+    hours = steps.groupBy("card_id", "period").agg(
+        F.min("first_amount").alias("first_amount"), *[F.sum(name).alias(name) for name in measures]
+    )
     day, count = round_down(F.col("period"), SECONDS_PER_DAY), F.col("purchases_before")
     in_order = Window.partitionBy("card_id").orderBy("period")
     today = Window.partitionBy("card_id", day).orderBy("period")
     return (
-        _opening_sums(steps, "card_id", _card_measures(F.col("merchant_city").isNotNull()))
+        _opening_sums(hours, "card_id", measures)
         .withColumn("gap", day - F.lag(day).over(in_order))
         .withColumn("streak_days", _streak_days(day, in_order))
         .withColumn("day_tx_count", count - F.first(count).over(today))
         .drop("gap")
-        .join(firsts, "card_id")
     )
 
 

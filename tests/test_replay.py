@@ -4,12 +4,15 @@ import re
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardrisk.inputs import Tables
+from cardrisk.operators import replay
 from cardrisk.operators.replay import point_in_time_indicators
 from cardrisk.plans.replay import POINT_IN_TIME_INDICATORS_SQL
-from tests.comparison import assert_matches_sql, plan_of
-from tests.samples import numbered, payment, write_tables
+from cardrisk.sources.workspace import materialize
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.samples import numbered, payment, purchases, write_tables
 
 
 @pytest.mark.parametrize("busy_rows", [0, 150, 1_000])
@@ -38,3 +41,42 @@ def test_purchases_move_once_by_merchant_and_once_by_card(spark, small_dir):
     shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#.*\n.*[\[ ]id#", plan)
     assert shuffles == ["card_id", "merchant_id"]
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize(("busy_rows", "passes"), [(5, 3), (20, 2)])
+@pytest.mark.usefixtures("no_broadcasts")
+def test_passes_over_the_parsed_purchases_probes_included(spark, monkeypatch, busy_rows, passes):
+    read = spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda: not read.add(1), "boolean").asNondeterministic()
+
+    def counted(table, purpose):
+        copy = materialize(table, purpose)
+        return copy.where(tally()) if purpose == "purchase-facts" else copy
+
+    monkeypatch.setattr(replay, "materialize", counted)
+    point_in_time_indicators(purchases(spark, [payment()] * 20), busy_rows).collect()
+    assert read.value == passes * 20
+
+
+@pytest.mark.parametrize("busy_rows", [0, 1_000])
+def test_copies_count_once_and_null_keys_have_no_history(spark, busy_rows):
+    rows = [
+        *[payment(id=1, errors=" ")] * 2,
+        payment(id=1, amount="$3.00", merchant_id=None, merchant_city=None),
+        payment(id=2, date="2024-01-16 09:00:00"),
+        payment(id=3, card_id=None),
+        payment(id=4, date=""),
+    ]
+    result = point_in_time_indicators(purchases(spark, rows), busy_rows).drop("card_id", "ts")
+    first, later = (1, 0, 0, 0, None, None, 0, None), (2, 0, 1, 0, 0.5, 2**0.5, 1, 1.0)
+    assert_same_rows(rows_of(result), [first, first, later])
+
+
+def test_a_busy_cards_large_amounts_keep_their_cents(spark):
+    rows = [
+        payment(date=f"2024-01-15 1{hour}:00:00", amount=f"9999999999999999.{cents}")
+        for hour, cents in enumerate([97, 97, 94, 99])
+    ]
+    result = point_in_time_indicators(purchases(spark, rows), busy_rows=0).orderBy("id")
+    deviations = [row.stddev_amount for row in result.collect()]
+    assert deviations == [None, None, 0.0, pytest.approx(0.0003**0.5, rel=1e-12)]
