Shuffle ordinary cards only once in rolling_24h_velocity

Symptom: rolling_24h_velocity wrote and read 477 MB of shuffle for 0.08 GB of input.
Evidence: Every card went through four shuffles (70, 71, 167 and 168 MB) that sum per second and per city-day. That only shrinks busy cards; in all, 4.3 million purchases became 9.4 million shuffled rows.
Fix: A count per card finds the busy ones. Other cards are shuffled once, and both windows run on that layout. Busy cards are still summed per second and spread over tasks by date. Nothing is broadcast.
Effect: at 1 GB of input CPU 1186 -> 719 s, shuffle 5.06 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.07 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 772 -> 84 MB; at 6 GB of input CPU 5527 -> 2732 s, shuffle 30.45 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 6.40 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 772 -> 235 MB; with hot keys, at 1 GB of input CPU 1202 -> 811 s, shuffle 4.60 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.05 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 671 -> 201 MB.

@@ -13,11 +13,15 @@ from cardrisk.functions.clock import (
 from cardrisk.functions.parsing import MONEY_TOTAL
 from cardrisk.functions.risk import is_flagged, rule_conditions
 from cardrisk.operators.cleaning import traceable
+from cardrisk.operators.ranking import top
 from cardrisk.operators.reshaping import union_all
 from cardrisk.settings import DEFAULT_LIMITS, RuleLimits
 
+BUSY_ROWS = 10_000
+
+_MOST_BUSY_CARDS = 10_000
 _SPAN = SECONDS_PER_DAY
-_WEEK = 7 * SECONDS_PER_DAY
+_PERIOD = 2 * SECONDS_PER_DAY
 
 
 def velocity_windows(
@@ -56,65 +60,99 @@ def rolling_24h_velocity(purchases: DataFrame, limits: RuleLimits = DEFAULT_LIMI
     return trailing_24h_figures(purchases).where(is_flagged(limits))
 
 
-def trailing_24h_figures(purchases: DataFrame) -> DataFrame:
+def trailing_24h_figures(purchases: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """Count, total and distinct cities in ``(ts - 24 hours, ts]``, at each time a card was used.
 
-    A sliding frame would re-read a busy card's last day for every purchase, all in one task.
-    Instead each figure is a running sum minus the running sum of 24 hours earlier, which takes
-    linear time. The sums run over one row per second and within one week of one card, with the end
-    of the week before copied in, so no card can make a task large.
+    An ordinary card's purchases are shuffled once, to the task that follows the card. Those of a
+    card with more than ``busy_rows`` are first summed per second, and followed two days at a time
+    with the day before copied in, so no card can make a task large. That affects balance only,
+    never the result.
     """
     timed, time = _timed(purchases), F.col("time")
-    payments = timed.select(
-        "card_id", _each_period(time, time + _SPAN, _WEEK).alias("week"), "time", "amount_value"
+    is_busy = F.col("card_id").isin(_busy_cards(purchases, busy_rows))
+    ordinary = timed.where(~is_busy).withColumn("payments", F.lit(1))
+    busy = _condensed(timed.where(is_busy))
+    periods = busy.withColumn("period", _each_period(time, time + _SPAN, _PERIOD))
+    figures = [
+        _with_figures(ordinary, ["card_id"]),
+        _with_figures(periods, ["card_id", "period"]).where(time >= F.col("period")),
+    ]
+    return union_all(figures).select(
+        "card_id", from_seconds(time).alias("ts"), "tx_count", "total_amount", "city_count"
     )
-    per_second = (
-        union_all([payments, _city_marks(timed)])
-        .groupBy("card_id", "week", "time")
+
+
+def _busy_cards(purchases: DataFrame, busy_rows: int) -> list[int]:
+    """The busiest cards above ``busy_rows``. One left out has under 0.01% of the purchases."""
+    counts = purchases.where(F.col("card_id").isNotNull()).groupBy("card_id").count()
+    busiest = top(counts.where(F.col("count") > busy_rows), _MOST_BUSY_CARDS, "count", ["card_id"])
+    return [card.card_id for card in busiest.collect()]
+
+
+def _condensed(timed: DataFrame) -> DataFrame:
+    """A card's payments summed per second, and its first and last visit per city and day.
+
+    Any 24 hours that hold a visit between those two hold one of the two as well.
+    """
+    is_second, first, last = F.col("day").isNull(), F.col("first"), F.col("last")
+    groups = [["card_id", "time"], ["card_id", "day", "merchant_city"]]
+    return (
+        timed.withColumn("day", round_down(F.col("time"), SECONDS_PER_DAY))
+        .groupingSets(groups, "card_id", "time", "day", "merchant_city")
         .agg(
-            F.count("amount_value").alias("payments"),
-            F.sum("amount_value").alias("amount"),
-            F.count_if("arrives").alias("arrivals"),
-            F.count_if(~F.col("arrives")).alias("departures"),
+            F.count("*").alias("payments"),
+            F.sum("amount_value").alias("amount_value"),
+            F.min("time").alias("first"),
+            F.max("time").alias("last"),
+        )
+        .select(
+            "card_id",
+            "merchant_city",
+            F.explode(F.array_distinct(F.array(first, last))).alias("time"),
+            F.when(is_second, F.col("payments")).alias("payments"),
+            F.when(is_second, F.col("amount_value")).alias("amount_value"),
         )
     )
 
-    in_order = Window.partitionBy("card_id", "week").orderBy("time")
-    until_now = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+def _with_figures(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per group and time, with the figures of the trailing 24 hours.
+
+    A sliding frame would re-read the last day for every row. Instead each figure is a running sum
+    minus the running sum of 24 hours earlier, which takes linear time.
+    """
+    in_order = Window.partitionBy(keys).orderBy("time")
     expired = in_order.rangeBetween(Window.unboundedPreceding, -_SPAN)
 
     def in_span(added: str, removed: str) -> Column:
-        return F.sum(added).over(until_now) - F.zeroifnull(F.sum(removed).over(expired))
-
-    figures = per_second.select(
-        "card_id",
-        from_seconds(time).alias("ts"),
-        in_span("payments", "payments").alias("tx_count"),
-        in_span("amount", "amount").cast(MONEY_TOTAL).alias("total_amount"),
-        in_span("arrivals", "departures").alias("city_count"),
-        ((F.col("payments") > 0) & (time >= F.col("week"))).alias("is_own_purchase"),
-    )
-    return figures.where("is_own_purchase").drop("is_own_purchase")
+        return F.sum(added).over(in_order) - F.zeroifnull(F.sum(removed).over(expired))
+
+    figures = {
+        "tx_count": in_span("payments", "payments"),
+        "total_amount": in_span("amount_value", "amount_value").cast(MONEY_TOTAL),
+        "city_count": in_span("arrivals", "departures"),
+        "next_time": F.lead("time").over(in_order),
+    }
+    # One shuffle serves both sorts. Without a number, Spark would merge tasks by compressed size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    marked = _city_marks(rows.repartition(tasks, *keys), keys)
+    return marked.withColumns(figures).where("next_time IS DISTINCT FROM time")
 
 
-def _city_marks(timed: DataFrame) -> DataFrame:
-    """An arrival and a departure for each day that a card spends in a city.
+def _city_marks(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Mark the arrival and the departure of each stay: visits to a city less than 24 hours apart.
 
-    The city counts from the arrival until 24 hours after the departure. If the card is back sooner,
-    the departure is moved up so that the two stays meet, and the city never counts twice.
+    The city counts from the arrival until 24 hours after the departure. The next stay begins no
+    sooner than that, so the city never counts twice.
     """
-    day = round_down(F.col("time"), SECONDS_PER_DAY).alias("day")
-    next_arrival = F.lead("arrival").over(Window.partitionBy("card_id", "city").orderBy("day"))
-    arrival, departure = F.col("arrival"), F.col("departure")
-    both = F.stack(F.lit(2), arrival, F.lit(True), departure, F.lit(False))
-    return (
-        timed.where(F.col("merchant_city").isNotNull())
-        .groupBy("card_id", F.col("merchant_city").alias("city"), day)
-        .agg(F.min("time").alias("arrival"), F.max("time").alias("departure"))
-        .withColumn("departure", F.least(departure, next_arrival - _SPAN))
-        .withColumn("week", _each_period(arrival, departure + _SPAN, _WEEK))
-        .select("card_id", "week", both.alias("time", "arrives"))
-    )
+    time, in_city = F.col("time"), Window.partitionBy(*keys, "merchant_city").orderBy("time")
+
+    def ends_stay(neighbour: Column) -> Column:
+        is_apart = F.coalesce(F.abs(neighbour.over(in_city) - time) >= _SPAN, F.lit(True))
+        return (F.col("merchant_city").isNotNull() & is_apart).cast("int")
+
+    marks = {"arrivals": ends_stay(F.lag(time)), "departures": ends_stay(F.lead(time))}
+    return rows.withColumns(marks)
 
 
 def _timed(purchases: DataFrame) -> DataFrame:

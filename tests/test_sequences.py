@@ -5,10 +5,12 @@ from collections import defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardrisk import RuleLimits
+from cardrisk.inputs import Tables
 from cardrisk.operators import bursts, card_behaviour, travel, velocity
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.samples import payment, purchases
 
 DAY = timedelta(hours=24)
@@ -38,13 +40,48 @@ def as_purchases(spark, history):
     return purchases(spark, rows)
 
 
-def test_trailing_figures_agree_with_brute_force(spark, history):
+@pytest.mark.parametrize("busy_rows", [0, 200, velocity.BUSY_ROWS])
+def test_trailing_figures_agree_with_brute_force(spark, history, busy_rows):
     expected = []
     for card, ts in {row[:2] for row in history}:
         span = [row for row in history if row[0] == card and ts - DAY < row[1] <= ts]
         cities = {row[3] for row in span} - {None}
         expected.append((card, ts, len(span), sum(row[2] for row in span), len(cities)))
-    assert_same_rows(rows_of(velocity.trailing_24h_figures(as_purchases(spark, history))), expected)
+    result = velocity.trailing_24h_figures(as_purchases(spark, history), busy_rows)
+    assert_same_rows(rows_of(result), expected)
+
+
+@pytest.mark.parametrize("busy_rows", [0, velocity.BUSY_ROWS])
+def test_trailing_figures_with_copies_nulls_and_empty_texts(spark, busy_rows):
+    # Odd payments, made up for the test.
+    rows = [
+        *[payment(id=99)] * 2,
+        payment(merchant_city=""),
+        payment(merchant_city=None),
+        payment(date="2024-01-16 12:00:00", merchant_city=None),
+        payment(card_id=None),
+        payment(date=None),
+        payment(amount=""),
+    ]
+    result = velocity.trailing_24h_figures(purchases(spark, rows), busy_rows)
+    assert [kind for _, kind in result.dtypes[2:]] == ["bigint", "decimal(28,2)", "bigint"]
+    assert sorted(rows_of(result)) == [
+        (1, datetime(2024, 1, 15, 12), 4, 4, 2),
+        (1, datetime(2024, 1, 16, 12), 1, 1, 0),
+    ]
+
+
+def test_trailing_figures_move_ordinary_purchases_once(spark, small_dir):
+    plan = plan_of(velocity.rolling_24h_velocity(Tables(spark, small_dir).purchases))
+    assert plan.count("Exchange") == 1
+
+
+def test_trailing_figures_spread_a_busy_card_over_tasks(spark, configure, history):
+    configure("spark.sql.adaptive.enabled", "false")
+    one_card = as_purchases(spark, [(1, *row[1:]) for row in history])
+    result = velocity.trailing_24h_figures(one_card, busy_rows=200)
+    per_task = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 2
 
 
 @pytest.mark.parametrize("every_hours", [4, 6, 24])
